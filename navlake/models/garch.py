@@ -1,5 +1,8 @@
 """GARCH(1,1) models of calm and turbulent spells, one per fund (Bollerslev, 1986)."""
 
+from collections.abc import Sequence
+from itertools import product
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -14,7 +17,9 @@ _FIT_COLUMNS = ["omega", "alpha", "beta", "log_likelihood", "next_variance"]
 # those terms the constraints are a box. Omega is in units of the mean squared growth.
 _LOWEST = np.array([1e-6, 0.0, 0.0])
 _HIGHEST = np.array([100.0, 1 - 1e-6, 1.0])
-_STARTS = [(alpha, beta) for alpha in (0.0, 0.05, 0.1) for beta in (0.0, 0.8, 0.88)]
+# The likelihood often peaks twice, at a short and at a long memory, so both sides are climbed.
+_START_ALPHAS = (0.0, 0.02, 0.05, 0.1)
+_START_BETAS = ((0.0, 0.5), (0.8, 0.88, 0.96))
 _MAX_STEPS = 40
 _MIN_GAIN = 1e-4
 
@@ -38,10 +43,20 @@ def fit_garch(points: DataFrame, min_days: int = 250) -> DataFrame:
 
 
 def _fit_series(growth: np.ndarray) -> tuple[float, ...]:
-    """Fisher scoring from the best of a few starts. Only steps that gain are taken."""
     scale = np.mean(growth**2)
-    squares = growth**2 / scale
-    starts = [np.array([1 - a - b, a + b, a / (a + b) if a + b else 0.5]) for a, b in _STARTS]
+    peaks = (_climb(growth**2 / scale, betas) for betas in _START_BETAS)
+    fit, point, next_variance = max(peaks, key=lambda peak: peak[0])
+    omega, alpha, beta = _coefficients(point)
+    return omega * scale, alpha, beta, fit - len(growth) * np.log(scale) / 2, next_variance * scale
+
+
+def _climb(squares: np.ndarray, betas: Sequence[float]) -> tuple[float, np.ndarray, float]:
+    """Fisher scoring from the best start with one of `betas`. Only steps that gain are taken."""
+    starts = [
+        np.array([1 - alpha - beta, alpha + beta, alpha / (alpha + beta) if beta else 1.0])
+        for alpha, beta in product(_START_ALPHAS, betas)
+        if alpha + beta < 1
+    ]
     point = max(starts, key=lambda start: _evaluate(start, squares)[0])
     fit, variances = _evaluate(point, squares)
     for _ in range(_MAX_STEPS):
@@ -54,8 +69,7 @@ def _fit_series(growth: np.ndarray) -> tuple[float, ...]:
                 break
         if fit - before < _MIN_GAIN:
             break
-    omega, alpha, beta = _coefficients(point)
-    return omega * scale, alpha, beta, fit - len(growth) * np.log(scale) / 2, variances[-1] * scale
+    return fit, point, variances[-1]
 
 
 def _coefficients(point: np.ndarray) -> tuple[float, float, float]:

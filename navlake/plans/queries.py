@@ -89,10 +89,10 @@ def metrics_update(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CU
 
 def returns_backfill(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """Store all returns as of `cutoff`, repair them for later loads and return the repairs."""
-    inputs, warehouse = _trial(spark, data_dir)
-    earlier = current_prices(loaded_before(inputs.nav_history, cutoff))
-    warehouse.returns.overwrite(metrics.all_returns(earlier))
-    return metrics.backfill_returns(warehouse.returns, inputs.nav_history, since=cutoff)
+    history = Inputs(spark, data_dir).nav_history
+    returns = metrics.returns_table(spark, f"{scratch_folder(spark, 'trial')}/returns")
+    returns.overwrite(metrics.all_returns(current_prices(loaded_before(history, cutoff))))
+    return metrics.backfill_returns(returns, history, since=cutoff)
 
 
 def return_ranks_full_load(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -241,4 +241,6 @@ def savings_plans(points: DataFrame) -> DataFrame:
         struct(ln(final_value) / years[0] AS rate, double('inf') AS before),
         (guess, attempt) -> IF(guess.before - guess.rate < 1E-14, guess,
             struct(guess.rate - {newton_step} AS rate, guess.rate AS before))).rate"""
-    return plans.selectExpr(*SERIES, "n_payments", "final_value", f"expm1({rate}) AS yearly_yield")
+    # The sign is known exactly, so a plan that only broke even gets no yield out of rounding.
+    yearly_yield = f"signum(final_value - n_payments) * abs(expm1({rate}))"
+    return plans.selectExpr(*SERIES, "n_payments", "final_value", f"{yearly_yield} AS yearly_yield")

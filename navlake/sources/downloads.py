@@ -14,7 +14,8 @@ from pyspark.sql import functions as F
 from navlake.operators.skew import fill_cores
 from navlake.sources.folders import Folder
 
-_FUND_CODE = "[0-9]{6}"
+# Six digits, written so that it is both a regular expression and a file-name pattern.
+_FUND_CODE = "[0-9]" * 6
 
 
 def read_nav_downloads(spark: SparkSession, location: str) -> DataFrame:
@@ -60,12 +61,9 @@ def save_nav_downloads(nav_files: DataFrame, location: str) -> int:
 
 def _scan(spark: SparkSession, location: str, stem_pattern: str) -> DataFrame:
     """Read every well-named file as one text, with the parts of its path."""
-    if Folder(spark, location).exists():
-        texts = spark.read.text(
-            location, wholetext=True, recursiveFileLookup=True, pathGlobFilter="*.js"
-        ).selectExpr("_metadata.file_path AS path", "value AS payload")
-    else:
-        texts = spark.createDataFrame([], "path string, payload string")
+    texts = spark.read.text(
+        location, wholetext=True, recursiveFileLookup=True, pathGlobFilter=f"{stem_pattern}_*.js"
+    ).selectExpr("_metadata.file_path AS path", "value AS payload")
     path_pattern = rf"/([0-9]{{4}}-[0-9]{{2}}-[0-9]{{2}})/({stem_pattern})_(-?[0-9]+)\.js\z"
     day, stem, file_id = (F.regexp_extract("path", path_pattern, part) for part in (1, 2, 3))
     return texts.select(

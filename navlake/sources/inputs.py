@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from navlake.domain import FUND_TYPES
+from navlake.sources.downloads import read_catalog_downloads, read_nav_downloads
 from navlake.sources.folders import Folder
 
 SCHEMAS = {
@@ -25,10 +26,14 @@ SCHEMAS = {
 
 @dataclass(frozen=True)
 class Inputs:
-    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files."""
+    """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
+
+    With `downloads`, the raw downloads are read from those dated folders of script files instead.
+    """
 
     spark: SparkSession
     location: str
+    downloads: str | None = None
 
     @property
     def fund_types(self) -> DataFrame:
@@ -45,11 +50,15 @@ class Inputs:
     @property
     def catalog_files(self) -> DataFrame:
         """Raw catalog downloads. The files of one date form one download."""
+        if self.downloads:
+            return read_catalog_downloads(self.spark, self.downloads)
         return self._read("catalog_files")
 
     @property
     def nav_files(self) -> DataFrame:
         """Raw price downloads, each with one fund's whole history."""
+        if self.downloads:
+            return read_nav_downloads(self.spark, self.downloads)
         return self._read("nav_files")
 
     @property

@@ -48,9 +48,12 @@ class Table:
         self.columns = list(declared)
         self._types = declared | dict.fromkeys(layout.derived, "int")
 
+    def exists(self) -> bool:
+        return Folder(self.spark, self.path).exists()
+
     def scan(self) -> DataFrame:
         """All rows with the derived partition columns. A table never written is empty."""
-        if not Folder(self.spark, self.path).exists():
+        if not self.exists():
             return self._no_rows()
         schema = ", ".join(f"{name} {kind}" for name, kind in self._types.items())
         return self.spark.read.schema(schema).parquet(self.path)

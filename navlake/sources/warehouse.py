@@ -32,9 +32,9 @@ class Warehouse:
             "category string, fund string, file_id bigint, reason string",
             Layout(["category"], ["fund"]),
         )
-        self.returns = table("returns", _metrics_schema(RETURNS))
-        self.variances = table("variances", _metrics_schema(VARIANCES))
-        self.positive_rates = table("positive_rates", _metrics_schema(POSITIVE_RATES))
+        self.returns = table("returns", metrics_schema(RETURNS))
+        self.variances = table("variances", metrics_schema(VARIANCES))
+        self.positive_rates = table("positive_rates", metrics_schema(POSITIVE_RATES))
         self.return_ranks = table("return_ranks", _ranks_schema(RETURNS))
         self.variance_ranks = table("variance_ranks", _ranks_schema(VARIANCES))
         self.daily: dict[str, Table] = {name: getattr(self, name) for name in DAILY_TABLES}
@@ -57,7 +57,7 @@ class Warehouse:
         return rows.selectExpr(*table.columns)
 
 
-def _metrics_schema(metrics: Sequence[Metric]) -> str:
+def metrics_schema(metrics: Sequence[Metric]) -> str:
     return ", ".join([KEY_SCHEMA, *(f"{metric.name} double" for metric in metrics)])
 
 

@@ -1,8 +1,7 @@
 """Building small inputs and comparing results. All funds and prices here are made up."""
 
-import inspect
 import json
-from collections.abc import Callable, Iterable, Sequence
+from collections.abc import Iterable, Sequence
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
 
@@ -15,18 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navlake.definitions import definition
 from navlake.domain import FUND_TYPES
-from navlake.models import queries as model_queries
-from navlake.plans import queries as plan_queries
-from navlake.reports import queries as report_queries
 from navlake.sources.inputs import SCHEMAS
-from navlake.streaming import queries as stream_queries
-
-QUERIES: dict[str, Callable[[SparkSession, str], DataFrame]] = {
-    name: function
-    for module in (plan_queries, report_queries, model_queries, stream_queries)
-    for name, function in inspect.getmembers(module, inspect.isfunction)
-    if function.__module__ == module.__name__ and not name.startswith("_")
-}
 
 _ARROW_TYPES = {
     "bigint": pa.int64(),

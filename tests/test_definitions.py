@@ -3,7 +3,8 @@
 import pytest
 
 from navlake.definitions import defined_names
-from tests.support import QUERIES, assert_same_rows, by_definition, write_inputs
+from navlake.queries import QUERIES
+from tests.support import assert_same_rows, by_definition, write_inputs
 
 DEFINED = sorted(set(QUERIES) & defined_names())
 
