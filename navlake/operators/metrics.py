@@ -6,7 +6,8 @@ the window's two ends. The cost per row does not depend on the window's length,
 metrics share one shuffle and one sort.
 """
 
-from collections.abc import Iterable, Mapping, Sequence
+from collections import ChainMap
+from collections.abc import Callable, Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -26,19 +27,24 @@ _GROWTH_PLACES = (24, 60)
 _SQUARE_PLACES = (0, 36, 72)
 # A spread this small beside the sum of squares is rounding noise around a constant growth.
 _FLAT = "1E-12"
+# Days since the series' first row. The lambda is deliberate: it keeps the totals out of whole-stage
+# code generation, where they and the formulas would make one method too long for the JIT compiler.
+_AGE = "transform(array(_first_date), first_date -> datediff(nav_date, first_date))[0]"
 
 
 @dataclass(frozen=True)
 class Metric:
-    """A column computed in three steps, each given as SQL by column name.
+    """A column computed in steps, each given as SQL by column name.
 
-    `terms` are per-row values, `readings` are windows over them, and `formula` combines readings.
+    `terms` are per-row values, `readings` are windows over them, `totals` are differences of
+    readings, and `formula` gives the result. Metrics share whatever they name alike.
     """
 
     name: str
     formula: str
     readings: Mapping[str, str]
     terms: Mapping[str, str] = field(default_factory=dict)
+    totals: Mapping[str, str] = field(default_factory=dict)
 
 
 def trailing_return(days: int, lag: int = 0, name: str | None = None) -> Metric:
@@ -54,47 +60,55 @@ def trailing_return(days: int, lag: int = 0, name: str | None = None) -> Metric:
     )
 
 
-def rolling_total(name: str, parts: Mapping[str, str], days: int, lag: int = 0) -> Metric:
-    """The sum of all `parts` over a window; null if it starts before the series' first row."""
-    readings = {"_first_date": so_far("min(nav_date)")}
-    differences = []
-    for part in parts:
-        end, before = _reading_name(part, lag), _reading_name(part, lag + days + 1)
-        readings[end] = so_far(f"sum(_{part})", lag)
-        readings[before] = so_far(f"sum(_{part})", lag + days + 1)
-        differences.append(f"({end} - coalesce({before}, 0))")
-    is_full = f"datediff(nav_date, _first_date) >= {lag + days}"
-    terms = {f"_{part}": sql for part, sql in parts.items()}
-    return Metric(name, f"IF({is_full}, {' + '.join(differences)}, NULL)", readings, terms)
-
-
 def rolling_variance(days: int, lag: int = 0, name: str | None = None) -> Metric:
     """The scaled sample variance of daily growth over a window ending `lag` days ago.
 
     The running totals are exact, so the result depends on the window's rows alone. An update
     therefore matches a full load to the last bit, and funds with equal prices tie.
     """
+    summed = {
+        "growth": summable_parts(_DAY_GROWTH, _GROWTH_PLACES),
+        "square": summable_parts(f"{_DAY_GROWTH} * {_DAY_GROWTH}", _SQUARE_PLACES),
+    }
 
-    def total(label: str, value: str, places: Sequence[int]) -> Metric:
-        parts = {f"{label}{at}": sql for at, sql in enumerate(summable_parts(value, places))}
-        return rolling_total(label, parts, days, lag)
+    def variance(growth: str, square: str) -> str:
+        spread = f"({square} - {growth} * {growth} / {days + 1})"
+        return f"IF({spread} <= {_FLAT} * {square}, 0D, {spread} / {days} * {VARIANCE_SCALE})"
 
-    plain = total("growth", _DAY_GROWTH, _GROWTH_PLACES)
-    squares = total("square", f"{_DAY_GROWTH} * {_DAY_GROWTH}", _SQUARE_PLACES)
-    spread = f"({squares.formula} - {plain.formula} * {plain.formula} / {days + 1})"
-    return Metric(
-        name or f"var_{days}d",
-        f"IF({spread} <= {_FLAT} * {squares.formula}, 0D, {spread} / {days} * {VARIANCE_SCALE})",
-        {**plain.readings, **squares.readings},
-        {**plain.terms, **squares.terms},
-    )
+    return _rolling(name or f"var_{days}d", summed, variance, days, lag)
 
 
 def positive_rate(days: int) -> Metric:
     """The share of a window's calendar days without a loss; closed days count as such."""
-    losses = rolling_total("losses", {"loss": "IF(growth < 0, 1, 0)"}, days)
-    formula = f"({days + 1} - {losses.formula}) / {days + 1}"
-    return Metric(f"pos_{days}d", formula, losses.readings, losses.terms)
+    summed = {"losses": ["IF(growth < 0, 1, 0)"]}
+    return _rolling(f"pos_{days}d", summed, lambda losses: f"({days + 1} - {losses}) / {days + 1}", days)
+
+
+def _rolling(
+    name: str,
+    summed: Mapping[str, Sequence[str]],
+    formula: Callable[..., str],
+    days: int,
+    lag: int = 0,
+) -> Metric:
+    """A `formula` of window totals; null if the window starts before the series' first row.
+
+    `summed` gives, for each argument of the formula, the parts of the per-row value to total.
+    """
+    terms, totals = {}, {}
+    readings = {"_first_date": so_far("min(nav_date)")}
+    for label, parts in summed.items():
+        differences = []
+        for at, sql in enumerate(parts):
+            term = f"{label}{at}"
+            end, before = _reading_name(term, lag), _reading_name(term, lag + days + 1)
+            terms[f"_{term}"] = sql
+            readings[end] = so_far(f"sum(_{term})", lag)
+            readings[before] = so_far(f"sum(_{term})", lag + days + 1)
+            differences.append(f"({end} - coalesce({before}, 0))")
+        totals[f"_{name}_{label}"] = " + ".join(differences)
+    when_full = f"IF(_age >= {lag + days}, {formula(*totals)}, NULL)"
+    return Metric(name, when_full, readings, terms, {"_age": _AGE, **totals})
 
 
 def _reading_name(label: str, days_back: int) -> str:
@@ -125,13 +139,15 @@ def names(metrics: Iterable[Metric]) -> list[str]:
 
 def with_metrics(nav: DataFrame, metrics: Sequence[Metric]) -> DataFrame:
     """Add one column per metric. Returns need `acc_worth`; the others need `growth`."""
-    terms = {name: sql for metric in metrics for name, sql in metric.terms.items()}
-    readings = {name: sql for metric in metrics for name, sql in metric.readings.items()}
-    formulas = {metric.name: metric.formula for metric in metrics}
     result = nav
-    for step in (terms, readings, formulas):
-        result = result.selectExpr(*nav.columns, *(f"{sql} AS {name}" for name, sql in step.items()))
-    return result
+    for step in (
+        ChainMap(*(metric.terms for metric in metrics)),
+        ChainMap(*(metric.readings for metric in metrics)),
+        ChainMap(*(metric.totals for metric in metrics)),
+        {metric.name: metric.formula for metric in metrics},
+    ):
+        result = result.selectExpr("*", *(f"{sql} AS {name}" for name, sql in step.items()))
+    return result.selectExpr(*nav.columns, *names(metrics))
 
 
 def latest_returns(prices: DataFrame, horizons: Sequence[int]) -> DataFrame:

@@ -118,7 +118,7 @@ def ranks_update(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTO
         warehouse.daily[table].read().join(pending, CROSS_SECTION, "left_semi")
         for table in ranks.RANKINGS
     )
-    return by_return.join(by_variance, SERIES_DAY, "right")
+    return by_return.hint("merge").join(by_variance, SERIES_DAY, "right")
 
 
 def files_to_ranks(spark: SparkSession, data_dir: str) -> DataFrame:

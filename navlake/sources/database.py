@@ -55,7 +55,7 @@ class Database:
             raise ValueError(f"set {SETTINGS_PREFIX}url to a database that all executors reach")
         folder = unquote(home.path)
         spark._jvm.System.setProperty("derby.stream.error.file", f"{folder}/derby.log")
-        return cls(spark, f"jdbc:derby:{folder}/data;create=true", {"driver": _DERBY_CLASS})
+        return cls(spark, f"jdbc:derby:{folder}/data;create=true", {"driver": _DERBY_CLASS}, 2)
 
     def replace(
         self,

@@ -72,7 +72,8 @@ def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """
     spark = rows.sparkSession
     path = f"{scratch_folder(spark, 'rows')}/data"
-    rows.write.partitionBy(*partition_by).parquet(path)
+    # Scratch files are read only a few times, so writing them fast matters more than their size.
+    rows.write.option("parquet.enable.dictionary", False).partitionBy(*partition_by).parquet(path)
     return spark.read.schema(rows.schema).parquet(path)
 
 

@@ -76,6 +76,15 @@ class Table:
             self.path, mode="overwrite"
         )
 
+    def overwrite_partitions(self, rows: DataFrame) -> None:
+        """Replace just the partitions in which `rows` belong; they may be read from the table.
+
+        A stop at the wrong moment can lose a partition. Use `upsert` unless it can be rebuilt.
+        """
+        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(
+            self.path, mode="overwrite"
+        )
+
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="append")
 
@@ -103,7 +112,7 @@ class Table:
             for partition in set(partitions) - set(self.partitions_of(self._saved_in(redo))):
                 self._write_empty(partition)
         redo.mark(_READY)
-        self._apply(redo)
+        self.overwrite_partitions(self._saved_in(redo))
         redo.unmark(_READY)
         redo.remove()
 
@@ -111,14 +120,9 @@ class Table:
         """Finish an `upsert` that was stopped. Jobs call this before reading what they merge."""
         for redo in Folder(self.spark, f"{self.path}/{_REDO_FOLDER}").children():
             if redo.has(_READY) and not redo.has(_APPLIED):
-                self._apply(redo)
+                self.overwrite_partitions(self._saved_in(redo))
                 redo.mark(_APPLIED)
 
-    def _apply(self, redo: Folder) -> None:
-        self._writer(self._saved_in(redo)).option("partitionOverwriteMode", "dynamic").save(
-            self.path, mode="overwrite"
-        )
-
     def _saved_in(self, redo: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{redo.path}/data")
 

@@ -91,7 +91,7 @@ class ReturnRanks(StreamJob):
 
     def _returns_since(self, applied: DataFrame) -> DataFrame:
         """The returns, null ones too, of each touched series from its earliest touched date on."""
-        due = (
+        due = materialize(
             applied.groupBy(*SERIES)
             .agg(F.min("nav_date").alias("first_touched"))
             .join(F.broadcast(self.history_ends.read()), "category", "left")

@@ -2,8 +2,10 @@
 
 import json
 from collections.abc import Iterable, Sequence
+from contextlib import AbstractContextManager
 from datetime import date, datetime, time, timedelta, timezone
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
 import numpy as np
@@ -28,6 +30,22 @@ _ARROW_TYPES = {
 _MARKET_TIME = timezone(timedelta(hours=8))
 
 
+class Stopped(Exception):
+    """Stands in for a job being killed."""
+
+
+def stopping(owner: type, method: str, table: str = "") -> AbstractContextManager:
+    """Make a table method stop the job instead of running, for all tables or the one named."""
+    original = getattr(owner, method)
+
+    def stop_or_run(self, *args, **kwargs):
+        if table in ("", Path(self.path).name):
+            raise Stopped
+        return original(self, *args, **kwargs)
+
+    return patch.object(owner, method, stop_or_run)
+
+
 def arrow_table(rows: Iterable[Sequence], schema: str) -> pa.Table:
     fields = [column.split() for column in schema.split(",")]
     return pa.Table.from_pylist(
