@@ -5,7 +5,7 @@ from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import SparkSession
 
 from navlake.domain import START_DATE
 from navlake.operators.catalog import listed_series
@@ -91,14 +91,15 @@ class Commands:
 
     def merge_feed(self) -> None:
         """Check the feed of single prices and merge it into a price table kept from the history."""
+        inputs = self._inputs
         table = prices.price_table(self.spark, f"{self.args.output}/prices")
         if self._is_full:
-            table.overwrite(current_prices(self._inputs.nav_history))
-        staging, _ = prices.stage_updates(self._inputs.nav_updates, self._listed, self.args.output)
-        prices.merge_updates(table, staging.read().drop("nav_date"), self._listed)
+            table.overwrite(current_prices(inputs.nav_history))
+        staging, _ = prices.stage_updates(inputs.nav_updates, inputs.listed, self.args.output)
+        prices.merge_updates(table, staging.read().drop("nav_date"), inputs.listed)
 
     def backfill(self) -> None:
-        """Keep the returns of all funds: build them, or repair them for prices loaded since a day."""
+        """Build the returns of all funds, or repair them for the prices loaded since a day."""
         returns = metrics.returns_table(self.spark, self.args.output)
         if self.args.since is None:
             returns.overwrite(metrics.all_returns(current_prices(self._inputs.nav_history)))
@@ -121,14 +122,14 @@ class Commands:
         """Run a streaming job. It resumes from the checkpoint in its output folder."""
         spark, output, inputs = self.spark, self.args.output, self._inputs
         source, create = {
-            "ingest": ("nav_files", lambda: PayloadIngest(spark, output, self._listed)),
+            "ingest": ("nav_files", lambda: PayloadIngest(spark, output, inputs.listed)),
             "bursts": ("nav_files", lambda: DownloadBursts(spark, output)),
-            "log": ("nav_updates", lambda: UpdateLog(spark, output, self._listed)),
+            "log": ("nav_updates", lambda: UpdateLog(spark, output, inputs.listed)),
             "latest": ("nav_updates", lambda: LatestNav(spark, output)),
             "hourly": ("nav_updates", lambda: HourlyArrivals(spark, output)),
             "ranks": (
                 "nav_updates",
-                lambda: ReturnRanks(spark, output, self._listed, inputs.nav_history),
+                lambda: ReturnRanks(spark, output, inputs.listed, inputs.nav_history),
             ),
         }[self.args.job]
         arriving = inputs.stream(source, self.args.files_per_batch)
@@ -150,10 +151,6 @@ class Commands:
     def _warehouse(self) -> Warehouse:
         return Warehouse(self.spark, self.args.warehouse)
 
-    @property
-    def _listed(self) -> DataFrame:
-        return listed_series(self._inputs.fund_list, self._inputs.fund_types)
-
     @property
     def _is_full(self) -> bool:
         return self.args.mode == "full"

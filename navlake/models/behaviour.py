@@ -24,16 +24,20 @@ _PROFILE = {
 def cluster_by_behaviour(
     points: DataFrame, clusters: int = 6, min_days: int = 60, seed: int = 0
 ) -> DataFrame:
-    """Give each series a `cluster_no` by k-means on its standardised growth, risk and loss share."""
+    """Give each series a `cluster_no` by k-means on standardised growth, risk and loss share."""
+    figures = (F.expr(f"{sql} AS {name}") for name, sql in _PROFILE.items())
     profiles = materialize(
         growths(points)
         .groupBy(*SERIES)
-        .agg(F.count("*").alias("n_days"), *(F.expr(f"{sql} AS {n}") for n, sql in _PROFILE.items()))
+        .agg(F.count("*").alias("n_days"), *figures)
         .where(f"n_days >= {min_days}")
         .drop("n_days")
     )
     moments = profiles.selectExpr(
-        *(f"struct(avg({n}), IF(min({n}) < max({n}), stddev_pop({n}), NULL)) AS {n}" for n in _PROFILE)
+        *(
+            f"struct(avg({name}), IF(min({name}) < max({name}), stddev_pop({name}), 0)) AS {name}"
+            for name in _PROFILE
+        )
     ).first()
     standardised = [
         f"({name} - {double(mean)}) / {double(deviation)}"

@@ -11,13 +11,16 @@ from navlake.operators.metrics import (
     with_metrics,
 )
 from navlake.operators.series import with_category_latest, with_growth
+from navlake.operators.watermarks import drop_distant_past
 
 
 def efficient_layers(points: DataFrame) -> DataFrame:
     """Sort each category's active, year-old series into frontiers of return against variance."""
     metrics = [trailing_return(YEAR_DAYS), rolling_variance(YEAR_DAYS)]
+    is_recent = f"datediff(category_latest, nav_date) <= {YEAR_DAYS}"
+    last_year = drop_distant_past(with_category_latest(points), is_recent)
     today = (
-        with_metrics(with_growth(with_category_latest(points)), metrics)
+        with_metrics(with_growth(last_year), metrics)
         .where("nav_date = category_latest AND ret_366d IS NOT NULL")
         .selectExpr(*SERIES, "ret_366d", f"round(var_366d, {VARIANCE_DECIMALS}) AS var_366d")
     )

@@ -88,7 +88,8 @@ def _scoring_step(point: np.ndarray, squares: np.ndarray, variances: np.ndarray)
     """The Newton step with expected curvature, holding still what a bound has stopped."""
     _, persistence, share = point
     shock, carried, following = squares[:-1], variances[:-2], variances[1:-1]
-    direct = [np.ones_like(shock), carried + share * (shock - carried), persistence * (shock - carried)]
+    surprise = shock - carried
+    direct = [np.ones_like(shock), carried + share * surprise, persistence * surprise]
     slopes = _fading_sums(np.array(direct), _coefficients(point)[2]) / following
     gradient = slopes @ (squares[1:] / following - 1)
     free = np.where(gradient > 0, point < _HIGHEST, point > _LOWEST)

@@ -25,6 +25,7 @@ _SHAPE = ["category", "shape"]
 # What unrelated funds of one category typically share, which hashing has to tell from lookalikes.
 _BACKGROUND_CORRELATION = 0.75
 _SIGNATURE_BITS = range(16, 57)
+_POOLED_BUCKET_SIZE = 256
 
 
 def closest_peers(vectors: DataFrame, places: int = 5) -> DataFrame:
@@ -51,9 +52,13 @@ def closest_peers(vectors: DataFrame, places: int = 5) -> DataFrame:
     )
 
 
-def portfolio_groups(vectors: DataFrame, min_correlation: float = LOOKALIKE_CORRELATION) -> DataFrame:
+def portfolio_groups(
+    vectors: DataFrame, min_correlation: float = LOOKALIKE_CORRELATION
+) -> DataFrame:
     """Group a category's series that chains of high correlations connect. No link is missed."""
-    shapes = vectors.groupBy(*_SHAPE).agg(F.min("fund").alias("id"), F.first("vector").alias("vector"))
+    shapes = vectors.groupBy(*_SHAPE).agg(
+        F.min("fund").alias("id"), F.first("vector").alias("vector")
+    )
     links = spanning_links(shapes.drop("shape"), ["category"], min_correlation)
     roots = (
         shapes.drop("vector")
@@ -92,7 +97,9 @@ def near_identical_pairs(
         .groupBy("shape", "other_shape")
         .agg(F.max("correlation").alias("correlation"))
     )
-    equal = shapes.where("copies > 1").selectExpr("id AS shape", "id AS other_shape", "1D AS correlation")
+    equal = shapes.where("copies > 1").selectExpr(
+        "id AS shape", "id AS other_shape", "1D AS correlation"
+    )
     funds = vectors.drop("vector")
     others = funds.toDF(*(f"other_{name}" for name in funds.columns))
     # Every row fans out to a whole family, so a task takes far fewer than in a plain lookup.
@@ -106,7 +113,9 @@ def near_identical_pairs(
     )
 
 
-def _share_a_bucket(shapes: DataFrame, min_correlation: float, miss_rate: float, seed: int) -> DataFrame:
+def _share_a_bucket(
+    shapes: DataFrame, min_correlation: float, miss_rate: float, seed: int
+) -> DataFrame:
     """Each shape once per `bucket` that it shares with another.
 
     Signatures grow with the logarithm of the number of shapes, which keeps chance meetings few,
@@ -136,8 +145,11 @@ def _share_a_bucket(shapes: DataFrame, min_correlation: float, miss_rate: float,
         .groupBy("size", "members")
         .agg(F.min("bucket").alias("bucket"))
     )
+    # Most buckets are tiny, so they are pooled into ones worth a matrix product.
+    pools = (worth_checking.agg(F.sum("size")).first()[0] or 0) // _POOLED_BUCKET_SIZE + 1
     shared = salted_join(memberships, worth_checking, ["bucket"], spread_by=["id"])
-    return materialize(shared.join(shapes, "id"))
+    pooled = materialize(shared.selectExpr("id", f"pmod(bucket, {pools}) AS bucket").distinct())
+    return pooled.join(shapes, "id")
 
 
 def _same_side(correlation: float) -> float:

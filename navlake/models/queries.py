@@ -54,7 +54,7 @@ def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def category_classifier(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Predict each fund's category from its prices, to flag those ranked against the wrong peers."""
+    """Predict each fund's category from its prices, to flag those ranked among the wrong peers."""
     return behaviour.predict_categories(_points(spark, data_dir))
 
 

@@ -42,7 +42,9 @@ def skill_effects(points: DataFrame) -> DataFrame:
     )
     excess = "zip_with(growth, day_no, (move, day) -> move - levels[day])"
     return series.join(F.broadcast(levels), "category").selectExpr(
-        *SERIES, "n_days", f"aggregate({excess}, 0D, (total, one) -> total + one) / n_days AS effect"
+        *SERIES,
+        "n_days",
+        f"aggregate({excess}, 0D, (total, one) -> total + one) / n_days AS effect",
     )
 
 

@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 from navlake.domain import SERIES, YEAR_DAYS
 from navlake.operators.matrices import principal_axes, to_bytes, to_matrix
 from navlake.operators.series import growths, pack_series
+from navlake.operators.watermarks import drop_distant_past
 from navlake.sources.folders import materialize
 
 
@@ -33,12 +34,13 @@ def growth_vectors(points: DataFrame, days: int = YEAR_DAYS, min_growths: int =
             unit = centred / np.linalg.norm(centred, axis=1, keepdims=True)
             if moves.any():
                 yield batch.loc[moves, SERIES].assign(
-                    shape=[hashlib.blake2b(row, digest_size=16).hexdigest() for row in dense[moves]],
+                    shape=[hashlib.blake2s(row).hexdigest() for row in dense[moves]],
                     vector=list(map(to_bytes, unit)),
                 )
 
     age = F.datediff(points.agg(F.max("nav_date")).scalar(), "nav_date")
-    recent = growths(points).withColumn("age", age).where(f"age < {days}")
+    is_recent = f"age < {days}"
+    recent = growths(drop_distant_past(points.withColumn("age", age), is_recent)).where(is_recent)
     packed = pack_series(recent, ["age", "growth"]).where(f"n_days >= {min_growths}")
     return materialize(
         packed.mapInPandas(to_vectors, "category string, fund string, shape string, vector binary")

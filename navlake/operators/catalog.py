@@ -25,7 +25,8 @@ _CATALOG_FILE = rf"\A{BYTE_ORDER_MARK}?{_ASSIGNMENT}({_list_of(_list_of(_STRING_
 
 def newest_download(catalog_files: DataFrame) -> DataFrame:
     """Keep the files of the latest download date."""
-    return catalog_files.where(F.col("fetched_on") == catalog_files.agg(F.max("fetched_on")).scalar())
+    latest = catalog_files.agg(F.max("fetched_on")).scalar()
+    return catalog_files.where(F.col("fetched_on") == latest)
 
 
 def catalog_entries(catalog_files: DataFrame, fund_types: DataFrame) -> DataFrame:

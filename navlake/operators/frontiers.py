@@ -54,7 +54,8 @@ def _in_rank_space(
     for axis, first, second in (("x", f"-{gain}", cost), ("y", cost, f"-{gain}")):
         columns, identity = ranked.columns, [gain, cost]
         coarse = rank_among_peers(ranked, group, {"_first": first}, identity, largest)
-        fine = rank_among_peers(coarse, [*group, "_first_rank"], {"_tied": second}, identity, largest)
+        tied = [*group, "_first_rank"]
+        fine = rank_among_peers(coarse, tied, {"_tied": second}, identity, largest)
         ranked = fine.selectExpr(*columns, f"_first_rank - _tied_peers + _tied_rank - 1 AS {axis}")
     return ranked
 
@@ -72,17 +73,19 @@ def _sweep_diagonals(cells: DataFrame, group: Sequence[str], grid_size: int) ->
 
 
 def _settle(cells: DataFrame, group: Sequence[str]) -> DataFrame:
-    return cells.groupBy(*group, "grid_row", "grid_column").applyInPandas(_settle_cell, cells.schema)
+    by_cell = cells.groupBy(*group, "grid_row", "grid_column")
+    return by_cell.applyInPandas(_settle_cell, cells.schema)
 
 
 def _settle_cell(cell: pd.DataFrame) -> pd.DataFrame:
     """Give a cell's points their layers, and add the summaries for the two cells that follow.
 
     Points are taken in order of `x`, against a staircase of the lowest `y` that reached each layer.
+    The cell below gets that staircase; the next cell gets each `x` that first reached a layer.
     """
     cell = cell.sort_values(["x", "y"])
     step_ys, step_layers, layers = [], [], []
-    deepest_by_x, deepest = {}, 0
+    records, deepest = {}, 0
     for x, y, known in zip(cell["x"].tolist(), cell["y"].tolist(), cell["layer"].tolist()):
         at = bisect_right(step_ys, y)
         beaten_by = step_layers[at - 1] if at else 0
@@ -92,7 +95,7 @@ def _settle_cell(cell: pd.DataFrame) -> pd.DataFrame:
             outdated = slice(bisect_left(step_ys, y), bisect_right(step_layers, layer))
             step_ys[outdated], step_layers[outdated] = [y], [layer]
         if layer > deepest:
-            deepest = deepest_by_x[x] = layer
+            deepest = records[x] = layer
 
     def summary(step: str, **values: list[int] | int) -> pd.DataFrame:
         rows = cell.iloc[[0] * len(values["layer"])]
@@ -102,6 +105,6 @@ def _settle_cell(cell: pd.DataFrame) -> pd.DataFrame:
         [
             cell.assign(layer=layers)[cell["layer"] == 0],
             summary("grid_row", x=_BEFORE, y=step_ys, layer=step_layers),
-            summary("grid_column", x=list(deepest_by_x), y=_BEFORE, layer=list(deepest_by_x.values())),
+            summary("grid_column", x=list(records), y=_BEFORE, layer=list(records.values())),
         ]
     )

@@ -81,7 +81,11 @@ def rolling_variance(days: int, lag: int = 0, name: str | None = None) -> Metric
 def positive_rate(days: int) -> Metric:
     """The share of a window's calendar days without a loss; closed days count as such."""
     summed = {"losses": ["IF(growth < 0, 1, 0)"]}
-    return _rolling(f"pos_{days}d", summed, lambda losses: f"({days + 1} - {losses}) / {days + 1}", days)
+
+    def share(losses: str) -> str:
+        return f"({days + 1} - {losses}) / {days + 1}"
+
+    return _rolling(f"pos_{days}d", summed, share, days)
 
 
 def _rolling(

@@ -32,7 +32,8 @@ def header_date(payload: str = "payload") -> str:
 def newest_files(files: DataFrame) -> DataFrame:
     """Keep each fund's latest file. Spark drops a task's older files before the shuffle."""
     newest_first = Window.partitionBy("fund").orderBy(*map(F.desc, _DOWNLOAD_ORDER))
-    return files.withColumn("_age", F.row_number().over(newest_first)).where("_age = 1").drop("_age")
+    numbered = files.withColumn("_place", F.row_number().over(newest_first))
+    return numbered.where("_place = 1").drop("_place")
 
 
 def with_previous_file(

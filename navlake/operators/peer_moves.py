@@ -1,6 +1,6 @@
 """What the other funds of a category did while a fund went from one price to the next."""
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.domain import CROSS_SECTION
@@ -21,28 +21,33 @@ def with_peer_move(moves: DataFrame) -> DataFrame:
         "pow(datediff(nav_date, previous_date), -2) AS _weight",
         f"{clip('growth', -_LARGEST_MOVE, _LARGEST_MOVE)} AS _move",
     )
-    # One row per category and calendar day.
-    days = (
+    days = _category_days(weighted)
+    starts = days.selectExpr("category", "nav_date AS previous_date", "_level AS _start_level")
+    days_between = "_level - _step - coalesce(_start_level, 0D)"
+    others_mean = "(_total - _weight * _move) / (_weights - _weight)"
+    last_day = f"IF(_reports > 1 AND _is_news, {others_mean}, 0D)"
+    return (
+        weighted.join(F.broadcast(days), CROSS_SECTION)
+        .join(F.broadcast(starts), ["category", "previous_date"], "left")
+        .selectExpr(*moves.columns, f"{days_between} + {last_day} AS peer_move")
+    )
+
+
+def _category_days(weighted: DataFrame) -> DataFrame:
+    """One row per category and calendar day: its totals, its mean `_step` and their running sum.
+
+    A day on which only stragglers report is no news: their growths repeat days already counted.
+    """
+    by_date = "OVER (PARTITION BY category ORDER BY nav_date)"
+    return (
         weighted.groupBy(*CROSS_SECTION)
         .agg(
             F.count("*").alias("_reports"),
             F.sum("_weight").alias("_weights"),
             F.expr("sum(_weight * _move) AS _total"),
-            F.expr("max(previous_date) AS _since"),
+            F.max("previous_date").alias("_since"),
         )
-        .withColumn("_mean", F.expr("_total / _weights"))
-    )
-    by_date = Window.partitionBy("category").orderBy("nav_date")
-    # On a day when only stragglers report, their growths repeat days that are already counted.
-    is_fresh = F.col("_since") >= F.coalesce(F.lag("nav_date", 2).over(by_date), F.col("_since"))
-    levels = days.withColumn("_step", F.when(is_fresh, F.col("_mean")).otherwise(0.0)).withColumn(
-        "_level", F.sum("_step").over(by_date)
-    )
-    earlier = levels.selectExpr("category", "nav_date AS previous_date", "_level AS _earlier_level")
-    between = "_level - _step - coalesce(_earlier_level, 0D)"
-    others_today = "IF(_reports > 1 AND _is_fresh, (_total - _weight * _move) / (_weights - _weight), 0D)"
-    return (
-        weighted.join(F.broadcast(levels.withColumn("_is_fresh", is_fresh)), CROSS_SECTION)
-        .join(F.broadcast(earlier), ["category", "previous_date"], "left")
-        .selectExpr(*moves.columns, f"{between} + {others_today} AS peer_move")
+        .selectExpr("*", f"(_since < lag(nav_date, 2) {by_date}) IS NOT TRUE AS _is_news")
+        .selectExpr("*", "IF(_is_news, _total / _weights, 0D) AS _step")
+        .selectExpr("*", f"sum(_step) {by_date} AS _level")
     )

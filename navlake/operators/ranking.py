@@ -89,14 +89,15 @@ def _fits_one_task(rows: DataFrame, group: Sequence[str], max_peers: int | None)
 def _rank_in_place(rows: DataFrame, group: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     # The last group column varies most, and a sort compares its first key fastest.
     peers = f"PARTITION BY {', '.join(reversed(group))}"
-    whole_group = "ROWS BETWEEN UNBOUNDED PRECEDING AND UNBOUNDED FOLLOWING"
-    counts = []
-    for name in measures:
-        ordered = f"{peers} ORDER BY _{name}"
-        counts.append(f"IF(_{name} IS NULL, NULL, count(_{name}) OVER ({ordered})) AS {name}_rank")
-        counts.append(f"count(_{name}) OVER ({ordered} {whole_group}) AS {name}_peers")
-    values = (f"{sql} AS _{name}" for name, sql in measures.items())
-    return rows.selectExpr("*", *values).selectExpr(*rows.columns, *counts)
+    ranked = rows
+    # One measure at a time, so that a value no longer needed is not carried through later sorts.
+    for name, sql in measures.items():
+        at_most = f"count(_value) OVER ({peers} ORDER BY _value)"
+        ranked = ranked.selectExpr("*", f"{sql} AS _value").selectExpr(
+            "* EXCEPT (_value)", f"IF(_value IS NULL, NULL, {at_most}) AS {name}_rank"
+        )
+    counts = (f"count({name}_rank) OVER ({peers}) AS {name}_peers" for name in measures)
+    return ranked.selectExpr("*", *counts)
 
 
 def _rank_by_slices(

@@ -59,11 +59,11 @@ def close_pairs(vectors: DataFrame, group: Sequence[str], min_correlation: float
 def spanning_links(vectors: DataFrame, group: Sequence[str], min_correlation: float) -> DataFrame:
     """Links (`id`, `other_id`) that connect exactly what the close pairs connect.
 
-    A tile gives at most one link per vector, so a crowd of near copies does not give all its pairs.
+    A tile gives one link per row and column, so a crowd of near copies does not give all its pairs.
     """
 
     def pick(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
-        return _spanning_forest(tile.correlations >= min_correlation)
+        return _star_links(tile.correlations >= min_correlation)
 
     links = _search_within(vectors, group, min_correlation, pick)
     return links.where("id != other_id").drop("correlation")
@@ -123,6 +123,7 @@ def _assign_blocks(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
     largest = largest_group(vectors, group)
     if largest <= size:
         return vectors.withColumn("block", F.lit(0))
+    vectors = materialize(vectors)
     axes = principal_axes(vectors, _AXES)
 
     @F.arrow_udf("array<double>")
@@ -158,7 +159,8 @@ def _tiles_in_reach(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
     )
 
     def strips(margin: str) -> str:
-        first, last = (f"floor(({edge}) / {_STRIP_WIDTH})" for edge in (f"low[0] - {margin}", f"high[0] + {margin}"))
+        first = f"floor((low[0] - {margin}) / {_STRIP_WIDTH})"
+        last = f"floor((high[0] + {margin}) / {_STRIP_WIDTH})"
         return f"posexplode(sequence({first}, {last}))"
 
     searching = boxes.selectExpr("*", f"{strips('reach')} AS (strip_no, strip)")
@@ -216,19 +218,17 @@ def _compare(members: DataFrame, group: Sequence[str], pick: Picker) -> DataFram
     return members.groupBy(*group, "block", "other_block").applyInArrow(compare_tile, found.schema)
 
 
-def _spanning_forest(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The positions of a spanning forest of the bipartite graph between rows and columns."""
+def _star_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """In each connected set of rows and columns, pair the first of either with all of the other."""
     open_rows, open_columns = linked.any(axis=1), linked.any(axis=0)
-    rows, columns = [], []
-    for root in np.flatnonzero(open_rows):
-        waiting = [root] if open_rows[root] else []
-        open_rows[root] = False
-        while waiting:
-            row = waiting.pop()
-            for column in np.flatnonzero(linked[row] & open_columns):
-                reached = np.flatnonzero(linked[:, column] & open_rows)
-                open_columns[column], open_rows[reached] = False, False
-                waiting.extend(reached)
-                rows.extend([row, *reached])
-                columns.extend([column] * (len(reached) + 1))
-    return np.array(rows, dtype=int), np.array(columns, dtype=int)
+    pairs = []
+    for first_row in np.flatnonzero(open_rows):
+        first_column = linked[first_row].argmax()
+        rows = [first_row] if open_rows[first_row] else []
+        while len(rows):
+            columns = np.flatnonzero(linked[rows].any(axis=0) & open_columns)
+            open_rows[rows], open_columns[columns] = False, False
+            pairs += [(row, first_column) for row in rows]
+            pairs += [(first_row, column) for column in columns]
+            rows = np.flatnonzero(linked[:, columns].any(axis=1) & open_rows)
+    return tuple(np.array(pairs, dtype=int).reshape(-1, 2).T)

@@ -1,11 +1,9 @@
 """Progress of incremental loads. A series' `watermark` is the latest date already stored."""
 
-from datetime import date
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.domain import SERIES, SERIES_DAY, START_DATE
+from navlake.domain import SERIES, SERIES_DAY
 from navlake.operators.series import latest_dates
 
 
@@ -14,13 +12,6 @@ def watermarks(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*SERIES).agg(F.max("nav_date").alias("watermark"))
 
 
-def with_watermark(series: DataFrame, stored: DataFrame, start: date = START_DATE) -> DataFrame:
-    """Add each series' watermark in `stored`, or `start` if nothing of it is stored."""
-    return series.join(watermarks(stored), SERIES, "left").withColumn(
-        "watermark", F.coalesce("watermark", F.lit(start))
-    )
-
-
 def active_series(nav: DataFrame) -> DataFrame:
     """The series that have a row on their category's latest date, with `category_latest`."""
     return (
@@ -34,21 +25,28 @@ def active_series(nav: DataFrame) -> DataFrame:
 def lookback(nav: DataFrame, due: DataFrame, days: int) -> DataFrame:
     """Cut each `due` series to what windows of `days` days need to run on from its watermark.
 
-    All older rows shrink to two at most, the last with an accumulated NAV and the last without.
+    The columns of `due` are added to every row.
+    """
+    return drop_distant_past(nav.join(due, SERIES), f"datediff(watermark, nav_date) < {days}")
+
+
+def drop_distant_past(nav: DataFrame, is_recent: str) -> DataFrame:
+    """Keep the rows for which the SQL `is_recent` holds, and of the older ones what those need.
+
+    That is two rows per series at most, the last with an accumulated NAV and the last without.
     They give the price in force when a window starts, however long the gap before it, and the
-    base of the first growth. The columns of `due` are added to every row.
+    base of the first growth. The older rows are aggregated away before the shuffle.
     """
     values = [name for name in nav.columns if name not in SERIES_DAY]
     return (
-        nav.join(due, SERIES)
-        .groupBy(
-            *due.columns,
-            F.expr(f"IF(datediff(watermark, nav_date) < {days}, nav_date, NULL) AS _recent_day"),
+        nav.groupBy(
+            *SERIES,
+            F.expr(f"IF({is_recent}, nav_date, NULL) AS _recent_day"),
             F.expr("acc_worth IS NULL AS _unpriced"),
         )
         .agg(
             F.max("nav_date").alias("_last_date"),
             *(F.max_by(name, "nav_date").alias(name) for name in values),
         )
-        .selectExpr(*due.columns, "_last_date AS nav_date", *values)
+        .selectExpr(*SERIES, "_last_date AS nav_date", *values)
     )

@@ -12,18 +12,18 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.domain import CROSS_SECTION, SERIES, SERIES_DAY
-from navlake.operators.catalog import listed_series
 from navlake.operators.series import count_series, current_prices, loaded_before
 from navlake.plans import catalog, daily, exports, metrics, nav, prices, ranks
 from navlake.sources.database import Database
 from navlake.sources.folders import materialize, scratch_folder
 from navlake.sources.inputs import Inputs
-from navlake.sources.legacy import LEGACY_TABLES
 from navlake.sources.warehouse import Warehouse
 
 HISTORY_CUTOFF = date(2019, 7, 1)
 DOWNLOAD_CUTOFF = date(2019, 12, 16)
 
+_RANKED_TABLES = [ranking.source for ranking in ranks.RANKINGS.values()]
+
 
 def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest catalog download and return the cleaned, typed fund list."""
@@ -49,14 +49,14 @@ def catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
 def nav_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load each listed fund's newest download and return the NAV table."""
     inputs, warehouse = _trial(spark, data_dir)
-    nav.load_nav(warehouse, inputs.nav_files, _listed(inputs))
+    nav.load_nav(warehouse, inputs.nav_files, inputs.listed)
     return warehouse.nav.read()
 
 
 def nav_load_errors(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write and return the list of funds that a NAV load cannot take, with the reason."""
     inputs, warehouse = _trial(spark, data_dir)
-    decoded = nav.decode_newest(inputs.nav_files, _listed(inputs))
+    decoded = nav.decode_newest(inputs.nav_files, inputs.listed)
     warehouse.nav_errors.overwrite(nav.load_errors(decoded))
     return warehouse.nav_errors.read()
 
@@ -65,13 +65,13 @@ def nav_update(spark: SparkSession, data_dir: str) -> DataFrame:
     """Update a copy of the stored prices from the downloads and return the appended rows."""
     inputs, warehouse = _trial(spark, data_dir)
     nav.import_history(warehouse, inputs.nav_history)
-    return nav.update_nav(warehouse, inputs.nav_files, _listed(inputs))
+    return nav.update_nav(warehouse, inputs.nav_files, inputs.listed)
 
 
 def update_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
     """Show which series the next NAV update covers and whether each download is fresh enough."""
     inputs = Inputs(spark, data_dir)
-    return nav.work_list(inputs.nav_history, inputs.nav_files, _listed(inputs)).drop("payload")
+    return nav.work_list(inputs.nav_history, inputs.nav_files, inputs.listed).drop("payload")
 
 
 def metrics_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -87,7 +87,9 @@ def metrics_update(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CU
     return metrics.update_metrics(warehouse, current_prices(inputs.nav_history))
 
 
-def returns_backfill(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
+def returns_backfill(
+    spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF
+) -> DataFrame:
     """Store all returns as of `cutoff`, repair them for later loads and return the repairs."""
     history = Inputs(spark, data_dir).nav_history
     returns = metrics.returns_table(spark, f"{scratch_folder(spark, 'trial')}/returns")
@@ -108,10 +110,10 @@ def variance_ranks_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
 def ranks_update(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
     """Rank as of `cutoff`, update metrics and ranks, and return the cross-sections ranked anew."""
     inputs, warehouse = _trial(spark, data_dir)
-    history, ranked_tables = inputs.nav_history, ["returns", "variances"]
-    metrics.load_metrics(warehouse, current_prices(loaded_before(history, cutoff)), ranked_tables)
+    history = inputs.nav_history
+    metrics.load_metrics(warehouse, current_prices(loaded_before(history, cutoff)), _RANKED_TABLES)
     ranks.load_ranks(warehouse)
-    metrics.update_metrics(warehouse, current_prices(history), ranked_tables)
+    metrics.update_metrics(warehouse, current_prices(history), _RANKED_TABLES)
     # Every metrics row has variances, so their pending dates include those of the returns.
     pending = F.broadcast(ranks.update_ranks(warehouse)["variance_ranks"])
     by_return, by_variance = (
@@ -121,6 +123,17 @@ def ranks_update(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTO
     return by_return.hint("merge").join(by_variance, SERIES_DAY, "right")
 
 
+def pending_rank_dates(
+    spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF
+) -> DataFrame:
+    """Show which cross-sections an update must rank, and how many of their funds were ranked."""
+    inputs, warehouse = _trial(spark, data_dir)
+    earlier = current_prices(loaded_before(inputs.nav_history, cutoff))
+    ranked = metrics.load_metrics(warehouse, earlier, ["variances"])
+    metrics.update_metrics(warehouse, current_prices(inputs.nav_history), ["variances"])
+    return ranks.pending_cross_sections(warehouse.variances.read(), ranked)
+
+
 def files_to_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first load from raw text and return the headline columns of all daily tables."""
     inputs, warehouse = _trial(spark, data_dir)
@@ -177,7 +190,7 @@ def nav_updates_validate(spark: SparkSession, data_dir: str) -> DataFrame:
     """Split the feed into staging and quarantine, and return every update's verdict."""
     inputs = Inputs(spark, data_dir)
     location = scratch_folder(spark, "trial")
-    staging, quarantine = prices.stage_updates(inputs.nav_updates, _listed(inputs), location)
+    staging, quarantine = prices.stage_updates(inputs.nav_updates, inputs.listed, location)
     judged = staging.read().unionByName(quarantine.read())
     return judged.select("update_id", "fund", "nav_date", "deliveries", "verdict")
 
@@ -187,7 +200,7 @@ def nav_upsert(spark: SparkSession, data_dir: str) -> DataFrame:
     inputs = Inputs(spark, data_dir)
     table = prices.price_table(spark, f"{scratch_folder(spark, 'trial')}/prices")
     table.overwrite(current_prices(inputs.nav_history))
-    changes = prices.merge_updates(table, inputs.nav_updates, _listed(inputs))
+    changes = prices.merge_updates(table, inputs.nav_updates, inputs.listed)
     outcomes = changes.select(*SERIES_DAY, "outcome")
     return table.read().join(outcomes, SERIES_DAY, "left").fillna({"outcome": "unchanged"})
 
@@ -200,6 +213,15 @@ def legacy_table_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_and_profile(spark, tables)
 
 
+def legacy_rank_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the ranks under the legacy names and return a profile of each exported column."""
+    inputs, warehouse = _trial(spark, data_dir)
+    metrics.load_metrics(warehouse, current_prices(inputs.nav_history), _RANKED_TABLES)
+    ranks.load_ranks(warehouse)
+    tables = {table: warehouse.daily[table].read() for table in ranks.RANKINGS}
+    return _export_and_profile(spark, tables)
+
+
 def nav_database_round_trip(
     spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF
 ) -> DataFrame:
@@ -230,10 +252,6 @@ def _trial(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
     return Inputs(spark, data_dir), Warehouse(spark, scratch_folder(spark, "trial"))
 
 
-def _listed(inputs: Inputs) -> DataFrame:
-    return listed_series(inputs.fund_list, inputs.fund_types)
-
-
 def _rank_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     inputs, warehouse = _trial(spark, data_dir)
     history, ranking = inputs.nav_history, ranks.RANKINGS[table]
@@ -244,28 +262,8 @@ def _rank_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
 
 def _export_and_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:
     location = scratch_folder(spark, "trial")
-    profiles = []
-    for table, written in exports.export_files(tables, location).items():
-        columns = list(LEGACY_TABLES[table].columns.values())
-        exported = spark.read.schema(LEGACY_TABLES[table].present(tables[table], "").schema).parquet(
-            *(f"{location}/{name}" for name in written)
-        )
-        figures = ", ".join(
-            f"""struct('{name}' AS column_name, count(`{name}`) AS n_values,
-                double(min(`{name}`)) AS min_value, double(max(`{name}`)) AS max_value)"""
-            for name in columns
-        )
-        profiles.append(
-            exported.groupBy(F.expr("split_part(_metadata.file_path, '/', -2) AS table_name")).agg(
-                F.count("*").alias("n_rows"),
-                F.expr("string(max(CAST(date AS DATE))) AS last_date"),
-                F.expr(f"array({figures}) AS figures"),
-            )
-        )
-    return (
-        reduce(DataFrame.unionByName, profiles)
-        .selectExpr("*", "inline(figures)")
-        .select(
-            "table_name", "column_name", "n_rows", "last_date", "n_values", "min_value", "max_value"
-        )
+    profiles = (
+        exports.profile_export(table, tables[table], paths)
+        for table, paths in exports.export_files(tables, location).items()
     )
+    return reduce(DataFrame.unionByName, profiles)

@@ -1,5 +1,6 @@
 WITH sides AS (
-    SELECT * FROM (SELECT 'old' AS side, * FROM fund_list UNION ALL SELECT 'new', * FROM $catalog_build)
+    SELECT *
+    FROM (SELECT 'old' AS side, * FROM fund_list UNION ALL SELECT 'new', * FROM $catalog_build)
     LEFT JOIN fund_types USING (fund_type)
     QUALIFY row_number() OVER (PARTITION BY side, fund ORDER BY fund_type, fund_name) = 1
 )

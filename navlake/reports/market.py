@@ -50,7 +50,8 @@ def betas(points: DataFrame, min_days: int = 60) -> DataFrame:
         F.sum("growth").alias("total"), F.count("*").alias("reports")
     )
     benchmark_moves = f"max(benchmark) - min(benchmark) > {_ROUNDING_NOISE}"
-    beta = f"IF({benchmark_moves}, try_divide(covar_pop(growth, benchmark), var_pop(benchmark)), NULL)"
+    slope = "try_divide(covar_pop(growth, benchmark), var_pop(benchmark))"
+    beta = f"IF({benchmark_moves}, {slope}, NULL)"
     correlation = f"""IF({benchmark_moves} AND min(growth) < max(growth), try_divide(
         covar_pop(growth, benchmark), sqrt(var_pop(growth) * var_pop(benchmark))), NULL)"""
     return (
@@ -118,6 +119,7 @@ def cohort_life_table(history: DataFrame, closed_after_days: int = 30) -> DataFr
 
     A series is closed once it is more than `closed_after_days` behind its category.
     """
+    days_behind = F.datediff("category_latest", "last_date")
     lives = (
         history.groupBy(*SERIES)
         .agg(F.min("nav_date").alias("first_date"), F.max("nav_date").alias("last_date"))
@@ -129,7 +131,7 @@ def cohort_life_table(history: DataFrame, closed_after_days: int = 30) -> DataFr
         )
         .agg(
             F.count("*").alias("series"),
-            F.expr(f"count_if(datediff(category_latest, last_date) > {closed_after_days}) AS closed"),
+            F.count_if(days_behind > closed_after_days).alias("closed"),
         )
     )
     up_to_age = Window.partitionBy("category", "cohort_year").orderBy("age")

@@ -153,7 +153,7 @@ def forward_returns_by_rank(points: DataFrame, max_peers: int | None = None) ->
 
 
 def survivor_distortion(points: DataFrame, max_peers: int | None = None) -> DataFrame:
-    """Compare each cross-section's one-year returns and percentiles with and without closed funds."""
+    """Compare each day's one-year returns and percentiles with and without the closed funds."""
     survives = f"{whole_series('max(nav_date)')} = category_latest"
     returns = _returns(with_category_latest(points), _YEAR_RETURN).selectExpr(
         *SERIES_DAY, "ret_366d", f"IF({survives}, ret_366d, NULL) AS survivor_return"

@@ -92,7 +92,7 @@ def value_of_one(points: DataFrame) -> DataFrame:
 
 
 def deepest_falls(points: DataFrame) -> DataFrame:
-    """Each series' deepest fall from a peak, with its dates, and how far below its peak it is now."""
+    """Each series' deepest fall from a peak, with its dates, and its fall from the peak today."""
     # Ordered so that the greatest drawdown wins, and among equals the earliest.
     fall = "IF(drawdown > 0, struct(drawdown, -unix_date(nav_date), nav_date, peak), NULL)"
     at_peak = "acc_worth >= deepest.peak"
@@ -236,7 +236,8 @@ def savings_plans(points: DataFrame) -> DataFrame:
     newton_step = """aggregate(years, struct(0D AS worth, 0D AS slope),
         (total, held) -> struct(total.worth + exp(guess.rate * held) AS worth,
             total.slope + held * exp(guess.rate * held) AS slope),
-        total -> coalesce(try_divide(ln(total.worth / final_value) * total.worth, total.slope), 0D))"""
+        total -> coalesce(
+            try_divide(ln(total.worth / final_value) * total.worth, total.slope), 0D))"""
     rate = f"""aggregate(sequence(1, {_MAX_NEWTON_STEPS}),
         struct(ln(final_value) / years[0] AS rate, double('inf') AS before),
         (guess, attempt) -> IF(guess.before - guess.rate < 1E-14, guess,

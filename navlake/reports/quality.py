@@ -7,7 +7,14 @@ from navlake.domain import CROSS_SECTION, SERIES, SERIES_DAY
 from navlake.functions.dates import month_ends
 from navlake.functions.windows import following, previous, so_far, whole_series
 from navlake.operators.ranking import peer_quantiles
-from navlake.operators.series import growths, latest_dates, market_days, with_run_number
+from navlake.operators.series import (
+    growths,
+    latest_dates,
+    market_days,
+    repair_acc_worth,
+    with_run_number,
+)
+from navlake.operators.watermarks import watermarks
 
 # A sketch keeps 2 ** 14 hashes: exact up to there, with a standard error of 0.8 percent beyond.
 _SKETCH_BITS = 14
@@ -32,6 +39,74 @@ def series_reach(history: DataFrame) -> DataFrame:
     )
 
 
+def category_coverage(history: DataFrame, listed: DataFrame) -> DataFrame:
+    """Per category: its latest date, and how its listed, stored and active funds overlap."""
+    stored = watermarks(history).join(F.broadcast(latest_dates(history)), "category")
+    return (
+        listed.selectExpr(*SERIES, "true AS is_listed")
+        .join(stored, SERIES, "full")
+        .groupBy("category")
+        .agg(
+            F.max("watermark").alias("latest_date"),
+            F.count("is_listed").alias("n_listed"),
+            F.count("watermark").alias("n_stored"),
+            F.expr("count_if(watermark = category_latest) AS n_active"),
+            F.expr("count_if(watermark IS NULL) AS n_never_loaded"),
+            F.expr("count_if(is_listed IS NULL) AS n_unlisted"),
+        )
+    )
+
+
+def category_disagreements(prices: DataFrame) -> DataFrame:
+    """For each fund stored under several categories, how far its copies have drifted apart.
+
+    They all come from the same downloads, so a day that is missing from one, or priced differently,
+    points to a load or a correction that reached only some of them.
+    """
+    worths = "struct(net_worth, acc_worth)"
+    shared_funds = (
+        prices.groupBy("fund")
+        .agg(F.count_distinct("category").alias("n_categories"))
+        .where("n_categories > 1")
+    )
+    return (
+        prices.join(shared_funds, "fund")
+        .groupBy("fund", "n_categories", "nav_date")
+        .agg(F.count("*").alias("copies"), F.expr(f"min({worths}) != max({worths}) AS differs"))
+        .groupBy("fund", "n_categories")
+        .agg(
+            F.count("*").alias("n_dates"),
+            F.expr("count_if(copies < n_categories) AS n_incomplete"),
+            F.count_if("differs").alias("n_different"),
+            F.expr("min(IF(differs, nav_date, NULL)) AS first_different"),
+        )
+    )
+
+
+def repair_gaps(prices: DataFrame) -> DataFrame:
+    """Each run of repaired accumulated NAV, and how far off the repair was when it ended.
+
+    The repair assumes that no dividend is paid. `missed` is the next given value less what the
+    repair would have made of it, and shows up as false growth on `resumed_on`. Both are null
+    while the run lasts.
+    """
+    paid = "(acc_worth - net_worth)"
+    days = repair_acc_worth(prices).selectExpr(
+        "*", f"{following('nav_date')} AS next_date", f"{following(paid)} - {paid} AS jump"
+    )
+    return (
+        days.where("imputed")
+        .groupBy(*SERIES, "anchor_date")
+        .agg(
+            F.min("nav_date").alias("start_date"),
+            F.max("nav_date").alias("end_date"),
+            F.count("*").alias("n_repaired"),
+            F.max_by("next_date", "nav_date").alias("resumed_on"),
+            F.max_by("jump", "nav_date").alias("missed"),
+        )
+    )
+
+
 def repeated_days(history: DataFrame) -> DataFrame:
     """The series' days stored more than once; they conflict if their prices differ."""
     versions = history.groupBy(*SERIES_DAY, "net_worth", "acc_worth").agg(
@@ -140,7 +215,8 @@ def outliers(points: DataFrame, min_score: float = 10, max_peers: int | None = N
     peers = peer_quantiles(moves, CROSS_SECTION, ["growth"], {"peer_median": 0.5}, max_peers)
     return (
         moves.selectExpr("*", f"growth - {whole_series('median(growth)')} AS deviation")
-        .selectExpr("*", f"try_divide(deviation, {whole_series('median(abs(deviation))')}) AS score")
+        .selectExpr("*", f"{whole_series('median(abs(deviation))')} AS usual_deviation")
+        .selectExpr("*", "try_divide(deviation, usual_deviation) AS score")
         .where(f"abs(score) > {min_score}")
         .join(F.broadcast(peers), CROSS_SECTION)
         .select(*SERIES_DAY, "growth", "score", "peer_median")
@@ -190,7 +266,9 @@ def coverage_estimates(history: DataFrame) -> DataFrame:
     rows nor their order can move an estimate, and totals are unions of the same sketches.
     """
     counted = {"approx_funds": "xxhash64(fund)", "approx_fund_days": "xxhash64(fund, nav_date)"}
-    sketches = (f"theta_sketch_agg({sql}, {_SKETCH_BITS}) AS _{name}" for name, sql in counted.items())
+    sketches = (
+        f"theta_sketch_agg({sql}, {_SKETCH_BITS}) AS _{name}" for name, sql in counted.items()
+    )
     estimates = (
         f"theta_sketch_estimate(theta_union_agg(_{name}, {_SKETCH_BITS})) AS {name}"
         for name in counted

@@ -4,7 +4,14 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navlake.domain import SERIES_DAY
 from navlake.operators import catalog, payloads, series
-from navlake.operators.metrics import POSITIVE_RATES, RETURNS, VARIANCES, Metric, names, with_metrics
+from navlake.operators.metrics import (
+    POSITIVE_RATES,
+    RETURNS,
+    VARIANCES,
+    Metric,
+    names,
+    with_metrics,
+)
 from navlake.reports import downloads, market, peers, performance, quality
 from navlake.sources.downloads import read_nav_downloads, save_nav_downloads
 from navlake.sources.folders import scratch_folder
@@ -89,6 +96,22 @@ def fund_watermarks(spark: SparkSession, data_dir: str) -> DataFrame:
     return quality.series_reach(_history(spark, data_dir))
 
 
+def category_status(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Count each category's listed, stored and active funds, and those on one side only."""
+    inputs = Inputs(spark, data_dir)
+    return quality.category_coverage(inputs.nav_history, inputs.listed)
+
+
+def cross_category_prices(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Check that a fund stored under several categories has the same prices in each."""
+    return quality.category_disagreements(_prices(spark, data_dir))
+
+
+def repair_drift(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Measure what each repaired run of accumulated NAV missed, once the source resumed."""
+    return quality.repair_gaps(_prices(spark, data_dir))
+
+
 def nav_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find days stored more than once, and tell repeats from conflicting prices."""
     return quality.repeated_days(_history(spark, data_dir))
@@ -209,7 +232,10 @@ def type_peer_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Rank 90-day returns daily within the catalog type instead of the broader category."""
     inputs = Inputs(spark, data_dir)
     return peers.ranks_within_type(
-        _points(spark, data_dir), inputs.fund_list, inputs.fund_types, _series_count(spark, data_dir)
+        _points(spark, data_dir),
+        inputs.fund_list,
+        inputs.fund_types,
+        _series_count(spark, data_dir),
     )
 
 

@@ -6,4 +6,6 @@ SELECT file_id, entry_no, fund, fund_name, type_label,
         WHEN row_number() OVER same_entry > 1 THEN 'repeat'
         ELSE 'kept' END AS verdict
 FROM $decoded_entries
-WINDOW same_entry AS (PARTITION BY fetched_on, fund, fund_name, type_label ORDER BY file_id, entry_no)
+WINDOW same_entry AS (
+    PARTITION BY fetched_on, fund, fund_name, type_label ORDER BY file_id, entry_no
+)

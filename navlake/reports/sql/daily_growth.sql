@@ -1,2 +1,3 @@
-SELECT category, fund, nav_date, previous_date, (nav_date - previous_date)::INTEGER AS gap_days, growth
+SELECT category, fund, nav_date, previous_date,
+    (nav_date - previous_date)::INTEGER AS gap_days, growth
 FROM $stored_nav

@@ -1,5 +1,6 @@
 WITH points AS $point_returns, ranked AS (
-    SELECT *, ceil(5 * count(*) OVER (alike ORDER BY ret_366d) / count(*) OVER alike)::INT AS quintile
+    SELECT *,
+        ceil(5 * count(*) OVER (alike ORDER BY ret_366d) / count(*) OVER alike)::INT AS quintile
     FROM points
     WHERE is_ranking_day AND nav_date + 90 <= category_latest AND ret_366d IS NOT NULL
     WINDOW alike AS (PARTITION BY category, nav_date)

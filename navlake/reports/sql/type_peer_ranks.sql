@@ -1,4 +1,6 @@
-WITH typed AS (SELECT DISTINCT category, fund, fund_type FROM fund_list JOIN fund_types USING (fund_type))
+WITH typed AS (
+    SELECT DISTINCT category, fund, fund_type FROM fund_list JOIN fund_types USING (fund_type)
+)
 SELECT fund_type, fund, nav_date, ret_90d, count(*) OVER alike AS peers,
     count(*) OVER (alike ORDER BY ret_90d) AS type_rank,
     cume_dist() OVER (alike ORDER BY ret_90d) AS type_pct

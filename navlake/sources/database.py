@@ -99,7 +99,8 @@ class Database:
     def read(self, table: str, split_by_date: str | None = None) -> DataFrame:
         """Read a table, in parallel over equal spans of a `yyyy-MM-dd` text column if named."""
         spans = self._date_spans(table, split_by_date) if split_by_date else None
-        return self.spark.read.jdbc(self.url, table, predicates=spans, properties=dict(self.options))
+        options = dict(self.options)
+        return self.spark.read.jdbc(self.url, table, predicates=spans, properties=options)
 
     def _date_spans(self, table: str, column: str) -> list[str] | None:
         day = self._quoted([column])

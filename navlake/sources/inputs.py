@@ -5,6 +5,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 
 from navlake.domain import FUND_TYPES
+from navlake.operators.catalog import listed_series
 from navlake.sources.downloads import read_catalog_downloads, read_nav_downloads
 from navlake.sources.folders import Folder
 
@@ -47,6 +48,11 @@ class Inputs:
         """The stored list of funds, with one row per fund, name and type."""
         return self._read("fund_list")
 
+    @property
+    def listed(self) -> DataFrame:
+        """The categories and funds that the stored list asks to be loaded."""
+        return listed_series(self.fund_list, self.fund_types)
+
     @property
     def catalog_files(self) -> DataFrame:
         """Raw catalog downloads. The files of one date form one download."""

@@ -8,10 +8,14 @@ from pyspark.sql import functions as F
 
 from navlake.sources.folders import Folder, OwnFolder
 
-_REDO_FOLDER = "_redo"
+# Marks on the saved content of an upsert: it is complete, it is the whole table, it is in place.
 _READY = "_READY"
+_WHOLE_TABLE = "_WHOLE_TABLE"
 _APPLIED = "_APPLIED"
 
+# Published prices repeat. Other doubles are computed, and a dictionary only slows them down.
+_REPEATING_DOUBLES = ("net_worth", "acc_worth")
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -47,6 +51,7 @@ class Table:
         declared = dict(column.split() for column in schema.split(","))
         self.columns = list(declared)
         self._types = declared | dict.fromkeys(layout.derived, "int")
+        self._redo_path = f"{path.rstrip('/')}.redo"
 
     def exists(self) -> bool:
         return Folder(self.spark, self.path).exists()
@@ -72,18 +77,15 @@ class Table:
 
     def overwrite(self, rows: DataFrame) -> None:
         """Replace the whole table. `rows` must not be read from it."""
-        self._writer(rows).option("partitionOverwriteMode", "static").save(
-            self.path, mode="overwrite"
-        )
+        self.recover()
+        self._replace(rows, whole_table=True)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions in which `rows` belong; they may be read from the table.
 
         A stop at the wrong moment can lose a partition. Use `upsert` unless it can be rebuilt.
         """
-        self._writer(rows).option("partitionOverwriteMode", "dynamic").save(
-            self.path, mode="overwrite"
-        )
+        self._replace(rows, whole_table=False)
 
     def append(self, rows: DataFrame) -> None:
         self._writer(rows).save(self.path, mode="append")
@@ -106,40 +108,53 @@ class Table:
         if not partitions:
             return
         kept = self.read_partitions(partitions).join(keys, key, "left_anti")
-        redo = OwnFolder(self.spark, f"{self.path}/{_REDO_FOLDER}", "rewrite")
+        redo = OwnFolder(self.spark, self._redo_path, "upsert")
         kept.unionByName(rows.selectExpr(*self.columns)).write.parquet(f"{redo.path}/data")
-        if replaced is not None:
-            for partition in set(partitions) - set(self.partitions_of(self._saved_in(redo))):
-                self._write_empty(partition)
+        if replaced is not None and len(self.partitions_of(self._saved_in(redo))) < len(partitions):
+            # Overwriting partitions would leave alone the rare one that has lost all of its rows.
+            others = self.scan().where(~self._partition_name().isin(partitions))
+            others.selectExpr(*self.columns).write.parquet(f"{redo.path}/data", mode="append")
+            redo.mark(_WHOLE_TABLE)
         redo.mark(_READY)
-        self.overwrite_partitions(self._saved_in(redo))
+        self._apply(redo)
         redo.unmark(_READY)
         redo.remove()
 
     def recover(self) -> None:
         """Finish an `upsert` that was stopped. Jobs call this before reading what they merge."""
-        for redo in Folder(self.spark, f"{self.path}/{_REDO_FOLDER}").children():
+        for redo in Folder(self.spark, self._redo_path).children():
             if redo.has(_READY) and not redo.has(_APPLIED):
-                self.overwrite_partitions(self._saved_in(redo))
+                self._apply(redo)
                 redo.mark(_APPLIED)
 
+    def _apply(self, redo: Folder) -> None:
+        if redo.has(_WHOLE_TABLE):
+            self._replace(self._saved_in(redo), whole_table=True)
+        else:
+            self.overwrite_partitions(self._saved_in(redo))
+
     def _saved_in(self, redo: Folder) -> DataFrame:
         return self.spark.read.schema(self.schema).parquet(f"{redo.path}/data")
 
-    def _write_empty(self, partition: str) -> None:
-        """A dynamic overwrite leaves alone a partition for which it has no rows."""
-        no_rows = self._no_rows().drop(*self.layout.partition_by)
-        no_rows.write.parquet(f"{self.path}/{partition}", mode="overwrite")
+    def _replace(self, rows: DataFrame, whole_table: bool) -> None:
+        scope = "static" if whole_table else "dynamic"
+        self._writer(rows).option("partitionOverwriteMode", scope).save(self.path, mode="overwrite")
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
+        partition_by = self.layout.partition_by
+        encodings = {
+            f"parquet.enable.dictionary#{name}": name in _REPEATING_DOUBLES
+            for name, kind in self._types.items()
+            if kind == "double"
+        }
         # Rebalancing splits a large partition over many tasks and merges small ones, so files
         # come out evenly sized however unequal the categories are.
-        partition_by = self.layout.partition_by
         return (
             self._with_derived(rows.selectExpr(*self.columns))
             .hint("rebalance", *partition_by)
             .sortWithinPartitions(*partition_by, *self.layout.order_by)
             .write.format("parquet")
+            .options(**encodings)
             .partitionBy(*partition_by)
         )
 

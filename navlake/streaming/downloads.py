@@ -45,7 +45,9 @@ class PayloadIngest(StreamJob):
         )
         self.loaded = self._table("loaded", file_schema, by_fund_bucket(buckets, ["fund"]))
         self.errors = self._table(
-            "errors", f"{file_schema}, fetched_on date, reason string", Layout(["fetched_on"], ["fund"])
+            "errors",
+            f"{file_schema}, fetched_on date, reason string",
+            Layout(["fetched_on"], ["fund"]),
         )
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
@@ -107,7 +109,9 @@ class DownloadBursts(StreamJob):
     def transform(self, stream: DataFrame) -> DataFrame:
         return (
             stream.selectExpr(
-                "fund", "fetched_at", "struct(fetched_at, file_id, payload IS NULL AS failed) AS file"
+                "fund",
+                "fetched_at",
+                "struct(fetched_at, file_id, payload IS NULL AS failed) AS file",
             )
             .groupBy("fund", F.session_window("fetched_at", self.gap))
             .agg(

@@ -2,7 +2,6 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from navlake.operators.catalog import listed_series
 from navlake.sources.folders import scratch_folder
 from navlake.sources.inputs import Inputs
 from navlake.streaming.downloads import DownloadBursts, PayloadIngest
@@ -13,7 +12,7 @@ from navlake.streaming.updates import HourlyArrivals, LatestNav, UpdateLog
 def stream_payload_ingest(spark: SparkSession, data_dir: str) -> DataFrame:
     """The NAV table after every download has arrived."""
     inputs = Inputs(spark, data_dir)
-    job = PayloadIngest(spark, scratch_folder(spark, "stream"), _listed(inputs))
+    job = PayloadIngest(spark, scratch_folder(spark, "stream"), inputs.listed)
     return job.catch_up(inputs.stream("nav_files"))
 
 
@@ -26,7 +25,7 @@ def stream_download_bursts(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_update_log(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log of valid updates, each once per category of its fund."""
     inputs = Inputs(spark, data_dir)
-    job = UpdateLog(spark, scratch_folder(spark, "stream"), _listed(inputs))
+    job = UpdateLog(spark, scratch_folder(spark, "stream"), inputs.listed)
     return job.catch_up(inputs.stream("nav_updates"))
 
 
@@ -45,9 +44,5 @@ def stream_hourly_arrivals(spark: SparkSession, data_dir: str) -> DataFrame:
 def stream_return_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The 30-day returns and peer ranks of the days that the feed added to the history."""
     inputs = Inputs(spark, data_dir)
-    job = ReturnRanks(spark, scratch_folder(spark, "stream"), _listed(inputs), inputs.nav_history)
+    job = ReturnRanks(spark, scratch_folder(spark, "stream"), inputs.listed, inputs.nav_history)
     return job.catch_up(inputs.stream("nav_updates"))
-
-
-def _listed(inputs: Inputs) -> DataFrame:
-    return listed_series(inputs.fund_list, inputs.fund_types)

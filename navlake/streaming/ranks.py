@@ -81,8 +81,9 @@ class ReturnRanks(StreamJob):
         """
         with cached(winning_updates(batch).join(self.listed, "fund")) as incoming:
             stored = self.prices.read_partitions(self.prices.partitions_of(incoming))
+            stored_ids = stored.selectExpr(*SERIES_DAY, "update_id AS stored_id")
             applied = materialize(
-                incoming.join(stored.selectExpr(*SERIES_DAY, "update_id AS stored_id"), SERIES_DAY, "left")
+                incoming.join(stored_ids, SERIES_DAY, "left")
                 .where("stored_id IS NULL OR stored_id <= update_id")
                 .select(*self.prices.columns)
             )
@@ -93,9 +94,9 @@ class ReturnRanks(StreamJob):
         """The returns, null ones too, of each touched series from its earliest touched date on."""
         due = materialize(
             applied.groupBy(*SERIES)
-            .agg(F.min("nav_date").alias("first_touched"))
+            .agg(F.expr("date_sub(min(nav_date), 1) AS untouched_until"))
             .join(F.broadcast(self.history_ends.read()), "category", "left")
-            .selectExpr(*SERIES, "greatest(date_sub(first_touched, 1), category_latest) AS watermark")
+            .selectExpr(*SERIES, "greatest(untouched_until, category_latest) AS watermark")
         )
         recent = lookback(self.prices.read().drop("update_id"), due, _RETURN_DAYS)
         return (

@@ -3,7 +3,8 @@ WITH nav AS (
     FROM (
         FROM $current_prices
         UNION ALL BY NAME
-        FROM $dated_updates JOIN $listed_series USING (fund) WHERE is_valid AND acc_worth IS NOT NULL
+        FROM $dated_updates JOIN $listed_series USING (fund)
+        WHERE is_valid AND acc_worth IS NOT NULL
     )
     QUALIFY row_number()
         OVER (PARTITION BY category, fund, nav_date ORDER BY update_id DESC NULLS LAST) = 1

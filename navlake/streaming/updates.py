@@ -119,7 +119,8 @@ class LatestNav(StreamJob):
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
-        return valid_updates(stream).select("fund", "nav_date", "update_id", "net_worth", "acc_worth")
+        valid = valid_updates(stream)
+        return valid.select("fund", "nav_date", "update_id", "net_worth", "acc_worth")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.state.recover()
@@ -162,7 +163,8 @@ class LatestNav(StreamJob):
         return Folder(self.spark, f"{self.location}/changes/batch_id={batch_id}")
 
     def _read_changes(self, batch_id: int) -> DataFrame:
-        return self.spark.read.schema(self.state.schema).parquet(self._changes_folder(batch_id).path)
+        folder = self._changes_folder(batch_id)
+        return self.spark.read.schema(self.state.schema).parquet(folder.path)
 
     @staticmethod
     def _with_growth(states: DataFrame) -> DataFrame:

@@ -179,6 +179,7 @@ def nav_updates() -> list[tuple]:
         price = round(chance.uniform(0.9, 1.1), 2)
         net, acc = (chance.choice([price] * 12 + [None, 0.0, -1.0]) for _ in range(2))
         sent_at = datetime(2019, 12, 10, 15) + timedelta(minutes=30 * chance.randint(0, 100))
-        rows += [(update_id, chance.choice(funds), nav_ms, net, acc, sent_at)] * chance.randint(1, 2)
+        deliveries = chance.randint(1, 2)
+        rows += [(update_id, chance.choice(funds), nav_ms, net, acc, sent_at)] * deliveries
     chance.shuffle(rows)
     return rows

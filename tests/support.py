@@ -145,7 +145,8 @@ def assert_same_rows(
             alike = np.isclose(got[name], wanted[name], tolerance, tolerance / 1e4, equal_nan=True)
             alike &= np.equal(got[name].is_null(), wanted[name].is_null())
         else:
-            alike = np.array([a == b for a, b in zip(got[name].to_pylist(), wanted[name].to_pylist())])
+            pairs = zip(got[name].to_pylist(), wanted[name].to_pylist())
+            alike = np.array([one == other for one, other in pairs])
         if not alike.all():
             first = [int(np.argmin(alike))]
             raise AssertionError(

@@ -36,7 +36,8 @@ def test_stage_by_stage_updates_equal_one_full_run(spark, tmp_path, capsys):
         run("ranks", "--warehouse", staged, "--mode", mode)
     run("run", *source, "--warehouse", whole)
     for name, table in Warehouse(spark, str(whole)).daily.items():
-        assert tuples(Warehouse(spark, str(staged)).daily[name].read()) == tuples(table.read()) != []
+        updated = Warehouse(spark, str(staged)).daily[name]
+        assert tuples(updated.read()) == tuples(table.read()) != []
 
     run("status", "--warehouse", whole)
     shown = capsys.readouterr().out
@@ -50,7 +51,7 @@ def test_stage_by_stage_updates_equal_one_full_run(spark, tmp_path, capsys):
 def test_maintenance_commands_write_their_tables(spark, awkward_dir, tmp_path):
     run("compact", "--input", awkward_dir, "--output", tmp_path / "compact")
     run("backfill", "--input", awkward_dir, "--output", tmp_path / "returns")
-    run("backfill", "--input", awkward_dir, "--output", tmp_path / "returns", "--since", "2019-11-01")
+    run("backfill", "--input", awkward_dir, "--output", tmp_path / "returns", "--since=2019-11-01")
     run("merge-feed", "--input", awkward_dir, "--output", tmp_path / "feed")
     run("stream", "log", "--input", awkward_dir, "--output", tmp_path / "stream")
     for folder, name in {
@@ -59,7 +60,8 @@ def test_maintenance_commands_write_their_tables(spark, awkward_dir, tmp_path):
         "feed/prices": "nav_upsert",
         "stream/log": "stream_update_log",
     }.items():
-        assert spark.read.parquet(str(tmp_path / folder)).count() == len(by_definition(name, awkward_dir))
+        written = spark.read.parquet(str(tmp_path / folder))
+        assert written.count() == len(by_definition(name, awkward_dir))
 
 
 def test_a_query_is_written_to_a_new_folder(spark, awkward_dir, tmp_path):
@@ -70,4 +72,5 @@ def test_a_query_is_written_to_a_new_folder(spark, awkward_dir, tmp_path):
 
 def test_every_query_is_listed_with_its_purpose(capsys):
     run("queries")
-    assert [line.partition(": ")[0] for line in capsys.readouterr().out.splitlines()] == list(QUERIES)
+    lines = capsys.readouterr().out.splitlines()
+    assert [line.partition(": ")[0] for line in lines] == list(QUERIES)

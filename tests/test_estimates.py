@@ -84,7 +84,8 @@ def test_savings_plan_yields_match_bisection(spark, data_dir):
             paid = ~points.nav_date.dt.to_period("M").duplicated()
             final_value = (points.acc_worth.iloc[-1] / points.acc_worth[paid]).sum()
             expected = yield_by_bisection(days_held[paid].to_numpy() / 365, final_value)
-            assert plans.pop(key)[2:] == pytest.approx((paid.sum(), final_value, expected), abs=1e-10)
+            figures = (paid.sum(), final_value, expected)
+            assert plans.pop(key)[2:] == pytest.approx(figures, abs=1e-10)
     assert not plans
 
 
@@ -94,7 +95,8 @@ def test_savings_plan_yield_converges_after_a_crash_or_a_boom(spark, last_worth)
     rows = [("bond", "000001", day, 1.0, worth) for day, worth in zip(days, [1, 1, last_worth])]
     plan = performance.savings_plans(frame(spark, rows, PRICES_SCHEMA)).first()
     years = np.array([(days[-1] - day).days / 365 for day in days])
-    assert plan.yearly_yield == pytest.approx(yield_by_bisection(years, plan.final_value), abs=1e-10)
+    expected = yield_by_bisection(years, plan.final_value)
+    assert plan.yearly_yield == pytest.approx(expected, abs=1e-10)
     assert np.sign(plan.yearly_yield) == np.sign(last_worth - 1)
 
 

@@ -54,7 +54,8 @@ def refreshed_dir(spark, inputs, loaded_dir, tmp_path_factory):
 
 
 def contents(spark, folder) -> dict[str, list[tuple]]:
-    return {name: tuples(table.read()) for name, table in Warehouse(spark, str(folder)).daily.items()}
+    tables = Warehouse(spark, str(folder)).daily
+    return {name: tuples(table.read()) for name, table in tables.items()}
 
 
 @pytest.mark.parametrize(
@@ -109,7 +110,8 @@ def test_lookup_by_category_fund_and_day(spark, refreshed_dir):
     warehouse, day = Warehouse(spark, str(refreshed_dir)), date(2019, 12, 2)
     both = warehouse.lookup("returns", fund="000002", day=day).select(*SERIES_DAY)
     assert tuples(both) == [("bond", "000002", day), ("hybrid", "000002", day)]
-    assert tuples(warehouse.lookup("nav", category="equity").select("fund").distinct()) == [("000030",)]
+    equity = warehouse.lookup("nav", category="equity")
+    assert tuples(equity.select("fund").distinct()) == [("000030",)]
 
 
 def test_nav_update_keeps_old_rows_and_lists_only_real_failures(inputs, listed, warehouse):
@@ -120,7 +122,8 @@ def test_nav_update_keeps_old_rows_and_lists_only_real_failures(inputs, listed,
     assert old_files < data_files(warehouse.nav.path)
     assert warehouse.nav.read().count() == old_rows + added
     reasons = dict(warehouse.nav_errors.read().select("fund", "reason").collect())
-    assert (reasons["000005"], reasons["000010"], reasons["000018"]) == ("bad_series", "no_payload", "no_file")
+    failures = {"000005": "bad_series", "000010": "no_payload", "000018": "no_file"}
+    assert failures.items() <= reasons.items()
     assert not {"000001", "000009", "000019"} & set(reasons)
 
 
@@ -140,7 +143,7 @@ def test_updated_metrics_equal_a_full_load_and_are_not_added_twice(inputs, wareh
 
 def test_a_late_price_adds_no_return_before_the_watermark(spark, warehouse):
     def january(days: int, acc_worth: float | None):
-        rows = [("bond", "000001", date(2019, 1, day), 1.0, acc_worth) for day in range(1, days + 1)]
+        rows = [("bond", "000001", date(2019, 1, day + 1), 1.0, acc_worth) for day in range(days)]
         return frame(spark, rows, PRICES_SCHEMA)
 
     metrics.load_metrics(warehouse, january(20, None))

@@ -53,7 +53,8 @@ def worked_nav(spark, watermark_day: int = 1):
 
 def series_frame(spark, steps):
     days = np.cumsum([gap for gap, *_ in steps]).tolist()
-    rows = [("bond", "000001", date(2019, 1, 1) + timedelta(d), *s[1:]) for d, s in zip(days, steps)]
+    dates = (date(2019, 1, 1) + timedelta(day) for day in days)
+    rows = [("bond", "000001", day, net, acc) for day, (_, net, acc) in zip(dates, steps)]
     return frame(spark, reversed(rows), PRICES_SCHEMA)
 
 
@@ -132,8 +133,10 @@ def test_unchanging_growth_has_a_variance_of_exactly_zero(spark, daily_gain):
 
 def test_a_lookback_gives_the_full_history_to_the_last_bit(spark):
     before_pause = awkward.walk(1, date(2015, 1, 1), date(2016, 1, 1))
-    unpriced = [(day, net, None) for day, net, _ in awkward.walk(2, date(2016, 2, 1), date(2016, 3, 1))]
-    rows = [("bond", "000001", *p) for p in before_pause + unpriced + awkward.walk(3, date(2019, 3, 1))]
+    brief_return = awkward.walk(2, date(2016, 2, 1), date(2016, 3, 1))
+    unpriced = [(day, net, None) for day, net, _ in brief_return]
+    after_pause = awkward.walk(3, date(2019, 3, 1))
+    rows = [("bond", "000001", *p) for p in before_pause + unpriced + after_pause]
     rows += [("bond", "000002", *p) for p in awkward.walk(4, date(2015, 1, 1))]
     nav, watermark = frame(spark, rows, PRICES_SCHEMA), date(2019, 6, 4)
     due = nav.select("category", "fund", F.lit(watermark).alias("watermark")).distinct()

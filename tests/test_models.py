@@ -43,7 +43,7 @@ def points_from(spark, growth_by_fund: dict[str, np.ndarray], first=date(2015, 1
 
 @pytest.mark.parametrize("source", ["awkward_dir", "large_dir"])
 @pytest.mark.parametrize("matrix_rows", [4096, 2])
-def test_lookalike_pairs_are_all_true_and_nearly_all_found(spark, request, limits, source, matrix_rows):
+def test_lookalike_pairs_are_true_and_nearly_all_found(spark, request, limits, source, matrix_rows):
     data_dir = request.getfixturevalue(source)
     limits(group_rows=1000, matrix_rows=matrix_rows)
     keys, vectors = unit_vectors(data_dir)
@@ -77,9 +77,11 @@ def test_risk_return_layers_obey_their_definition(spark, data_dir, limits, group
     expected = {}
     for key, points in points_of(data_dir).groupby(SERIES):
         year_ago = points.category_latest.iloc[0] - pd.Timedelta(days=366)
-        if points.nav_date.max() == points.category_latest.iloc[0] and points.nav_date.min() <= year_ago:
+        is_active = points.nav_date.max() == points.category_latest.iloc[0]
+        if is_active and points.nav_date.min() <= year_ago:
             base = points.acc_worth[points.nav_date <= year_ago].iloc[-1]
-            daily = points.set_index("nav_date").growth.reindex(pd.date_range(year_ago, periods=367))
+            calendar = pd.date_range(year_ago, periods=367)
+            daily = points.set_index("nav_date").growth.reindex(calendar)
             expected[key] = (points.acc_worth.iloc[-1] - base) / base, 100 * daily.fillna(0).var()
     assert sorted(layers.index) == sorted(expected)
     for key, (gain, cost, layer) in layers.iterrows():
@@ -91,10 +93,11 @@ def test_risk_return_layers_obey_their_definition(spark, data_dir, limits, group
 
 
 def effects_by_least_squares(moves: pd.DataFrame) -> pd.Series:
-    """Eliminate the dates instead of the series; the smallest weighted solution is the centred one."""
+    """Eliminate the dates instead of the series. The smallest weighted solution is centred."""
     table = moves.pivot(index="nav_date", columns="fund", values="growth")
     present = table.notna().to_numpy(float)
-    normal = np.diag(present.sum(axis=0)) - present.T @ (present / present.sum(axis=1, keepdims=True))
+    shares = present / present.sum(axis=1, keepdims=True)
+    normal = np.diag(present.sum(axis=0)) - present.T @ shares
     excess = table.sub(table.mean(axis=1), axis=0).sum()
     scale = present.sum(axis=0) ** -0.5
     values, axes = np.linalg.eigh(normal * np.outer(scale, scale))
@@ -109,7 +112,8 @@ def test_skill_effects_match_least_squares(spark, data_dir, limits, matrix_rows)
     moves = growths_of(data_dir)
     assert result.n_days.to_dict() == moves.groupby(SERIES).size().to_dict()
     for category, rows in moves.groupby("category"):
-        np.testing.assert_allclose(result.effect[category], effects_by_least_squares(rows), atol=1e-9)
+        expected = effects_by_least_squares(rows)
+        np.testing.assert_allclose(result.effect[category], expected, atol=1e-9)
 
 
 def test_skill_effects_reach_along_a_chain_and_stop_at_a_break(spark):
@@ -127,7 +131,8 @@ def test_skill_effects_reach_along_a_chain_and_stop_at_a_break(spark):
 
 def test_style_weights_cannot_be_improved(spark, data_dir):
     moves = growths_of(data_dir)
-    market = moves.pivot_table("growth", "nav_date", "category").reindex(columns=CATEGORIES).fillna(0)
+    market = moves.pivot_table("growth", "nav_date", "category")
+    market = market.reindex(columns=CATEGORIES).fillna(0)
     fits = {row[:2]: row for row in queries.style_weights(spark, data_dir).collect()}
     for key, series in moves.groupby(SERIES):
         if len(series) >= 120:
@@ -191,7 +196,8 @@ def test_garch_fits_are_valid_and_beat_a_grid(spark, data_dir):
 
 def test_clusters_are_tight_and_settled(spark, data_dir):
     result = to_pandas(queries.behaviour_clusters(spark, data_dir)).set_index(SERIES).sort_index()
-    profiles = growths_of(data_dir).groupby(SERIES).growth.agg(["size", "mean", "std", lambda g: (g < 0).mean()])
+    by_series = growths_of(data_dir).groupby(SERIES).growth
+    profiles = by_series.agg(["size", "mean", "std", lambda growth: (growth < 0).mean()])
     features = result.drop(columns="cluster_no")
     np.testing.assert_allclose(features, profiles[profiles["size"] >= 60].iloc[:, 1:], atol=1e-12)
     scaled = (features - features.mean()) / features.std()

@@ -58,8 +58,9 @@ def test_ranks_match_pandas(spark, either_way):
 
 
 def test_quantiles_match_pandas(spark, either_way):
-    rows, wanted = frame(spark, scattered_values(), VALUES_SCHEMA), {"a": 0, "b": 0.3, "c": 0.5, "d": 1}
-    result = to_pandas(peer_quantiles(rows, ["category"], ["value"], wanted)).sort_values("category")
+    rows = frame(spark, scattered_values(), VALUES_SCHEMA)
+    wanted = {"least": 0, "lower": 0.3, "middle": 0.5, "greatest": 1}
+    result = to_pandas(peer_quantiles(rows, ["category"], ["value"], wanted).orderBy("category"))
     expected = to_pandas(rows).dropna().groupby("category").value.quantile(list(wanted.values()))
     np.testing.assert_allclose(result[list(wanted)], expected.unstack())
 
@@ -79,10 +80,10 @@ def test_salted_join_spreads_a_hot_key_and_loses_nothing(spark, limits):
 
 
 def test_previous_file_equals_a_plain_lag(spark):
-    random = np.random.default_rng(1)
+    random, midnight = np.random.default_rng(1), datetime(2019, 12, 1)
     minutes = random.choice([0, 0, 1, 59, 60, 61, 600, 5000], 400).tolist()
     rows = [
-        (at * 9_001 - 500_000, f"{at % 3 // 2:06}", datetime(2019, 12, 1) + timedelta(minutes=m), "")
+        (at * 9_001 - 500_000, f"{at % 3 // 2:06}", midnight + timedelta(minutes=m), "")
         for at, m in enumerate(minutes)
     ]
     in_order = Window.partitionBy("fund").orderBy("fetched_at", "file_id")

@@ -1,6 +1,6 @@
 """Decoding downloads. The scripts here, sound and broken, are made up for the tests."""
 
-from datetime import date, datetime, timedelta
+from datetime import date, datetime, time, timedelta
 from zoneinfo import ZoneInfo
 
 import pytest
@@ -60,7 +60,8 @@ DEFECTS = {
 
 
 def files(spark, payloads):
-    return frame(spark, [(at, "000001", NOON, text) for at, text in enumerate(payloads)], "nav_files")
+    rows = [(at, "000001", NOON, text) for at, text in enumerate(payloads)]
+    return frame(spark, rows, "nav_files")
 
 
 def test_each_payload_gets_its_first_defect(spark):
@@ -71,7 +72,8 @@ def test_each_payload_gets_its_first_defect(spark):
 
 def test_arrays_pair_by_position_whatever_their_lengths(spark):
     unit = f'[{{"x":{X},"y":1}},{{"x":{NEXT_X},"y":"2"}}]'
-    decoded = decode_payloads(files(spark, [script(unit, "[[0,5]]"), script(UNIT, "[[0,7],[1,8]]")]))
+    too_short, too_long = script(unit, "[[0,5]]"), script(UNIT, "[[0,7],[1,8]]")
+    decoded = decode_payloads(files(spark, [too_short, too_long]))
     assert tuples(unit_points(decoded, ["file_id"])) == [
         (0, 0, date(2019, 12, 2), 1.0, 5.0),
         (0, 1, date(2019, 12, 3), 2.0, None),
@@ -82,14 +84,15 @@ def test_arrays_pair_by_position_whatever_their_lengths(spark):
 def test_market_dates_follow_the_zone_through_its_history(spark):
     zone = ZoneInfo("Asia/Shanghai")
     days = [date(1969, 12, 31), date(1990, 7, 1), date(1992, 1, 1), date(2019, 12, 3)]
-    midnights = [int(datetime(*day.timetuple()[:3], tzinfo=zone).timestamp()) * 1000 for day in days]
+    midnights = [int(datetime.combine(day, time(), zone).timestamp()) * 1000 for day in days]
     times = frame(spark, [(ms + step,) for ms in midnights for step in (-1, 0)], "ms bigint")
     expected = [(day + timedelta(step),) for day in days for step in (-1, 0)]
     assert tuples(times.selectExpr(market_date("ms"))) == expected
 
 
 def test_the_newest_file_is_the_latest_then_the_highest_id(spark):
-    rows = [(9, "000001", NOON - timedelta(1), ""), (2, "000001", NOON, None), (1, "000001", NOON, "")]
+    fetched = {9: NOON - timedelta(1), 2: NOON, 1: NOON}
+    rows = [(file_id, "000001", at, None) for file_id, at in fetched.items()]
     assert [row.file_id for row in newest_files(frame(spark, rows, "nav_files")).collect()] == [2]
 
 
@@ -142,7 +145,8 @@ def test_a_catalog_file_is_read_whole_or_not_at_all(spark, text, entries):
 def test_download_folders_round_trip_byte_for_byte(spark, tmp_path):
     folder = tmp_path / "daily downloads"
     midnight = datetime(2019, 12, 3)
-    kept = [(1, "000001", midnight, "\N{ZERO WIDTH NO-BREAK SPACE}甲\r\n\n𠀀\n"), (2, "000001", midnight, " ")]
+    odd_text = "\N{ZERO WIDTH NO-BREAK SPACE}甲\r\n\n𠀀\n"
+    kept = [(1, "000001", midnight, odd_text), (2, "000001", midnight, " ")]
     skipped = [(3, "000002", NOON, None), (4, "000002", NOON, ""), (5, "../002", NOON, "text")]
     assert save_nav_downloads(frame(spark, kept + skipped, "nav_files"), str(folder)) == 2
     (folder / "2019-12-03" / "catalog_7.js").write_text("var r = [];")

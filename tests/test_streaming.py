@@ -62,7 +62,8 @@ def deliver(spark, tmp_path):
 def test_shuffled_batches_with_a_stop_in_the_middle_of_one(
     spark, awkward_dir, stored, listed, deliver, tmp_path, name, job_type, last_write
 ):
-    needs = {PayloadIngest: [listed], UpdateLog: [listed], ReturnRanks: [listed, stored.nav_history]}
+    history = stored.nav_history
+    needs = {PayloadIngest: [listed], UpdateLog: [listed], ReturnRanks: [listed, history]}
     source = "nav_files" if job_type in (PayloadIngest, DownloadBursts) else "nav_updates"
     rows = getattr(awkward, source)()
     random.Random(5).shuffle(rows)
@@ -96,7 +97,8 @@ def test_a_late_file_joins_two_bursts(spark, deliver, tmp_path):
     job = DownloadBursts(spark, str(tmp_path / "job"))
     first, middle, last = ((n, "000001", NOON + timedelta(minutes=15 * n), None) for n in range(3))
     assert job.catch_up(deliver("nav_files", [first, last])).count() == 2
-    assert tuples(job.catch_up(deliver("nav_files", [middle]))) == [(0, "000001", 2, 3, 3, 1800, True)]
+    joined = job.catch_up(deliver("nav_files", [middle]))
+    assert tuples(joined) == [(0, "000001", 2, 3, 3, 1800, True)]
 
 
 def update(update_id: int, fund: str | None, day: int, worth: float) -> tuple:

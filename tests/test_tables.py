@@ -101,7 +101,11 @@ def database(spark):
 
 
 ROWS_SCHEMA = "fund string, date string, netWorth double, row_id bigint"
-ROWS = [("000001", "2019-01-01", None, 1), ("000001", "2019-01-01", None, 2), ("000002", "2019-03-01", 0.1, 3)]
+ROWS = [
+    ("000001", "2019-01-01", None, 1),
+    ("000001", "2019-01-01", None, 2),
+    ("000002", "2019-03-01", 0.1, 3),
+]
 
 
 def test_database_keeps_repeats_nulls_and_leading_zeros(spark, database):
@@ -135,5 +139,5 @@ def test_the_connection_comes_from_the_session_settings(spark):
     found = Database.from_settings(spark)
     for key in given:
         spark.conf.unset(SETTINGS_PREFIX + key)
-    assert (found.url, found.options, found.connections) == (given["url"], {"password": "made-up"}, 3)
+    assert found == Database(spark, given["url"], {"password": "made-up"}, connections=3)
     assert "made-up" not in repr(found)
