@@ -3,6 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from navlake.models import behaviour, efficiency, forecasts, garch, lookalikes, skill, style
+from navlake.models.change_points import style_changes
 from navlake.models.vectors import factor_loadings, growth_vectors
 from navlake.operators.series import price_points
 from navlake.sources.inputs import Inputs
@@ -45,7 +46,7 @@ def style_weights(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def style_change_points(spark: SparkSession, data_dir: str) -> DataFrame:
     """Find the dates on which a fund's risk or its tie to the market changed for good."""
-    return style.style_changes(_points(spark, data_dir))
+    return style_changes(_points(spark, data_dir))
 
 
 def behaviour_clusters(spark: SparkSession, data_dir: str) -> DataFrame:

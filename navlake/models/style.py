@@ -1,7 +1,5 @@
-"""What a fund behaves like, and when that changed."""
+"""What a fund really behaves like, as a mix of the categories."""
 
-from collections.abc import Iterator
-from dataclasses import dataclass
 from itertools import combinations
 
 import numpy as np
@@ -10,14 +8,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.domain import CATEGORIES, SERIES
-from navlake.operators.series import growths, pack_series
-from navlake.operators.peer_moves import with_peer_move
-
-_CHANGES_SCHEMA = (
-    "category string, fund string, change_day int, changed string,"
-    " volatility_before double, volatility_after double,"
-    " beta_before double, beta_after double, evidence double"
-)
+from navlake.operators.series import growths
 
 
 def category_mix(points: DataFrame, min_days: int = 120) -> DataFrame:
@@ -72,103 +63,3 @@ def _best_mix(gaps: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
             better = mean_square < least
             best[better], least[better] = weights[better], mean_square[better]
     return best, least
-
-
-@dataclass(frozen=True)
-class ChangeRule:
-    """What it takes for a break in a series to count as a lasting change of style."""
-
-    min_days: int = 120
-    min_evidence: float = 20.0
-    min_volatility_ratio: float = 1.5
-    min_beta_shift: float = 0.3
-
-
-def style_changes(points: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFrame:
-    """The dates from which a series' own risk, or its tie to its category, was lastingly different.
-
-    Growth is regressed on the move of the other funds of the category, so a turbulent market is no
-    change. `beta` is the slope and `volatility` the deviation left over. A series is split where
-    two regressions gain most in log likelihood (`evidence`) over one, and each side is then
-    searched again. `changed` is `risk`, `market_tie` or `both`.
-    """
-
-    def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [
-                (series.category, series.fund, series.day[at], *figures)
-                for series in batch.itertuples()
-                for at, *figures in _changes(series.growth, series.peer_move, rule)
-            ]
-            if found:
-                yield pd.DataFrame(found)
-
-    # A frozen price or a move across a long pause says nothing about the daily style.
-    daily = (
-        with_peer_move(growths(points))
-        .where("growth != 0 AND datediff(nav_date, previous_date) <= 10")
-        .withColumn("day", F.unix_date("nav_date"))
-    )
-    return (
-        pack_series(daily, ["day", "growth", "peer_move"])
-        .where(f"n_days >= {2 * rule.min_days}")
-        .mapInPandas(find, _CHANGES_SCHEMA)
-        .selectExpr(
-            *SERIES,
-            "date_from_unix_date(change_day) AS change_date",
-            "* EXCEPT (category, fund, change_day)",
-        )
-    )
-
-
-def _changes(growth: np.ndarray, peer_move: np.ndarray, rule: ChangeRule) -> list[tuple]:
-    """Binary segmentation of one series: the position and figures of each change."""
-    growth = _without_spikes(growth, peer_move)
-    terms = np.column_stack([np.ones_like(growth), peer_move**2, peer_move * growth, growth**2])
-    totals = np.vstack([np.zeros(4), terms.cumsum(axis=0)])
-    cuts, spans = [], [(0, len(growth))]
-    while spans:
-        start, end = spans.pop()
-        at = np.arange(start + rule.min_days, end - rule.min_days + 1)
-        if len(at):
-            fit = _regress(totals[at] - totals[start])[2] + _regress(totals[end] - totals[at])[2]
-            if fit.max() - _regress(totals[end] - totals[start])[2] >= rule.min_evidence:
-                cut = at[fit.argmax()]
-                cuts.append(cut)
-                spans += [(start, cut), (cut, end)]
-    # Dropping a cut that is too slight changes its neighbours' figures, so they go one at a time.
-    edges = [0, *sorted(cuts), len(growth)]
-    while True:
-        judged = [_judge(totals, *span, rule) for span in zip(edges, edges[1:], edges[2:])]
-        slight = [change for change in judged if change[1] is None]
-        if not slight:
-            return judged
-        edges.remove(min(slight, key=lambda change: change[-1])[0])
-
-
-def _judge(totals: np.ndarray, start: int, cut: int, end: int, rule: ChangeRule) -> tuple:
-    beta, volatility, fit = _regress(totals[[cut, end, end]] - totals[[start, cut, start]])
-    evidence = fit[0] + fit[1] - fit[2]
-    risk = max(volatility[:2]) >= rule.min_volatility_ratio * min(volatility[:2])
-    tie = abs(beta[1] - beta[0]) >= rule.min_beta_shift
-    kinds = {(True, True): "both", (True, False): "risk", (False, True): "market_tie"}
-    changed = kinds.get((risk, tie)) if evidence >= rule.min_evidence else None
-    return cut, changed, *volatility[:2], *beta[:2], evidence
-
-
-def _regress(sums: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """Slope, residual deviation and log likelihood of stretches, from their summed terms."""
-    days, peer_squares, products, own_squares = sums.T
-    beta = products / np.maximum(peer_squares, 1e-18)
-    variance = np.maximum((own_squares - beta * products) / days, 1e-12)
-    return beta, np.sqrt(variance), -days * np.log(variance) / 2
-
-
-def _without_spikes(growth: np.ndarray, peer_move: np.ndarray, window: int = 61) -> np.ndarray:
-    """Pull in moves far beyond what is usual around their date; one bad price is no change."""
-    expected = peer_move * (peer_move @ growth) / max(peer_move @ peer_move, 1e-18)
-    nearby = np.lib.stride_tricks.sliding_window_view(
-        np.pad(np.abs(growth - expected), window // 2, mode="reflect"), window
-    )
-    limit = 5 * np.median(nearby, axis=1)
-    return growth.clip(expected - limit, expected + limit)

@@ -9,7 +9,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from navlake.domain import CATEGORIES, SERIES
-from navlake.models import behaviour, forecasts, queries, skill, style
+from navlake.models import behaviour, change_points, forecasts, queries, skill
 from navlake.operators.series import price_points
 from navlake.sources.inputs import Inputs
 from navlake.sources.warehouse import PRICES_SCHEMA
@@ -159,10 +159,11 @@ def test_style_changes_find_planted_breaks_and_nothing_else(spark):
     funds = {f"{code:06}": market + noise() for code in range(30)}
     funds["000000"][300] = 0.5
     funds["000001"] += np.where((np.arange(900) - 500) // 15 == 0, 3 * noise(), 0)
+    funds["000002"] += np.where(np.arange(900) // 150 == 2, 4 * noise(), 0)
     funds["100001"] = market + noise() * np.where(after, 3, 1)
     funds["100002"] = market * np.where(after, 0.3, 1) + noise()
     funds["100003"] = market * np.where(after, 1.8, 1) + noise() * np.where(after, 2.5, 1)
-    changes = style.style_changes(points_from(spark, funds)).collect()
+    changes = change_points.style_changes(points_from(spark, funds)).collect()
     assert sorted((row.fund, row.changed) for row in changes) == [
         ("100001", "risk"),
         ("100002", "market_tie"),
@@ -171,6 +172,17 @@ def test_style_changes_find_planted_breaks_and_nothing_else(spark):
     assert all(abs((row.change_date - date(2015, 1, 1)).days - 400) <= 10 for row in changes)
 
 
+def test_a_change_in_the_benchmark_is_no_change_of_style(spark):
+    random = np.random.default_rng(4)
+    market = random.normal(0, 0.01, 600)
+    steady = {f"{code:06}": market + random.normal(0, 0.003, 600) for code in range(10)}
+    bold = {f"{code:06}": 4 * market[300:] for code in range(10, 20)}
+    points = points_from(spark, steady).unionByName(points_from(spark, bold, date(2015, 10, 28)))
+    assert change_points.style_changes(points).isEmpty()
+    lenient = change_points.ChangeRule(max_category_share=1)
+    assert change_points.style_changes(points, lenient).count() == len(steady)
+
+
 def garch_path(growth: np.ndarray, omega: float, alpha: float, beta: float) -> tuple[float, float]:
     variance, likelihood = np.mean(growth**2), 0.0
     for move in growth.tolist():
