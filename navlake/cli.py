@@ -112,11 +112,12 @@ class Commands:
         exports.export_files(tables, self.args.output)
 
     def publish(self) -> None:
-        """Replace the legacy tables in the database named by the spark.navlake.jdbc.* settings."""
+        """Replace or update the legacy tables in the database set by spark.navlake.jdbc.*."""
         database = Database.from_settings(self.spark)
         if database is None:
             raise SystemExit(f"set {SETTINGS_PREFIX}url to the database to publish to")
-        exports.publish_warehouse(self._warehouse, database)
+        job = exports.publish_warehouse if self._is_full else exports.update_published
+        job(self._warehouse, database)
 
     def stream(self) -> None:
         """Run a streaming job. It resumes from the checkpoint in its output folder."""
@@ -176,7 +177,7 @@ def build_parser() -> ArgumentParser:
     command(Commands.ranks, "--warehouse", "--mode")
     command(Commands.status, "--warehouse")
     command(Commands.export, "--warehouse", "--output")
-    command(Commands.publish, "--warehouse")
+    command(Commands.publish, "--warehouse", "--mode")
     command(Commands.compact, "--input", "--output")
     command(Commands.merge_feed, "--input", "--output", "--mode")
 

@@ -31,15 +31,16 @@ def with_frontier_layer(
     """
     rows = materialize(rows)
     side, largest = GROUP_ROWS.get(rows.sparkSession), largest_group(rows, group)
-    points = _in_rank_space(rows.select(*group, gain, cost).distinct(), group, gain, cost, largest)
+    grid_size = max(1, -(-largest // side))
+    distinct = rows.select(*group, gain, cost).distinct()
+    points = _in_rank_space(distinct, group, gain, cost, largest if grid_size == 1 else None)
     cells = points.selectExpr(
         "*", f"x DIV {side} AS grid_row", f"y DIV {side} AS grid_column", "0 AS layer"
     )
-    grid_size = max(1, -(-largest // side))
     if grid_size == 1:
         settled = _settle(cells, group).where(f"least(x, y) != {_BEFORE}")
     else:
-        settled = _sweep_diagonals(materialize(cells), group, grid_size)
+        settled = _sweep_diagonals(cells, group, grid_size)
     key = [*group, gain, cost]
     return salted_join(rows, settled.select(*key, "layer"), key, spread_by=member).select(
         *rows.columns, "layer"
@@ -47,23 +48,24 @@ def with_frontier_layer(
 
 
 def _in_rank_space(
-    points: DataFrame, group: Sequence[str], gain: str, cost: str, largest: int
+    points: DataFrame, group: Sequence[str], gain: str, cost: str, max_peers: int | None
 ) -> DataFrame:
     """Add distinct ranks `x` and `y`, such that a point beats exactly those above it in both."""
     ranked = points
     for axis, first, second in (("x", f"-{gain}", cost), ("y", cost, f"-{gain}")):
         columns, identity = ranked.columns, [gain, cost]
-        coarse = rank_among_peers(ranked, group, {"_first": first}, identity, largest)
+        coarse = rank_among_peers(ranked, group, {"_first": first}, identity, max_peers)
         tied = [*group, "_first_rank"]
-        fine = rank_among_peers(coarse, tied, {"_tied": second}, identity, largest)
+        fine = rank_among_peers(coarse, tied, {"_tied": second}, identity, max_peers)
         ranked = fine.selectExpr(*columns, f"_first_rank - _tied_peers + _tied_rank - 1 AS {axis}")
     return ranked
 
 
 def _sweep_diagonals(cells: DataFrame, group: Sequence[str], grid_size: int) -> DataFrame:
-    summaries, settled = cells.limit(0), []
+    saved = materialize(cells.selectExpr("*", "grid_row + grid_column AS diagonal"), ["diagonal"])
+    summaries, settled = saved.drop("diagonal").limit(0), []
     for diagonal in range(2 * grid_size - 1):
-        due = cells.where(f"grid_row + grid_column = {diagonal}").unionByName(summaries)
+        due = saved.where(f"diagonal = {diagonal}").drop("diagonal").unionByName(summaries)
         outcome = materialize(_settle(due, group))
         settled.append(outcome.where(f"least(x, y) != {_BEFORE}"))
         summaries = outcome.where(

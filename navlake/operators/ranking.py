@@ -1,8 +1,9 @@
 """Exact ranks and quantiles within peer groups of any size.
 
-A group that fits one task is sorted there. Beyond `spark.navlake.maxGroupRows`, equal values are
-counted first and each group is cut into narrow slices of the value range. Slices are sorted
-independently and then offset by the size of the slices below them. Both ways give the same rows.
+A group that fits one task is sorted there. Beyond `spark.navlake.maxGroupRows`, every group is cut
+into narrow slices of the value range. Slices are sorted independently and offset by the size of
+those below them. A value that too many rows share is only counted, and its rows stay spread out.
+Both ways give the same rows.
 """
 
 from collections.abc import Mapping, Sequence
@@ -11,13 +12,14 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from navlake.functions.numbers import double
-from navlake.operators.skew import largest_group, salted_join
+from navlake.operators.skew import largest_group
 from navlake.settings import GROUP_ROWS
 from navlake.sources.folders import materialize
 
 # Never falls as the value rises; there are 1024 slices per doubling. It needs no sample of the
-# data, so a task that is run again slices the same way. No double is below 2 ** -1075 in size.
-_VALUE_SLICE = "coalesce(signum(_value) * rint(1024 * (log2(abs(_value)) + 1075)), 0D)"
+# data, so a task that is run again slices the same way. Doubles lie within 2 ** ±1075 in size.
+_SLICE = """coalesce(
+    int(nanvl(signum(_value), 1)) * int(1024 * (least(log2(abs(_value)), 1075) + 1075)), 0)"""
 
 
 def rank_among_peers(
@@ -37,7 +39,7 @@ def rank_among_peers(
     if _fits_one_task(rows, group, max_peers):
         ranked = _rank_in_place(rows, group, measures)
     else:
-        ranked = _rank_by_slices(materialize(rows), group, measures, member)
+        ranked = _rank_by_slices(_save_by_group(rows, group), group, measures, member)
     added = (
         column
         for name in measures
@@ -62,28 +64,19 @@ def peer_quantiles(
     Quantiles are exact and interpolate linearly between the two nearest values.
     """
     if _fits_one_task(rows, group, max_peers):
-        lists = (f"sort_array(collect_list({name})) AS {name}" for name in measures)
-        ordered = (
-            rows.groupBy(*group)
-            .agg(*map(F.expr, lists))
-            .unpivot(list(group), list(measures), "measure", "ordered")
-            .selectExpr("*", "CAST(size(ordered) AS BIGINT) AS peers")
-            .where("peers > 0")
-        )
-        return ordered.selectExpr(
-            *group, "measure", "peers", *_interpolated(quantiles, "ordered[{position}]")
-        )
-    values = rows.unpivot(list(group), list(measures), "measure", "_value")
-    positions = _value_positions(values.where("_value IS NOT NULL"), [*group, "measure"])
-    value_at = "min(IF(at_most > {position}, _value, NULL))"
-    return positions.groupBy(*group, "measure", "peers").agg(
-        *map(F.expr, _interpolated(quantiles, value_at))
-    )
+        return _quantiles_in_place(rows, group, measures, quantiles)
+    saved = _save_by_group(rows.select(*group, *measures), group)
+    return _quantiles_by_slices(saved, group, measures, quantiles)
 
 
 def _fits_one_task(rows: DataFrame, group: Sequence[str], max_peers: int | None) -> bool:
-    limit = GROUP_ROWS.get(rows.sparkSession)
-    return (max_peers is not None and max_peers <= limit) or largest_group(rows, group) <= limit
+    largest = largest_group(rows, group) if max_peers is None else max_peers
+    return largest <= GROUP_ROWS.get(rows.sparkSession)
+
+
+def _save_by_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Save rows in even files of few groups each, so that counts per slice combine map-side."""
+    return materialize(rows.hint("rebalance", *group))
 
 
 def _rank_in_place(rows: DataFrame, group: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
@@ -103,53 +96,126 @@ def _rank_in_place(rows: DataFrame, group: Sequence[str], measures: Mapping[str,
 def _rank_by_slices(
     rows: DataFrame, group: Sequence[str], measures: Mapping[str, str], member: Sequence[str]
 ) -> DataFrame:
-    identity = [*group, *member]
-    listed = ", ".join(f"CAST({sql} AS DOUBLE)" for sql in measures.values())
-    values = rows.selectExpr(*identity, f"posexplode(array({listed})) AS (_measure, _value)")
-    placed = salted_join(
-        values.selectExpr(
-            *identity, "_measure", "_value IS NOT NULL AS _known", "coalesce(_value, 0D) AS _value"
-        ),
-        _value_positions(values, [*group, "_measure"]),
-        [*group, "_measure", "_value"],
-        spread_by=member,
-    )
-    counts = []
-    for at, name in enumerate(measures):
-        counts.append(f"max(IF(_measure = {at} AND _known, at_most, NULL)) AS {name}_rank")
-        counts.append(f"max(IF(_measure = {at}, peers, NULL)) AS {name}_peers")
-    return rows.join(placed.groupBy(*identity).agg(*map(F.expr, counts)), identity)
+    """Count the pieces of all measures at once, then rank with one shuffle per measure."""
+    per_measure = [*group, "_measure"]
+    listed = ", ".join(f"double({sql})" for sql in measures.values())
+    values = _sliced(rows.selectExpr(*group, f"posexplode(array({listed})) AS (_measure, _given)"))
+    crowds = F.broadcast(materialize(_crowded_values(values, per_measure)))
+    in_pieces = _in_pieces(values, crowds, per_measure)
+    offsets = materialize(_offsets(in_pieces, per_measure, ["_slice", "_piece", "_ways"]))
+    pieces = offsets.selectExpr("* EXCEPT (_ways)", "explode(sequence(0, _ways - 1)) AS _salt")
+
+    part = ["_slice", "_piece", "_salt", *group]
+    in_part = f"count(_given) OVER (PARTITION BY {', '.join(part)} ORDER BY _value)"
+    rank = f"IF(_given IS NULL, NULL, _below + IF(_ways > 1, _size, {in_part}))"
+    ranked = rows
+    for at, (name, sql) in enumerate(measures.items()):
+        valued = _sliced(ranked.selectExpr("*", f"double({sql}) AS _given"))
+        ranked = (
+            _in_pieces(valued, crowds.where(f"_measure = {at}"), group)
+            .selectExpr("*", f"pmod(hash({', '.join(member)}), _ways) AS _salt")
+            .join(pieces.where(f"_measure = {at}").hint("shuffle_hash"), part)
+            .selectExpr(*ranked.columns, f"{rank} AS {name}_rank", f"peers AS {name}_peers")
+        )
+    return ranked
+
+
+def _sliced(rows: DataFrame) -> DataFrame:
+    """Add `_value` and `_slice`. A null is filed under zero, where it is never counted."""
+    valued = rows.selectExpr("*", "coalesce(_given, 0D) AS _value")
+    return valued.selectExpr("*", f"{_SLICE} AS _slice")
 
 
-def _value_positions(values: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Per group and distinct `_value`: `at_most`, the values up to it, and `peers`, all values.
+def _crowded_values(values: DataFrame, group: Sequence[str]) -> DataFrame:
+    """The slices with values that more rows share than a task may take, and the tasks they need.
 
-    Nulls are filed under zero without being counted, so that their rows can look up `peers` too.
+    Like the overfull slices in which they are sought, they number at most one per task's rows.
     """
-    tallies = (
-        values.selectExpr(*group, "_value AS _given", "coalesce(_value, 0D) AS _value")
-        .groupBy(*group, "_value")
-        .agg(F.count("_given").alias("_copies"))
-        .withColumn("_slice", F.expr(_VALUE_SLICE))
+    limit, slice_key = GROUP_ROWS.get(values.sparkSession), [*group, "_slice"]
+    overfull = values.groupBy(*slice_key).count().where(f"count > {limit}")
+    return (
+        values.join(F.broadcast(overfull), slice_key, "left_semi")
+        .groupBy(*slice_key, "_value")
+        .count()
+        .where(f"count > {limit}")
+        .groupBy(*slice_key)
+        .agg(
+            F.collect_list("_value").alias("_crowded"),
+            F.expr(f"int(ceil(max(count) / {limit})) AS _tasks"),
+        )
+    )
+
+
+def _in_pieces(values: DataFrame, crowds: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Cut slices at their crowded values, each of which is a `_piece` to be spread many `_ways`."""
+    piece = "aggregate(_crowded, 0, (n, crowd) -> n + int(_value >= crowd) + int(_value > crowd))"
+    return (
+        values.join(crowds, [*group, "_slice"], "left")
+        .selectExpr(*values.columns, "_tasks", f"coalesce({piece}, 0) AS _piece")
+        .selectExpr("* EXCEPT (_tasks)", "IF(_piece % 2 = 1, _tasks, 1) AS _ways")
     )
+
+
+def _offsets(values: DataFrame, group: Sequence[str], part: Sequence[str]) -> DataFrame:
+    """Per group and ordered `part` of it, the values in it, those `_below` it and all `peers`."""
     whole_group = Window.partitionBy(*group)
-    slices = (
-        tallies.groupBy(*group, "_slice")
-        .agg(F.sum("_copies").alias("_size"))
-        .withColumn("_below", F.sum("_size").over(whole_group.orderBy("_slice")) - F.col("_size"))
+    return (
+        values.groupBy(*group, *part)
+        .agg(F.count("_given").alias("_size"))
+        .withColumn("_below", F.sum("_size").over(whole_group.orderBy(*part)) - F.col("_size"))
         .withColumn("peers", F.sum("_size").over(whole_group))
     )
-    within_slice = F.sum("_copies").over(Window.partitionBy(*group, "_slice").orderBy("_value"))
-    return tallies.join(slices, [*group, "_slice"]).select(
-        *group, "_value", (F.col("_below") + within_slice).alias("at_most"), "peers"
+
+
+def _quantiles_in_place(
+    rows: DataFrame, group: Sequence[str], measures: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    lists = (f"sort_array(collect_list({name})) AS {name}" for name in measures)
+    return (
+        rows.groupBy(*group)
+        .agg(*map(F.expr, lists))
+        .unpivot(list(group), list(measures), "measure", "ordered")
+        .selectExpr("*", "bigint(size(ordered)) AS peers")
+        .where("peers > 0")
+        .selectExpr(*group, "measure", "peers", *_interpolated(quantiles, "ordered[{position}]"))
     )
 
 
+def _quantiles_by_slices(
+    rows: DataFrame, group: Sequence[str], measures: Sequence[str], quantiles: Mapping[str, float]
+) -> DataFrame:
+    """Count the slices, then look only into the few in which a quantile falls."""
+    per_measure = [*group, "measure"]
+    slice_key = [*per_measure, "_slice"]
+    given = rows.unpivot(list(group), list(measures), "measure", "_given")
+    values = _sliced(given.where("_given IS NOT NULL"))
+    holds_a_quantile = " OR ".join(
+        f"ceil({position}) >= _below AND floor({position}) < _below + _size"
+        for position in map(_position, quantiles.values())
+    )
+    wanted = materialize(_offsets(values, per_measure, ["_slice"]).where(holds_a_quantile))
+    in_slice = F.sum("count").over(Window.partitionBy(*slice_key).orderBy("_value"))
+    # Spark moves the semi-join ahead of the count whenever `wanted` is small enough to broadcast.
+    return (
+        values.groupBy(*slice_key, "_value")
+        .count()
+        .join(wanted, slice_key, "left_semi")
+        .join(wanted, slice_key)
+        .withColumn("at_most", F.col("_below") + in_slice)
+        .groupBy(*per_measure, "peers")
+        .agg(*map(F.expr, _interpolated(quantiles, "min(IF(at_most > {position}, _value, NULL))")))
+    )
+
+
+def _position(fraction: float) -> str:
+    return f"({double(fraction)} * (peers - 1))"
+
+
 def _interpolated(quantiles: Mapping[str, float], value_at: str) -> list[str]:
     """SQL for each quantile, given a template for the value at a `position` counted from 0."""
     columns = []
     for name, fraction in quantiles.items():
-        position = f"({double(fraction)} * (peers - 1))"
+        position = _position(fraction)
         below = value_at.format(position=f"floor({position})")
         above = value_at.format(position=f"ceil({position})")
         columns.append(f"{below} + ({above} - {below}) * ({position} % 1) AS {name}")

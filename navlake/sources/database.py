@@ -78,24 +78,38 @@ class Database:
             index = "_".join([table, *columns])
             self._execute(f"CREATE INDEX {index} ON {table} ({self._quoted(columns)})")
 
-    def append(self, table: str, rows: DataFrame, row_id: str | None = None) -> None:
+    def append(
+        self, table: str, rows: DataFrame, row_id: str | None = None, replacing: str | None = None
+    ) -> None:
         """Add rows to a table, all or none, and each once even if tasks are run again.
 
-        Tasks fill a staging table, whose distinct rows move over in one statement. Rows that may
-        truly repeat need a `row_id` column to tell them apart; it is not stored.
+        Tasks fill a staging table, whose distinct rows move over in one transaction. Rows that may
+        truly repeat need a `row_id` column to tell them apart; it is not stored. Stored rows that
+        share a value of the column `replacing` with a new row make way in the same transaction.
         """
         staging = f"staging_{uuid.uuid4().hex[:16]}"
         stored = self._quoted([name for name in rows.columns if name != row_id])
+        statements = [
+            f"INSERT INTO {table} ({stored}) SELECT {stored}"
+            f" FROM (SELECT DISTINCT {self._quoted(rows.columns)} FROM {staging}) arrived"
+        ]
+        if replacing:
+            key = self._quoted([replacing])
+            delete = f"DELETE FROM {table} WHERE {key} IN (SELECT DISTINCT {key} FROM {staging})"
+            statements.insert(0, delete)
         self._write(staging, rows.limit(0), "errorifexists")
         try:
             self._write(staging, rows.repartition(self.connections, *rows.columns), "append")
-            self._execute(
-                f"INSERT INTO {table} ({stored}) SELECT {stored}"
-                f" FROM (SELECT DISTINCT {self._quoted(rows.columns)} FROM {staging}) arrived"
-            )
+            self._execute(*statements)
         finally:
             self._execute(f"DROP TABLE {staging}")
 
+    def count_by(self, table: str, column: str) -> DataFrame:
+        """Have the database count a table's rows per value of a column, as `count`."""
+        key = self._quoted([column])
+        counts = self.read(f"(SELECT {key}, COUNT(*) AS n FROM {table} GROUP BY {key}) counts")
+        return counts.toDF(column, "count")
+
     def read(self, table: str, split_by_date: str | None = None) -> DataFrame:
         """Read a table, in parallel over equal spans of a `yyyy-MM-dd` text column if named."""
         spans = self._date_spans(table, split_by_date) if split_by_date else None
@@ -126,9 +140,16 @@ class Database:
         with self._connection() as connection:
             return connection.getMetaData().getIdentifierQuoteString()
 
-    def _execute(self, statement: str) -> None:
+    def _execute(self, *statements: str) -> None:
         with self._connection() as connection:
-            connection.createStatement().executeUpdate(statement)
+            connection.setAutoCommit(False)
+            try:
+                for statement in statements:
+                    connection.createStatement().executeUpdate(statement)
+                connection.commit()
+            except Exception:
+                connection.rollback()
+                raise
 
     def _first_row(self, query: str) -> list[str | None]:
         with self._connection() as connection:

@@ -3,7 +3,8 @@
 import tempfile
 import uuid
 from collections.abc import Iterator, Sequence
-from contextlib import contextmanager
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -11,6 +12,8 @@ from navlake.session import runs_locally
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
+
 
 class Folder:
     """A path that can be inspected and marked, but not removed."""
@@ -59,12 +62,27 @@ class OwnFolder(Folder):
 
 
 def scratch_folder(spark: SparkSession, label: str) -> str:
-    """Make a folder in the cluster's shared checkpoint folder; it lasts until Spark exits."""
+    """Make a folder in the cluster's shared checkpoint folder.
+
+    It lasts until the enclosing `scratch_scope` ends, or else until Spark exits.
+    """
     folder = OwnFolder(spark, _shared_folder(spark), f"navlake-{label}")
-    folder.remove_at_exit()
+    scope = _scope.get()
+    if scope is None:
+        folder.remove_at_exit()
+    else:
+        scope.callback(folder.remove)
     return folder.path
 
 
+@contextmanager
+def scratch_scope() -> Iterator[None]:
+    """Remove, on leaving a block, the scratch folders that were made in it."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def materialize(rows: DataFrame, partition_by: Sequence[str] = ()) -> DataFrame:
     """Compute `rows` once into shared scratch space and read them back.
 

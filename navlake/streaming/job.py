@@ -5,6 +5,7 @@ from abc import ABC, abstractmethod
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from navlake.sources.folders import scratch_scope
 from navlake.sources.tables import Layout, Table
 
 # Buckets of a table that is merged into fund by fund. A batch rewrites only those it touches.
@@ -26,7 +27,7 @@ class StreamJob(ABC):
             self.transform(stream)
             .writeStream.outputMode(self.output_mode)
             .option("checkpointLocation", f"{self.location}/checkpoint")
-            .foreachBatch(self.handle_batch)
+            .foreachBatch(scratch_scope()(self.handle_batch))
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
         return writer.trigger(**trigger).start()

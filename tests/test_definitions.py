@@ -1,5 +1,7 @@
 """Every query that has a SQL definition returns exactly the rows of that definition."""
 
+from concurrent.futures import ThreadPoolExecutor
+
 import pytest
 
 from navlake.definitions import defined_names
@@ -25,24 +27,53 @@ SPLITTING = [
 ]
 
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_sample_tables(spark, sample_dir, name):
-    assert_same_rows(QUERIES[name](spark, sample_dir), by_definition(name, sample_dir))
+@pytest.fixture(scope="module")
+def empty_dir(tmp_path_factory):
+    return write_inputs(tmp_path_factory.mktemp("empty"))
+
+
+@pytest.fixture(scope="class")
+def results(request, spark):
+    """The results of all queries that the class will test, worked out side by side."""
+    data_dir = request.getfixturevalue(request.cls.tables)
+    tests = [test for test in request.session.items if test.cls is request.cls]
+
+    def run(name: str):
+        return QUERIES[name](spark, data_dir).toArrow()
+
+    with ThreadPoolExecutor(4) as pool:
+        names = [test.callspec.params["name"] for test in tests]
+        yield {name: pool.submit(run, name) for name in names}
+        pool.shutdown(cancel_futures=True)
+
+
+class TestOnSampleTables:
+    tables = "sample_dir"
 
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_equals_definition(self, results, sample_dir, name):
+        assert_same_rows(results[name].result(), by_definition(name, sample_dir))
 
-@pytest.mark.parametrize("name", DEFINED)
-def test_on_awkward_rows(spark, awkward_dir, name):
-    expected = by_definition(name, awkward_dir)
-    assert len(expected) > 0
-    assert_same_rows(QUERIES[name](spark, awkward_dir), expected)
+
+class TestOnAwkwardRows:
+    tables = "awkward_dir"
+
+    @pytest.mark.parametrize("name", DEFINED)
+    def test_equals_definition(self, results, awkward_dir, name):
+        expected = by_definition(name, awkward_dir)
+        assert len(expected) > 0
+        assert_same_rows(results[name].result(), expected)
+
+
+class TestOnEmptyTables:
+    tables = "empty_dir"
+
+    @pytest.mark.parametrize("name", sorted(QUERIES))
+    def test_gives_no_rows(self, results, name):
+        assert len(results[name].result()) == 0
 
 
 @pytest.mark.parametrize("name", SPLITTING)
 def test_with_every_group_split(spark, awkward_dir, limits, name):
     limits(group_rows=2, matrix_rows=3)
     assert_same_rows(QUERIES[name](spark, awkward_dir), by_definition(name, awkward_dir))
-
-
-@pytest.mark.parametrize("name", sorted(QUERIES))
-def test_empty_tables_give_no_rows(spark, tmp_path, name):
-    assert QUERIES[name](spark, write_inputs(tmp_path)).collect() == []

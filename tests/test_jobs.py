@@ -2,6 +2,7 @@
 
 import shutil
 from datetime import date
+from unittest.mock import patch
 
 import pytest
 from pyspark.sql import functions as F
@@ -206,9 +207,13 @@ def test_export_uses_the_legacy_names_and_leaves_nothing_stale(spark, refreshed_
     assert tuples(equity)[0][:4] == ("000030", "2019-10-08", 1, 1.0)
 
 
-def test_the_whole_warehouse_survives_a_database_round_trip(spark, refreshed_dir):
+def test_a_published_warehouse_follows_a_refresh(spark, loaded_dir, refreshed_dir):
     warehouse, database = Warehouse(spark, str(refreshed_dir)), Database.embedded(spark)
-    exports.publish_warehouse(warehouse, database)
+    exports.publish_warehouse(Warehouse(spark, str(loaded_dir)), database)
+    exports.update_published(warehouse, database)
+    with patch.object(Database, "append") as append:
+        exports.update_published(warehouse, database)
+    append.assert_not_called()
     for name, table in warehouse.daily.items():
         assert_same_rows(exports.read_published(database, name), table.read(), tolerance=0)
     assert ("000074", "己74", "12") in tuples(database.read("fund_list"))

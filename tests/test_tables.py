@@ -9,9 +9,9 @@ import pytest
 
 from navlake.domain import SERIES_DAY
 from navlake.plans.prices import compact_history, price_table
-from navlake.session import setting
+from navlake.session import run_together, setting
 from navlake.sources.database import SETTINGS_PREFIX, Database
-from navlake.sources.folders import CHECKPOINT_SETTING, materialize
+from navlake.sources.folders import CHECKPOINT_SETTING, Folder, materialize, scratch_scope
 from navlake.sources.inputs import Inputs
 from navlake.sources.tables import Table
 from navlake.sources.warehouse import PRICES_SCHEMA
@@ -95,6 +95,14 @@ def test_saved_rows_go_to_the_shared_checkpoint_folder(spark):
     assert tuples(saved) == [(0,), (1,), (2,)]
 
 
+def test_a_scope_removes_only_the_scratch_made_in_it_by_any_thread(spark):
+    outside = materialize(spark.range(1))
+    with scratch_scope():
+        inside = run_together(spark, materialize, [spark.range(2), spark.range(3)])
+    left = [Folder(spark, rows.inputFiles()[0]).exists() for rows in (outside, *inside)]
+    assert left == [True, False, False]
+
+
 @pytest.fixture
 def database(spark):
     return Database.embedded(spark)
