@@ -7,8 +7,6 @@ from pyspark.sql import SparkSession
 from navlake.settings import GROUP_ROWS, MATRIX_ROWS
 from tests import awkward
 
-_QUICK_START_JVM = "-XX:TieredStopAtLevel=1 -XX:ReservedCodeCacheSize=512m"
-
 
 @pytest.fixture(scope="session")
 def spark(tmp_path_factory):
@@ -16,8 +14,6 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "6g")
-        # Small inputs spend their time compiling and planning, which these three keep short.
-        .config("spark.driver.extraJavaOptions", _QUICK_START_JVM)
         .config("spark.sql.codegen.cache.maxEntries", "2000")
         .config("spark.python.sql.dataFrameDebugging.enabled", "false")
         .config("spark.ui.enabled", "false")
