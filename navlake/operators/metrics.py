@@ -18,7 +18,7 @@ from navlake.functions.numbers import summable_parts
 from navlake.functions.windows import as_of, so_far
 from navlake.operators.series import with_category_latest
 
-# Variances are reported in hundredths, and compared after rounding to this many decimals.
+# Variances are reported times this scale, and compared after rounding to this many decimals.
 VARIANCE_SCALE = 100
 VARIANCE_DECIMALS = 12
 

@@ -82,15 +82,18 @@ def _save_by_group(rows: DataFrame, group: Sequence[str]) -> DataFrame:
 def _rank_in_place(rows: DataFrame, group: Sequence[str], measures: Mapping[str, str]) -> DataFrame:
     # The last group column varies most, and a sort compares its first key fastest.
     peers = f"PARTITION BY {', '.join(reversed(group))}"
-    ranked = rows
-    # One measure at a time, so that a value no longer needed is not carried through later sorts.
-    for name, sql in measures.items():
-        at_most = f"count(_value) OVER ({peers} ORDER BY _value)"
-        ranked = ranked.selectExpr("*", f"{sql} AS _value").selectExpr(
-            "* EXCEPT (_value)", f"IF(_value IS NULL, NULL, {at_most}) AS {name}_rank"
+    ranked = rows.selectExpr("*", *(f"double({sql}) AS _{name}" for name, sql in measures.items()))
+    # Each value is swapped for its rank, so all sorts see rows of one shape and share their code.
+    for name in measures:
+        at_most = f"double(count(_{name}) OVER ({peers} ORDER BY _{name}))"
+        ranked = ranked.selectExpr(
+            f"* EXCEPT (_{name})", f"IF(_{name} IS NULL, NULL, {at_most}) AS _{name}"
         )
-    counts = (f"count({name}_rank) OVER ({peers}) AS {name}_peers" for name in measures)
-    return ranked.selectExpr("*", *counts)
+    return ranked.selectExpr(
+        *rows.columns,
+        *(f"bigint(_{name}) AS {name}_rank" for name in measures),
+        *(f"count(_{name}) OVER ({peers}) AS {name}_peers" for name in measures),
+    )
 
 
 def _rank_by_slices(

@@ -1,10 +1,13 @@
 """Progress of incremental loads. A series' `watermark` is the latest date already stored."""
 
+from datetime import date, timedelta
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.domain import SERIES, SERIES_DAY
 from navlake.operators.series import latest_dates
+from navlake.settings import BROADCAST_ROWS
 
 
 def watermarks(stored: DataFrame) -> DataFrame:
@@ -25,9 +28,18 @@ def active_series(nav: DataFrame) -> DataFrame:
 def lookback(nav: DataFrame, due: DataFrame, days: int) -> DataFrame:
     """Cut each `due` series to what windows of `days` days need to run on from its watermark.
 
-    The columns of `due` are added to every row.
+    The columns of `due` are added to every row. Older history is never shuffled: if there are too
+    many series to broadcast, only those furthest behind are, and one date cuts all the others.
     """
-    return drop_distant_past(nav.join(due, SERIES), f"datediff(watermark, nav_date) < {days}")
+    is_recent = f"datediff(watermark, nav_date) < {days}"
+    cutoff = _first_watermark_past_broadcast_limit(due)
+    if cutoff is None:
+        return drop_distant_past(nav.join(F.broadcast(due), SERIES), is_recent)
+    stragglers = F.broadcast(due.where(F.col("watermark") < cutoff))
+    is_old = F.col("nav_date") <= cutoff - timedelta(days)
+    old = drop_distant_past(nav.where(is_old).join(stragglers, SERIES, "left"), is_recent)
+    needed = nav.where(~is_old).unionByName(old.select(*nav.columns))
+    return drop_distant_past(needed.join(due, SERIES), is_recent)
 
 
 def drop_distant_past(nav: DataFrame, is_recent: str) -> DataFrame:
@@ -50,3 +62,13 @@ def drop_distant_past(nav: DataFrame, is_recent: str) -> DataFrame:
         )
         .selectExpr(*SERIES, "_last_date AS nav_date", *values)
     )
+
+
+def _first_watermark_past_broadcast_limit(due: DataFrame) -> date | None:
+    room = BROADCAST_ROWS.get(due.sparkSession)
+    # At most one row per calendar day.
+    for watermark, n_series in sorted(due.groupBy("watermark").count().collect()):
+        room -= n_series
+        if room < 0:
+            return watermark
+    return None

@@ -24,3 +24,6 @@ GROUP_ROWS = Limit("spark.navlake.maxGroupRows", 2_000_000)
 
 # Whole series that one task holds as a dense matrix.
 MATRIX_ROWS = Limit("spark.navlake.maxMatrixRows", 4096)
+
+# Series whose watermarks may be sent to every executor, at about a hundred bytes each.
+BROADCAST_ROWS = Limit("spark.navlake.maxBroadcastRows", 500_000)

@@ -126,7 +126,7 @@ class DownloadBursts(StreamJob):
                 "last.file_id AS last_file_id",
                 "n_files",
                 "n_failed",
-                "timestampdiff(SECOND, first.fetched_at, last.fetched_at) AS span_seconds",
+                "bigint(last.fetched_at - first.fetched_at) AS span_seconds",
                 "last.failed AS gave_up",
             )
         )

@@ -4,7 +4,7 @@ from pathlib import Path
 import pytest
 from pyspark.sql import SparkSession
 
-from navlake.settings import GROUP_ROWS, MATRIX_ROWS
+from navlake.settings import BROADCAST_ROWS, GROUP_ROWS, MATRIX_ROWS
 from tests import awkward
 
 
@@ -58,8 +58,9 @@ def limits(spark):
 
     def lower(group_rows: int, matrix_rows: int = MATRIX_ROWS.default) -> None:
         spark.conf.set(GROUP_ROWS.key, group_rows)
+        spark.conf.set(BROADCAST_ROWS.key, group_rows)
         spark.conf.set(MATRIX_ROWS.key, matrix_rows)
 
     yield lower
-    spark.conf.unset(GROUP_ROWS.key)
-    spark.conf.unset(MATRIX_ROWS.key)
+    for limit in (GROUP_ROWS, BROADCAST_ROWS, MATRIX_ROWS):
+        spark.conf.unset(limit.key)

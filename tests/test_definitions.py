@@ -16,10 +16,12 @@ SPLITTING = [
     "growth_outliers",
     "latest_return_leaderboard",
     "lookalike_groups",
+    "metrics_update",
     "multi_horizon_screen",
     "nav_updates_validate",
     "peer_return_bands",
     "return_ranks_full_load",
+    "returns_backfill",
     "stream_update_log",
     "survivorship_bias",
     "type_peer_ranks",

@@ -131,18 +131,22 @@ def test_unchanging_growth_has_a_variance_of_exactly_zero(spark, daily_gain):
     assert {variance for _, variance in tuples(measured.select("nav_date", "var_7d"))[9:]} == {0.0}
 
 
-def test_a_lookback_gives_the_full_history_to_the_last_bit(spark):
+@pytest.mark.parametrize("broadcast_rows", [100, 1])
+def test_a_lookback_gives_the_full_history_to_the_last_bit(spark, limits, broadcast_rows):
+    limits(broadcast_rows)
     before_pause = awkward.walk(1, date(2015, 1, 1), date(2016, 1, 1))
     brief_return = awkward.walk(2, date(2016, 2, 1), date(2016, 3, 1))
     unpriced = [(day, net, None) for day, net, _ in brief_return]
     after_pause = awkward.walk(3, date(2019, 3, 1))
     rows = [("bond", "000001", *p) for p in before_pause + unpriced + after_pause]
-    rows += [("bond", "000002", *p) for p in awkward.walk(4, date(2015, 1, 1))]
-    nav, watermark = frame(spark, rows, PRICES_SCHEMA), date(2019, 6, 4)
-    due = nav.select("category", "fund", F.lit(watermark).alias("watermark")).distinct()
+    for fund in ("000002", "000003"):
+        rows += [("bond", fund, *point) for point in awkward.walk(4, date(2015, 1, 1))]
+    nav = frame(spark, rows, PRICES_SCHEMA)
+    watermark = "IF(fund = '000003', DATE'2018-11-20', DATE'2019-06-04')"
+    due = nav.selectExpr("category", "fund", f"{watermark} AS watermark").distinct()
     recent = lookback(nav, due, LOOKBACK_DAYS).select(*nav.columns)
     sliced, whole = (
-        with_metrics(with_growth(rows), ALL_METRICS).where(F.col("nav_date") > watermark)
+        with_metrics(with_growth(rows), ALL_METRICS).where(f"nav_date > {watermark}")
         for rows in (recent, nav)
     )
     assert recent.count() < nav.count() / 2

@@ -206,7 +206,9 @@ def test_garch_fits_are_valid_and_beat_a_grid(spark, data_dir):
     assert not fits
 
 
-def test_clusters_are_tight_and_settled(spark, data_dir):
+@pytest.mark.parametrize("source", ["awkward_dir", "sample_dir", "large_dir"])
+def test_clusters_are_tight_and_settled(spark, request, source):
+    data_dir = request.getfixturevalue(source)
     result = to_pandas(queries.behaviour_clusters(spark, data_dir)).set_index(SERIES).sort_index()
     by_series = growths_of(data_dir).groupby(SERIES).growth
     profiles = by_series.agg(["size", "mean", "std", lambda growth: (growth < 0).mean()])

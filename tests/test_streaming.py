@@ -101,6 +101,15 @@ def test_a_late_file_joins_two_bursts(spark, deliver, tmp_path):
     assert tuples(joined) == [(0, "000001", 2, 3, 3, 1800, True)]
 
 
+def test_a_burst_lasts_whole_seconds_even_as_the_session_zone_skips_an_hour(
+    spark, deliver, tmp_path
+):
+    first = datetime(2019, 3, 10, 1, 55, 0, 600_000)
+    files = [(1, "000001", first, ""), (2, "000001", first + timedelta(seconds=600.9), "")]
+    bursts = DownloadBursts(spark, str(tmp_path / "job")).catch_up(deliver("nav_files", files))
+    assert tuples(bursts.select("span_seconds")) == [(600,)]
+
+
 def update(update_id: int, fund: str | None, day: int, worth: float) -> tuple:
     return update_id, fund, market_ms(date(2019, 12, day)), worth, worth, NOON
 
