@@ -12,14 +12,18 @@ def literal(value: str) -> str:
     return f"'{escaped}'"
 
 
-def text_after(text: str, marker: str) -> str:
-    """What follows the first `marker`; null if it is not there."""
-    return f"substr({text}, nullif(instr({text}, {literal(marker)}), 0) + {len(marker)})"
-
-
 def text_before(text: str, marker: str) -> str:
     """What precedes the first `marker`; null if it is not there."""
-    return f"substr({text}, 1, nullif(instr({text}, {literal(marker)}), 0) - 1)"
+    return f"nullif(substring_index({text}, {literal(marker)}, 1), {text})"
+
+
+def text_after(text: str, marker: str) -> str:
+    """What follows the first `marker`; null if it is not there.
+
+    Cutting by bytes spares a walk through the whole text to count its characters.
+    """
+    start = f"octet_length({text_before(text, marker)}) + {len(marker.encode()) + 1}"
+    return f"string(substr(binary({text}), {start}))"
 
 
 def text_between(text: str, opening: str, closing: str) -> str:
