@@ -42,7 +42,7 @@ def sample_dir(data_root) -> str:
 
 @pytest.fixture(scope="session")
 def large_dir(data_root) -> str:
-    """About eight hundred funds, enough to judge a fitted model by."""
+    """About eight hundred funds, enough to score a fitted model on."""
     return str(data_root / "sf0.1")
 
 
