@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from navlake.functions.dates import market_date
 from navlake.functions.text import json_array, json_number, literal, text_before, text_between
-from navlake.operators.skew import fill_cores, salted_join, with_predecessor
+from navlake.operators.skew import fill_cores, with_predecessor
 from navlake.sources.folders import materialize
 
 # The text that follows the header time, and the text on either side of each array.
@@ -22,8 +22,6 @@ _ACC_MARKERS = ("Data_ACWorthTrend = ", ";/*累计收益率走势")
 
 _HEADER_COMMENT = r"/\*([0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2})\*/\z"
 _DOWNLOAD_ORDER = ("fetched_at", "file_id")
-# Payloads of one fund that a task may take: about a hundred megabytes.
-_FILES_PER_TASK = 2000
 
 
 def header_date(payload: str = "payload") -> str:
@@ -95,7 +93,9 @@ def newest_sound_files(nav_files: DataFrame) -> DataFrame:
     """
     latest = materialize(decode_payloads(newest_files(nav_files.where("payload IS NOT NULL"))))
     failed = latest.where("defect IS NOT NULL").select("fund")
-    theirs = salted_join(nav_files, failed, ["fund"], ["file_id"], rows_per_task=_FILES_PER_TASK)
+    # Only ids are joined by fund, where adaptive execution splits a hot one. Payloads follow by id.
+    their_ids = nav_files.select("fund", "file_id").join(failed, "fund", "left_semi")
+    theirs = nav_files.join(their_ids, "file_id", "left_semi")
     fallbacks = newest_files(decode_payloads(theirs).where("defect IS NULL"))
     return latest.where("defect IS NULL").unionByName(fallbacks)
 
