@@ -16,12 +16,13 @@ def watermarks(stored: DataFrame) -> DataFrame:
 
 
 def active_series(nav: DataFrame) -> DataFrame:
-    """The series that have a row on their category's latest date, with `category_latest`."""
+    """The series with a row on their category's latest date, with that date and their first."""
     return (
-        watermarks(nav)
+        nav.groupBy(*SERIES)
+        .agg(F.min("nav_date").alias("first_date"), F.max("nav_date").alias("last_date"))
         .join(F.broadcast(latest_dates(nav)), "category")
-        .where("watermark = category_latest")
-        .select(*SERIES, "category_latest")
+        .where("last_date = category_latest")
+        .drop("last_date")
     )
 
 
