@@ -32,6 +32,10 @@ class Folder:
     def exists(self) -> bool:
         return self._file_system.exists(self._handle)
 
+    def size(self) -> int:
+        """The bytes of all files under the path."""
+        return self._file_system.getContentSummary(self._handle).getLength()
+
     def children(self) -> list["Folder"]:
         found = self._file_system.listStatus(self._handle) if self.exists() else []
         return [Folder(self.spark, status.getPath().toString()) for status in found]
