@@ -165,7 +165,7 @@ def find_personal_data(
 
     @F.arrow_udf(SPANS)
     def search(texts: pa.Array) -> pa.Array:
-        found = [list(_spans(text.as_py(), detectors, min_score)) for text in texts]
+        found = [list(spans_in(text.as_py(), detectors, min_score)) for text in texts]
         return pa.array(found, spans_type)
 
     return docs.withColumn("spans", search(F.expr("coalesce(text, '')")))
@@ -181,7 +181,10 @@ def mask_personal_data(found: DataFrame) -> DataFrame:
     return found.withColumn("text", mask("text", "spans"))
 
 
-def _spans(text: str, detectors: Sequence[Detector], min_score: float) -> Iterator[tuple]:
+def spans_in(
+    text: str, detectors: Sequence[Detector] = DETECTORS, min_score: float = 0.5
+) -> Iterator[tuple[str, int, int, float]]:
+    """The finds in one text, as `find_personal_data` reports them."""
     has_digit = any(digit in text for digit in string.digits)
     covered = bytearray(len(text))
     for detector in detectors:

@@ -4,8 +4,14 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.llm.frames import read_table
+from navlake.llm.line_dedup import remove_repeated_lines
+from navlake.llm.minhash import near_duplicates
+from navlake.llm.mixing import plan_mix
 from navlake.llm.personal_data import BASE_KINDS, find_personal_data
 from navlake.llm.pieces import encode_pieces
+from navlake.llm.quality import QualityClassifier, fit_quality_classifier
+from navlake.llm.range_join import cosine_near_duplicates
+from navlake.llm.repeats import remove_repeats
 from navlake.llm.token_store import TokenStore
 from navlake.llm.word_cache import tokenizer_file
 from navlake.sources.folders import scratch_folder
@@ -13,6 +19,59 @@ from navlake.sources.folders import scratch_folder
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 END_ID = 2
+MIN_QUALITY = 0.7
+SOURCE_WEIGHTS = (1, 2, 3)
+
+# A quarter of the documents, whose labels are kept for judging the classifier.
+_IS_HELD_OUT = "crc32(CAST(doc_id AS STRING)) % 4 = 2"
+
+
+def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Remove every 100-byte string that occurred earlier; tell what each document loses."""
+    return remove_repeats(_documents(spark, folder), length=100).selectExpr(
+        "doc_id",
+        "n_bytes",
+        "aggregate(spans, 0L, (total, span) -> total + span.end - span.start) AS n_removed",
+        "CAST(size(spans) AS BIGINT) AS n_spans",
+        "sha2(kept, 256) AS kept_sha256",
+    )
+
+
+def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
+    """Score every document with a compression classifier fitted without the held-out labels."""
+    classifier = fit_on_training_labels(read_table(spark, folder, "documents"), folder)
+    return classifier.score(_documents(spark, folder)).selectExpr(
+        "doc_id",
+        f"{_IS_HELD_OUT} AS held_out",
+        "score",
+        f"CAST(score >= {MIN_QUALITY}D AS INT) AS predicted",
+    )
+
+
+def source_mix_report(spark: SparkSession, folder: str) -> DataFrame:
+    """Mix the sources to weights of 1, 2 and 3 in turn; tell the words taken of each document."""
+    taken = plan_mix(_documents(spark, folder), SOURCE_WEIGHTS).taken()
+    return taken.select("doc_id", "size", "source_size", "target", "taken", "source")
+
+
+def embedding_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all embeddings that are linked by a cosine of 0.95 or more."""
+    return cosine_near_duplicates(read_table(spark, folder, "embeddings"), min_cosine=0.95)
+
+
+def deduplicated_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Every document's text without the runs of lines that occurred earlier, and what it lost."""
+    return remove_repeated_lines(_documents(spark, folder)).selectExpr(
+        "doc_id",
+        "text",
+        "aggregate(removed_runs, 0L, (total, run) -> total + run.end - run.start) n_removed_lines",
+        "removed_runs",
+    )
+
+
+def text_duplicates(spark: SparkSession, folder: str) -> DataFrame:
+    """Group all documents that are linked by a similarity of 0.85 or more in 3-word shingles."""
+    return near_duplicates(_documents(spark, folder), shingle_words=3, threshold=0.85)
 
 
 def piece_round_trip(spark: SparkSession, folder: str) -> DataFrame:
@@ -51,5 +110,11 @@ def token_store_round_trip(spark: SparkSession, folder: str) -> DataFrame:
     return store.documents(with_ids=False)
 
 
+def fit_on_training_labels(docs: DataFrame, folder: str) -> QualityClassifier:
+    """Fit the quality classifier on the folder's `labels` that are not held out."""
+    labels = read_table(docs.sparkSession, folder, "labels")
+    return fit_quality_classifier(docs, labels.where(f"NOT ({_IS_HELD_OUT})"))
+
+
 def _documents(spark: SparkSession, folder: str) -> DataFrame:
     return read_table(spark, folder, "documents", "doc_id")
