@@ -9,6 +9,7 @@ that have failed keeps it from trying any twice, which makes the time linear in
 
 import math
 from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 from pathlib import Path
 
 import ahocorasick
@@ -85,7 +86,8 @@ class PieceEncoder:
             if not any(test(token) for test in special)
         }
         self._scores = {piece: library.get_score(token) for piece, token in self._tokens.items()}
-        self._byte_tokens = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
+        self._characters = {piece for piece in self._tokens if len(piece) == 1}
+        self._bytes = [library.piece_to_id(f"<0x{byte:02X}>") for byte in range(256)]
         self._lengths = [len(piece) for piece in self._pieces]
         self._shorter = [self._longest_proper_prefix(piece) for piece in self._pieces]
         # Run backwards over a text, it reports at each position the tokens that start there.
@@ -121,9 +123,17 @@ class PieceEncoder:
             raise ValueError("only merge-type (BPE) models with byte fallback are supported")
 
     def _encode_word(self, word: str) -> list[int]:
+        """Characters outside the vocabulary merge with nothing and are spelled as bytes."""
+        if self._characters.issuperset(word):
+            return self._backtrack(word)
+        tokens = []
+        for known, characters in groupby(word, self._characters.__contains__):
+            run = "".join(characters)
+            tokens += self._backtrack(run) if known else [self._bytes[b] for b in run.encode()]
+        return tokens
+
+    def _backtrack(self, word: str) -> list[int]:
         size = len(word)
-        if size == 1 and word not in self._tokens:
-            return [self._byte_tokens[byte] for byte in word.encode()]
         # Keyed by the characters after a position. The longest match is reported first.
         longest = dict(reversed(list(self._automaton.iter(word[::-1]))))
         lengths, shorter, compatible = self._lengths, self._shorter, self._compatible

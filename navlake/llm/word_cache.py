@@ -56,7 +56,7 @@ class WordCache:
         new = distinct.filter(pa.array(is_new))
         entries[is_new] = len(self._words) + np.arange(len(new))
         texts = new.cast(pa.large_string()).to_pylist()
-        encoded = map(self._encode_new, batched(texts, _WORDS_PER_CALL))
+        encoded = [self._encode_new(some) for some in batched(texts, _WORDS_PER_CALL)]
         self._words = pa.concat_arrays([self._words, new])
         self._ids = pa.concat_arrays([self._ids, *encoded])
         self._uses[known] += 1
