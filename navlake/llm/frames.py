@@ -47,6 +47,15 @@ def save(rows: DataFrame) -> DataFrame:
         return materialize(rows)
 
 
+def lookup_side(per_document: DataFrame) -> DataFrame:
+    """Mark short rows that are about to be joined to texts by id.
+
+    They grow with the corpus, so they are never broadcast. Each task holds its share of them in a
+    hash table, and the texts stream past it unsorted.
+    """
+    return per_document.hint("shuffle_hash")
+
+
 def join_with_nulls(
     left: DataFrame, right: DataFrame, key: Sequence[str], how: str = "inner"
 ) -> DataFrame:

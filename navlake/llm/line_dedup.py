@@ -16,7 +16,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest, xxh3_128_digest
 
-from navlake.llm.frames import first_places, later_places, merged_spans, save
+from navlake.llm.frames import first_places, later_places, lookup_side, merged_spans, save
 from navlake.llm.tasks import map_rows
 
 _POSITIONS = (
@@ -60,7 +60,7 @@ def remove_repeated_lines(docs: DataFrame, min_lines: int = 3, min_chars: int =
     runs = save(merged_spans(repeats)).withColumnRenamed("spans", "removed_runs")
     return (
         docs.drop("removed_runs")
-        .join(runs, "doc_id", "left")
+        .join(lookup_side(runs), "doc_id", "left")
         .withColumn("text", F.expr(f"IF(removed_runs IS NULL, text, {_KEPT_TEXT})"))
         .withColumn("removed_runs", F.expr("coalesce(removed_runs, array())"))
     )

@@ -15,7 +15,7 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from navlake.llm.frames import join_with_nulls, save, with_offsets, words
+from navlake.llm.frames import join_with_nulls, lookup_side, save, with_offsets, words
 
 DOCUMENT = ["doc_id", "source"]
 
@@ -84,7 +84,7 @@ class Mix:
         copies = queue.selectExpr(
             *DOCUMENT, "CAST(passes + IF(offset + size / 2 <= remainder, 1, 0) AS INT) AS copies"
         )
-        copies = save(copies.where("copies > 0"))
+        copies = lookup_side(save(copies.where("copies > 0")))
         same = [docs[name].eqNullSafe(copies[name]) for name in DOCUMENT]
         repeated = docs.join(copies, same).select(
             F.struct(docs["*"]).alias("row"), F.explode(F.array_repeat(F.lit(0), copies.copies))
