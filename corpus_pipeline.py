@@ -8,6 +8,7 @@ are harmless in any other, further columns are left behind, and an empty table s
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from navlake.llm.frames import lookup_side
 from navlake.llm.line_dedup import remove_repeated_lines
 from navlake.llm.minhash import near_duplicates
 from navlake.llm.mixing import plan_mix
@@ -38,7 +39,7 @@ def drop_repeated_lines(spark: SparkSession, docs: DataFrame, sf_dir: str) -> Da
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the lowest id of each group of near copies, and of a repeated row just one."""
     copies = near_duplicates(docs, shingle_words=5, threshold=0.8).where("NOT kept")
-    return docs.select(*COLUMNS).join(copies, "doc_id", "left_anti").distinct()
+    return docs.select(*COLUMNS).join(lookup_side(copies), "doc_id", "left_anti").distinct()
 
 
 def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
