@@ -59,11 +59,11 @@ def predict_categories(
     Funds are dealt into folds, and each fold is scored by a forest trained on the others. A fund
     in two categories has both series in one fold, and no feature is built from any category.
     """
-    examples = materialize(
-        _traits(growths(points))
-        .where(f"n_days >= {min_days}")
-        .withColumn("fold", F.pmod(F.xxhash64("fund"), F.lit(folds)))
-    )
+    examples = materialize(_traits(growths(points)).where(f"n_days >= {min_days}"))
+    # The lowest and the highest code are kept apart, so that two funds always make two folds.
+    lowest, highest = examples.agg(F.min("fund"), F.max("fund")).first()
+    pinned = F.when(F.col("fund") == lowest, 0).when(F.col("fund") == highest, 1)
+    examples = examples.withColumn("fold", pinned.otherwise(F.pmod(F.xxhash64("fund"), folds)))
     seen = examples.select("fold", "category").distinct().collect()
     held_out = sorted({row.fold for row in seen})
     if len(held_out) < 2:
@@ -115,7 +115,7 @@ def _traits(moves: DataFrame) -> DataFrame:
 
 
 def _guess_blindly(examples: DataFrame, points: DataFrame) -> DataFrame:
-    """With no other fold to learn from, every category in the table is equally likely."""
+    """With no other fund to learn from, every category in the table is equally likely."""
     guess, choices = points.agg(F.min("category"), F.count_distinct("category")).first()
     return examples.select(
         *SERIES,

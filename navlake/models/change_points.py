@@ -18,8 +18,8 @@ from navlake.operators.skew import fill_cores
 from navlake.sources.folders import materialize
 
 _FIGURES = ("volatility_before", "volatility_after", "beta_before", "beta_after", "evidence")
-# A move across a longer pause says nothing about a fund's daily style.
-_LONGEST_STEP_DAYS = 10
+# Noise grows with the root of a step's length. One weekend adds nothing to a step.
+_STEP_SCALE = "sqrt(greatest(datediff(nav_date, previous_date) - 2, 1))"
 # One portfolio is sold in a few share classes at most, and those change together.
 _SHARE_CLASSES = 4
 
@@ -56,8 +56,10 @@ def style_changes(points: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFra
 
     Growth is regressed on the move of the other funds of the category, so a turbulent market is no
     change. `beta` is the slope and `volatility` the deviation left over. `evidence` is the log
-    likelihood that two regressions gain over one. A spell after which a fund is as before does not
-    count, and neither does a break that much of the category shows at once.
+    likelihood that two regressions gain over one. Every step counts, a long one scaled to a day,
+    so a price that freezes for good is a change too. A spell after which a fund is as before is
+    not. `category_wide` marks a break that much of the category shows at once, which may be a
+    change in the benchmark rather than in the fund.
     """
 
     def find(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -72,7 +74,7 @@ def style_changes(points: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFra
 
     daily = (
         with_peer_move(growths(points))
-        .where(f"growth != 0 AND datediff(nav_date, previous_date) <= {_LONGEST_STEP_DAYS}")
+        .withColumns({name: F.expr(f"{name} / {_STEP_SCALE}") for name in ("growth", "peer_move")})
         .withColumn("day", F.unix_date("nav_date"))
     )
     packed = pack_series(daily, ["day", "growth", "peer_move"])
@@ -81,11 +83,11 @@ def style_changes(points: DataFrame, rule: ChangeRule = ChangeRule()) -> DataFra
     changes = fill_cores(searched).mapInPandas(
         find, f"category string, fund string, day int, changed string, {figures}"
     ).selectExpr(*SERIES, "date_from_unix_date(day) AS change_date", "changed", *_FIGURES)
-    return _without_category_wide(materialize(changes), searched, rule)
+    return _flag_category_wide(materialize(changes), searched, rule)
 
 
-def _without_category_wide(changes: DataFrame, searched: DataFrame, rule: ChangeRule) -> DataFrame:
-    """Drop changes that many peers share within a month or so: their benchmark changed instead."""
+def _flag_category_wide(changes: DataFrame, searched: DataFrame, rule: ChangeRule) -> DataFrame:
+    """Add `category_wide`: whether many peers changed within a month or so of this change."""
     first, last = (month_number(f"date_from_unix_date(element_at(day, {at}))") for at in (1, -1))
     dated = changes.selectExpr("*", f"{month_number('change_date')} AS month")
     nearby = Window.partitionBy("category").orderBy("month").rangeBetween(-1, 1)
@@ -98,8 +100,8 @@ def _without_category_wide(changes: DataFrame, searched: DataFrame, rule: Change
         .withColumn("breaks", F.sum("count").over(nearby))
         .where(f"breaks > greatest({_SHARE_CLASSES}, {rule.max_category_share} * funds)")
     )
-    own = dated.join(F.broadcast(shared_months), ["category", "month"], "left_anti")
-    return own.select(*changes.columns)
+    flagged = dated.join(F.broadcast(shared_months), ["category", "month"], "left")
+    return flagged.selectExpr(*changes.columns, "breaks IS NOT NULL AS category_wide")
 
 
 def _changes(growth: np.ndarray, peer_move: np.ndarray, rule: ChangeRule) -> list[tuple]:
@@ -160,4 +162,4 @@ def _without_spikes(growth: np.ndarray, peer_move: np.ndarray, window: int = 61)
         np.pad(np.abs(growth - expected), window // 2, mode="reflect"), window
     )
     limit = 5 * np.median(nearby, axis=1)
-    return growth.clip(expected - limit, expected + limit)
+    return np.where(growth == 0, 0, growth.clip(expected - limit, expected + limit))

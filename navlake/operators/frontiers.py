@@ -20,6 +20,8 @@ from navlake.sources.folders import materialize
 
 # In a summary, the rank of a point that lies before the receiving cell's whole row or column.
 _BEFORE = -1
+# A cell is walked in Python, so it takes far fewer rows than a sort in the JVM could.
+_CELL_ROWS = 200_000
 
 
 def with_frontier_layer(
@@ -30,7 +32,7 @@ def with_frontier_layer(
     A row beats another if its gain is no lower, its cost is no higher, and they differ in either.
     """
     rows = materialize(rows)
-    side, largest = GROUP_ROWS.get(rows.sparkSession), largest_group(rows, group)
+    side, largest = min(GROUP_ROWS.get(rows.sparkSession), _CELL_ROWS), largest_group(rows, group)
     grid_size = max(1, -(-largest // side))
     distinct = rows.select(*group, gain, cost).distinct()
     points = _in_rank_space(distinct, group, gain, cost, largest if grid_size == 1 else None)
