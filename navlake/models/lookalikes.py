@@ -93,8 +93,7 @@ def near_identical_pairs(
     bucketed = _share_a_bucket(shapes.drop("copies"), min_correlation, miss_rate, seed)
     different = (
         close_pairs(bucketed, ["bucket"], min_correlation)
-        .selectExpr("stack(2, id, other_id, other_id, id) AS (shape, other_shape)", "correlation")
-        .groupBy("shape", "other_shape")
+        .groupBy(F.expr("least(id, other_id) shape"), F.expr("greatest(id, other_id) other_shape"))
         .agg(F.max("correlation").alias("correlation"))
     )
     equal = shapes.where("copies > 1").selectExpr(
@@ -106,10 +105,13 @@ def near_identical_pairs(
     few = MATRIX_ROWS.get(vectors.sparkSession)
     shape_pairs = materialize(different.unionByName(equal))
     one_side = salted_join(funds, shape_pairs, ["shape"], SERIES, rows_per_task=few)
+    twins = [(name, f"other_{name}") for name in SERIES]
+    twins += [twin[::-1] for twin in twins]
+    lower_first = (f"IF(fund < other_fund, {own}, {other}) AS {own}" for own, other in twins)
     return (
         salted_join(one_side, others, ["other_shape"], SERIES, rows_per_task=few)
-        .where("fund < other_fund")
-        .select(*SERIES, "other_category", "other_fund", "correlation")
+        .where("IF(shape = other_shape, fund < other_fund, fund != other_fund)")
+        .selectExpr(*lower_first, "correlation")
     )
 
 

@@ -1,15 +1,17 @@
 """Exact similarity search among unit vectors, whose dot product is their correlation.
 
 Input rows have the `group` columns, a text `id` that is unique in the group, and a `vector`. Pairs
-of rows are never formed. A group is cut into blocks of nearby vectors, two blocks are compared by
-one matrix product in a task, and only what is asked for comes out of it.
-
-Each vector has a sketch: its position on a few principal axes and the length of the rest. Two
-vectors are never closer than their sketches, so blocks whose sketches lie too far apart are
-skipped with no loss. The work that remains is quadratic in the vectors that no such bound can
-tell apart, which is the price of an exact answer.
+of rows are never formed. A group is cut into blocks, vectors are compared with a block by one
+matrix product in a task, and only what is asked for comes out of it.
+
+Two exact bounds keep vectors from travelling. Blocks follow the angle to the main axis of all
+vectors, and blocks whose angles lie too far apart never meet. The others meet once, as codes of two
+bytes per number whose rounding error is known (Weber, Schek and Blott, 1998). A vector itself is
+then sent only to the blocks where its codes show that it may find something. The products of codes
+are quadratic in the vectors at one angle, which is the price of an exact answer.
 """
 
+import math
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 
@@ -28,15 +30,15 @@ from navlake.sources.folders import materialize
 # Correlations that agree to this many decimals are equal, and the lower id comes first.
 TIE_DECIMALS = 9
 
-_AXES = 4
-_BITS_PER_AXIS = 5
-_STRIP_WIDTH = 0.125
-# Added to every search radius, to cover rounding in the sketches and ties at the edge.
+_CODE_LEVELS = 2**15 - 1
+# Added to every bound, to cover rounding in the products and ties at the edge.
 _SLACK = 1e-4
+# The slice number of a block that is compared with itself.
+_OWN = -1
 
 
 class Tile(NamedTuple):
-    """The correlations of one block's vectors (rows) with another's (columns), both in id order."""
+    """The correlations of some vectors (rows) with those of a block (columns), both in id order."""
 
     correlations: np.ndarray
     same_block: bool
@@ -72,8 +74,8 @@ def spanning_links(vectors: DataFrame, group: Sequence[str], min_correlation: fl
 def nearest(vectors: DataFrame, group: Sequence[str], count: int) -> DataFrame:
     """Each vector's `count` most correlated of its group, itself included, numbered by `place`.
 
-    Every block is first searched on its own. That shows how far away a better match can lie, and
-    only the blocks within that reach are searched next.
+    Every block is first searched on its own. Each vector then visits the blocks that may hold a
+    match as good as the `count` that it is already sure of.
     """
 
     def pick(tile: Tile) -> tuple[np.ndarray, np.ndarray]:
@@ -84,125 +86,178 @@ def nearest(vectors: DataFrame, group: Sequence[str], count: int) -> DataFrame:
         room = kept - better.sum(axis=1, keepdims=True)
         return np.nonzero(better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
 
-    blocks = _assign_blocks(vectors, group)
+    blocks = assign_blocks(vectors, group)
     matches = _compare_within(blocks, group, pick)
-    if "sketch" in blocks.columns:
+    if "code" in blocks.columns:
         matches = materialize(matches)
-        weakest = f"IF(count(*) < {count}, -1D, min(correlation))"
-        reaches = matches.groupBy(*group, "id").agg(F.expr(f"{_distance(weakest)} AS reach"))
-        tiles = _tiles_in_reach(blocks.drop("vector").join(reaches, [*group, "id"]), group)
-        matches = matches.unionByName(_compare_across(blocks, tiles, group, pick))
+        visits = visits_for_nearest(blocks, group, matches, count)
+        matches = matches.unionByName(_compare_visitors(blocks, visits, group, pick))
     best_first = Window.partitionBy(*group, "id").orderBy(
         F.expr(f"rint(correlation * {10**TIE_DECIMALS})").desc(), "other_id"
     )
     return matches.withColumn("place", F.row_number().over(best_first)).where(f"place <= {count}")
 
 
-def _search_within(
-    vectors: DataFrame, group: Sequence[str], min_correlation: float, pick: Picker
-) -> DataFrame:
-    blocks = _assign_blocks(vectors, group)
-    found = _compare_within(blocks, group, pick)
-    if "sketch" not in blocks.columns:
-        return found
-    reach = F.expr(_distance(double(min_correlation)))
-    tiles = _tiles_in_reach(blocks.withColumn("reach", reach), group).where("block < other_block")
-    return found.unionByName(_compare_across(blocks, tiles, group, pick))
-
-
-def _distance(correlation: str) -> str:
-    return f"sqrt(greatest(2 - 2 * {correlation}, 0D)) + {double(_SLACK)}"
-
+def assign_blocks(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
+    """Add `block`. If some group needs more than one, add what the bounds need too.
 
-def _assign_blocks(vectors: DataFrame, group: Sequence[str]) -> DataFrame:
-    """Add `block`, and `sketch` too if some group needs more than one block.
-
-    Blocks are consecutive stretches of a Z-order curve through the sketches.
+    That is the `angle`, and the `code`, which times `step` is close to the vector. Using the codes
+    of two vectors changes their correlation by no more than the sum of their `margin`s.
     """
     size = MATRIX_ROWS.get(vectors.sparkSession)
     largest = largest_group(vectors, group)
     if largest <= size:
         return vectors.withColumn("block", F.lit(0))
     vectors = materialize(vectors)
-    axes = principal_axes(vectors, _AXES)
-
-    @F.arrow_udf("array<double>")
-    def sketch(vector: pa.Array) -> pa.Array:
-        along = to_matrix(vector) @ axes
-        rest = np.sqrt(np.maximum(1 - (along**2).sum(axis=1), 0))
-        return pa.array(list(np.column_stack([along, rest])))
-
-    dimensions, top = axes.shape[1] + 1, 2**_BITS_PER_AXIS - 1
-    curve = " + ".join(
-        f"shiftleft(int(getbit(int((sketch[{axis}] + 1) / 2 * {top}), {bit})),"
-        f" {bit * dimensions + dimensions - 1 - axis})"
-        for axis in range(dimensions)
-        for bit in range(_BITS_PER_AXIS)
+    axis = principal_axes(vectors, 1)[:, 0]
+
+    @F.arrow_udf("angle double, code binary, step double, margin double")
+    def describe(vector: pa.Array) -> pa.Array:
+        rows = to_matrix(vector)
+        steps = np.abs(rows).max(axis=1) / _CODE_LEVELS
+        codes = np.rint(rows / steps[:, None]).astype(np.int16)
+        errors = np.linalg.norm(rows - codes * steps[:, None], axis=1)
+        figures = {
+            "angle": np.arccos(np.clip(rows @ axis, -1, 1)),
+            "code": [code.tobytes() for code in codes],
+            "step": steps,
+            "margin": errors + errors**2 / 2 + _SLACK,
+        }
+        return pa.record_batch(figures).to_struct_array()
+
+    coded = materialize(vectors.select("*", F.inline(F.array(describe("vector")))))
+    # Equal angles are told apart by a hash, far below the slack.
+    position = {"place": f"angle + pmod(xxhash64(id), {2**30}) / {2**50}"}
+    placed = rank_among_peers(coded.select(*group, "id", "angle"), group, position, ["id"], largest)
+    blocks = placed.selectExpr(*group, "id", f"int((place_rank - 1) DIV {size}) AS block")
+    return materialize(coded.join(blocks, [*group, "id"]))
+
+
+def coded_tiles(blocks: DataFrame, group: Sequence[str], min_correlation: float) -> DataFrame:
+    """Each code once per pair of blocks (`lower`, `upper`) whose angles allow that correlation."""
+    reach = double(math.acos(min_correlation) + _SLACK)
+    by_angle = f"PARTITION BY {', '.join(group)} ORDER BY angle RANGE BETWEEN"
+    with_next = Window.partitionBy(*group).orderBy("block").rowsBetween(0, 1)
+    # A block ends where the next begins, so the first angles of all blocks are enough.
+    ranges = (
+        blocks.groupBy(*group, "block")
+        .agg(F.min("angle").alias("angle"))
+        .selectExpr(
+            "*",
+            f"min(block) OVER ({by_angle} {reach} PRECEDING AND CURRENT ROW) - 1 AS first",
+            f"max(block) OVER ({by_angle} CURRENT ROW AND {reach} FOLLOWING) AS last",
+        )
+        .withColumn("last", F.max("last").over(with_next))
+        .drop("angle")
+    )
+    return (
+        blocks.drop("vector", "angle")
+        .join(ranges, [*group, "block"])
+        .repartition(*group, "id")
+        .selectExpr("* EXCEPT (first, last)", "explode(sequence(first, last)) AS host")
+        .where("host != block AND host >= 0")
+        .selectExpr("*", "least(block, host) AS lower", "greatest(block, host) AS upper")
     )
-    position = {"curve": f"{curve} + pmod(xxhash64(id), {2**27}) / {2**27}"}
-    sketches = vectors.select(*group, "id", sketch("vector").alias("sketch"))
-    placed = rank_among_peers(sketches, group, position, member=["id"], max_peers=largest)
-    blocks = placed.selectExpr(*sketches.columns, f"int((curve_rank - 1) DIV {size}) AS block")
-    return materialize(vectors.join(blocks, [*group, "id"]))
 
 
-def _tiles_in_reach(blocks: DataFrame, group: Sequence[str]) -> DataFrame:
-    """The pairs (`block`, `other_block`) where the other's sketches come within a member's `reach`.
+def visits_above(blocks: DataFrame, group: Sequence[str], min_correlation: float) -> DataFrame:
+    """Each `id` with the later blocks, as `host`, in which it may reach `min_correlation`."""
+    bounds = _bounds(coded_tiles(blocks, group, min_correlation), group, min_correlation, 1)
+    return bounds.where("block < host").select(*group, "id", "host")
 
-    Bounding boxes meet through the strips of the first axis that they overlap.
-    """
-    dimensions = range(_AXES + 1)
-    boxes = blocks.groupBy(*group, "block").agg(
-        F.array(*(F.expr(f"min(get(sketch, {axis}))") for axis in dimensions)).alias("low"),
-        F.array(*(F.expr(f"max(get(sketch, {axis}))") for axis in dimensions)).alias("high"),
-        F.max("reach").alias("reach"),
+
+def visits_for_nearest(
+    blocks: DataFrame, group: Sequence[str], own_matches: DataFrame, count: int
+) -> DataFrame:
+    """Each `id` with the other blocks, as `host`, that may hold one of its `count` nearest."""
+    bounds = materialize(_bounds(coded_tiles(blocks, group, -1), group, -1, count))
+    sure = bounds.select(*group, "id", F.explode("at_least").alias("correlation"))
+    best_first = Window.partitionBy(*group, "id").orderBy(F.desc("correlation"))
+    bars = (
+        sure.unionByName(own_matches.select(*sure.columns))
+        .withColumn("place", F.row_number().over(best_first))
+        .where(f"place = {count}")
     )
+    hopeful = bounds.join(bars, [*group, "id"], "left").where("(at_most < correlation) IS NOT TRUE")
+    return hopeful.select(*group, "id", "host")
 
-    def strips(margin: str) -> str:
-        first = f"floor((low[0] - {margin}) / {_STRIP_WIDTH})"
-        last = f"floor((high[0] + {margin}) / {_STRIP_WIDTH})"
-        return f"posexplode(sequence({first}, {last}))"
 
-    searching = boxes.selectExpr("*", f"{strips('reach')} AS (strip_no, strip)")
-    searched = boxes.selectExpr(
-        *group,
-        *(f"{name} AS other_{name}" for name in ("block", "low", "high")),
-        f"{strips('0')} AS (other_strip_no, strip)",
-    )
-    squared_gap = " + ".join(
-        f"pow(greatest(low[{axis}] - other_high[{axis}], other_low[{axis}] - high[{axis}], 0D), 2)"
-        for axis in dimensions
-    )
-    return (
-        searching.join(searched, [*group, "strip"])
-        .where("strip_no = 0 OR other_strip_no = 0")
-        .where(f"block != other_block AND {squared_gap} <= reach * reach")
-        .select(*group, "block", "other_block")
-    )
+def _search_within(
+    vectors: DataFrame, group: Sequence[str], min_correlation: float, pick: Picker
+) -> DataFrame:
+    blocks = assign_blocks(vectors, group)
+    found = _compare_within(blocks, group, pick)
+    if "code" not in blocks.columns:
+        return found
+    visits = visits_above(blocks, group, min_correlation)
+    return found.unionByName(_compare_visitors(blocks, visits, group, pick))
+
+
+def _bounds(tiles: DataFrame, group: Sequence[str], floor: float, count: int) -> DataFrame:
+    """Bound each vector's matches in each `host` block. One product serves both of its sides.
+
+    The best is `at_most` so good, and the best `count` are `at_least` so good. Vectors that cannot
+    reach `floor` get no row.
+    """
+    named = [*group, "id", "block", "host"]
+
+    def one_side(own: pa.Table, other: pa.Table, products: np.ndarray) -> pa.Table:
+        margins, others = own["margin"].to_numpy(), other["margin"].to_numpy().astype(np.float32)
+        at_most = (products + others).max(axis=1) + margins
+        kept = min(count, len(other))
+        at_least = np.partition(products - others, -kept, axis=1)[:, -kept:] - margins[:, None]
+        bounded = own.select(named).append_column("at_most", [at_most])
+        return bounded.append_column("at_least", [list(at_least)]).filter(at_most >= floor)
+
+    def decode(side: pa.Table) -> np.ndarray:
+        codes = np.frombuffer(b"".join(side["code"].to_pylist()), np.int16).reshape(len(side), -1)
+        return codes * side["step"].to_numpy().astype(np.float32)[:, None]
+
+    def bound_tile(tile: pa.Table) -> pa.Table:
+        is_lower = tile["block"].to_numpy() < tile["host"].to_numpy()
+        lower, upper = tile.filter(is_lower), tile.filter(~is_lower)
+        if not (len(lower) and len(upper)):
+            return pa.table({})
+        products = decode(lower) @ decode(upper).T
+        sides = one_side(lower, upper, products), one_side(upper, lower, products.T)
+        return pa.concat_tables(sides)
+
+    shape = tiles.selectExpr(*named, "double(NULL) AS at_most", "array(double(NULL)) AS at_least")
+    return tiles.groupBy(*group, "lower", "upper").applyInArrow(bound_tile, shape.schema)
 
 
 def _compare_within(blocks: DataFrame, group: Sequence[str], pick: Picker) -> DataFrame:
     members = blocks.selectExpr(
-        *group, "block", "block AS other_block", "id", "vector", "true AS is_row"
+        *group, "id", "vector", "block AS host", f"{_OWN}L AS slice", "true AS is_row"
     )
     return _compare(members, group, pick)
 
 
-def _compare_across(
-    blocks: DataFrame, tiles: DataFrame, group: Sequence[str], pick: Picker
+def _compare_visitors(
+    blocks: DataFrame, visits: DataFrame, group: Sequence[str], pick: Picker
 ) -> DataFrame:
-    rows = blocks.selectExpr(*group, "block", "id", "vector", "true AS is_row")
-    columns = blocks.selectExpr(*group, "block AS other_block", "id", "vector", "false AS is_row")
-    members = rows.join(tiles, [*group, "block"]).unionByName(
-        columns.join(tiles, [*group, "other_block"])
+    """Compare each block with its visitors, a slice of about a block's size at a time."""
+    visits, host = materialize(visits), [*group, "host"]
+    size = MATRIX_ROWS.get(blocks.sparkSession)
+    slices = materialize(visits.groupBy(*host).agg(F.ceil(F.count("*") / size).alias("n")))
+    vectors = blocks.select(*group, "id", "vector", "block")
+    rows = (
+        visits.join(slices, host)
+        .join(vectors, [*group, "id"])
+        .selectExpr(*host, "id", "vector", "pmod(xxhash64(id), n) AS slice", "true AS is_row")
     )
-    return _compare(members, group, pick)
+    columns = (
+        vectors.withColumnRenamed("block", "host")
+        .join(slices, host)
+        .selectExpr(*host, "id", "vector", "explode(sequence(0, n - 1)) AS slice", "false is_row")
+    )
+    return _compare(rows.unionByName(columns), group, pick)
 
 
 def _compare(members: DataFrame, group: Sequence[str], pick: Picker) -> DataFrame:
     def compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
-        same_block = key[-2] == key[-1]
+        same_block = key[-1].as_py() == _OWN
         is_row = tile["is_row"].to_numpy()
         rows, columns = (tile, tile) if same_block else (tile.filter(is_row), tile.filter(~is_row))
         correlations = to_matrix(rows["vector"]) @ to_matrix(columns["vector"]).T
@@ -215,7 +270,7 @@ def _compare(members: DataFrame, group: Sequence[str], pick: Picker) -> DataFram
         )
 
     found = members.selectExpr(*group, "id", "id AS other_id", "double(NULL) AS correlation")
-    return members.groupBy(*group, "block", "other_block").applyInArrow(compare_tile, found.schema)
+    return members.groupBy(*group, "host", "slice").applyInArrow(compare_tile, found.schema)
 
 
 def _star_links(linked: np.ndarray) -> tuple[np.ndarray, np.ndarray]:

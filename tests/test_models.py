@@ -10,6 +10,9 @@ from pyspark.sql import functions as F
 
 from navlake.domain import CATEGORIES, SERIES
 from navlake.models import behaviour, change_points, forecasts, queries, skill
+from navlake.models.vectors import growth_vectors
+from navlake.operators import similarity
+from navlake.operators.matrices import to_matrix
 from navlake.operators.series import price_points
 from navlake.sources.inputs import Inputs
 from navlake.sources.warehouse import PRICES_SCHEMA
@@ -172,15 +175,28 @@ def test_style_changes_find_planted_breaks_and_nothing_else(spark):
     assert all(abs((row.change_date - date(2015, 1, 1)).days - 400) <= 10 for row in changes)
 
 
-def test_a_change_in_the_benchmark_is_no_change_of_style(spark):
+def test_a_lasting_freeze_and_a_family_of_share_classes_are_reported(spark):
+    random = np.random.default_rng(5)
+    market, after = random.normal(0, 0.01, 900), np.arange(900) >= 400
+    funds = {f"{code:06}": market + random.normal(0, 0.003, 900) for code in range(40)}
+    portfolio = market + random.normal(0, 0.003, 900) * np.where(after, 3, 1)
+    changing = {f"10000{code}": portfolio for code in range(5)}
+    changing["200000"] = np.where(after, 0, funds["000000"])
+    changes = change_points.style_changes(points_from(spark, funds | changing)).collect()
+    assert sorted(row.fund for row in changes) == sorted(changing)
+    assert all(abs((row.change_date - date(2015, 1, 1)).days - 400) <= 10 for row in changes)
+
+
+def test_a_change_in_the_benchmark_is_flagged_as_category_wide(spark):
     random = np.random.default_rng(4)
     market = random.normal(0, 0.01, 600)
     steady = {f"{code:06}": market + random.normal(0, 0.003, 600) for code in range(10)}
     bold = {f"{code:06}": 4 * market[300:] for code in range(10, 20)}
     points = points_from(spark, steady).unionByName(points_from(spark, bold, date(2015, 10, 28)))
-    assert change_points.style_changes(points).isEmpty()
-    lenient = change_points.ChangeRule(max_category_share=1)
-    assert change_points.style_changes(points, lenient).count() == len(steady)
+    for share, is_wide in ((0.1, True), (1, False)):
+        rule = change_points.ChangeRule(max_category_share=share)
+        flags = change_points.style_changes(points, rule).select("fund", "category_wide")
+        assert sorted(flags.collect()) == [(fund, is_wide) for fund in steady]
 
 
 def garch_path(growth: np.ndarray, omega: float, alpha: float, beta: float) -> tuple[float, float]:
@@ -239,6 +255,41 @@ def test_classifier_never_sees_the_label_it_predicts(spark, sample_dir):
     assert result.where(F.col("fund") == fund).first().predicted != "qdii"
 
 
+def test_two_funds_with_one_hash_are_each_scored_by_the_other(spark):
+    codes = spark.range(40).selectExpr("lpad(id, 6, '0') AS fund")
+    one, other = (row.fund for row in codes.where("pmod(xxhash64(fund), 5) = 0").take(2))
+    growth = np.random.default_rng(0).normal(0, 0.01, 100)
+    points = points_from(spark, {one: growth, other: growth / 9})
+    points = points.withColumn("category", F.expr(f"IF(fund = '{one}', 'equity', 'bond')"))
+    predicted = behaviour.predict_categories(points).select("fund", "predicted")
+    assert dict(predicted.collect()) == {one: "bond", other: "equity"}
+
+
+def test_the_exact_searches_skip_most_work_and_lose_nothing(spark, large_dir, limits):
+    limits(group_rows=100_000, matrix_rows=16)
+    points = price_points(Inputs(spark, large_dir).nav_history).where("category = 'hybrid'")
+    vectors = growth_vectors(points).selectExpr("category", "fund AS id", "vector")
+    blocks = similarity.assign_blocks(vectors, ["category"])
+    table = blocks.orderBy("id").toArrow()
+    ids, n_blocks = table["id"].to_numpy(), max(table["block"].to_pylist()) + 1
+    correlations = to_matrix(table["vector"]) @ to_matrix(table["vector"]).T
+    all_visits = len(ids) * (n_blocks - 1)
+
+    tiles = similarity.coded_tiles(blocks, ["category"], 0.99).select("id", "lower", "upper")
+    assert tiles.count() == tiles.distinct().where("lower < upper").count() < 0.7 * all_visits
+    assert similarity.visits_above(blocks, ["category"], 0.99).count() < 0.02 * all_visits
+    itself = vectors.selectExpr("*", "1D AS correlation")
+    assert similarity.visits_for_nearest(blocks, ["category"], itself, 6).count() < all_visits / 3
+
+    found = similarity.close_pairs(vectors, ["category"], 0.99).collect()
+    expected = ids[np.argwhere(np.triu(correlations >= 0.99, 1))].tolist()
+    assert sorted(sorted([row.id, row.other_id]) for row in found) == expected
+    nearest = to_pandas(similarity.nearest(vectors, ["category"], 6))
+    by_place = nearest.pivot(index="id", columns="place", values="other_id")
+    best = np.argsort(-correlations.round(9), axis=1, kind="stable")[:, :6]
+    np.testing.assert_array_equal(by_place, ids[best])
+
+
 def test_a_lone_fund_is_still_clustered_and_classified(spark):
     points = points_from(spark, {"000001": np.random.default_rng(0).normal(0, 0.01, 100)})
     assert behaviour.cluster_by_behaviour(points).first().cluster_no == 0
