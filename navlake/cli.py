@@ -1,9 +1,10 @@
 """Run navlake's jobs and queries from the command line."""
 
 import inspect
-from argparse import ArgumentParser, Namespace
+from argparse import ArgumentParser, BooleanOptionalAction, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date
+from functools import partial
 
 from pyspark.sql import SparkSession
 
@@ -26,6 +27,11 @@ _OPTIONS = {
     "--warehouse": {"required": True, "help": "folder of the catalog, NAV, metrics and ranks"},
     "--output": {"required": True, "help": "folder to write to"},
     "--mode": {"choices": ["full", "update"], "default": "full", "help": "replace or extend"},
+    "--guard": {
+        "action": BooleanOptionalAction,
+        "default": True,
+        "help": "never replace the catalog or a category with nothing",
+    },
     "--start": {
         "type": date.fromisoformat,
         "default": START_DATE,
@@ -46,11 +52,11 @@ class Commands:
     def catalog(self) -> None:
         """Load the newest catalog download, or merge it into the stored catalog."""
         job = catalog.load_catalog if self._is_full else catalog.merge_catalog
-        job(self._warehouse, self._inputs.catalog_files, self._inputs.fund_types)
+        job(self._warehouse, self._inputs.catalog_files, self._inputs.fund_types, self.args.guard)
 
     def nav(self) -> None:
         """Load each listed fund's newest download, or append its new days."""
-        job = nav.load_nav if self._is_full else nav.update_nav
+        job = self._guarded(nav.load_nav) if self._is_full else nav.update_nav
         stored = self._warehouse.catalog
         funds = stored.read() if stored.exists() else self._inputs.fund_list
         listed = listed_series(funds, self._inputs.fund_types)
@@ -60,21 +66,25 @@ class Commands:
         """Replace the NAV table with the current rows of the price history."""
         nav.import_history(self._warehouse, self._inputs.nav_history)
 
+    def import_legacy(self) -> None:
+        """Take over per-category Parquet tables of prices, and build their metrics and ranks."""
+        daily.import_legacy(self._warehouse, self.args.tables, self.args.start)
+
     def metrics(self) -> None:
         """Compute returns, variances and positive rates from the NAV table, or extend them."""
-        job = metrics.load_metrics if self._is_full else metrics.update_metrics
-        job(self._warehouse, self._warehouse.nav.read(), start=self.args.start)
+        job = self._guarded(metrics.load_metrics) if self._is_full else metrics.update_metrics
+        job(self._warehouse, start=self.args.start)
 
     def ranks(self) -> None:
         """Rank the stored metrics among peers, on all dates or on the pending ones."""
-        job = ranks.load_ranks if self._is_full else ranks.update_ranks
+        job = self._guarded(ranks.load_ranks) if self._is_full else ranks.update_ranks
         job(self._warehouse)
 
     def run(self) -> None:
         """Run all stages in turn, as a first load or as the daily refresh."""
         inputs, start = self._inputs, self.args.start
         if self._is_full:
-            daily.first_load(
+            self._guarded(daily.first_load)(
                 self._warehouse, inputs.catalog_files, inputs.nav_files, inputs.fund_types, start
             )
         else:
@@ -107,7 +117,8 @@ class Commands:
             metrics.backfill_returns(returns, self._inputs.nav_history, self.args.since)
 
     def export(self) -> None:
-        """Write the daily tables as per-category Parquet tables under their legacy names."""
+        """Write the fund list, the error lists and the daily tables under their legacy names."""
+        exports.export_lists(self._warehouse, self.args.output)
         tables = {name: table.read() for name, table in self._warehouse.daily.items()}
         exports.export_files(tables, self.args.output)
 
@@ -134,7 +145,10 @@ class Commands:
             ),
         }[self.args.job]
         arriving = inputs.stream(source, self.args.files_per_batch)
-        create().start(arriving, self.args.every).awaitTermination()
+        job = create()
+        if self.args.compact:
+            job.compact()
+        job.start(arriving, self.args.every).awaitTermination()
 
     def query(self) -> None:
         """Run a query and write its result as Parquet to a new folder, or show its first rows."""
@@ -144,6 +158,9 @@ class Commands:
         else:
             result.show(truncate=False)
 
+    def _guarded(self, load: Callable[..., None]) -> Callable[..., None]:
+        return partial(load, guard=self.args.guard)
+
     @property
     def _inputs(self) -> Inputs:
         return Inputs(self.spark, self.args.input, getattr(self.args, "downloads", None))
@@ -169,18 +186,22 @@ def build_parser() -> ArgumentParser:
             subparser.add_argument(option, **_OPTIONS[option])
         return subparser
 
-    command(Commands.run, "--input", "--downloads", "--warehouse", "--mode", "--start")
-    command(Commands.catalog, "--input", "--downloads", "--warehouse", "--mode")
-    command(Commands.nav, "--input", "--downloads", "--warehouse", "--mode", "--start")
+    stage = "--warehouse", "--mode", "--guard"
+    command(Commands.run, "--input", "--downloads", *stage, "--start")
+    command(Commands.catalog, "--input", "--downloads", *stage)
+    command(Commands.nav, "--input", "--downloads", *stage, "--start")
     command(Commands.import_history, "--input", "--warehouse")
-    command(Commands.metrics, "--warehouse", "--mode", "--start")
-    command(Commands.ranks, "--warehouse", "--mode")
+    command(Commands.metrics, *stage, "--start")
+    command(Commands.ranks, *stage)
     command(Commands.status, "--warehouse")
     command(Commands.export, "--warehouse", "--output")
     command(Commands.publish, "--warehouse", "--mode")
     command(Commands.compact, "--input", "--output")
     command(Commands.merge_feed, "--input", "--output", "--mode")
 
+    legacy = command(Commands.import_legacy, "--warehouse", "--start")
+    legacy.add_argument("--tables", required=True, help="folder of <category>_fund_data tables")
+
     backfill = command(Commands.backfill, "--input", "--output")
     backfill.add_argument("--since", type=date.fromisoformat, help="first UTC day of new loads")
 
@@ -188,6 +209,7 @@ def build_parser() -> ArgumentParser:
     stream.add_argument("job", choices=_STREAMS)
     stream.add_argument("--every", help="keep running at an interval such as '1 minute'")
     stream.add_argument("--files-per-batch", type=int, help="most input files in one batch")
+    stream.add_argument("--compact", action="store_true", help="first drop superseded rows")
 
     query = command(Commands.query, "--input")
     query.add_argument("name", choices=QUERIES, metavar="name", help="see the queries command")
@@ -203,4 +225,7 @@ def main(argv: Sequence[str] | None = None) -> None:
         for name, query in QUERIES.items():
             print(f"{name}: {inspect.getdoc(query).splitlines()[0]}")
     else:
-        args.method(Commands(get_session(), args))
+        try:
+            args.method(Commands(get_session(), args))
+        except catalog.RefusedLoad as refusal:
+            raise SystemExit(f"refused, nothing was changed: {refusal}") from None

@@ -16,7 +16,12 @@ def defined_names() -> set[str]:
 
 def definition(name: str) -> str:
     """The named definition as one self-contained SELECT statement."""
-    text = Template(_sources()[name].read_text(encoding="utf-8"))
+    return expanded(_sources()[name].read_text(encoding="utf-8"))
+
+
+def expanded(sql: str) -> str:
+    """SQL with each `$name` in it replaced by that definition."""
+    text = Template(sql)
     return text.substitute({other: f"(\n{definition(other)})" for other in text.get_identifiers()})
 
 

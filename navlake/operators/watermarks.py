@@ -1,13 +1,29 @@
 """Progress of incremental loads. A series' `watermark` is the latest date already stored."""
 
+from bisect import bisect_right
 from datetime import date, timedelta
+from itertools import accumulate
+from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from navlake.domain import SERIES, SERIES_DAY
-from navlake.operators.series import latest_dates
 from navlake.settings import BROADCAST_ROWS
+from navlake.sources.folders import materialize
+
+_STRAGGLER_SHARE = 0.05
+_NAMED_KEYS = 200
+# Longer than any holiday, so that nearly every fund has a price this shortly before a window.
+_MARGIN_DAYS = 21
+
+
+class Spread(NamedTuple):
+    """The ends of some dates or years, and the `usual` one, before which lie only stragglers."""
+
+    earliest: date | int
+    usual: date | int
+    latest: date | int
 
 
 def watermarks(stored: DataFrame) -> DataFrame:
@@ -15,15 +31,73 @@ def watermarks(stored: DataFrame) -> DataFrame:
     return stored.groupBy(*SERIES).agg(F.max("nav_date").alias("watermark"))
 
 
-def active_series(nav: DataFrame) -> DataFrame:
-    """The series with a row on their category's latest date, with that date and their first."""
-    return (
-        nav.groupBy(*SERIES)
-        .agg(F.min("nav_date").alias("first_date"), F.max("nav_date").alias("last_date"))
-        .join(F.broadcast(latest_dates(nav)), "category")
-        .where("last_date = category_latest")
-        .drop("last_date")
+def series_spans(nav: DataFrame) -> DataFrame:
+    """Each series with its `first_date` and `last_date`."""
+    ends = F.min("nav_date").alias("first_date"), F.max("nav_date").alias("last_date")
+    return nav.groupBy(*SERIES).agg(*ends)
+
+
+def active_series(spans: DataFrame) -> DataFrame:
+    """The spans that end on their category's latest date."""
+    # Asking for the same columns on both sides lets them share one scan and one shuffle.
+    spans = spans.where("category IS NOT NULL")
+    latest = spans.groupBy("category").agg(F.expr("max(struct(last_date, first_date)) AS latest"))
+    joined = spans.join(F.broadcast(latest), "category")
+    return joined.where("last_date = latest.last_date").select(*spans.columns)
+
+
+def date_spread(series: DataFrame, column: str) -> Spread | None:
+    """How the values of a date or year column lie. Returns None if there are no rows."""
+    # At most one row per calendar day.
+    counts = sorted(series.groupBy(column).count().collect())
+    if not counts:
+        return None
+    values, sizes = zip(*counts)
+    stragglers = _STRAGGLER_SHARE * sum(sizes)
+    return Spread(values[0], values[bisect_right([*accumulate(sizes)], stragglers)], values[-1])
+
+
+def only_these(rows: DataFrame, wanted: DataFrame, key: list[str]) -> DataFrame:
+    """The rows whose `key` is `wanted`.
+
+    A few keys are also named in a filter, by which the scan skips folders, row groups and pages.
+    More are broadcast while they fit the limit, and joined by a shuffle beyond it.
+    """
+    keys = wanted.select(*key).distinct()
+    limit = BROADCAST_ROWS.get(rows.sparkSession)
+    named = keys.limit(_NAMED_KEYS + 1).collect()
+    n_keys = len(named) if len(named) <= _NAMED_KEYS else keys.count()
+    if n_keys <= _NAMED_KEYS:
+        for name in key:
+            rows = rows.where(F.col(name).isin(sorted({row[name] for row in named} - {None})))
+    return rows.join(F.broadcast(keys) if n_keys <= limit else keys, key, "left_semi")
+
+
+def recent_prices(prices: DataFrame, due: DataFrame, days: int) -> DataFrame:
+    """Enough rows for windows of `days` days after the `watermark` of each `due` series.
+
+    One date bound, which reaches the scan, serves nearly all series. Older rows are read only for
+    those that have no price between it and their first window: stragglers, and funds that had
+    paused. If `due` has a `first_date`, funds too young to have older rows are spared the search.
+    """
+    marks = date_spread(due, "watermark")
+    if marks is None:
+        return prices.limit(0)
+    bound = marks.usual - timedelta(days + _MARGIN_DAYS)
+    recent = prices.where(F.col("nav_date") >= bound)
+    earliest = (
+        recent.where(F.col("nav_date") <= marks.latest - timedelta(days))
+        .where("acc_worth IS NOT NULL")
+        .groupBy(*SERIES)
+        .agg(F.min("nav_date").alias("priced_on"))
+    )
+    lacking = due.join(earliest, SERIES, "left").where(
+        f"(datediff(watermark, priced_on) >= {days}) IS NOT TRUE"
     )
+    if "first_date" in due.columns:
+        lacking = lacking.where(F.col("first_date") < bound)
+    older = prices.where(F.col("nav_date") < bound)
+    return recent.unionByName(only_these(older, materialize(lacking.select(*SERIES)), SERIES))
 
 
 def lookback(nav: DataFrame, due: DataFrame, days: int) -> DataFrame:

@@ -7,13 +7,13 @@ from navlake.operators.feed import judge_updates, valid_updates, winning_updates
 from navlake.operators.series import current_prices
 from navlake.sources.folders import cached, materialize
 from navlake.sources.inputs import SCHEMAS
-from navlake.sources.tables import BY_CATEGORY_AND_YEAR, Layout, Table
+from navlake.sources.tables import BY_CATEGORY_AND_YEAR, BY_MONTH, Layout, Table
 from navlake.sources.warehouse import PRICES_SCHEMA
 
 
 def price_table(spark: SparkSession, path: str) -> Table:
     """A table with the published prices of each series and day."""
-    return Table(spark, path, PRICES_SCHEMA, BY_CATEGORY_AND_YEAR)
+    return Table(spark, path, PRICES_SCHEMA, BY_MONTH)
 
 
 def compact_history(history: DataFrame, path: str) -> Table:

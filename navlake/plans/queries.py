@@ -2,7 +2,8 @@
 
 Each takes a folder of input tables, runs a job into a new scratch location and returns what the
 job wrote. The trials of update jobs replay the inputs: they first load what had arrived before a
-`cutoff` and then update with everything.
+`cutoff` and then update with everything. A scratch location holds nothing worth guarding, so an
+empty catalog download is loaded like any other.
 """
 
 from datetime import date
@@ -12,7 +13,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.domain import CROSS_SECTION, SERIES, SERIES_DAY
-from navlake.operators.series import count_series, current_prices, loaded_before
+from navlake.operators.catalog import listed_series
+from navlake.operators.series import current_prices, loaded_before
+from navlake.operators.watermarks import series_spans
 from navlake.plans import catalog, daily, exports, metrics, nav, prices, ranks
 from navlake.sources.database import Database
 from navlake.sources.folders import materialize, scratch_folder
@@ -28,7 +31,7 @@ _RANKED_TABLES = [ranking.source for ranking in ranks.RANKINGS.values()]
 def catalog_build(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the newest catalog download and return the cleaned, typed fund list."""
     inputs, warehouse = _trial(spark, data_dir)
-    catalog.load_catalog(warehouse, inputs.catalog_files, inputs.fund_types)
+    catalog.load_catalog(warehouse, inputs.catalog_files, inputs.fund_types, guard=False)
     return warehouse.catalog.read()
 
 
@@ -36,7 +39,7 @@ def catalog_merge(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge the newest download into a copy of the fund list and return each fund's outcome."""
     inputs, warehouse = _trial(spark, data_dir)
     warehouse.catalog.overwrite(inputs.fund_list)
-    return catalog.merge_catalog(warehouse, inputs.catalog_files, inputs.fund_types)
+    return catalog.merge_catalog(warehouse, inputs.catalog_files, inputs.fund_types, guard=False)
 
 
 def catalog_versions(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -77,7 +80,10 @@ def update_work_list(spark: SparkSession, data_dir: str) -> DataFrame:
 def metrics_full_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the three metrics tables and return all 24 metrics of every active fund's days."""
     inputs, warehouse = _trial(spark, data_dir)
-    return metrics.load_metrics(warehouse, current_prices(inputs.nav_history))
+    series = metrics.measured_series(series_spans(inputs.nav_history))
+    measured = materialize(metrics.series_metrics(current_prices(inputs.nav_history), series))
+    metrics.store_metrics(warehouse, measured, series)
+    return measured
 
 
 def metrics_update(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF) -> DataFrame:
@@ -126,18 +132,24 @@ def ranks_update(spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTO
 def pending_rank_dates(
     spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF
 ) -> DataFrame:
-    """Show which cross-sections an update must rank, and how many of their funds were ranked."""
+    """Show what each rank table must rank in an update, and how many of those funds it has."""
     inputs, warehouse = _trial(spark, data_dir)
     earlier = current_prices(loaded_before(inputs.nav_history, cutoff))
-    ranked = metrics.load_metrics(warehouse, earlier, ["variances"])
-    metrics.update_metrics(warehouse, current_prices(inputs.nav_history), ["variances"])
-    return ranks.pending_cross_sections(warehouse.variances.read(), ranked)
+    metrics.load_metrics(warehouse, earlier, _RANKED_TABLES)
+    ranks.load_ranks(warehouse)
+    metrics.update_metrics(warehouse, current_prices(inputs.nav_history), _RANKED_TABLES)
+    pending = (
+        ranks.pending_dates(warehouse, table).selectExpr(f"'{table}' AS table_name", "*")
+        for table in ranks.RANKINGS
+    )
+    return reduce(DataFrame.unionByName, pending)
 
 
 def files_to_ranks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Run the first load from raw text and return the headline columns of all daily tables."""
     inputs, warehouse = _trial(spark, data_dir)
-    daily.first_load(warehouse, inputs.catalog_files, inputs.nav_files, inputs.fund_types)
+    downloads = inputs.catalog_files, inputs.nav_files
+    daily.first_load(warehouse, *downloads, inputs.fund_types, guard=False)
     combined = warehouse.variances.read()
     for table in warehouse.daily.values():
         if table is not warehouse.variances:
@@ -158,7 +170,7 @@ def refresh_after_stop(
     inputs, warehouse = _trial(spark, data_dir)
     nav_files, fund_types = inputs.nav_files, inputs.fund_types
     earlier = nav_files.where(f"fetched_at < TIMESTAMP_NTZ'{cutoff}'")
-    daily.first_load(warehouse, inputs.catalog_files, earlier, fund_types)
+    daily.first_load(warehouse, inputs.catalog_files, earlier, fund_types, guard=False)
     daily.refresh(warehouse, nav_files, fund_types, stop_after="returns")
     daily.refresh(warehouse, nav_files, fund_types)
     daily.refresh(warehouse, nav_files, fund_types)
@@ -222,6 +234,17 @@ def legacy_rank_export(spark: SparkSession, data_dir: str) -> DataFrame:
     return _export_and_profile(spark, tables)
 
 
+def legacy_list_export(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Export the fund list and the lists of failed funds, and return each fund's place in them."""
+    inputs, warehouse = _trial(spark, data_dir)
+    catalog.load_catalog(warehouse, inputs.catalog_files, inputs.fund_types, guard=False)
+    listed = listed_series(warehouse.catalog.read(), inputs.fund_types)
+    warehouse.nav_errors.overwrite(nav.load_errors(nav.decode_newest(inputs.nav_files, listed)))
+    location = scratch_folder(spark, "trial")
+    exports.export_lists(warehouse, location)
+    return exports.profile_lists(spark, location, inputs.fund_types)
+
+
 def nav_database_round_trip(
     spark: SparkSession, data_dir: str, cutoff: date = HISTORY_CUTOFF
 ) -> DataFrame:
@@ -255,8 +278,9 @@ def _trial(spark: SparkSession, data_dir: str) -> tuple[Inputs, Warehouse]:
 def _rank_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     inputs, warehouse = _trial(spark, data_dir)
     history, ranking = inputs.nav_history, ranks.RANKINGS[table]
-    measured = metrics.active_metrics(current_prices(history), [ranking.source])
-    warehouse.daily[table].overwrite(ranking.rank(measured, max_peers=count_series(history)))
+    series = metrics.measured_series(series_spans(history))
+    measured = metrics.series_metrics(current_prices(history), series, [ranking.source])
+    warehouse.daily[table].overwrite(ranking.rank(measured, max_peers=series.count()))
     return warehouse.daily[table].read()
 
 

@@ -1,8 +1,14 @@
-SELECT category, nav_date, count(*) AS n_measured, count(*) FILTER (was_ranked) AS n_ranked
+WITH metrics AS (
+    SELECT *, true AS was_ranked FROM $earlier_metrics
+    UNION ALL
+    SELECT *, false FROM $metrics_update
+)
+SELECT table_name, category, nav_date, count(*) AS n_measured,
+    count(*) FILTER (was_ranked) AS n_ranked
 FROM (
-    SELECT category, nav_date, true AS was_ranked FROM $earlier_metrics
+    SELECT 'variance_ranks' AS table_name, * FROM metrics
     UNION ALL
-    SELECT category, nav_date, false FROM $metrics_update
+    SELECT 'return_ranks', * FROM metrics WHERE ret_7d IS NOT NULL
 )
-GROUP BY category, nav_date
+GROUP BY table_name, category, nav_date
 HAVING n_measured > n_ranked

@@ -1,6 +1,6 @@
 """A relational database reached over JDBC."""
 
-import uuid
+import hashlib
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from dataclasses import dataclass, field
@@ -10,6 +10,7 @@ from typing import Any
 from urllib.parse import unquote, urlparse
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from navlake.session import runs_locally
 from navlake.sources.folders import Folder, scratch_folder
@@ -18,21 +19,24 @@ SETTINGS_PREFIX = "spark.navlake.jdbc."
 
 _DERBY_CLASS = "org.apache.derby.jdbc.EmbeddedDriver"
 
-# Spark's default text type cannot be indexed or compared in most databases.
-_TEXT_WIDTHS = {"fund": 64, "date": 10, "type": 20, "name": 4000}
+# Spark's default text type cannot be indexed or compared in most databases, so text columns get a
+# width: that of their longest value, and at least this.
+_LEAST_WIDTH = 32
 
 
 @dataclass(frozen=True)
 class Database:
     """`options` are Spark's JDBC options, such as `user` and `password`.
 
-    A read or write of one table opens at most `connections` connections.
+    A read or write of one table opens at most `connections` connections, and one transaction moves
+    about `transaction_rows` rows.
     """
 
     spark: SparkSession
     url: str = field(repr=False)
     options: Mapping[str, str] = field(default_factory=dict, repr=False)
     connections: int = 4
+    transaction_rows: int = 200_000
 
     @classmethod
     def from_settings(cls, spark: SparkSession) -> "Database | None":
@@ -70,9 +74,10 @@ class Database:
         more rows than were sent, and it is loaded anew the slower way of `append`.
         """
         content = rows.drop(row_id) if row_id else rows
-        self._write(table, content.repartition(self.connections, *content.columns), "overwrite")
-        if int(self._first_row(f"SELECT COUNT(*) FROM {table}")[0]) != content.count():
-            self._write(table, content.limit(0), "overwrite")
+        n_rows, _, widths = _measure(content)
+        self._write(table, content, "overwrite", widths)
+        if int(self._first_row(f"SELECT COUNT(*) FROM {table}")[0]) != n_rows:
+            self._write(table, content.limit(0), "overwrite", widths)
             self.append(table, rows, row_id)
         for columns in indexes:
             index = "_".join([table, *columns])
@@ -81,28 +86,39 @@ class Database:
     def append(
         self, table: str, rows: DataFrame, row_id: str | None = None, replacing: str | None = None
     ) -> None:
-        """Add rows to a table, all or none, and each once even if tasks are run again.
+        """Add rows to a table, each once even if tasks or the whole call are run again.
 
-        Tasks fill a staging table, whose distinct rows move over in one transaction. Rows that may
-        truly repeat need a `row_id` column to tell them apart; it is not stored. Stored rows that
-        share a value of the column `replacing` with a new row make way in the same transaction.
+        Tasks fill a staging table, whose distinct rows move over part by part, each part in one
+        transaction. The staging table is named after its rows, so a call that stopped is finished
+        by repeating it. Rows that may truly repeat need a `row_id` column to tell them apart; it is
+        not stored. Stored rows that share a value of the column `replacing` with a new row make way
+        in the same transaction. Text columns are widened as needed.
         """
-        staging = f"staging_{uuid.uuid4().hex[:16]}"
+        n_rows, checksum, widths = _measure(rows)
+        n_parts = -(-n_rows // self.transaction_rows)
+        if not n_parts:
+            return
+        identity = repr((table, replacing, n_rows, n_parts, checksum)).encode()
+        staging = f"staging_{hashlib.sha256(identity).hexdigest()[:16]}"
+        part = self._quoted(["part"])
+        # The index is made last, so it shows that the staging table was filled completely.
+        if not self._is_indexed(staging):
+            dealt_by = F.xxhash64(*([replacing] if replacing else rows.columns))
+            parted = rows.withColumn("part", F.pmod(dealt_by, n_parts))
+            self._write(staging, parted, "overwrite", widths)
+            self._execute(f"CREATE INDEX {staging}_part ON {staging} ({part})")
+        self._widen(table, widths)
         stored = self._quoted([name for name in rows.columns if name != row_id])
-        statements = [
-            f"INSERT INTO {table} ({stored}) SELECT {stored}"
-            f" FROM (SELECT DISTINCT {self._quoted(rows.columns)} FROM {staging}) arrived"
-        ]
-        if replacing:
-            key = self._quoted([replacing])
-            delete = f"DELETE FROM {table} WHERE {key} IN (SELECT DISTINCT {key} FROM {staging})"
-            statements.insert(0, delete)
-        self._write(staging, rows.limit(0), "errorifexists")
-        try:
-            self._write(staging, rows.repartition(self.connections, *rows.columns), "append")
-            self._execute(*statements)
-        finally:
-            self._execute(f"DROP TABLE {staging}")
+        for number in range(n_parts):
+            staged = f"FROM {staging} WHERE {part} = {number}"
+            arrived = f"SELECT DISTINCT {self._quoted(rows.columns)} {staged}"
+            moves = [f"INSERT INTO {table} ({stored}) SELECT {stored} FROM ({arrived}) arrived"]
+            if replacing:
+                key = self._quoted([replacing])
+                outdated = f"{key} IN (SELECT DISTINCT {key} {staged})"
+                moves.insert(0, f"DELETE FROM {table} WHERE {outdated}")
+            self._execute(*moves, f"DELETE {staged}")
+        self._execute(f"DROP TABLE {staging}")
 
     def count_by(self, table: str, column: str) -> DataFrame:
         """Have the database count a table's rows per value of a column, as `count`."""
@@ -126,11 +142,31 @@ class Database:
         inner = (f"{day} >= '{start}' AND {day} < '{end}'" for start, end in zip(cuts, cuts[1:]))
         return [f"{day} < '{cuts[0]}' OR {day} IS NULL", *inner, f"{day} >= '{cuts[-1]}'"]
 
-    def _write(self, table: str, rows: DataFrame, mode: str) -> None:
-        text_columns = [name for name in rows.columns if name in _TEXT_WIDTHS]
-        types = ", ".join(f"`{name}` VARCHAR({_TEXT_WIDTHS[name]})" for name in text_columns)
-        options = {"createTableColumnTypes": types, **self.options}
-        rows.write.options(**options).jdbc(self.url, table, mode)
+    def _write(self, table: str, rows: DataFrame, mode: str, widths: Mapping[str, int]) -> None:
+        types = ", ".join(f"`{name}` VARCHAR({width})" for name, width in widths.items())
+        writer = rows.repartition(self.connections, *rows.columns).write.options(**self.options)
+        if types:
+            writer = writer.option("createTableColumnTypes", types)
+        writer.jdbc(self.url, table, mode)
+
+    def _widen(self, table: str, widths: Mapping[str, int]) -> None:
+        is_mysql = self.url.startswith(("jdbc:mysql", "jdbc:mariadb"))
+        change = "MODIFY COLUMN {}" if is_mysql else "ALTER COLUMN {} SET DATA TYPE"
+        for name, width in widths.items():
+            column = self._quoted([name])
+            with self._connection() as connection:
+                probe = connection.prepareStatement(f"SELECT {column} FROM {table} WHERE 1 = 0")
+                present = probe.getMetaData().getPrecision(1)
+            if present < width:
+                self._execute(f"ALTER TABLE {table} {change.format(column)} VARCHAR({width})")
+
+    def _is_indexed(self, table: str) -> bool:
+        with self._connection() as connection:
+            catalog = connection.getMetaData()
+            name = table.upper() if catalog.storesUpperCaseIdentifiers() else table
+            place = connection.getCatalog(), None, name
+            exists = catalog.getTables(*place, None).next()
+            return exists and catalog.getIndexInfo(*place, False, True).next()
 
     def _quoted(self, columns: Sequence[str]) -> str:
         return ", ".join(f"{self._quote}{name}{self._quote}" for name in columns)
@@ -172,3 +208,12 @@ class Database:
             yield connection
         finally:
             connection.close()
+
+
+def _measure(rows: DataFrame) -> tuple[int, int | None, dict[str, int]]:
+    """In one pass: the number of rows, a checksum of them, and each text column's width."""
+    texts = [name for name, kind in rows.dtypes if kind == "string"]
+    checksum = F.sum(F.xxhash64(*rows.columns).cast("decimal(20)"))
+    widths = (F.greatest(F.max(F.octet_length(name)), F.lit(_LEAST_WIDTH)) for name in texts)
+    n_rows, total, *longest = rows.agg(F.count("*"), checksum, *widths).first()
+    return n_rows, total and int(total), dict(zip(texts, longest))

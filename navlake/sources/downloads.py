@@ -17,6 +17,9 @@ from navlake.sources.folders import Folder
 # Six digits, written so that it is both a regular expression and a file-name pattern.
 _FUND_CODE = "[0-9]" * 6
 
+# Hadoop's names for the file systems that Arrow knows by another.
+_ARROW_SCHEMES = {"s3a": "s3", "s3n": "s3"}
+
 
 def read_nav_downloads(spark: SparkSession, location: str) -> DataFrame:
     """Read price files as a `nav_files` table. A file counts as fetched at the start of its day."""
@@ -36,7 +39,7 @@ def save_nav_downloads(nav_files: DataFrame, location: str) -> int:
     Failed fetches are skipped, and so is a fund code that is not six digits, which could name a
     path. A file appears only when complete, and a task that is run again writes the same bytes.
     """
-    uri = Folder(nav_files.sparkSession, location).uri
+    uri = arrow_uri(Folder(nav_files.sparkSession, location).uri)
 
     def write_files(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         file_system, root = fs.FileSystem.from_uri(uri)
@@ -59,6 +62,12 @@ def save_nav_downloads(nav_files: DataFrame, location: str) -> int:
     return named.mapInArrow(write_files, "files bigint").agg(F.sum("files")).first()[0] or 0
 
 
+def arrow_uri(hadoop_uri: str) -> str:
+    """The same location as Arrow spells it. Arrow takes its credentials from the environment."""
+    scheme, _, rest = hadoop_uri.partition(":")
+    return f"{_ARROW_SCHEMES.get(scheme, scheme)}:{rest}"
+
+
 def _scan(spark: SparkSession, location: str, stem_pattern: str) -> DataFrame:
     """Read every well-named file as one text, with the parts of its path."""
     texts = spark.read.text(

@@ -1,10 +1,12 @@
 """Folders on any file system that Spark can reach, and scratch space in the shared one."""
 
+import json
 import tempfile
 import uuid
-from collections.abc import Iterator, Sequence
-from contextlib import ExitStack, contextmanager
+from collections.abc import Iterable, Iterator, Sequence
+from contextlib import ExitStack, closing, contextmanager
 from contextvars import ContextVar
+from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -16,7 +18,7 @@ _scope: ContextVar[ExitStack | None] = ContextVar("scratch_scope", default=None)
 
 
 class Folder:
-    """A path that can be inspected and marked, but not removed."""
+    """A path that can be inspected and written to, but not removed."""
 
     def __init__(self, spark: SparkSession, path: str):
         self.spark = spark
@@ -47,6 +49,26 @@ class Folder:
         """Create an empty file of that name in the folder."""
         self._file_system.createNewFile(self._handle.suffix(f"/{name}"))
 
+    def write_text(self, name: str, parts: Iterable[str]) -> None:
+        """Write one UTF-8 file in the folder, a part at a time."""
+        with closing(self._file_system.create(self._handle.suffix(f"/{name}"), True)) as stream:
+            for part in parts:
+                stream.write(part.encode())
+
+    def write_note(self, name: str, value: Any) -> None:
+        """Keep a small value in the folder as JSON."""
+        self.write_text(name, [json.dumps(value)])
+
+    def read_note(self, name: str) -> Any:
+        """What `write_note` kept, or None if there is no such note or it was cut short."""
+        if not self.has(name):
+            return None
+        with closing(self._file_system.open(self._handle.suffix(f"/{name}"))) as stream:
+            try:
+                return json.loads(stream.readAllBytes())
+            except json.JSONDecodeError:
+                return None
+
 
 class OwnFolder(Folder):
     """A folder made here under a name never used before, and so safe to remove."""
@@ -55,9 +77,6 @@ class OwnFolder(Folder):
         super().__init__(spark, f"{parent}/{label}-{uuid.uuid4().hex}")
         self._file_system.mkdirs(self._handle)
 
-    def unmark(self, name: str) -> None:
-        self._file_system.delete(self._handle.suffix(f"/{name}"), False)
-
     def remove(self) -> None:
         self._file_system.delete(self._handle, True)
 
@@ -116,5 +135,7 @@ def _shared_folder(spark: SparkSession) -> str:
         return configured
     if not runs_locally(spark):
         raise ValueError(f"set {CHECKPOINT_SETTING} to a folder that all executors share")
-    context.setCheckpointDir(tempfile.mkdtemp(prefix="navlake-"))
+    fallback = OwnFolder(spark, tempfile.gettempdir(), "navlake")
+    fallback.remove_at_exit()
+    context.setCheckpointDir(fallback.path)
     return context.getCheckpointDir()

@@ -1,17 +1,18 @@
 """Partitioned Parquet tables that can be replaced, appended to and merged into."""
 
-from collections.abc import Mapping, Sequence
+import hashlib
+from collections import defaultdict
+from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from navlake.sources.folders import Folder, OwnFolder
+from navlake.sources.folders import Folder
 
-# Marks on the saved content of an upsert: it is complete, it is the whole table, it is in place.
-_READY = "_READY"
-_WHOLE_TABLE = "_WHOLE_TABLE"
-_APPLIED = "_APPLIED"
+# The note that describes a saved change for as long as it is not wholly in place.
+_PENDING = "_pending.json"
 
 # Published prices repeat. Other doubles are computed, and a dictionary only slows them down.
 _REPEATING_DOUBLES = ("net_worth", "acc_worth")
@@ -21,27 +22,35 @@ _REPEATING_DOUBLES = ("net_worth", "acc_worth")
 class Layout:
     """How rows are arranged in files, which does for Parquet what indexes do for a database.
 
-    `derived` gives the SQL of whole-number partition columns that are not part of the rows.
+    `derived` gives the SQL of whole-number partition columns that are not part of the rows. With
+    `by_range`, each file of a large partition holds its own stretch of `order_by`; finding the
+    stretches takes one more pass over the rows.
     """
 
     partition_by: Sequence[str]
     order_by: Sequence[str]
     derived: Mapping[str, str] = field(default_factory=dict)
+    by_range: bool = False
 
 
-# A lookup by category or date skips folders; a lookup by fund skips row groups and pages.
-BY_CATEGORY_AND_YEAR = Layout(
-    ["category", "nav_year"], ["fund", "nav_date"], {"nav_year": "year(nav_date)"}
-)
+_YEAR = {"nav_year": "year(nav_date)"}
+_MONTH = {**_YEAR, "nav_month": "month(nav_date)"}
 
-
-def by_fund_bucket(buckets: int, order_by: Sequence[str]) -> Layout:
-    """A layout for tables that change fund by fund. A table must keep its number of buckets."""
-    return Layout(["fund_bucket"], order_by, {"fund_bucket": f"pmod(hash(fund), {buckets})"})
+# A lookup by category or year skips folders; a lookup by fund skips row groups and pages.
+BY_CATEGORY_AND_YEAR = Layout(["category", *_YEAR], ["fund", "nav_date"], _YEAR)
+# For tables that only grow. A lookup by date or fund also skips most files of its year.
+GROWING = Layout(["category", *_YEAR], ["month(nav_date)", "fund", "nav_date"], _YEAR, True)
+# For tables in which dates are replaced. A change rewrites only its months, or only its dates.
+BY_MONTH = Layout(["category", *_MONTH], ["fund", "nav_date"], _MONTH)
+BY_DATE = Layout(["category", "nav_date"], ["fund"])
 
 
 class Table:
-    """One table under `path`, with one writer at a time. `schema` is flat DDL text."""
+    """One table under `path`, with one writer at a time. `schema` is flat DDL text.
+
+    `append`, `upsert` and `rewrite` first save their rows beside the table, so that `recover` can
+    finish them after a stop at any moment. Each saved change takes the place of the one before.
+    """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout):
         self.spark = spark
@@ -53,8 +62,12 @@ class Table:
         self._types = declared | dict.fromkeys(layout.derived, "int")
         self._redo_path = f"{path.rstrip('/')}.redo"
 
+    @property
+    def folder(self) -> Folder:
+        return Folder(self.spark, self.path)
+
     def exists(self) -> bool:
-        return Folder(self.spark, self.path).exists()
+        return self.folder.exists()
 
     def scan(self) -> DataFrame:
         """All rows with the derived partition columns. A table never written is empty."""
@@ -67,18 +80,40 @@ class Table:
         return self.scan().selectExpr(*self.columns)
 
     def read_partitions(self, partitions: Sequence[str]) -> DataFrame:
-        """The rows of some partitions, as named by `partitions_of`. No other file is opened."""
-        return self.scan().where(self._partition_name().isin(partitions)).selectExpr(*self.columns)
+        """The rows under some partition folders, all of one depth. No other file is opened."""
+        depth = partitions[0].count("/") + 1 if partitions else 1
+        wanted = self._partition_name(depth).isin(partitions)
+        return self.scan().where(wanted).selectExpr(*self.columns)
 
     def partitions_of(self, rows: DataFrame) -> list[str]:
         """Name the partition folders in which `rows` belong."""
         names = self._with_derived(rows).select(self._partition_name()).distinct()
         return [name for (name,) in names.collect()]
 
-    def overwrite(self, rows: DataFrame) -> None:
-        """Replace the whole table. `rows` must not be read from it."""
+    def versions(self, depth: int | None = None) -> dict[str, str]:
+        """Per partition folder, a digest of its file names, which any write changes."""
+        digests = defaultdict(hashlib.sha256)
+        for file in sorted(self.scan().inputFiles()):
+            *levels, name = file.split("/")[-len(self.layout.partition_by) - 1 :]
+            digests[unquote("/".join(levels[:depth]))].update(f"{levels[-1]}/{name}".encode())
+        return {partition: digest.hexdigest()[:32] for partition, digest in digests.items()}
+
+    def overwrite(self, rows: DataFrame, keep_absent: bool = False) -> list[str]:
+        """Replace the whole table. `rows` must not be read from it.
+
+        With `keep_absent`, a value of the first partition column for which there are no `rows`
+        keeps what is stored. Returns those values.
+        """
         self.recover()
-        self._replace(rows, whole_table=True)
+        before = self.versions() if keep_absent else {}
+        self._replace(rows, whole_table=not before)
+        if not before:
+            return []
+        after = self.versions()
+        replaced = {_top_value(name) for name in after if after[name] != before.get(name)}
+        untouched = [name for name in before if after.get(name) == before[name]]
+        self._empty(name for name in untouched if _top_value(name) in replaced)
+        return sorted({_top_value(name) for name in untouched} - replaced)
 
     def overwrite_partitions(self, rows: DataFrame) -> None:
         """Replace just the partitions in which `rows` belong; they may be read from the table.
@@ -87,54 +122,73 @@ class Table:
         """
         self._replace(rows, whole_table=False)
 
-    def append(self, rows: DataFrame) -> None:
+    def add_files(self, rows: DataFrame) -> None:
+        """Add rows in one Spark commit. A stop inside it can leave just some of them."""
         self._writer(rows).save(self.path, mode="append")
 
+    def append(self, rows: DataFrame) -> None:
+        """Add rows that are not stored yet, all or none."""
+        self._apply(self._prepare(rows, kind="append"))
+
     def append_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append the rows whose key is not stored yet. A key must always map to one partition."""
         partitions = self.partitions_of(rows)
         if partitions:
-            self.append(rows.join(self.read_partitions(partitions), key, "left_anti"))
+            self.add_files(rows.join(self.read_partitions(partitions), key, "left_anti"))
 
     def upsert(self, rows: DataFrame, key: list[str], replaced: DataFrame | None = None) -> None:
         """Swap the stored rows of some keys for `rows`, rewriting only the partitions concerned.
 
         The keys are those of `rows`, or those of `replaced` if some end up without rows. A key
-        must always map to one partition. The new content is first saved beside the table, so
-        `recover` can finish a rewrite that stops while folders are being swapped.
+        must always map to one partition.
         """
+        self.recover()
         keys = (rows if replaced is None else replaced).select(*key)
         partitions = self.partitions_of(keys)
-        if not partitions:
-            return
-        kept = self.read_partitions(partitions).join(keys, key, "left_anti")
-        redo = OwnFolder(self.spark, self._redo_path, "upsert")
-        kept.unionByName(rows.selectExpr(*self.columns)).write.parquet(f"{redo.path}/data")
-        if replaced is not None and len(self.partitions_of(self._saved_in(redo))) < len(partitions):
-            # Overwriting partitions would leave alone the rare one that has lost all of its rows.
-            others = self.scan().where(~self._partition_name().isin(partitions))
-            others.selectExpr(*self.columns).write.parquet(f"{redo.path}/data", mode="append")
-            redo.mark(_WHOLE_TABLE)
-        redo.mark(_READY)
-        self._apply(redo)
-        redo.unmark(_READY)
-        redo.remove()
+        if partitions:
+            kept = self.read_partitions(partitions).join(keys, key, "left_anti")
+            merged = kept.unionByName(rows.selectExpr(*self.columns))
+            at_risk = [] if replaced is None else partitions
+            self._apply(self._prepare(merged, kind="upsert", may_empty=at_risk))
+
+    def rewrite(self, rows: DataFrame) -> None:
+        """Replace the whole table with rows that are read from it."""
+        self._apply(self._prepare(rows, kind="rewrite"))
 
     def recover(self) -> None:
-        """Finish an `upsert` that was stopped. Jobs call this before reading what they merge."""
-        for redo in Folder(self.spark, self._redo_path).children():
-            if redo.has(_READY) and not redo.has(_APPLIED):
-                self._apply(redo)
-                redo.mark(_APPLIED)
-
-    def _apply(self, redo: Folder) -> None:
-        if redo.has(_WHOLE_TABLE):
-            self._replace(self._saved_in(redo), whole_table=True)
+        """Finish a change that was stopped. Jobs call this before reading what they will change."""
+        change = Folder(self.spark, self._redo_path).read_note(_PENDING)
+        if change:
+            self._apply(change, again=True)
+
+    def _prepare(self, rows: DataFrame, **change: object) -> dict:
+        self.recover()
+        rows.selectExpr(*self.columns).write.parquet(f"{self._redo_path}/rows", mode="overwrite")
+        Folder(self.spark, self._redo_path).write_note(_PENDING, change)
+        return change
+
+    def _apply(self, change: dict, again: bool = False) -> None:
+        saved = self.spark.read.schema(self.schema).parquet(f"{self._redo_path}/rows")
+        if change["kind"] == "rewrite":
+            self._replace(saved, whole_table=True)
+        elif change["kind"] == "upsert":
+            self.overwrite_partitions(saved)
+            if change["may_empty"]:
+                self._empty(set(change["may_empty"]) - set(self.partitions_of(saved)))
+        elif again:
+            self.add_files(saved.exceptAll(self.read_partitions(self.partitions_of(saved))))
         else:
-            self.overwrite_partitions(self._saved_in(redo))
+            self.add_files(saved)
+        self._finish(change)
 
-    def _saved_in(self, redo: Folder) -> DataFrame:
-        return self.spark.read.schema(self.schema).parquet(f"{redo.path}/data")
+    def _finish(self, change: dict) -> None:
+        Folder(self.spark, self._redo_path).write_note(_PENDING, None)
+
+    def _empty(self, partitions: Iterable[str]) -> None:
+        """Replace partitions with no rows, which an overwrite by content would leave alone."""
+        for name in filter(self.folder.has, partitions):
+            nothing = self._no_rows().drop(*self.layout.partition_by)
+            nothing.write.parquet(f"{self.path}/{name}", mode="overwrite")
 
     def _replace(self, rows: DataFrame, whole_table: bool) -> None:
         scope = "static" if whole_table else "dynamic"
@@ -142,30 +196,34 @@ class Table:
 
     def _writer(self, rows: DataFrame) -> DataFrameWriter:
         partition_by = self.layout.partition_by
+        order = [F.expr(sql) for sql in (*partition_by, *self.layout.order_by)]
         encodings = {
             f"parquet.enable.dictionary#{name}": name in _REPEATING_DOUBLES
             for name, kind in self._types.items()
             if kind == "double"
         }
-        # Rebalancing splits a large partition over many tasks and merges small ones, so files
+        # Either way a large partition is split over many tasks and small ones are merged, so files
         # come out evenly sized however unequal the categories are.
-        return (
-            self._with_derived(rows.selectExpr(*self.columns))
-            .hint("rebalance", *partition_by)
-            .sortWithinPartitions(*partition_by, *self.layout.order_by)
-            .write.format("parquet")
-            .options(**encodings)
-            .partitionBy(*partition_by)
-        )
+        rows = self._with_derived(rows.selectExpr(*self.columns))
+        if self.layout.by_range:
+            rows = rows.repartitionByRange(*order)
+        else:
+            rows = rows.hint("rebalance", *partition_by)
+        writer = rows.sortWithinPartitions(*order).write.format("parquet")
+        return writer.options(**encodings).partitionBy(*partition_by)
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         derived = self.layout.derived.items()
         return rows.selectExpr("*", *(f"{sql} AS {name}" for name, sql in derived))
 
-    def _partition_name(self) -> Column:
-        levels = ", ".join(f"concat('{name}=', {name})" for name in self.layout.partition_by)
-        return F.expr(f"concat_ws('/', {levels})")
+    def _partition_name(self, depth: int | None = None) -> Column:
+        levels = (f"concat('{name}=', {name})" for name in self.layout.partition_by[:depth])
+        return F.expr(f"concat_ws('/', {', '.join(levels)})")
 
     def _no_rows(self) -> DataFrame:
         nulls = (f"CAST(NULL AS {kind}) AS {name}" for name, kind in self._types.items())
         return self.spark.range(0).selectExpr(*nulls).limit(0)
+
+
+def _top_value(partition: str) -> str:
+    return partition.split("/")[0].partition("=")[2]

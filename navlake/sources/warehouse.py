@@ -7,8 +7,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.operators.metrics import POSITIVE_RATES, RETURNS, VARIANCES, Metric
+from navlake.operators.series import latest_dates
 from navlake.sources.inputs import SCHEMAS
-from navlake.sources.tables import BY_CATEGORY_AND_YEAR, Layout, Table
+from navlake.sources.series_tables import NavTable, SeriesTable
+from navlake.sources.tables import BY_MONTH, Layout, Table
 
 KEY_SCHEMA = "category string, fund string, nav_date date"
 PRICES_SCHEMA = f"{KEY_SCHEMA}, net_worth double, acc_worth double"
@@ -21,22 +23,25 @@ class Warehouse:
     """The catalog, prices, metrics and ranks under `location`, each in a folder of its name."""
 
     def __init__(self, spark: SparkSession, location: str):
-        def table(name: str, schema: str, layout: Layout = BY_CATEGORY_AND_YEAR) -> Table:
+        def table(name: str, schema: str, layout: Layout) -> Table:
             return Table(spark, f"{location}/{name}", schema, layout)
 
+        def measures(name: str, metrics: Sequence[Metric]) -> SeriesTable:
+            return SeriesTable(spark, f"{location}/{name}", metrics_schema(metrics))
+
         self.spark = spark
         self.catalog = table("catalog", SCHEMAS["fund_list"], Layout(["fund_type"], ["fund"]))
-        self.nav = table("nav", f"{PRICES_SCHEMA}, growth double")
+        self.nav = NavTable(spark, f"{location}/nav", f"{PRICES_SCHEMA}, growth double")
         self.nav_errors = table(
             "nav_errors",
             "category string, fund string, file_id bigint, reason string",
             Layout(["category"], ["fund"]),
         )
-        self.returns = table("returns", metrics_schema(RETURNS))
-        self.variances = table("variances", metrics_schema(VARIANCES))
-        self.positive_rates = table("positive_rates", metrics_schema(POSITIVE_RATES))
-        self.return_ranks = table("return_ranks", _ranks_schema(RETURNS))
-        self.variance_ranks = table("variance_ranks", _ranks_schema(VARIANCES))
+        self.returns = measures("returns", RETURNS)
+        self.variances = measures("variances", VARIANCES)
+        self.positive_rates = measures("positive_rates", POSITIVE_RATES)
+        self.return_ranks = table("return_ranks", _ranks_schema(RETURNS), BY_MONTH)
+        self.variance_ranks = table("variance_ranks", _ranks_schema(VARIANCES), BY_MONTH)
         self.daily: dict[str, Table] = {name: getattr(self, name) for name in DAILY_TABLES}
 
     def lookup(
@@ -48,14 +53,19 @@ class Warehouse:
         day: date | None = None,
     ) -> DataFrame:
         """Read the rows of a daily table that match, opening as few files as the layout allows."""
-        wanted = {"category": category, "fund": fund, "nav_date": day, "nav_year": day and day.year}
+        wanted = {"category": category, "fund": fund, "nav_date": day}
+        wanted |= {"nav_year": day.year, "nav_month": day.month} if day else {}
         table = self.daily[name]
         rows = table.scan()
-        for column, value in wanted.items():
-            if value is not None:
-                rows = rows.where(F.col(column) == value)
+        for column in rows.columns:
+            if wanted.get(column) is not None:
+                rows = rows.where(F.col(column) == wanted[column])
         return rows.selectExpr(*table.columns)
 
+    def latest_dates(self) -> dict[str, date]:
+        """Each category's latest date with a price. No price file is opened."""
+        return dict(latest_dates(self.nav.progress()).collect())
+
 
 def metrics_schema(metrics: Sequence[Metric]) -> str:
     return ", ".join([KEY_SCHEMA, *(f"{metric.name} double" for metric in metrics)])

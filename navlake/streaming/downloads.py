@@ -1,49 +1,40 @@
 """Streaming jobs over price downloads."""
 
-from datetime import date
+from datetime import date, timedelta
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming import StreamingQuery
 
 from navlake.domain import START_DATE
 from navlake.operators.payloads import decode_payloads, newest_files
 from navlake.operators.skew import fill_cores
 from navlake.plans.nav import nav_rows
-from navlake.session import setting
 from navlake.sources.folders import cached, materialize
-from navlake.sources.tables import Layout, by_fund_bucket
+from navlake.sources.tables import Layout
 from navlake.sources.warehouse import KEY_SCHEMA
-from navlake.streaming.job import FUND_BUCKETS, StreamJob
-
-_MERGE_SESSIONS_EARLY = "spark.sql.streaming.sessionWindow.merge.sessions.in.local.partition"
+from navlake.streaming.job import StreamJob
 
 
 class PayloadIngest(StreamJob):
     """Keeps each listed series at exactly the points of its newest sound download.
 
     `loaded` records which file each fund's rows came from, so a file that arrives after a newer
-    one changes nothing. Unsound files go to `errors`.
+    one changes nothing. Unsound files go to `errors`. A batch writes only its own funds.
     """
 
     def __init__(
-        self,
-        spark: SparkSession,
-        location: str,
-        listed: DataFrame,
-        start_date: date = START_DATE,
-        buckets: int = FUND_BUCKETS,
+        self, spark: SparkSession, location: str, listed: DataFrame, start_date: date = START_DATE
     ):
         super().__init__(spark, location)
         self.listed = listed
         self.start_date = start_date
         file_schema = "fund string, file_id bigint, fetched_at timestamp_ntz"
-        self.nav = self._table(
+        self.nav = self._versioned(
             "nav",
             f"{KEY_SCHEMA}, file_id bigint, net_worth double, acc_worth double, growth double",
-            by_fund_bucket(buckets, ["fund", "category", "nav_date"]),
+            ["fund"],
         )
-        self.loaded = self._table("loaded", file_schema, by_fund_bucket(buckets, ["fund"]))
+        self.loaded = self._versioned("loaded", file_schema, ["fund"])
         self.errors = self._table(
             "errors",
             f"{file_schema}, fetched_on date, reason string",
@@ -51,32 +42,29 @@ class PayloadIngest(StreamJob):
         )
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.nav.recover()
-        self.loaded.recover()
         with cached(decode_payloads(fill_cores(batch)).drop("times")) as decoded:
             unsound = decoded.where("defect IS NOT NULL").selectExpr(
                 *self.loaded.columns, "CAST(fetched_at AS DATE) AS fetched_on", "defect AS reason"
             )
             self.errors.append_missing(unsound, ["file_id"])
-            newer = materialize(self._newer_than_loaded(decoded.where("defect IS NULL")))
+            newer = materialize(self._newer_than_loaded(decoded.where("defect IS NULL"), batch_id))
             files = (
                 decoded.join(newer, "file_id", "left_semi")
                 .join(self.listed, "fund")
                 .withColumn("watermark", F.lit(self.start_date))
             )
-            self.nav.upsert(nav_rows(files, also=["file_id"]), ["fund"], replaced=newer)
-        # Recorded last: a batch that stops before this finds the same files newer again.
-        self.loaded.upsert(newer, ["fund"])
+            self.nav.write(batch_id, nav_rows(files, also=["file_id"]), replaced=newer)
+        self.loaded.write(batch_id, newer)
 
     def result(self) -> DataFrame:
         return self.nav.read()
 
-    def _newer_than_loaded(self, sound: DataFrame) -> DataFrame:
-        loaded = self.loaded.read().selectExpr("fund", "struct(fetched_at, file_id) AS loaded")
+    def _newer_than_loaded(self, sound: DataFrame, batch_id: int) -> DataFrame:
+        loaded = self.loaded.before(batch_id, sound)
         return (
             newest_files(sound.select(*self.loaded.columns))
             .join(self.listed, "fund", "left_semi")
-            .join(loaded, "fund", "left")
+            .join(loaded.selectExpr("fund", "struct(fetched_at, file_id) loaded"), "fund", "left")
             .where("loaded IS NULL OR loaded < struct(fetched_at, file_id)")
             .drop("loaded")
         )
@@ -85,54 +73,80 @@ class PayloadIngest(StreamJob):
 class DownloadBursts(StreamJob):
     """Groups each fund's downloads into bursts, with at most `gap` from one file to the next.
 
-    Bursts are session windows in Spark's state store. None is ever closed, because a late file
-    may still extend it or join it to the next.
+    No burst is ever closed, because a late file may still extend it or join it to the next. So
+    bursts live in a table rather than in memory. A batch meets the stored bursts of its own funds
+    and hours, and writes only those that it starts, extends or joins.
     """
 
-    output_mode = "complete"
-
-    def __init__(self, spark: SparkSession, location: str, gap: str = "15 minutes"):
+    def __init__(self, spark: SparkSession, location: str, gap: timedelta = timedelta(minutes=15)):
         super().__init__(spark, location)
         self.gap = gap
-        self.bursts = self._table(
+        self.bursts = self._versioned(
             "bursts",
             "first_file_id bigint, fund string, last_file_id bigint, n_files bigint,"
-            " n_failed bigint, span_seconds bigint, gave_up boolean",
-            Layout(["gave_up"], ["fund", "first_file_id"]),
+            " n_failed bigint, first_at timestamp_ntz, last_at timestamp_ntz, gave_up boolean",
+            ["fund", "first_file_id", "first_at", "last_at"],
         )
 
-    def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
-        # Merging sessions before the shuffle turns a retry storm into one row per task.
-        with setting(self.spark, _MERGE_SESSIONS_EARLY, "true"):
-            return super().start(stream, every)
-
     def transform(self, stream: DataFrame) -> DataFrame:
-        return (
-            stream.selectExpr(
-                "fund",
-                "fetched_at",
-                "struct(fetched_at, file_id, payload IS NULL AS failed) AS file",
-            )
-            .groupBy("fund", F.session_window("fetched_at", self.gap))
-            .agg(
-                F.min("file").alias("first"),
-                F.max("file").alias("last"),
-                F.count("*").alias("n_files"),
-                F.count_if("file.failed").alias("n_failed"),
-            )
-            .selectExpr(
-                "first.file_id AS first_file_id",
-                "fund",
-                "last.file_id AS last_file_id",
-                "n_files",
-                "n_failed",
-                "bigint(last.fetched_at - first.fetched_at) AS span_seconds",
-                "last.failed AS gave_up",
-            )
+        """Each file as a burst of its own."""
+        return stream.selectExpr(
+            "file_id AS first_file_id",
+            "fund",
+            "file_id AS last_file_id",
+            "1L AS n_files",
+            "bigint(payload IS NULL) AS n_failed",
+            "fetched_at AS first_at",
+            "fetched_at AS last_at",
+            "payload IS NULL AS gave_up",
         )
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.bursts.overwrite(batch)
+        # The files of one stretch no longer than the gap are in one burst for sure. Merging them
+        # before the shuffle turns a retry storm into one row per task.
+        seconds = "bigint(first_at - TIMESTAMP_NTZ'0001-01-01 00:00:00')"
+        stretch = f"{seconds} DIV {int(self.gap.total_seconds())}"
+        new = materialize(_merged(batch.selectExpr("*", "true AS is_new", f"{stretch} AS burst")))
+        bounds = F.min("first_at") - self.gap, F.max("last_at") + self.gap
+        since, until = new.agg(*(bound.cast("string") for bound in bounds)).first()
+        if since is None:
+            return
+        stored = self.bursts.before(batch_id, new).where(
+            f"last_at >= TIMESTAMP_NTZ'{since}' AND first_at <= TIMESTAMP_NTZ'{until}'"
+        )
+        pieces = new.unionByName(stored.withColumn("is_new", F.lit(False)))
+        with cached(self._touched_pieces(pieces)) as touched:
+            self.bursts.write(batch_id, _merged(touched), replaced=touched.where("NOT is_new"))
 
     def result(self) -> DataFrame:
-        return self.bursts.read()
+        return self.bursts.read().selectExpr(
+            "* EXCEPT (first_at, last_at, gave_up)",
+            "bigint(last_at - first_at) AS span_seconds",
+            "gave_up",
+        )
+
+    def _touched_pieces(self, pieces: DataFrame) -> DataFrame:
+        """Number each fund's pieces by their `burst`, and keep the bursts that have a new one."""
+        by_time = "PARTITION BY fund ORDER BY first_at, first_file_id"
+        reached = f"max(last_at) OVER ({by_time} ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING)"
+        return (
+            pieces.withColumn("opens", F.col("first_at") > F.expr(reached) + self.gap)
+            .selectExpr("*", f"count_if(opens) OVER ({by_time}) AS burst")
+            .selectExpr("*", "bool_or(is_new) OVER (PARTITION BY fund, burst) AS is_touched")
+            .where("is_touched")
+        )
+
+
+def _merged(pieces: DataFrame) -> DataFrame:
+    """One row for the pieces of each fund and `burst`."""
+    return (
+        pieces.groupBy("fund", "burst")
+        .agg(
+            F.expr("min(struct(first_at, first_file_id)) AS first"),
+            F.expr("max(struct(last_at, last_file_id, gave_up)) AS last"),
+            F.sum("n_files").alias("n_files"),
+            F.sum("n_failed").alias("n_failed"),
+            F.bool_or("is_new").alias("is_new"),
+        )
+        .select("fund", "first.*", "last.*", "n_files", "n_failed", "is_new")
+    )

@@ -7,26 +7,22 @@ from pyspark.sql.streaming import StreamingQuery
 
 from navlake.sources.folders import scratch_scope
 from navlake.sources.tables import Layout, Table
-
-# Buckets of a table that is merged into fund by fund. A batch rewrites only those it touches.
-FUND_BUCKETS = 8
+from navlake.streaming.versioned import VersionedTable
 
 
 class StreamJob(ABC):
     """A job that folds the micro-batches of a stream into tables under `location`."""
 
-    output_mode = "append"
-
     def __init__(self, spark: SparkSession, location: str):
         self.spark = spark
         self.location = location
+        self._versioned_tables: list[VersionedTable] = []
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         """Run at an interval such as `1 minute`, or else until all that has arrived is handled."""
         writer = (
             self.transform(stream)
-            .writeStream.outputMode(self.output_mode)
-            .option("checkpointLocation", f"{self.location}/checkpoint")
+            .writeStream.option("checkpointLocation", f"{self.location}/checkpoint")
             .foreachBatch(scratch_scope()(self.handle_batch))
         )
         trigger = {"processingTime": every} if every else {"availableNow": True}
@@ -37,6 +33,11 @@ class StreamJob(ABC):
         self.start(stream).awaitTermination()
         return self.result()
 
+    def compact(self) -> None:
+        """Drop the rows that later batches replaced. Call it now and then, between two runs."""
+        for table in self._versioned_tables:
+            table.compact()
+
     def transform(self, stream: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream itself, ahead of `handle_batch`."""
         return stream
@@ -51,3 +52,8 @@ class StreamJob(ABC):
 
     def _table(self, name: str, schema: str, layout: Layout) -> Table:
         return Table(self.spark, f"{self.location}/{name}", schema, layout)
+
+    def _versioned(self, name: str, schema: str, key: list[str]) -> VersionedTable:
+        table = VersionedTable(self.spark, f"{self.location}/{name}", schema, key)
+        self._versioned_tables.append(table)
+        return table

@@ -9,44 +9,42 @@ from navlake.operators.feed import valid_updates, winning_updates
 from navlake.operators.metrics import trailing_return, with_metrics
 from navlake.operators.ranking import rank_among_peers
 from navlake.operators.series import current_prices, latest_dates
-from navlake.operators.watermarks import lookback
+from navlake.operators.watermarks import lookback, only_these, recent_prices
 from navlake.sources.folders import Folder, cached, materialize
-from navlake.sources.tables import BY_CATEGORY_AND_YEAR, Layout
-from navlake.sources.warehouse import KEY_SCHEMA
+from navlake.sources.tables import BY_DATE, GROWING, Layout
+from navlake.sources.warehouse import KEY_SCHEMA, PRICES_SCHEMA
 from navlake.streaming.job import StreamJob
 
 _RETURN_DAYS = 30
 _SEEDED = "_SEEDED"
+_BELOW_ANY_UPDATE = -(2**63)
 
 
 class ReturnRanks(StreamJob):
     """Keeps 30-day returns and their peer ranks for the days after the stored `history`.
 
-    The history seeds `prices` once. Each batch is merged into them, only the series it touches
-    are measured again, and every date on which one of those has a row is ranked anew.
+    The history seeds `prices` once. Each batch is appended to them, and the highest update of a
+    day counts when they are read, so a batch that comes twice does no harm. Only the series that
+    it touches are measured again, and only the dates on which those have a row are rewritten.
     """
 
     def __init__(self, spark: SparkSession, location: str, listed: DataFrame, history: DataFrame):
         super().__init__(spark, location)
         self.listed = listed
         self.history = history
-        self.prices = self._table(
-            "prices", f"{KEY_SCHEMA}, acc_worth double, update_id bigint", BY_CATEGORY_AND_YEAR
-        )
+        self.prices = self._table("prices", f"{PRICES_SCHEMA}, row_id bigint", GROWING)
         self.history_ends = self._table(
             "history_ends", "category string, category_latest date", Layout(["category"], [])
         )
         self.ranks = self._table(
-            "ranks",
-            f"{KEY_SCHEMA}, ret_30d double, ret_rank bigint, ret_pct double",
-            BY_CATEGORY_AND_YEAR,
+            "ranks", f"{KEY_SCHEMA}, ret_30d double, ret_rank bigint, ret_pct double", BY_DATE
         )
 
     def start(self, stream: DataFrame, every: str | None = None) -> StreamingQuery:
         home = Folder(self.spark, self.location)
         if not home.has(_SEEDED):
             stored = current_prices(self.history)
-            self.prices.overwrite(stored.selectExpr("*", "CAST(NULL AS BIGINT) AS update_id"))
+            self.prices.overwrite(stored.withColumn("row_id", F.lit(_BELOW_ANY_UPDATE)))
             self.history_ends.overwrite(latest_dates(self.history))
             home.mark(_SEEDED)
         return super().start(stream, every)
@@ -57,8 +55,9 @@ class ReturnRanks(StreamJob):
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
         self.prices.recover()
         self.ranks.recover()
-        applied = self._merge_prices(batch)
-        returns = materialize(self._returns_since(applied))
+        with cached(winning_updates(batch).join(self.listed, "fund")) as incoming:
+            self.prices.add_files(incoming.withColumnRenamed("update_id", "row_id"))
+            returns = materialize(self._returns_since(incoming))
         # At most one row per category and calendar day.
         dates = F.broadcast(returns.select(*CROSS_SECTION).distinct())
         peers = (
@@ -74,21 +73,9 @@ class ReturnRanks(StreamJob):
     def result(self) -> DataFrame:
         return self.ranks.read()
 
-    def _merge_prices(self, batch: DataFrame) -> DataFrame:
-        """Merge the updates that no stored one supersedes, and return them.
-
-        An update that is already stored counts again, so a repeated batch still ranks its dates.
-        """
-        with cached(winning_updates(batch).join(self.listed, "fund")) as incoming:
-            stored = self.prices.read_partitions(self.prices.partitions_of(incoming))
-            stored_ids = stored.selectExpr(*SERIES_DAY, "update_id AS stored_id")
-            applied = materialize(
-                incoming.join(stored_ids, SERIES_DAY, "left")
-                .where("stored_id IS NULL OR stored_id <= update_id")
-                .select(*self.prices.columns)
-            )
-        self.prices.upsert(applied, SERIES_DAY)
-        return applied
+    def compact(self) -> None:
+        self.prices.recover()
+        self.prices.rewrite(current_prices(self.prices.read(), also=["row_id"]))
 
     def _returns_since(self, applied: DataFrame) -> DataFrame:
         """The returns, null ones too, of each touched series from its earliest touched date on."""
@@ -98,7 +85,8 @@ class ReturnRanks(StreamJob):
             .join(F.broadcast(self.history_ends.read()), "category", "left")
             .selectExpr(*SERIES, "greatest(untouched_until, category_latest) AS watermark")
         )
-        recent = lookback(self.prices.read().drop("update_id"), due, _RETURN_DAYS)
+        prices = current_prices(only_these(self.prices.read(), due, SERIES)).drop("net_worth")
+        recent = lookback(recent_prices(prices, due, _RETURN_DAYS), due, _RETURN_DAYS)
         return (
             with_metrics(recent, [trailing_return(_RETURN_DAYS)])
             .where("nav_date > watermark")

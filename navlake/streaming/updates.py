@@ -9,15 +9,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from navlake.operators.feed import dated_updates, valid_updates, winning_updates, with_categories
-from navlake.sources.folders import Folder, cached
+from navlake.sources.folders import cached
 from navlake.sources.inputs import SCHEMAS
-from navlake.sources.tables import Layout, by_fund_bucket
+from navlake.sources.tables import Layout
 from navlake.sources.warehouse import PRICES_SCHEMA
-from navlake.streaming.job import FUND_BUCKETS, StreamJob
+from navlake.streaming.job import StreamJob
 
 _BY_DAY_SENT = Layout(["sent_on"], ["update_id"])
 _SENT_ON = "CAST(sent_at AS DATE) AS sent_on"
-_PUBLISHED = "_PUBLISHED"
 
 
 class UpdateLog(StreamJob):
@@ -109,13 +108,13 @@ class LatestNav(StreamJob):
     fund that floods the feed does not hold up one task.
     """
 
-    def __init__(self, spark: SparkSession, location: str, buckets: int = FUND_BUCKETS):
+    def __init__(self, spark: SparkSession, location: str):
         super().__init__(spark, location)
-        self.state = self._table(
+        self.state = self._versioned(
             "state",
             "fund string, nav_date date, update_id bigint, net_worth double, acc_worth double,"
             " previous_date date, previous_id bigint, previous_net double, previous_acc double",
-            by_fund_bucket(buckets, ["fund"]),
+            ["fund"],
         )
 
     def transform(self, stream: DataFrame) -> DataFrame:
@@ -123,25 +122,18 @@ class LatestNav(StreamJob):
         return valid.select("fund", "nav_date", "update_id", "net_worth", "acc_worth")
 
     def handle_batch(self, batch: DataFrame, batch_id: int) -> None:
-        self.state.recover()
-        # Published before the state moves on, and only once: a repeat would find nothing changed.
-        published = self._changes_folder(batch_id)
-        if not published.has(_PUBLISHED):
-            self._changed_states(batch).write.parquet(published.path, mode="overwrite")
-            published.mark(_PUBLISHED)
-        self.state.upsert(self._read_changes(batch_id), ["fund"])
+        with cached(winning_updates(batch)) as updates:
+            stored = self.state.before(batch_id, updates)
+            self.state.write(batch_id, self._changed_states(updates, stored))
 
     def changes(self, batch_id: int) -> DataFrame:
-        """The funds that a batch changed, as they stood after it."""
-        return self._with_growth(self._read_changes(batch_id))
+        """The funds that a batch changed, as they stood after it. Compaction merges batches."""
+        return self._with_growth(self.state.written_by(batch_id))
 
     def result(self) -> DataFrame:
         return self._with_growth(self.state.read())
 
-    def _changed_states(self, batch: DataFrame) -> DataFrame:
-        stored = self.state.read_partitions(self.state.partitions_of(batch)).join(
-            batch.select("fund").distinct(), "fund", "left_semi"
-        )
+    def _changed_states(self, batch: DataFrame, stored: DataFrame) -> DataFrame:
         remembered = stored.selectExpr(
             "fund",
             """stack(2, nav_date, update_id, net_worth, acc_worth,
@@ -159,13 +151,6 @@ class LatestNav(StreamJob):
         )
         return states.subtract(stored)
 
-    def _changes_folder(self, batch_id: int) -> Folder:
-        return Folder(self.spark, f"{self.location}/changes/batch_id={batch_id}")
-
-    def _read_changes(self, batch_id: int) -> DataFrame:
-        folder = self._changes_folder(batch_id)
-        return self.spark.read.schema(self.state.schema).parquet(folder.path)
-
     @staticmethod
     def _with_growth(states: DataFrame) -> DataFrame:
         return states.selectExpr(

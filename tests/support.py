@@ -101,13 +101,17 @@ def catalog_text(entries: Iterable[tuple], ascii_only: bool = False) -> str:
 
 
 def by_definition(name: str, data_dir: str) -> pa.Table:
-    """Evaluate a SQL definition in DuckDB."""
+    return by_sql(definition(name), data_dir)
+
+
+def by_sql(sql: str, data_dir: str) -> pa.Table:
+    """Evaluate SQL over the input tables in DuckDB."""
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             path = Path(data_dir) / f"{table}.parquet"
             files = path / "*.parquet" if path.is_dir() else path
             connection.sql(f"CREATE VIEW {table} AS FROM read_parquet('{files}')")
-        return connection.sql(definition(name)).to_arrow_table()
+        return connection.sql(sql).to_arrow_table()
 
 
 def points_of(data_dir: str) -> pd.DataFrame:
@@ -130,6 +134,16 @@ def data_files(folder: str | Path) -> set[Path]:
     return set(Path(folder).rglob("part-*.parquet"))
 
 
+def spoil(files: Iterable[Path]) -> None:
+    """Corrupt files on purpose, so that a job which opens one fails."""
+    for file in files:
+        file.write_text("corrupted for a test")
+
+
+def rows_in(files: Iterable[Path]) -> int:
+    return sum(pq.read_metadata(file).num_rows for file in files)
+
+
 def assert_same_rows(
     actual: DataFrame | pa.Table, expected: DataFrame | pa.Table, tolerance: float = 1e-9
 ) -> None:

@@ -43,7 +43,21 @@ def test_stage_by_stage_updates_equal_one_full_run(spark, tmp_path, capsys):
     shown = capsys.readouterr().out
     assert "2019-11-22" in shown and "no_file" in shown
     run("export", "--warehouse", whole, "--output", tmp_path / "export")
-    assert len(list((tmp_path / "export").iterdir())) == 6
+    assert sum(path.is_dir() for path in (tmp_path / "export").iterdir()) == 7
+    errors = {path.name: path.read_text() for path in (tmp_path / "export").glob("*.txt")}
+    assert errors.pop("hybrid_fund_data_error_list.txt") == "['000003']"
+    assert list(errors.values()) == ["[]"] * 5
+
+    run("import-legacy", "--tables", tmp_path / "export", "--warehouse", tmp_path / "taken")
+    original, taken = (Warehouse(spark, str(folder)) for folder in (whole, tmp_path / "taken"))
+    assert tuples(taken.catalog.read()) == tuples(original.catalog.read())
+    for name, table in original.daily.items():
+        assert tuples(taken.daily[name].read()) == tuples(table.read())
+
+    # An error page in place of the catalog, made up for the test.
+    (downloads / "2019-11-22" / "catalog_1.js").write_text("<html>503</html>")
+    with pytest.raises(SystemExit, match="refused.*unreadable_file"):
+        run("run", *source, "--warehouse", whole)
     with pytest.raises(SystemExit, match="jdbc.url"):
         run("publish", "--warehouse", whole)
 

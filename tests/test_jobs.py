@@ -1,5 +1,6 @@
 """The batch jobs: what they leave in their tables when repeated, stopped or fed bad input."""
 
+import re
 import shutil
 from datetime import date
 from unittest.mock import patch
@@ -9,13 +10,14 @@ from pyspark.sql import functions as F
 
 from navlake.domain import CATEGORIES, SERIES_DAY
 from navlake.operators.catalog import clean_catalog, listed_series
-from navlake.operators.series import current_prices, loaded_before
+from navlake.operators.series import current_prices, loaded_before, with_growth
 from navlake.plans import catalog, daily, exports, metrics, nav, prices, ranks
 from navlake.sources.database import Database
 from navlake.sources.inputs import Inputs
 from navlake.sources.tables import Table
-from navlake.sources.warehouse import PRICES_SCHEMA, Warehouse
-from tests.support import Stopped, assert_same_rows, data_files, frame, stopping, tuples
+from navlake.sources.warehouse import DAILY_TABLES, PRICES_SCHEMA, Warehouse
+from tests import awkward
+from tests.support import Stopped, assert_same_rows, data_files, frame, spoil, stopping, tuples
 
 CUTOFF = date(2019, 7, 1)
 
@@ -35,9 +37,12 @@ def warehouse(spark, tmp_path):
     return Warehouse(spark, str(tmp_path))
 
 
+def early_files(inputs: Inputs):
+    return inputs.nav_files.where("fetched_at < TIMESTAMP_NTZ'2019-12-16'")
+
+
 def load_early_files(warehouse: Warehouse, inputs: Inputs) -> None:
-    early = inputs.nav_files.where("fetched_at < TIMESTAMP_NTZ'2019-12-16'")
-    daily.first_load(warehouse, inputs.catalog_files, early, inputs.fund_types)
+    daily.first_load(warehouse, inputs.catalog_files, early_files(inputs), inputs.fund_types)
 
 
 @pytest.fixture(scope="module")
@@ -61,7 +66,11 @@ def contents(spark, folder) -> dict[str, list[tuple]]:
 
 @pytest.mark.parametrize(
     ("method", "table"),
-    [("append", "returns"), ("append", "variances"), ("overwrite_partitions", "variance_ranks")],
+    [
+        *(("add_files", table) for table in ("nav", *metrics.METRIC_TABLES)),
+        *(("overwrite_partitions", table) for table in ranks.RANKINGS),
+        ("_prepare", "returns"),
+    ],
 )
 def test_a_stopped_refresh_is_completed_by_the_next(
     spark, inputs, warehouse, tmp_path, loaded_dir, refreshed_dir, method, table
@@ -69,11 +78,83 @@ def test_a_stopped_refresh_is_completed_by_the_next(
     shutil.copytree(loaded_dir, tmp_path, dirs_exist_ok=True)
     with stopping(Table, method, table), pytest.raises(Stopped):
         daily.refresh(warehouse, inputs.nav_files, inputs.fund_types)
-    assert contents(spark, tmp_path)[table] != contents(spark, refreshed_dir)[table]
+    assert tuples(warehouse.daily[table].read()) != contents(spark, refreshed_dir)[table]
     daily.refresh(warehouse, inputs.nav_files, inputs.fund_types)
     assert contents(spark, tmp_path) == contents(spark, refreshed_dir)
 
 
+@pytest.mark.parametrize("table", DAILY_TABLES)
+def test_a_stopped_first_load_is_completed_by_a_refresh(
+    spark, inputs, warehouse, tmp_path, loaded_dir, table
+):
+    with stopping(Table, "_replace", table), pytest.raises(Stopped):
+        load_early_files(warehouse, inputs)
+    daily.refresh(warehouse, early_files(inputs), inputs.fund_types)
+    assert contents(spark, tmp_path) == contents(spark, loaded_dir)
+
+
+def test_a_refresh_with_nothing_new_opens_no_data_file(inputs, warehouse, tmp_path, refreshed_dir):
+    shutil.copytree(refreshed_dir, tmp_path, dirs_exist_ok=True)
+    spoil(file for file in data_files(tmp_path) if "nav_year=" in str(file))
+    daily.refresh(warehouse, inputs.nav_files, inputs.fund_types)
+    assert warehouse.latest_dates()["hybrid"] == date(2019, 12, 27)
+
+
+def test_one_new_day_reads_no_old_year_and_rewrites_one_month_of_ranks(spark, warehouse, tmp_path):
+    first, last = date(2016, 6, 1), awkward.LAST_DAY
+    series = {
+        "steady": awkward.walk(1, first),
+        "paused": awkward.walk(2, first, date(2016, 9, 1)) + awkward.walk(3, date(2019, 8, 1)),
+        "young": awkward.walk(4, date(2019, 11, 27)),
+    }
+    rows = [("bond", fund, *point) for fund, points in series.items() for point in points]
+    grown = with_growth(frame(spark, rows, PRICES_SCHEMA))
+    warehouse.nav.overwrite(grown.where(F.col("nav_date") < last))
+    metrics.load_metrics(warehouse)
+    ranks.load_ranks(warehouse)
+    spoil(file for file in data_files(tmp_path) if re.search("nav_year=201[67]", str(file)))
+    before = data_files(warehouse.return_ranks.path)
+
+    warehouse.nav.append(grown.where(F.col("nav_date") == last))
+    added = metrics.update_metrics(warehouse)
+    ranks.update_ranks(warehouse)
+    assert tuples(added) == tuples(metrics.active_metrics(grown).where(F.col("nav_date") == last))
+    changed = {file.parent.parts[-2:] for file in before ^ data_files(warehouse.return_ranks.path)}
+    assert changed == {("nav_year=2019", "nav_month=11")}
+    spoil(before & data_files(warehouse.return_ranks.path))
+    assert len(warehouse.lookup("return_ranks", day=last).collect()) == 2
+
+
+def test_a_straggler_with_a_long_history_is_measured_in_full(spark, warehouse):
+    def grown(funds: range, first: date):
+        walks = {f"{code:06}": awkward.walk(code, first, every=7) for code in funds}
+        rows = [("bond", fund, *point) for fund, points in walks.items() for point in points]
+        return with_growth(frame(spark, rows, PRICES_SCHEMA))
+
+    usual, straggler = grown(range(30), date(2017, 6, 1)), grown(range(30, 31), date(2014, 6, 1))
+    warehouse.nav.overwrite(usual.where(F.col("nav_date") < awkward.LAST_DAY))
+    metrics.load_metrics(warehouse)
+    warehouse.nav.append(usual.where(F.col("nav_date") == awkward.LAST_DAY).union(straggler))
+    metrics.update_metrics(warehouse)
+    expected = metrics.active_metrics(usual.union(straggler))
+    for name in metrics.METRIC_TABLES:
+        assert tuples(warehouse.daily[name].read()) == tuples(metrics.table_rows(expected, name))
+
+
+def test_failed_downloads_replace_nothing(spark, inputs, warehouse, tmp_path, loaded_dir):
+    files = data_files(shutil.copytree(loaded_dir, tmp_path, dirs_exist_ok=True))
+    # An error page in place of every catalog file, made up for the test.
+    broken = inputs.catalog_files.withColumn("payload", F.lit("<html>503</html>"))
+    with pytest.raises(catalog.RefusedLoad, match="4 unreadable_file"):
+        daily.first_load(warehouse, broken, inputs.nav_files, inputs.fund_types)
+    with pytest.raises(catalog.RefusedLoad):
+        catalog.merge_catalog(warehouse, broken, inputs.fund_types)
+    assert data_files(tmp_path) == files
+    one_fund = early_files(inputs).where("fund = '000030'")
+    daily.first_load(warehouse, inputs.catalog_files, one_fund, inputs.fund_types)
+    assert contents(spark, tmp_path) == contents(spark, loaded_dir)
+
+
 def test_a_refresh_with_nothing_new_rewrites_only_the_error_list(
     inputs, warehouse, tmp_path, refreshed_dir
 ):

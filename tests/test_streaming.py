@@ -17,8 +17,11 @@ from tests.support import (
     add_input,
     assert_same_rows,
     by_definition,
+    data_files,
+    frame,
     market_ms,
     payload,
+    rows_in,
     stopping,
     tuples,
 )
@@ -51,8 +54,8 @@ def deliver(spark, tmp_path):
 @pytest.mark.parametrize(
     ("name", "job_type", "last_write"),
     [
-        ("stream_payload_ingest", PayloadIngest, ("upsert", "loaded")),
-        ("stream_download_bursts", DownloadBursts, ("overwrite", "bursts")),
+        ("stream_payload_ingest", PayloadIngest, ("overwrite_partitions", "loaded")),
+        ("stream_download_bursts", DownloadBursts, ("overwrite_partitions", "bursts")),
         ("stream_update_log", UpdateLog, ("append_missing", "quarantine")),
         ("stream_latest_nav", LatestNav, ("overwrite_partitions", "state")),
         ("stream_hourly_arrivals", HourlyArrivals, ("upsert", "hours")),
@@ -70,12 +73,48 @@ def test_shuffled_batches_with_a_stop_in_the_middle_of_one(
 
     def restart(*files):
         job = job_type(spark, str(tmp_path / "job"), *needs.get(job_type, []))
-        return job.catch_up(deliver(source, *files))
+        job.catch_up(deliver(source, *files))
+        return job
 
     restart(rows[0::3])
     with stopping(Table, *last_write), pytest.raises(StreamingQueryException, match="Stopped"):
         restart(rows[1::3])
-    assert_same_rows(restart(rows[2::3]), by_definition(name, awkward_dir))
+    job, expected = restart(rows[2::3]), by_definition(name, awkward_dir)
+    assert_same_rows(job.result(), expected)
+    job.compact()
+    assert_same_rows(job.result(), expected)
+
+
+@pytest.mark.parametrize("job_type", [PayloadIngest, DownloadBursts, LatestNav])
+def test_a_batch_writes_what_it_holds_and_may_come_twice(spark, tmp_path, job_type):
+    codes = [f"{code:06}" for code in range(1000)]
+    listed = frame(spark, [("bond", code) for code in codes], "category string, fund string")
+    job = job_type(spark, str(tmp_path), *[listed] * (job_type is PayloadIngest))
+
+    def handle(batch_id: int, funds: list[str]) -> None:
+        numbered = list(enumerate(funds, 10_000 * batch_id))
+        text, at = payload([(date(2019, 12, 2), 1.0, 1.0)]), NOON + timedelta(minutes=batch_id)
+        files = frame(spark, [(n, fund, at, text) for n, fund in numbered], "nav_files")
+        files = files.withColumn("fetched_at", files.fetched_at.cast("timestamp_ntz"))
+        updates = frame(spark, [update(n, fund, 2, 1.0) for n, fund in numbered], "nav_updates")
+        job.handle_batch(job.transform(updates if job_type is LatestNav else files), batch_id)
+
+    handle(0, codes)
+    before = data_files(tmp_path)
+    handle(1, codes[:50])
+    once = tuples(job.result())
+    handle(1, codes[:50])
+    assert tuples(job.result()) == once and len(once) == len(codes)
+    assert before < data_files(tmp_path) and rows_in(data_files(tmp_path) - before) <= 3 * 50
+
+
+def test_a_price_rewrites_only_the_ranks_of_its_own_date(spark, stored, listed, deliver, tmp_path):
+    job = ReturnRanks(spark, str(tmp_path / "job"), listed, stored.nav_history)
+    job.catch_up(deliver("nav_updates", [update(day, "000001", day, 1.0) for day in range(2, 9)]))
+    before = data_files(job.prices.path) | data_files(job.ranks.path)
+    job.catch_up(deliver("nav_updates", [update(9, "000001", 9, 1.0)]))
+    after = data_files(job.prices.path) | data_files(job.ranks.path)
+    assert before < after and rows_in(after - before) == 2
 
 
 def test_only_a_newer_sound_file_replaces_a_fund(spark, listed, deliver, tmp_path):

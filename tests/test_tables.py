@@ -1,6 +1,7 @@
 """Tables, scratch space and databases."""
 
 import re
+from dataclasses import replace
 from datetime import date
 from pathlib import Path
 
@@ -11,11 +12,12 @@ from navlake.domain import SERIES_DAY
 from navlake.plans.prices import compact_history, price_table
 from navlake.session import run_together, setting
 from navlake.sources.database import SETTINGS_PREFIX, Database
+from navlake.sources.downloads import arrow_uri
 from navlake.sources.folders import CHECKPOINT_SETTING, Folder, materialize, scratch_scope
 from navlake.sources.inputs import Inputs
-from navlake.sources.tables import Table
+from navlake.sources.tables import GROWING, Table
 from navlake.sources.warehouse import PRICES_SCHEMA
-from tests.support import Stopped, data_files, frame, stopping, tuples
+from tests.support import Stopped, data_files, frame, rows_in, stopping, tuples
 
 OLD = ("bond", "000001", date(2018, 5, 1), 1.0, 1.0)
 KEPT = ("bond", "000002", date(2019, 5, 1), 2.0, None)
@@ -48,9 +50,61 @@ def test_upsert_rewrites_only_the_partitions_it_changes(spark, table):
     assert untouched < data_files(table.path) and len(data_files(table.path)) == 2
 
 
-def test_upsert_can_empty_a_partition(spark, table):
+def test_upsert_leaves_the_other_months_of_a_year_alone(spark, table):
+    before = data_files(table.path)
+    table.upsert(frame(spark, [(*KEPT[:2], date(2019, 6, 1), 1, 1)], PRICES_SCHEMA), SERIES_DAY)
+    assert before < data_files(table.path)
+
+
+def test_an_append_that_stops_inside_its_commit_is_completed_once(spark, table, monkeypatch):
+    add_files, added = Table.add_files, [("qdii", *row[1:]) for row in (OLD, KEPT)]
+
+    def land_the_later_year_only(self, rows):
+        add_files(self, rows.where("year(nav_date) = 2019"))
+        raise Stopped
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Table, "add_files", land_the_later_year_only)
+        table.append(frame(spark, added, PRICES_SCHEMA))
+    table.recover()
+    table.recover()
+    assert tuples(table.read()) == [OLD, WRONG, KEPT, *added]
+
+
+def test_saved_changes_do_not_pile_up(spark, table):
+    for row in (FIXED, WRONG):
+        with stopping(Table, "overwrite_partitions"), pytest.raises(Stopped):
+            table.upsert(frame(spark, [row], PRICES_SCHEMA), SERIES_DAY)
+        table.recover()
+    assert rows_in(data_files(f"{table.path}.redo")) == 2
+
+
+def test_a_guarded_overwrite_replaces_only_the_categories_it_has_rows_for(spark, table):
+    other = ("qdii", *OLD[1:])
+    assert table.overwrite(frame(spark, [other], PRICES_SCHEMA), keep_absent=True) == ["bond"]
+    assert table.overwrite(frame(spark, [FIXED], PRICES_SCHEMA), keep_absent=True) == ["qdii"]
+    table.overwrite(frame(spark, [], PRICES_SCHEMA), keep_absent=True)
+    assert tuples(table.read()) == [FIXED, other]
+
+
+def test_the_files_of_a_growing_table_cover_their_own_months(spark, sample_dir, tmp_path):
+    grown = Table(spark, str(tmp_path), PRICES_SCHEMA, GROWING)
+    year = Inputs(spark, sample_dir).nav_history.where("year(nav_date) = 2018")
+    with setting(spark, "spark.sql.adaptive.coalescePartitions.enabled", "false"):
+        grown.overwrite(year.where("category = 'hybrid'"))
+    days = [pq.ParquetFile(part).read()["nav_date"].to_pylist() for part in data_files(tmp_path)]
+    assert len(days) == 8 and sum(min(own) <= date(2018, 6, 15) <= max(own) for own in days) <= 2
+
+
+@pytest.mark.parametrize("scheme, known", [("s3a", "s3"), ("s3n", "s3"), ("hdfs", "hdfs")])
+def test_hadoop_schemes_are_spelled_as_arrow_knows_them(scheme, known):
+    assert arrow_uri(f"{scheme}://example/s3a:x") == f"{known}://example/s3a:x"
+
+
+def test_upsert_can_empty_a_partition_without_touching_the_others(spark, table):
+    others = data_files(Path(table.path, "category=bond", "nav_year=2019"))
     table.upsert(frame(spark, [], PRICES_SCHEMA), SERIES_DAY, frame(spark, [OLD], PRICES_SCHEMA))
-    assert tuples(table.read()) == [WRONG, KEPT]
+    assert tuples(table.read()) == [WRONG, KEPT] and others <= data_files(table.path)
 
 
 def test_recover_restores_a_partition_lost_in_the_swap_exactly_once(spark, table):
@@ -128,9 +182,9 @@ def test_database_keeps_repeats_nulls_and_leading_zeros(spark, database):
 def test_tasks_that_run_twice_add_no_row_twice(spark, database, monkeypatch):
     write = Database._write
 
-    def write_twice(self, name, rows, mode):
-        write(self, name, rows, mode)
-        write(self, name, rows, "append")
+    def write_twice(self, name, rows, mode, widths):
+        write(self, name, rows, mode, widths)
+        write(self, name, rows, "append", widths)
 
     monkeypatch.setattr(Database, "_write", write_twice)
     database.replace("prices", frame(spark, ROWS[:2], ROWS_SCHEMA), row_id="row_id")
@@ -138,6 +192,32 @@ def test_tasks_that_run_twice_add_no_row_twice(spark, database, monkeypatch):
     assert tuples(database.read("prices")) == [row[:3] for row in ROWS]
 
 
+def test_text_columns_are_as_wide_as_their_values(spark, database):
+    rows = [("7" * width, "2019-01-01", 1.0, width) for width in (100, 5000)]
+    database.replace("prices", frame(spark, rows[:1], ROWS_SCHEMA))
+    database.append("prices", frame(spark, rows[1:], ROWS_SCHEMA))
+    assert tuples(database.read("prices")) == rows
+
+
+def test_an_append_that_stops_between_transactions_goes_on_from_there(spark, database, monkeypatch):
+    database = replace(database, transaction_rows=10)
+    rows = frame(spark, [("000001", "2019-01-01", at // 2, at) for at in range(40)], ROWS_SCHEMA)
+    database.replace("prices", rows.limit(0), row_id="row_id")
+    execute = Database._execute
+
+    def stop_at_the_third_part(self, *statements):
+        if statements[-1].endswith("= 2"):
+            raise Stopped
+        execute(self, *statements)
+
+    with monkeypatch.context() as patched, pytest.raises(Stopped):
+        patched.setattr(Database, "_execute", stop_at_the_third_part)
+        database.append("prices", rows, "row_id")
+    assert 0 < database.read("prices").count() < 40
+    database.append("prices", rows, "row_id")
+    assert tuples(database.read("prices")) == tuples(rows.drop("row_id"))
+
+
 def test_the_connection_comes_from_the_session_settings(spark):
     assert Database.from_settings(spark) is None
     # The address and password are made up for the test.
