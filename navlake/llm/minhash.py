@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 from xxhash import xxh3_128_digest
 
 from navlake.llm.components import LINKS, components
-from navlake.llm.frames import save, text_bytes
+from navlake.llm.frames import lookup_side, save, text_bytes
 from navlake.llm.signatures import BAND_HASHES, SimilarityTest
 from navlake.llm.tasks import map_rows
 
@@ -97,7 +97,7 @@ def _seats(classes: DataFrame, n_bands: int) -> DataFrame:
 
 def _link(seats: DataFrame, texts: DataFrame, test: SimilarityTest, block_weight: int) -> DataFrame:
     """Each linked `id` with the `root` of its group."""
-    texts = save(texts.withColumnRenamed("doc_id", "id").join(seats, "id", "left_semi"))
+    texts = save(texts.toDF("id", "text").join(lookup_side(seats), "id", "left_semi"))
     crowded = save(
         seats.groupBy("hub")
         .agg(F.ceil(F.sum("weight") / block_weight).alias("n_blocks"))
@@ -159,7 +159,7 @@ def _verify(tiles: DataFrame, texts: DataFrame, test: SimilarityTest) -> DataFra
             yield from _tile_links((row[len(_TILE) :] for row in tile), test)
 
     arranged = (
-        tiles.join(texts, "id")
+        texts.join(lookup_side(tiles), "id")
         .select(*_TILE, "id", "label", "role", "bands", "text")
         .repartition(*_TILE)
         .sortWithinPartitions(*_TILE, "id")
