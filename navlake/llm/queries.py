@@ -3,7 +3,7 @@
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from navlake.llm.frames import read_table
+from navlake.llm.frames import read_table, save
 from navlake.llm.line_dedup import remove_repeated_lines
 from navlake.llm.minhash import near_duplicates
 from navlake.llm.mixing import plan_mix
@@ -12,6 +12,7 @@ from navlake.llm.pieces import encode_pieces
 from navlake.llm.quality import QualityClassifier, fit_quality_classifier
 from navlake.llm.range_join import cosine_near_duplicates
 from navlake.llm.repeats import remove_repeats
+from navlake.llm.simhash import fingerprints, hamming_neighbours
 from navlake.llm.token_store import TokenStore
 from navlake.llm.word_cache import tokenizer_file
 from navlake.sources.folders import scratch_folder
@@ -37,6 +38,11 @@ def repeated_bytes_report(spark: SparkSession, folder: str) -> DataFrame:
     )
 
 
+def fingerprint_neighbours(spark: SparkSession, folder: str) -> DataFrame:
+    """Give every document its SimHash fingerprint, and list those that differ in up to 3 bits."""
+    return hamming_neighbours(save(fingerprints(_documents(spark, folder))), radius=3)
+
+
 def quality_scores(spark: SparkSession, folder: str) -> DataFrame:
     """Score every document with a compression classifier fitted without the held-out labels."""
     classifier = fit_on_training_labels(read_table(spark, folder, "documents"), folder)

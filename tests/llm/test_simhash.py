@@ -4,6 +4,7 @@ import re
 import pytest
 from xxhash import xxh64_intdigest
 
+from navlake.llm.__main__ import main
 from navlake.llm.simhash import fingerprints, hamming_neighbours
 from tests.llm.corpus import ODD_TEXTS, documents, edited, plan_of, prose, with_clashes, words_of
 
@@ -54,5 +55,13 @@ def test_block_tables_find_all_within_the_radius(spark, radius, max_bucket):
         assert near_ids == sorted(i for other, i in others if 0 < distance(bits, other) <= radius)
 
 
+def test_the_command_gives_copies_one_representative(spark, sample_dir, tmp_path):
+    main(["fingerprint_neighbours", "--input", sample_dir, "--output", f"{tmp_path}/found"])
+    docs = spark.read.parquet(f"{sample_dir}/documents.parquet")
+    found = spark.read.parquet(f"{tmp_path}/found").join(docs, "doc_id").toPandas()
+    assert len(found) == docs.count()
+    assert found.groupby("text").representative_id.nunique().max() == 1
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert hamming_neighbours(fingerprints(documents(spark, []))).collect() == []
