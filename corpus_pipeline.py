@@ -5,6 +5,8 @@ All but the last return the columns of `documents`. Null texts are rejected by t
 are harmless in any other, further columns are left behind, and an empty table stays empty.
 """
 
+from argparse import ArgumentParser
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -16,6 +18,7 @@ from navlake.llm.pieces import encode_pieces
 from navlake.llm.queries import MIN_QUALITY, PIECE_MODEL, SOURCE_WEIGHTS, fit_on_training_labels
 from navlake.llm.stages import run_stages
 from navlake.llm.word_cache import tokenizer_file
+from navlake.session import get_session
 
 COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
@@ -67,3 +70,11 @@ STAGES = [
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to `documents`. Each result is written as Parquet and read again."""
     return run_stages(spark, sf_dir, STAGES)
+
+
+if __name__ == "__main__":
+    parser = ArgumentParser(description=__doc__)
+    parser.add_argument("input", help="folder with documents.parquet and labels.parquet")
+    parser.add_argument("output", help="new folder for the encoded documents")
+    args = parser.parse_args()
+    run(get_session("corpus_pipeline"), args.input).write.parquet(args.output)
