@@ -38,10 +38,6 @@ class Folder:
         """The bytes of all files under the path."""
         return self._file_system.getContentSummary(self._handle).getLength()
 
-    def children(self) -> list["Folder"]:
-        found = self._file_system.listStatus(self._handle) if self.exists() else []
-        return [Folder(self.spark, status.getPath().toString()) for status in found]
-
     def has(self, name: str) -> bool:
         return self._file_system.exists(self._handle.suffix(f"/{name}"))
 
@@ -84,6 +80,19 @@ class OwnFolder(Folder):
         self._file_system.deleteOnExit(self._handle)
 
 
+class OwnFiles(Folder):
+    """Rows written here as Parquet. Only the files of that very write can be removed."""
+
+    def __init__(self, rows: DataFrame, path: str):
+        super().__init__(rows.sparkSession, path)
+        rows.write.parquet(path, mode="overwrite")
+        self._written = [status.getPath() for status in self._file_system.listStatus(self._handle)]
+
+    def remove(self) -> None:
+        for file in self._written:
+            self._file_system.delete(file, False)
+
+
 def scratch_folder(spark: SparkSession, label: str) -> str:
     """Make a folder in the cluster's shared checkpoint folder.
 

@@ -57,7 +57,7 @@ class SeriesTable(Table):
         added = self._as_progress(rows if reached is None else reached)
         progress = self.progress().unionByName(added)
         slot = self._save_progress(progress, self.folder.read_note(_CURRENT))
-        self._apply(self._prepare(rows, kind="append", progress=slot))
+        self._commit(rows, kind="append", progress=slot)
 
     def _finish(self, change: dict) -> None:
         self.folder.write_note(_CURRENT, change.get("progress"))

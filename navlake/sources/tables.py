@@ -9,7 +9,7 @@ from urllib.parse import unquote
 from pyspark.sql import Column, DataFrame, DataFrameWriter, SparkSession
 from pyspark.sql import functions as F
 
-from navlake.sources.folders import Folder
+from navlake.sources.folders import Folder, OwnFiles
 
 # The note that describes a saved change for as long as it is not wholly in place.
 _PENDING = "_pending.json"
@@ -49,7 +49,7 @@ class Table:
     """One table under `path`, with one writer at a time. `schema` is flat DDL text.
 
     `append`, `upsert` and `rewrite` first save their rows beside the table, so that `recover` can
-    finish them after a stop at any moment. Each saved change takes the place of the one before.
+    finish them after a stop at any moment. What a stopped run saved is replaced by the next change.
     """
 
     def __init__(self, spark: SparkSession, path: str, schema: str, layout: Layout):
@@ -128,7 +128,7 @@ class Table:
 
     def append(self, rows: DataFrame) -> None:
         """Add rows that are not stored yet, all or none."""
-        self._apply(self._prepare(rows, kind="append"))
+        self._commit(rows, kind="append")
 
     def append_missing(self, rows: DataFrame, key: list[str]) -> None:
         """Append the rows whose key is not stored yet. A key must always map to one partition."""
@@ -149,11 +149,11 @@ class Table:
             kept = self.read_partitions(partitions).join(keys, key, "left_anti")
             merged = kept.unionByName(rows.selectExpr(*self.columns))
             at_risk = [] if replaced is None else partitions
-            self._apply(self._prepare(merged, kind="upsert", may_empty=at_risk))
+            self._commit(merged, kind="upsert", may_empty=at_risk)
 
     def rewrite(self, rows: DataFrame) -> None:
         """Replace the whole table with rows that are read from it."""
-        self._apply(self._prepare(rows, kind="rewrite"))
+        self._commit(rows, kind="rewrite")
 
     def recover(self) -> None:
         """Finish a change that was stopped. Jobs call this before reading what they will change."""
@@ -161,11 +161,12 @@ class Table:
         if change:
             self._apply(change, again=True)
 
-    def _prepare(self, rows: DataFrame, **change: object) -> dict:
+    def _commit(self, rows: DataFrame, **change: object) -> None:
         self.recover()
-        rows.selectExpr(*self.columns).write.parquet(f"{self._redo_path}/rows", mode="overwrite")
+        saved = OwnFiles(rows.selectExpr(*self.columns), f"{self._redo_path}/rows")
         Folder(self.spark, self._redo_path).write_note(_PENDING, change)
-        return change
+        self._apply(change)
+        saved.remove()
 
     def _apply(self, change: dict, again: bool = False) -> None:
         saved = self.spark.read.schema(self.schema).parquet(f"{self._redo_path}/rows")
@@ -173,8 +174,8 @@ class Table:
             self._replace(saved, whole_table=True)
         elif change["kind"] == "upsert":
             self.overwrite_partitions(saved)
-            if change["may_empty"]:
-                self._empty(set(change["may_empty"]) - set(self.partitions_of(saved)))
+            if stored := change["may_empty"] and self.versions().keys() & change["may_empty"]:
+                self._empty(stored - set(self.partitions_of(saved)))
         elif again:
             self.add_files(saved.exceptAll(self.read_partitions(self.partitions_of(saved))))
         else:
@@ -185,8 +186,8 @@ class Table:
         Folder(self.spark, self._redo_path).write_note(_PENDING, None)
 
     def _empty(self, partitions: Iterable[str]) -> None:
-        """Replace partitions with no rows, which an overwrite by content would leave alone."""
-        for name in filter(self.folder.has, partitions):
+        """Overwrite partitions named by `versions` with no rows."""
+        for name in partitions:
             nothing = self._no_rows().drop(*self.layout.partition_by)
             nothing.write.parquet(f"{self.path}/{name}", mode="overwrite")
 

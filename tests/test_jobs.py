@@ -69,7 +69,7 @@ def contents(spark, folder) -> dict[str, list[tuple]]:
     [
         *(("add_files", table) for table in ("nav", *metrics.METRIC_TABLES)),
         *(("overwrite_partitions", table) for table in ranks.RANKINGS),
-        ("_prepare", "returns"),
+        ("_commit", "returns"),
     ],
 )
 def test_a_stopped_refresh_is_completed_by_the_next(
