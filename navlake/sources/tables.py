@@ -1,6 +1,5 @@
 """Partitioned Parquet tables that can be replaced, appended to and merged into."""
 
-import hashlib
 from collections import defaultdict
 from collections.abc import Iterable, Mapping, Sequence
 from dataclasses import dataclass, field
@@ -17,6 +16,9 @@ _PENDING = "_pending.json"
 # Published prices repeat. Other doubles are computed, and a dictionary only slows them down.
 _REPEATING_DOUBLES = ("net_worth", "acc_worth")
 
+# Readers skip pages by their value ranges, so a lookup reads little more than this from a file.
+_PAGE_ROWS = 2048
+
 
 @dataclass(frozen=True)
 class Layout:
@@ -90,13 +92,13 @@ class Table:
         names = self._with_derived(rows).select(self._partition_name()).distinct()
         return [name for (name,) in names.collect()]
 
-    def versions(self, depth: int | None = None) -> dict[str, str]:
-        """Per partition folder, a digest of its file names, which any write changes."""
-        digests = defaultdict(hashlib.sha256)
+    def files(self, depth: int | None = None) -> dict[str, list[str]]:
+        """The data files under each partition folder, relative to the table. No name is reused."""
+        found = defaultdict(list)
         for file in sorted(self.scan().inputFiles()):
-            *levels, name = file.split("/")[-len(self.layout.partition_by) - 1 :]
-            digests[unquote("/".join(levels[:depth]))].update(f"{levels[-1]}/{name}".encode())
-        return {partition: digest.hexdigest()[:32] for partition, digest in digests.items()}
+            *levels, name = map(unquote, file.split("/")[-len(self.layout.partition_by) - 1 :])
+            found["/".join(levels[:depth])].append("/".join([*levels, name]))
+        return dict(found)
 
     def overwrite(self, rows: DataFrame, keep_absent: bool = False) -> list[str]:
         """Replace the whole table. `rows` must not be read from it.
@@ -105,11 +107,11 @@ class Table:
         keeps what is stored. Returns those values.
         """
         self.recover()
-        before = self.versions() if keep_absent else {}
+        before = self.files() if keep_absent else {}
         self._replace(rows, whole_table=not before)
         if not before:
             return []
-        after = self.versions()
+        after = self.files()
         replaced = {_top_value(name) for name in after if after[name] != before.get(name)}
         untouched = [name for name in before if after.get(name) == before[name]]
         self._empty(name for name in untouched if _top_value(name) in replaced)
@@ -174,7 +176,7 @@ class Table:
             self._replace(saved, whole_table=True)
         elif change["kind"] == "upsert":
             self.overwrite_partitions(saved)
-            if stored := change["may_empty"] and self.versions().keys() & change["may_empty"]:
+            if stored := change["may_empty"] and self.files().keys() & change["may_empty"]:
                 self._empty(stored - set(self.partitions_of(saved)))
         elif again:
             self.add_files(saved.exceptAll(self.read_partitions(self.partitions_of(saved))))
@@ -186,7 +188,7 @@ class Table:
         Folder(self.spark, self._redo_path).write_note(_PENDING, None)
 
     def _empty(self, partitions: Iterable[str]) -> None:
-        """Overwrite partitions named by `versions` with no rows."""
+        """Overwrite partitions named by `files` with no rows."""
         for name in partitions:
             nothing = self._no_rows().drop(*self.layout.partition_by)
             nothing.write.parquet(f"{self.path}/{name}", mode="overwrite")
@@ -210,8 +212,8 @@ class Table:
             rows = rows.repartitionByRange(*order)
         else:
             rows = rows.hint("rebalance", *partition_by)
-        writer = rows.sortWithinPartitions(*order).write.format("parquet")
-        return writer.options(**encodings).partitionBy(*partition_by)
+        writer = rows.sortWithinPartitions(*order).write.format("parquet").options(**encodings)
+        return writer.option("parquet.page.row.count.limit", _PAGE_ROWS).partitionBy(*partition_by)
 
     def _with_derived(self, rows: DataFrame) -> DataFrame:
         derived = self.layout.derived.items()

@@ -46,7 +46,7 @@ class VersionedTable:
     def compact(self) -> None:
         """Fold all batches into one, but for the last, which Spark may still hand over again."""
         self._versions.recover()
-        batch_ids = sorted(int(name.partition("=")[2]) for name in self._versions.versions())
+        batch_ids = sorted(int(name.partition("=")[2]) for name in self._versions.files())
         if len(batch_ids) > 2:
             versions, until = self._versions.read(), batch_ids[-2]
             folded = self._current(versions.where(f"batch_id <= {until}"))
