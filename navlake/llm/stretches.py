@@ -48,8 +48,10 @@ def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
             names = [column.split()[0] for column in _SCHEMA.split(",")]
             yield pa.record_batch([*columns, salts], names=names)
 
+    # In a fixed order, a task that is run again forms the same batches and gives the same salts.
     return (
-        texts.mapInArrow(cut, _SCHEMA)
+        texts.sortWithinPartitions("doc_id")
+        .mapInArrow(cut, _SCHEMA)
         .selectExpr("*", "count(*) OVER (PARTITION BY anchor, greatest(salt, 1)) AS n_met")
         .where("n_met > 1 OR salt > 0 OR echoes")
         .drop("n_met", "salt")
