@@ -22,6 +22,7 @@ DOCUMENT = ["doc_id", "source"]
 _SHUFFLE_PASSES = 48
 _SECTION_BITS = 12
 _TICKETS_PER_ROW = 4096
+_DRAWS_PER_TASK = 1 << 19
 
 
 @dataclass(frozen=True)
@@ -121,8 +122,9 @@ def plan_mix(
     sources = capped_targets(sources.withColumn("weight", _weight(weights)), share, max_passes)
     quotas = save(_with_quotas(sources, block_words))
     counts = shard_counts(quotas, shard_blocks, seed)
+    # The draws are made from few rows, so Spark would take them for small enough to broadcast.
     pieces = join_with_nulls(
-        _drawn_blocks(counts, quotas, block_words, seed),
+        _drawn_blocks(counts, quotas, block_words, seed).hint("merge"),
         _packed(sizes, block_words, seed),
         ["source", "block"],
     )
@@ -157,13 +159,13 @@ def shard_counts(quotas: DataFrame, shard_blocks: int, seed: int) -> DataFrame:
     Every draw is a ticket, and the tickets are shuffled and dealt to the shards. That is the law
     of independent multinomial draws given their totals.
     """
-    total = quotas.agg(F.sum("n_draws")).first()[0] or 1
+    total = _total_draws(quotas)
     last = f"least(start + {_TICKETS_PER_ROW}, n_draws) - 1"
     position = permuted(F.expr("first_ticket + draw"), F.lit(total), F.lit(seed))
     return save(
         quotas.where("n_draws > 0")
         .selectExpr("*", f"explode(sequence(0L, n_draws - 1, {_TICKETS_PER_ROW})) AS start")
-        .repartition(quotas.sparkSession.sparkContext.defaultParallelism, "source", "start")
+        .repartition(_n_tasks(quotas, total), "source", "start")
         .selectExpr("source", "first_ticket", f"explode(sequence(start, {last})) AS draw")
         .groupBy(F.floor(position / shard_blocks).alias("shard"), "source")
         .agg(F.count("*").alias("n_slots"))
@@ -190,6 +192,15 @@ def _keyed(docs: DataFrame, value: Column) -> DataFrame:
     return docs.select(F.col("doc_id").cast("long"), F.col("source").cast("string"), value)
 
 
+def _total_draws(quotas: DataFrame) -> int:
+    return quotas.agg(F.sum("n_draws")).first()[0] or 1
+
+
+def _n_tasks(quotas: DataFrame, n_draws: int) -> int:
+    """One short row stands for many draws, so its bytes would tell Spark to use too few tasks."""
+    return max(quotas.sparkSession.sparkContext.defaultParallelism, n_draws // _DRAWS_PER_TASK)
+
+
 def _section(lot: str) -> Column:
     return F.shiftright(lot, 64 - _SECTION_BITS)
 
@@ -241,6 +252,7 @@ def _drawn_blocks(counts: DataFrame, quotas: DataFrame, block_words: int, seed:
     shuffled = permuted(F.col("turn"), n_full, F.col("key"))
     return (
         join_with_nulls(counted, quotas, ["source"])
+        .repartition(_n_tasks(quotas, _total_draws(quotas)), "shard")
         .selectExpr("*", "explode(sequence(offset, offset + n_slots - 1)) AS draw")
         .selectExpr("*", "draw DIV n_blocks AS pass", "draw % n_blocks AS turn")
         .selectExpr(
