@@ -299,4 +299,5 @@ def test_a_published_warehouse_follows_a_refresh(spark, loaded_dir, refreshed_di
         assert_same_rows(exports.read_published(database, name), table.read(), tolerance=0)
     assert ("000074", "己74", "12") in tuples(database.read("fund_list"))
     tables = database.read("(SELECT tablename FROM sys.systables WHERE tabletype = 'T') listing")
-    assert tables.count() == 1 + len(CATEGORIES) * len(warehouse.daily)
+    assert tuples(database.read(exports.ERROR_TABLE)) == tuples(warehouse.nav_errors.read())
+    assert tables.count() == 2 + len(CATEGORIES) * len(warehouse.daily)
