@@ -4,6 +4,7 @@ Between unit vectors, a cosine of at least c is a distance of at most sqrt(2 - 2
 lives in the cell of its nearest pivot. By the triangle inequality, a partner in another cell is at
 least as far away as the wall between the two cells, so a vector need visit only the cells whose
 wall is within that distance. Each cell then joins its residents with its visitors on its own.
+Cells are shuffled in districts of several, so that one copy of a vector serves all cells there.
 
 How much this saves depends on the data. Clustered embeddings visit few cells; vectors spread evenly
 in many dimensions visit most, and the arithmetic is then quadratic, though every task stays small.
@@ -21,7 +22,6 @@ from pyspark.sql.types import StructType
 
 from navlake.llm.components import components, unite
 from navlake.llm.frames import save
-from navlake.llm.tasks import offsets_of
 
 _IS_USABLE = """exists(embedding, x -> x != 0)
     AND forall(embedding, x -> coalesce(abs(x) < double('inf'), false)) AND vec_id IS NOT NULL"""
@@ -29,6 +29,10 @@ _IS_USABLE = """exists(embedding, x -> x != 0)
 _SAMPLE_PER_PIVOT = 8
 _PIVOT_PASSES = 4
 _PRODUCT_ROWS = 512
+# A district holds about this many numbers, and has one bit of a mask for each of its cells.
+_DISTRICT_NUMBERS = 1 << 21
+_MAX_DISTRICT_CELLS = 32
+_MIN_DISTRICTS = 8
 # Far above the rounding error of a dot product of unit vectors.
 _SLACK = 1e-9
 
@@ -41,7 +45,7 @@ def cosine_near_duplicates(
     Each row gets `n_links`, the other vectors linked to it, `component_id`, the lowest id that it
     reaches by links, and `kept`, whether that is its own. Pivots are fitted on a sample of 8
     vectors each, one pivot per `cell_rows` vectors up to `max_pivots`; they affect only the speed.
-    Equal vectors are joined as one, and a crowded cell is cut into tiles. No pair becomes a row.
+    Equal vectors are joined as one, and a crowded district is cut into tiles.
 
     A vector that is null, empty or zero, has a null or non-finite part, or has a null id links
     with nothing. Vectors of different lengths never link. A repeated row counts once and gives a
@@ -58,14 +62,16 @@ def cosine_near_duplicates(
         .agg(F.min("vec_id").alias("id"), F.count_distinct("vec_id").alias("n_copies"))
     )
     pivots = fit_pivots(classes, min(max_pivots, classes.count() // cell_rows + 1))
-    routed = save(route(classes, pivots, math.sqrt(2 - 2 * min_cosine)))
+    fitting = _DISTRICT_NUMBERS // (cell_rows * pivots.shape[1])
+    width = max(1, min(fitting, len(pivots) // _MIN_DISTRICTS, _MAX_DISTRICT_CELLS))
+    routed = save(route(classes, pivots, math.sqrt(2 - 2 * min_cosine), width))
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, min_cosine)
+        return _join_tile(tile, min_cosine, width)
 
     found = save(
-        _tiles(routed, cell_rows)
-        .groupBy("cell", "resident_part", "visitor_part", F.size("embedding").alias("length"))
+        _tiles(routed, width, width * cell_rows)
+        .groupBy("district", "resident_part", "visitor_part", F.size("embedding").alias("length"))
         .applyInArrow(join_tile, "id bigint, other_id bigint, n_links bigint")
     )
     per_class = save(
@@ -103,10 +109,11 @@ def fit_pivots(classes: DataFrame, n_pivots: int) -> np.ndarray:
     return pivots
 
 
-def route(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
-    """Add each vector's `home` cell and the cells that it `visits`, its own among them.
+def route(classes: DataFrame, pivots: np.ndarray, radius: float, width: int) -> DataFrame:
+    """Add each vector's `home` cell and `visits`: per district of `width` cells, a mask of them.
 
-    Only one of two cells sends visitors to the other, so a pair meets exactly once.
+    A vector visits its own cell too. Of two cells only one sends visitors to the other, so a pair
+    meets exactly once, and all cells of two districts agree on the direction.
     """
     shared_pivots = classes.sparkSession.sparkContext.broadcast(pivots)
     schema = StructType([*classes.schema, *StructType.fromDDL("home bigint, visits array<bigint>")])
@@ -114,8 +121,9 @@ def route(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
     def assign(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         pivots = shared_pivots.value
         apart = np.sqrt(np.maximum(2 - 2 * pivots @ pivots.T, 0) + _SLACK)
-        sender, host = np.indices(apart.shape, np.int32)
-        sends = (sender < host) == ((sender + host) % 2 == 1)
+        cells = np.arange(len(pivots))
+        districts, bits = cells // width, 1 << cells % width
+        sends = np.where(districts[:, None] == districts, _sends(cells), _sends(districts))
         reach = np.where(sends, radius * apart + _SLACK, -1)
         for batch in batches:
             for start in range(0, len(batch), _PRODUCT_ROWS):
@@ -125,56 +133,63 @@ def route(classes: DataFrame, pivots: np.ndarray, radius: float) -> DataFrame:
                 home = cosines.argmax(axis=1)
                 # The lead of the home pivot over another, over their distance, is the wall's.
                 visited = cosines.max(axis=1, keepdims=True) - cosines <= reach[home]
-                bounds = offsets_of(visited.sum(axis=1)).astype(np.int32)
-                visits = pa.ListArray.from_arrays(bounds, np.nonzero(visited)[1])
+                visits = list(np.add.reduceat(visited * bits, cells[::width], axis=1))
                 yield pa.record_batch([*part.columns, home, visits], names=schema.names)
 
     return classes.mapInArrow(assign, schema)
 
 
-def _tiles(routed: DataFrame, cell_rows: int) -> DataFrame:
-    """Deal each cell's residents and visitors into bounded parts, and let all parts meet."""
-    visitors = routed.selectExpr("* EXCEPT (visits)", "explode(visits) AS cell")
-    # One row per pivot.
-    cells = F.broadcast(
-        visitors.groupBy("cell").agg(
-            F.expr(f"ceil(count_if(cell = home) / {2 * cell_rows}) AS resident_parts"),
-            F.expr(f"ceil(count(*) / {8 * cell_rows}) AS visitor_parts"),
-        )
-    ).where("resident_parts > 0")
+def _sends(numbers: np.ndarray) -> np.ndarray:
+    """Whether each number sends to each other: to itself, and evenly to half of the rest."""
+    return (numbers[:, None] < numbers) == (numbers[:, None] % 2 != numbers % 2)
+
+
+def _tiles(routed: DataFrame, width: int, district_rows: int) -> DataFrame:
+    """Deal each district's residents and visitors into bounded parts, and let all parts meet."""
+    vector = "id", "n_copies", "embedding", "home"
+    residents = routed.selectExpr(*vector, f"home DIV {width} AS district", "0L AS mask")
+    visitors = routed.selectExpr(*vector, "posexplode(visits) AS (district, mask)")
+    visitors = visitors.where("mask != 0")
+    parts = visitors.groupBy("district").agg(
+        F.expr(f"ceil(count_if(district = home DIV {width}) / {2 * district_rows}) resident_parts"),
+        F.expr(f"ceil(count(*) / {3 * district_rows}) visitor_parts"),
+    )
+    # At most one row per pivot.
+    parts = F.broadcast(parts.where("resident_parts > 0"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
-        return rows.join(cells, "cell").selectExpr(
-            "id",
-            "n_copies",
-            "embedding",
-            "cell",
-            "cell = home AS is_local",
-            f"{own == 'visitor'} AS is_visitor",
+        return rows.join(parts, "district").selectExpr(
+            *rows.columns,
             f"pmod(xxhash64(id), {own}_parts) AS {own}_part",
             f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
         )
 
-    residents = dealt(routed.selectExpr("*", "home AS cell"), "resident", "visitor")
-    return residents.unionByName(dealt(visitors, "visitor", "resident"))
+    hosting = dealt(residents, "resident", "visitor")
+    return hosting.unionByName(dealt(visitors, "visitor", "resident"))
+
+
+def _meetings(homes: np.ndarray, masks: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
+    """The rows of each cell's visitors, a few at a time, with the rows of its residents."""
+    for cell in np.unique(homes[masks == 0]):
+        residents = np.flatnonzero((masks == 0) & (homes == cell))
+        visitors = np.flatnonzero(masks >> cell % width & 1)
+        for start in range(0, len(visitors), _PRODUCT_ROWS):
+            for first in range(0, len(residents), 8 * _PRODUCT_ROWS):
+                yield visitors[start:][:_PRODUCT_ROWS], residents[first:][: 8 * _PRODUCT_ROWS]
 
 
-def _join_tile(tile: pa.Table, min_cosine: float) -> pa.Table:
+def _join_tile(tile: pa.Table, min_cosine: float, width: int) -> pa.Table:
     """Each linked vector of a tile, with its number of links and the lowest id that it reaches."""
     ids, nodes = np.unique(tile["id"].to_numpy(), return_inverse=True)
-    copies = tile["n_copies"].to_numpy()
-    is_local, is_visitor = tile["is_local"].to_numpy(), tile["is_visitor"].to_numpy()
+    copies, homes, masks = (tile[name].to_numpy() for name in ("n_copies", "home", "mask"))
     plain = _matrix(tile["embedding"].combine_chunks())
     units, lengths = _unit(plain), np.linalg.norm(plain, axis=1)
-    residents, visitors = np.flatnonzero(~is_visitor), np.flatnonzero(is_visitor)
-    resident_units = units[residents].T
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for start in range(0, len(visitors), _PRODUCT_ROWS):
-        guests = visitors[start : start + _PRODUCT_ROWS]
-        cosines = (units[guests] @ resident_units).ravel()
+    for visitors, residents in _meetings(homes, masks, width):
+        cosines = (units[visitors] @ units[residents].T).ravel()
         close = np.flatnonzero(cosines >= min_cosine - _SLACK)
-        one, other = guests[close // len(residents)], residents[close % len(residents)]
-        is_link = ~is_local[one] | (nodes[one] < nodes[other])
+        one, other = visitors[close // len(residents)], residents[close % len(residents)]
+        is_link = (homes[one] != homes[other]) | (nodes[one] < nodes[other])
         # Pairs on the threshold are decided on the given numbers, not on rounded unit vectors.
         for at in np.flatnonzero(is_link & (cosines[close] < min_cosine + _SLACK)):
             a, b = one[at], other[at]

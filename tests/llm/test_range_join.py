@@ -50,8 +50,8 @@ def test_clustered_vectors_visit_few_cells(spark):
     points = np.repeat(chance.normal(size=(20, 32)), 40, axis=0)
     points += 0.2 * chance.normal(size=points.shape)
     classes = spark.createDataFrame(enumerate(points.tolist()), "id long, embedding array<double>")
-    routed = route(classes, fit_pivots(classes, 20), math.sqrt(0.1)).collect()
-    assert np.mean([len(row.visits) for row in routed]) < 1.5
+    routed = route(classes, fit_pivots(classes, 20), math.sqrt(0.1), width=3).collect()
+    assert np.mean([sum(map(int.bit_count, row.visits)) for row in routed]) < 1.5
 
 
 def test_an_empty_table_gives_no_rows(spark):
