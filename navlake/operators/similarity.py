@@ -260,6 +260,8 @@ def _compare(members: DataFrame, group: Sequence[str], pick: Picker) -> DataFram
         same_block = key[-1].as_py() == _OWN
         is_row = tile["is_row"].to_numpy()
         rows, columns = (tile, tile) if same_block else (tile.filter(is_row), tile.filter(~is_row))
+        if not len(rows):
+            return pa.table({})
         correlations = to_matrix(rows["vector"]) @ to_matrix(columns["vector"]).T
         row, column = pick(Tile(correlations, same_block))
         return (
