@@ -14,14 +14,20 @@ Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
 
+SESSION_SETTINGS = {
+    # Sizes the files of every table write and splits the hot keys of joins.
+    "spark.sql.adaptive.enabled": "true",
+    # A refresh runs like plans for several tables, and a stream for every batch. Together they
+    # compile far more than the hundred classes that Spark keeps by default.
+    "spark.sql.codegen.cache.maxEntries": "2000",
+    # Recording the call site of every column expression makes wide plans slow to build.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+}
+
 
 def get_session(app_name: str = "navlake") -> SparkSession:
-    """Return a session with adaptive execution, which sizes the files of every table write."""
-    return (
-        SparkSession.builder.appName(app_name)
-        .config("spark.sql.adaptive.enabled", "true")
-        .getOrCreate()
-    )
+    """Return a session with the settings that the jobs are meant to run with."""
+    return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
 def runs_locally(spark: SparkSession) -> bool:
