@@ -28,8 +28,10 @@ def fingerprints(docs: DataFrame) -> DataFrame:
     repeated row changes nothing. Votes are summed before the shuffle.
     """
     terms = F.explode_outer(F.array_distinct(words(F.lower("text"))))
-    lanes = (f"sum((shiftright(hash, {at}) & {_LANE_MASK}) * weight)" for at in range(_LANES))
-    votes_for = f"shiftright(lanes[bit % {_LANES}], bit & {_LANES}) & {(1 << _LANES) - 1}L"
+    lanes = (f"sum((shiftright(hash, {at}) & {_LANE_MASK}) * weight) v{at}" for at in range(_LANES))
+    votes_for = [f"(v{at} & {(1 << _LANES) - 1}L)" for at in range(_LANES)]
+    votes_for += [f"shiftright(v{at}, {_LANES})" for at in range(_LANES)]
+    bits = (f"shiftleft(bigint(2 * {votes} > total), {at})" for at, votes in enumerate(votes_for))
     return (
         docs.select("doc_id", terms.alias("term"))
         .selectExpr(
@@ -38,13 +40,8 @@ def fingerprints(docs: DataFrame) -> DataFrame:
             f"least(coalesce(length(term), 0), {_MAX_WEIGHT}) AS weight",
         )
         .groupBy("doc_id")
-        .agg(F.sum("weight").alias("total"), F.expr(f"array({', '.join(lanes)}) AS lanes"))
-        .selectExpr(
-            "doc_id",
-            f"""aggregate(sequence(0, {BITS - 1}), 0L,
-                (bits, bit) -> bits | IF(2 * ({votes_for}) > total, shiftleft(1L, bit), 0L)
-            ) AS fingerprint""",
-        )
+        .agg(F.sum("weight").alias("total"), *map(F.expr, lanes))
+        .selectExpr("doc_id", f"{' | '.join(bits)} AS fingerprint")
     )
 
 
