@@ -5,9 +5,13 @@ are made by content: texts are cut into stretches whose anchor brings equal stri
 stretch with an anchor of its own is left out. As in a prefix-free parse, each distinct stretch is
 indexed once, at its first place, and its later places repeat it whole. Every shard then builds its
 run-length index, streams its matching statistics and marks the long matches.
+
+An anchor with too many contexts for one shard, such as a stock phrase, has its stretches cut again
+by longer grams. That always ends, since a gram as long as the window leaves no room for context.
 """
 
 from collections.abc import Iterator
+from functools import reduce
 from itertools import chain, groupby
 
 import numpy as np
@@ -16,7 +20,7 @@ from pyspark.sql import functions as F
 
 from navlake.llm.frames import first_places, later_places, merged_spans, save, text_bytes
 from navlake.llm.run_length_index import RunLengthIndex
-from navlake.llm.stretches import shared_stretches
+from navlake.llm.stretches import gram_lengths, shared_stretches
 from navlake.llm.tasks import chunks, map_rows
 
 _STRETCH = ["anchor", "digest", "echoes"]
@@ -45,14 +49,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     if length < 8:
         raise ValueError(f"length must be at least 8, not {length}")
     texts = text_bytes(docs)
-    stretches = save(shared_stretches(texts.dropna(), length))
-    distinct = save(first_places(stretches, _STRETCH))
-    contents = save(_to_index(distinct, texts, shard_bytes))
-    marked = (
-        _indexed_matches(contents.where("NOT is_hot"), length, shard_bytes // 4)
-        .unionByName(_hot_matches(contents.where("is_hot"), length))
-        .unionByName(later_places(stretches, distinct, _STRETCH))
-    )
+    marked = reduce(DataFrame.unionByName, _repeated_spans(texts.dropna(), length, shard_bytes))
     return texts.join(save(merged_spans(marked)), "doc_id", "left").selectExpr(
         "doc_id",
         "CAST(length(text) AS BIGINT) AS n_bytes",
@@ -61,6 +58,21 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
     )
 
 
+def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> Iterator[DataFrame]:
+    """Spans that together cover all repeats. Each pass leaves its hot anchors to the next."""
+    passages = texts.selectExpr("doc_id", "0 AS start", "text AS content")
+    for gram in gram_lengths(length):
+        stretches = save(shared_stretches(passages, length, gram))
+        distinct = save(first_places(stretches, _STRETCH))
+        contents = save(_to_index(distinct, texts, shard_bytes))
+        is_cut_again = F.col("is_hot") & F.lit(gram < length)
+        yield _indexed_matches(contents.where(~is_cut_again), length, shard_bytes // 4)
+        yield later_places(stretches, distinct, _STRETCH)
+        passages = contents.where(is_cut_again)
+        if passages.isEmpty():
+            return
+
+
 def _to_index(distinct: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
     """The bytes of the distinct stretches that have anything to match: another one, or itself."""
     places = distinct.select("anchor", "echoes", "first.*")
@@ -104,15 +116,3 @@ def _indexed_matches(contents: DataFrame, length: int, fill_bytes: int) -> DataF
         .sortWithinPartitions("anchor", "doc_id", "start")
     )
     return map_rows(arranged, mark, "doc_id bigint, start int, end int")
-
-
-def _hot_matches(contents: DataFrame, length: int) -> DataFrame:
-    """An anchor with too many contexts for one shard is split right down to its single strings."""
-    starts = f"sequence(0, greatest(length(content) - {length}, 0))"
-    windows = contents.selectExpr("*", f"explode({starts}) AS at").selectExpr(
-        "doc_id",
-        "start + at AS start",
-        f"start + at + {length} AS end",
-        f"substring(content, at + 1, {length}) AS content",
-    )
-    return later_places(windows, first_places(windows, ["content"]), ["content"])

@@ -1,8 +1,8 @@
 """Cutting texts into stretches such that equal strings always fall under the same key.
 
 A window is a string of the length that is searched for. Its anchor is the lowest hash among its
-short substrings, so it depends on the window's bytes alone. Neighbouring windows mostly have the
-same anchor, and the bytes of such a row of windows are one stretch.
+grams, the substrings of one shorter length, so it depends on the window's bytes alone. Neighbouring
+windows mostly have the same anchor, and the bytes of such a row of windows are one stretch.
 """
 
 from collections.abc import Iterable, Iterator
@@ -18,27 +18,41 @@ _SCHEMA = (
     "anchor bigint, digest bigint, doc_id bigint, start int, end int, echoes boolean, salt int"
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
-_LONGEST_GRAM = 32
+_WORD_BYTES = 8
+_FIRST_GRAM = 32
 _STRETCH_WINDOWS = 128
 _WINDOWS_AT_ONCE = 1 << 16
 _BATCH_STRETCHES = 1 << 17
 
 
-def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
+def gram_lengths(length: int) -> Iterator[int]:
+    """Ever longer grams, up to the whole window.
+
+    Short grams make few stretches. Longer ones make more, but spread them over more anchors.
+    """
+    gram = max(_WORD_BYTES, min(_FIRST_GRAM, length // 2))
+    while gram < length:
+        yield gram
+        gram *= 2
+    yield length
+
+
+def shared_stretches(passages: DataFrame, length: int, gram: int) -> DataFrame:
     """The stretches that may hold a window which occurs twice. No other stretch can.
 
-    Each has its `anchor`, a `digest` of its bytes, its place (`doc_id`, `start`, `end`), and
-    `echoes`, whether the anchor recurs close by. An anchor that occurs twice in a batch is known
-    to be shared: one row tells the other batches, and the rest are salted. So however common an
-    anchor is, a task gets one row per batch for it.
+    `passages` has the `content` found at a `start` in a `doc_id`. Each stretch has its `anchor`, a
+    `digest` of its bytes, its place (`doc_id`, `start`, `end`), and `echoes`, whether the anchor
+    recurs close by. An anchor that occurs twice in a batch is known to be shared: one row tells the
+    other batches, and the rest are salted. So however common an anchor is, a task gets one row per
+    batch for it.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (
             part
             for batch in batches
-            for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"])
-            for part in _cut_text(doc_id, text.as_py(), length)
+            for doc_id, start, content in zip(*batch.columns)
+            for part in _cut_passage(doc_id.as_py(), start.as_py(), content.as_py(), length, gram)
         )
         for gathered in chunks(parts, lambda part: len(part[0]), _BATCH_STRETCHES):
             columns = [np.concatenate(column) for column in zip(*gathered)]
@@ -50,7 +64,8 @@ def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
 
     # In a fixed order, a task that is run again forms the same batches and gives the same salts.
     return (
-        texts.sortWithinPartitions("doc_id")
+        passages.select("doc_id", "start", "content")
+        .sortWithinPartitions("doc_id", "start")
         .mapInArrow(cut, _SCHEMA)
         .selectExpr("*", "count(*) OVER (PARTITION BY anchor, greatest(salt, 1)) AS n_met")
         .where("n_met > 1 OR salt > 0 OR echoes")
@@ -58,10 +73,12 @@ def shared_stretches(texts: DataFrame, length: int) -> DataFrame:
     )
 
 
-def _cut_text(doc_id: int, text: bytes, length: int) -> Iterator[tuple[np.ndarray, ...]]:
+def _cut_passage(
+    doc_id: int, start: int, text: bytes, length: int, gram: int
+) -> Iterator[tuple[np.ndarray, ...]]:
     for skipped in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
         part = text[skipped : skipped + _WINDOWS_AT_ONCE + length - 1]
-        hashes = _gram_hashes(part, min(_LONGEST_GRAM, length // 2))
+        hashes = _gram_hashes(part, gram)
         width = len(hashes) - (len(part) - length)
         lowest = _sliding(np.minimum, hashes, width)
         opens = np.ones(len(lowest) + 1, bool)
@@ -78,18 +95,19 @@ def _cut_text(doc_id: int, text: bytes, length: int) -> Iterator[tuple[np.ndarra
             anchors.view(np.int64),
             np.array(digests, np.uint64).view(np.int64),
             np.full(len(starts), doc_id, np.int64),
-            starts + skipped,
-            ends + skipped,
+            starts + (start + skipped),
+            ends + (start + skipped),
             np.isin(anchors, echoing) if len(echoing) else np.zeros(len(starts), bool),
         )
 
 
-def _gram_hashes(text: bytes, longest: int) -> np.ndarray:
-    """A hash at each position of the next 8, 16 or 32 bytes, as many as `longest` allows."""
-    hashes, gram = np.ndarray(len(text) - 7, "<u8", text, strides=1) * _MIX, 8
-    while 2 * gram <= longest:
+def _gram_hashes(text: bytes, gram: int) -> np.ndarray:
+    """A hash at each position of the next `gram` bytes."""
+    hashes = np.ndarray(len(text) - _WORD_BYTES + 1, "<u8", text, strides=1) * _MIX
+    covered = _WORD_BYTES
+    while step := min(covered, gram - covered):
         hashes ^= hashes >> np.uint64(29)
-        hashes, gram = hashes[:-gram] * _MIX + hashes[gram:], 2 * gram
+        hashes, covered = hashes[:-step] * _MIX + hashes[step:], covered + step
     return hashes
 
 

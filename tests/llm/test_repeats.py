@@ -11,6 +11,7 @@ from hypothesis import strategies as st
 from navlake.llm.queries import repeated_bytes_report
 from navlake.llm.repeats import remove_repeats
 from navlake.llm.run_length_index import RunLengthIndex, suffix_array
+from navlake.llm.stretches import gram_lengths, shared_stretches
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sample_rows
 
 FEW_BYTES = st.lists(st.sampled_from(b"ab\0\xff"), max_size=60).map(bytes)
@@ -95,6 +96,20 @@ def test_removal_equals_brute_force_on_odd_rows(spark, length, shard_bytes):
     assert outcome(found) == brute_force(rows, length)
 
 
+def test_longer_grams_spread_a_stock_phrase_over_small_anchors(spark):
+    phrase = prose(0, 40).encode()[:80]
+    contexts = [prose(seed, 40).encode() for seed in range(1, 201)]
+    rows = [(at, 0, context[:60] + phrase + context[-60:]) for at, context in enumerate(contexts)]
+    passages = spark.createDataFrame(rows, "doc_id bigint, start int, content binary")
+
+    def most_contexts(gram):
+        distinct = set(shared_stretches(passages, 100, gram).select("anchor", "digest").collect())
+        return max(Counter(anchor for anchor, _ in distinct).values(), default=0)
+
+    first, *_, last = map(most_contexts, gram_lengths(100))
+    assert first > 100 and last == 0
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
