@@ -191,15 +191,20 @@ def spans_in(
         for start, end in detector.propose(text) if has_digit or not detector.needs_digit else ():
             is_news = detector.kind in BASE_KINDS or 0 in covered[start:end]
             if is_news and detector.confirm(text[start:end]):
-                score = _score(detector, text, start, end)
+                score = _score(detector, _context(text, covered, start, end))
                 if score >= min_score:
                     covered[start:end] = b"\1" * (end - start)
                     yield detector.kind, start, end, score
 
 
-def _score(detector: Detector, text: str, start: int, end: int) -> float:
-    around = f"{text[max(0, start - CONTEXT_CHARS) : start]} {text[end : end + CONTEXT_CHARS]}"
-    nearby = set(_LETTERS.findall(around.lower()))
+def _context(text: str, covered: bytearray, start: int, end: int) -> set[str]:
+    """The words around a span. Those inside an earlier find, such as a domain, do not count."""
+    sides = range(start)[-CONTEXT_CHARS:], range(end, len(text))[:CONTEXT_CHARS]
+    around = " ".join("".join(" " if covered[at] else text[at] for at in side) for side in sides)
+    return set(_LETTERS.findall(around.lower()))
+
+
+def _score(detector: Detector, nearby: set[str]) -> float:
     gain = CONTEXT_GAIN * bool(nearby.intersection(detector.hints.split()))
     return round(min(1.0, detector.score + gain - CONTEXT_LOSS * bool(nearby & DOUBTS)), 6)
 

@@ -59,6 +59,8 @@ def test_base_spans_are_those_of_the_plain_patterns(text):
         ("from 2001:db8::8a2e:370:7334", [("ipv6", 0.6)]),
         (f"token = {'0123456789abcdef' * 2}", [("secret", 0.6)]),
         (f"token = {'0a' * 16}", []),
+        (f"example token = {'0123456789abcdef' * 2}", []),
+        (f"ann@example.com token = {'0123456789abcdef' * 2}", [("email", 0.9), ("secret", 0.6)]),
     ],
 )
 def test_validators_confirm_and_context_adjusts(text, expected):
