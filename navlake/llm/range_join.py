@@ -6,8 +6,10 @@ least as far away as the wall between the two cells, so a vector need visit only
 wall is within that distance. Each cell then joins its residents with its visitors on its own.
 Cells are shuffled in districts of several, so that one copy of a vector serves all cells there.
 
-How much this saves depends on the data. Clustered embeddings visit few cells; vectors spread evenly
-in many dimensions visit most, and the arithmetic is then quadratic, though every task stays small.
+Inside a cell the bound is applied from both sides: two vectors can link only if their distances to
+the wall between them add up to no more than the radius. That rules out most pairs even where the
+vectors are spread evenly in many dimensions, and ever more as pivots are added. Such vectors still
+visit about half of the districts, while clustered ones visit few.
 """
 
 import math
@@ -29,6 +31,8 @@ _IS_USABLE = """exists(embedding, x -> x != 0)
 _SAMPLE_PER_PIVOT = 8
 _PIVOT_PASSES = 4
 _PRODUCT_ROWS = 512
+_SWEPT_VISITORS = 64
+_SWEPT_RESIDENTS = 1 << 14
 # A district holds about this many numbers, and has one bit of a mask for each of its cells.
 _DISTRICT_NUMBERS = 1 << 21
 _MAX_DISTRICT_CELLS = 32
@@ -64,13 +68,14 @@ def cosine_near_duplicates(
     pivots = fit_pivots(classes, min(max_pivots, classes.count() // cell_rows + 1))
     fitting = _DISTRICT_NUMBERS // (cell_rows * pivots.shape[1])
     width = max(1, min(fitting, len(pivots) // _MIN_DISTRICTS, _MAX_DISTRICT_CELLS))
-    routed = save(route(classes, pivots, math.sqrt(2 - 2 * min_cosine), width))
+    radius = math.sqrt(2 - 2 * min_cosine + _SLACK)
+    routed = save(route(classes, pivots, radius, width))
 
     def join_tile(tile: pa.Table) -> pa.Table:
-        return _join_tile(tile, min_cosine, width)
+        return _join_tile(tile, pivots, radius, width, min_cosine)
 
     found = save(
-        _tiles(routed, width, width * cell_rows)
+        _tiles(routed, width, cell_rows)
         .groupBy("district", "resident_part", "visitor_part", F.size("embedding").alias("length"))
         .applyInArrow(join_tile, "id bigint, other_id bigint, n_links bigint")
     )
@@ -139,14 +144,40 @@ def route(classes: DataFrame, pivots: np.ndarray, radius: float, width: int) ->
     return classes.mapInArrow(assign, schema)
 
 
+def sweep(
+    visitors: np.ndarray, residents: np.ndarray, normal: np.ndarray, radius: float
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """Row numbers of some visitors and some residents, such that all pairs within `radius` meet.
+
+    `normal` crosses the wall towards the residents. The further a visitor is from the wall, the
+    thinner the layer of residents that it can reach.
+    """
+    heights, reached = residents @ normal, visitors @ normal
+    reached += radius * np.linalg.norm(normal) + _SLACK
+    by_height, by_reach = np.argsort(heights), np.argsort(-reached)
+    starts = range(0, len(visitors), _SWEPT_VISITORS)
+    layers = np.searchsorted(heights, reached[by_reach[::_SWEPT_VISITORS]], sorter=by_height)
+    for start, layer in zip(starts, layers):
+        for first in range(0, layer, _SWEPT_RESIDENTS):
+            yield by_reach[start:][:_SWEPT_VISITORS], by_height[first:layer][:_SWEPT_RESIDENTS]
+
+
 def _sends(numbers: np.ndarray) -> np.ndarray:
     """Whether each number sends to each other: to itself, and evenly to half of the rest."""
     return (numbers[:, None] < numbers) == (numbers[:, None] % 2 != numbers % 2)
 
 
-def _tiles(routed: DataFrame, width: int, district_rows: int) -> DataFrame:
-    """Deal each district's residents and visitors into bounded parts, and let all parts meet."""
-    vector = "id", "n_copies", "embedding", "home"
+def _tiles(routed: DataFrame, width: int, cell_rows: int) -> DataFrame:
+    """Deal each district's residents and visitors into bounded parts, and let all parts meet.
+
+    The vectors of a cell face the same walls, so they travel as one party unless they are too many.
+    """
+    district_rows = width * cell_rows
+    cells = routed.groupBy("home").agg(F.expr(f"ceil(count(*) / {2 * cell_rows}) AS n_parties"))
+    # Both broadcasts here have at most one row per pivot.
+    routed = routed.join(F.broadcast(cells), "home")
+    routed = routed.selectExpr("*", "home + pmod(xxhash64(id), n_parties) AS party")
+    vector = "id", "n_copies", "embedding", "home", "party"
     residents = routed.selectExpr(*vector, f"home DIV {width} AS district", "0L AS mask")
     visitors = routed.selectExpr(*vector, "posexplode(visits) AS (district, mask)")
     visitors = visitors.where("mask != 0")
@@ -154,13 +185,12 @@ def _tiles(routed: DataFrame, width: int, district_rows: int) -> DataFrame:
         F.expr(f"ceil(count_if(district = home DIV {width}) / {2 * district_rows}) resident_parts"),
         F.expr(f"ceil(count(*) / {3 * district_rows}) visitor_parts"),
     )
-    # At most one row per pivot.
     parts = F.broadcast(parts.where("resident_parts > 0"))
 
     def dealt(rows: DataFrame, own: str, other: str) -> DataFrame:
         return rows.join(parts, "district").selectExpr(
             *rows.columns,
-            f"pmod(xxhash64(id), {own}_parts) AS {own}_part",
+            f"party % {own}_parts AS {own}_part",
             f"explode(sequence(0, {other}_parts - 1)) AS {other}_part",
         )
 
@@ -168,26 +198,37 @@ def _tiles(routed: DataFrame, width: int, district_rows: int) -> DataFrame:
     return hosting.unionByName(dealt(visitors, "visitor", "resident"))
 
 
-def _meetings(homes: np.ndarray, masks: np.ndarray, width: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """The rows of each cell's visitors, a few at a time, with the rows of its residents."""
+def _meetings(
+    units: np.ndarray, tile: pa.Table, pivots: np.ndarray, radius: float, width: int
+) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """The rows of each cell's visitors, a few at a time, with the residents within their reach."""
+    homes, masks = tile["home"].to_numpy(), tile["mask"].to_numpy()
+    units, pivots = units[:, : pivots.shape[1]], pivots[:, : units.shape[1]]
+    by_home = np.argsort(homes)
     for cell in np.unique(homes[masks == 0]):
         residents = np.flatnonzero((masks == 0) & (homes == cell))
-        visitors = np.flatnonzero(masks >> cell % width & 1)
-        for start in range(0, len(visitors), _PRODUCT_ROWS):
-            for first in range(0, len(residents), 8 * _PRODUCT_ROWS):
-                yield visitors[start:][:_PRODUCT_ROWS], residents[first:][: 8 * _PRODUCT_ROWS]
+        hosts = units[residents]
+        visitors = by_home[masks[by_home] >> cell % width & 1 == 1]
+        origins, starts = np.unique(homes[visitors], return_index=True)
+        for origin, party in zip(origins, np.split(visitors, starts[1:])):
+            for some, layer in sweep(units[party], hosts, pivots[cell] - pivots[origin], radius):
+                yield party[some], residents[layer]
 
 
-def _join_tile(tile: pa.Table, min_cosine: float, width: int) -> pa.Table:
+def _join_tile(
+    tile: pa.Table, pivots: np.ndarray, radius: float, width: int, min_cosine: float
+) -> pa.Table:
     """Each linked vector of a tile, with its number of links and the lowest id that it reaches."""
     ids, nodes = np.unique(tile["id"].to_numpy(), return_inverse=True)
-    copies, homes, masks = (tile[name].to_numpy() for name in ("n_copies", "home", "mask"))
+    copies, homes = tile["n_copies"].to_numpy(), tile["home"].to_numpy()
     plain = _matrix(tile["embedding"].combine_chunks())
     units, lengths = _unit(plain), np.linalg.norm(plain, axis=1)
     n_links, roots = np.zeros(len(ids), np.int64), np.arange(len(ids))
-    for visitors, residents in _meetings(homes, masks, width):
+    for visitors, residents in _meetings(units, tile, pivots, radius, width):
         cosines = (units[visitors] @ units[residents].T).ravel()
         close = np.flatnonzero(cosines >= min_cosine - _SLACK)
+        if not len(close):
+            continue
         one, other = visitors[close // len(residents)], residents[close % len(residents)]
         is_link = (homes[one] != homes[other]) | (nodes[one] < nodes[other])
         # Pairs on the threshold are decided on the given numbers, not on rounded unit vectors.

@@ -5,7 +5,7 @@ import numpy as np
 import pytest
 
 from navlake.llm.components import components
-from navlake.llm.range_join import cosine_near_duplicates, fit_pivots, route
+from navlake.llm.range_join import cosine_near_duplicates, fit_pivots, route, sweep
 from tests.llm.corpus import lowest_reachable, with_clashes
 
 VECTORS = "vec_id bigint, embedding array<double>"
@@ -54,6 +54,28 @@ def test_clustered_vectors_visit_few_cells(spark):
     assert np.mean([sum(map(int.bit_count, row.visits)) for row in routed]) < 1.5
 
 
+def swept_pairs(n_dimensions, n_pivots):
+    """For two cells of evenly spread vectors: which pairs the sweep visits, and which are links."""
+    points = np.random.default_rng(3).normal(size=(1000 * n_pivots, n_dimensions))
+    points /= np.linalg.norm(points, axis=1, keepdims=True)
+    homes = (points @ points[:n_pivots].T).argmax(axis=1)
+    visitors, residents = points[homes == 0], points[homes == 1]
+    visits = np.zeros((len(visitors), len(residents)), int)
+    for some, layer in sweep(visitors, residents, points[1] - points[0], math.sqrt(0.1)):
+        visits[np.ix_(some, layer)] += 1
+    return visits, visitors @ residents.T >= 0.95
+
+
+def test_the_sweep_visits_every_link_across_a_wall_once():
+    visits, is_link = swept_pairs(n_dimensions=3, n_pivots=2)
+    assert is_link.sum() > 1000 and (visits[is_link] == 1).all()
+
+
+def test_more_pivots_rule_out_more_pairs_of_evenly_spread_vectors():
+    few, many = (swept_pairs(64, n_pivots)[0].mean() for n_pivots in (16, 128))
+    assert many < 0.25 and many < few
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert cosine_near_duplicates(spark.createDataFrame([], VECTORS)).collect() == []
 
