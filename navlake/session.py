@@ -9,11 +9,17 @@ from typing import TypeVar
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+from navlake.settings import INPUT_BYTES
+
 Item = TypeVar("Item")
 Result = TypeVar("Result")
 
 CONCURRENT_ACTIONS = 6
 
+INITIAL_PARTITIONS = "spark.sql.adaptive.coalescePartitions.initialPartitionNum"
+# Beyond this, keeping track of the shuffle blocks costs more than smaller tasks save.
+MAX_PARTITIONS = 1 << 18
+
 SESSION_SETTINGS = {
     # Sizes the files of every table write and splits the hot keys of joins.
     "spark.sql.adaptive.enabled": "true",
@@ -30,6 +36,17 @@ def get_session(app_name: str = "navlake") -> SparkSession:
     return SparkSession.builder.appName(app_name).config(map=SESSION_SETTINGS).getOrCreate()
 
 
+def widen_shuffles(spark: SparkSession, input_bytes: int) -> None:
+    """Let the session's shuffles start with enough partitions for an input of this size.
+
+    The number is never lowered. Adaptive execution merges the partitions that come out small.
+    """
+    wanted = min(input_bytes // INPUT_BYTES.get(spark), MAX_PARTITIONS)
+    current = spark.conf.get(INITIAL_PARTITIONS, spark.conf.get("spark.sql.shuffle.partitions"))
+    if wanted > int(current):
+        spark.conf.set(INITIAL_PARTITIONS, wanted)
+
+
 def runs_locally(spark: SparkSession) -> bool:
     """Whether all tasks run inside this machine's one JVM."""
     return spark.sparkContext.master.partition("[")[0] == "local"

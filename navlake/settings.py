@@ -25,5 +25,8 @@ GROUP_ROWS = Limit("spark.navlake.maxGroupRows", 2_000_000)
 # Whole series that one task holds as a dense matrix.
 MATRIX_ROWS = Limit("spark.navlake.maxMatrixRows", 4096)
 
+# Stored bytes of an input table for each partition that a shuffle starts with.
+INPUT_BYTES = Limit("spark.navlake.inputBytesPerPartition", 32 << 20)
+
 # Series whose watermarks may be sent to every executor, at about a hundred bytes each.
 BROADCAST_ROWS = Limit("spark.navlake.maxBroadcastRows", 500_000)

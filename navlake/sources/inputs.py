@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from navlake.domain import FUND_TYPES
 from navlake.operators.catalog import listed_series
+from navlake.session import widen_shuffles
 from navlake.sources.downloads import read_catalog_downloads, read_nav_downloads
 from navlake.sources.folders import Folder
 
@@ -30,6 +31,7 @@ class Inputs:
     """A folder that holds each input table as `<name>.parquet`, a file or a folder of files.
 
     With `downloads`, the raw downloads are read from those dated folders of script files instead.
+    Opening a large table widens the session's shuffles to fit it.
     """
 
     spark: SparkSession
@@ -89,4 +91,6 @@ class Inputs:
         return f"{self.location}/{name}.parquet"
 
     def _read(self, name: str) -> DataFrame:
-        return self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        rows = self.spark.read.schema(SCHEMAS[name]).parquet(self._path(name))
+        widen_shuffles(self.spark, Folder(self.spark, self._path(name)).size())
+        return rows
