@@ -7,7 +7,7 @@ from operator import and_
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from navlake.session import setting
+from navlake.session import setting, widen_shuffles
 from navlake.sources.folders import Folder, materialize
 
 WORD = r"[^\x20\x09-\x0D]+"
@@ -17,10 +17,15 @@ _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 def read_table(spark: SparkSession, folder: str, name: str, key: str | None = None) -> DataFrame:
-    """Read `<name>.parquet`. One too small to be split is dealt over the cores by its `key`."""
+    """Read `<name>.parquet`, with as many tasks as its size calls for.
+
+    A large table widens the session's shuffles. One too small to be split is dealt over the cores
+    by its `key`.
+    """
     path = f"{folder}/{name}.parquet"
-    rows = spark.read.parquet(path)
-    if key and Folder(spark, path).size() < _SMALL_TABLE_BYTES:
+    rows, size = spark.read.parquet(path), Folder(spark, path).size()
+    widen_shuffles(spark, size)
+    if key and size < _SMALL_TABLE_BYTES:
         return rows.repartition(spark.sparkContext.defaultParallelism, key)
     return rows
 
@@ -89,11 +94,10 @@ def with_offsets(
     return join_with_nulls(sectioned, bases, key).select(*rows.columns, offset.alias("offset"))
 
 
-def first_places(spans: DataFrame, key: Sequence[str]) -> DataFrame:
-    """Per `key`, the `first` of its `n_spans` spans (`doc_id`, `start`, `end`)."""
-    return spans.groupBy(*key).agg(
-        F.expr("min(struct(doc_id, start, end)) AS first"), F.count("*").alias("n_spans")
-    )
+def first_places(spans: DataFrame, key: Sequence[str], also: Sequence[str] = ()) -> DataFrame:
+    """Per `key`, the `first` of its `n_spans` spans: `doc_id`, `start`, `end` and any in `also`."""
+    first = F.min(F.struct("doc_id", "start", "end", *also))
+    return spans.groupBy(*key).agg(first.alias("first"), F.count("*").alias("n_spans"))
 
 
 def later_places(spans: DataFrame, firsts: DataFrame, key: Sequence[str]) -> DataFrame:

@@ -28,7 +28,7 @@ _STRETCH = ["anchor", "digest", "echoes"]
 # In both, the one-element array makes Spark fetch the text once, not once per span.
 _CUT_OUT = """transform(array(text), whole -> transform(wanted, one -> struct(
     one.anchor AS anchor, one.is_hot AS is_hot, one.start AS start,
-    substring(whole, one.start + 1, one.end - one.start) AS content)))[0]"""
+    substring(whole, one.start - passage_start + 1, one.end - one.start) AS content)))[0]"""
 _KEPT = """transform(array(text), whole -> CAST(array_join(zip_with(
     array_prepend(spans.end, 0),
     array_append(spans.start, length(whole)),
@@ -59,12 +59,12 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
 
 
 def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> Iterator[DataFrame]:
-    """Spans that together cover all repeats. Each pass leaves its hot anchors to the next."""
+    """Spans that cover all repeats. Later passes read only the stretches that were left hot."""
     passages = texts.selectExpr("doc_id", "0 AS start", "text AS content")
     for gram in gram_lengths(length):
         stretches = save(shared_stretches(passages, length, gram))
-        distinct = save(first_places(stretches, _STRETCH))
-        contents = save(_to_index(distinct, texts, shard_bytes))
+        distinct = save(first_places(stretches, _STRETCH, also=["passage_start"]))
+        contents = save(_to_index(distinct, passages, shard_bytes))
         is_cut_again = F.col("is_hot") & F.lit(gram < length)
         yield _indexed_matches(contents.where(~is_cut_again), length, shard_bytes // 4)
         yield later_places(stretches, distinct, _STRETCH)
@@ -73,7 +73,7 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> Iterator
             return
 
 
-def _to_index(distinct: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFrame:
+def _to_index(distinct: DataFrame, passages: DataFrame, shard_bytes: int) -> DataFrame:
     """The bytes of the distinct stretches that have anything to match: another one, or itself."""
     places = distinct.select("anchor", "echoes", "first.*")
     anchors = save(
@@ -84,11 +84,13 @@ def _to_index(distinct: DataFrame, texts: DataFrame, shard_bytes: int) -> DataFr
         )
         .where("can_match")
     )
+    texts = passages.selectExpr("doc_id", "start AS passage_start", "content AS text")
     return (
         places.join(anchors, "anchor")
-        .groupBy("doc_id")
+        .repartition("doc_id")
+        .groupBy("doc_id", "passage_start")
         .agg(F.expr("collect_list(struct(anchor, is_hot, start, end)) AS wanted"))
-        .join(texts, "doc_id")
+        .join(texts, ["doc_id", "passage_start"])
         .selectExpr("doc_id", f"inline({_CUT_OUT})")
     )
 

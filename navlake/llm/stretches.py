@@ -15,7 +15,8 @@ from xxhash import xxh3_64_intdigest
 from navlake.llm.tasks import chunks
 
 _SCHEMA = (
-    "anchor bigint, digest bigint, doc_id bigint, start int, end int, echoes boolean, salt int"
+    "anchor bigint, digest bigint, doc_id bigint, start int, end int, passage_start int,"
+    " echoes boolean, salt int"
 )
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTES = 8
@@ -41,10 +42,10 @@ def shared_stretches(passages: DataFrame, length: int, gram: int) -> DataFrame:
     """The stretches that may hold a window which occurs twice. No other stretch can.
 
     `passages` has the `content` found at a `start` in a `doc_id`. Each stretch has its `anchor`, a
-    `digest` of its bytes, its place (`doc_id`, `start`, `end`), and `echoes`, whether the anchor
-    recurs close by. An anchor that occurs twice in a batch is known to be shared: one row tells the
-    other batches, and the rest are salted. So however common an anchor is, a task gets one row per
-    batch for it.
+    `digest` of its bytes, its place (`doc_id`, `start`, `end`), its `passage_start`, and `echoes`,
+    whether the anchor recurs close by. An anchor that occurs twice in a batch is known to be
+    shared: one row tells the other batches, and the rest are salted. So however common an anchor
+    is, a task gets one row per batch for it.
     """
 
     def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -97,6 +98,7 @@ def _cut_passage(
             np.full(len(starts), doc_id, np.int64),
             starts + (start + skipped),
             ends + (start + skipped),
+            np.full(len(starts), start, np.int32),
             np.isin(anchors, echoing) if len(echoing) else np.zeros(len(starts), bool),
         )
 
