@@ -62,7 +62,7 @@ def _repeated_spans(texts: DataFrame, length: int, shard_bytes: int) -> Iterator
     """Spans that cover all repeats. Later passes read only the stretches that were left hot."""
     passages = texts.selectExpr("doc_id", "0 AS start", "text AS content")
     for gram in gram_lengths(length):
-        stretches = save(shared_stretches(passages, length, gram))
+        stretches = save(shared_stretches(passages, length, gram, shard_bytes))
         distinct = save(first_places(stretches, _STRETCH, also=["passage_start"]))
         contents = save(_to_index(distinct, passages, shard_bytes))
         is_cut_again = F.col("is_hot") & F.lit(gram < length)

@@ -5,24 +5,33 @@ grams, the substrings of one shorter length, so it depends on the window's bytes
 windows mostly have the same anchor, and the bytes of such a row of windows are one stretch.
 """
 
-from collections.abc import Iterable, Iterator
+from collections.abc import Iterable, Iterator, Sequence
+from itertools import groupby
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from xxhash import xxh3_64_intdigest
 
-from navlake.llm.tasks import chunks
-
-_SCHEMA = (
-    "anchor bigint, digest bigint, doc_id bigint, start int, end int, passage_start int,"
-    " echoes boolean, salt int"
-)
+from navlake.llm.tasks import BATCH_BYTES, byte_strings, chunks, offsets_of
+
+_COLUMNS = {
+    "anchor": ("bigint", "<i8"),
+    "digest": ("bigint", "<i8"),
+    "doc_id": ("bigint", "<i8"),
+    "start": ("int", "<i4"),
+    "end": ("int", "<i4"),
+    "passage_start": ("int", "<i4"),
+    "echoes": ("boolean", "?"),
+}
+_SCHEMA = ", ".join(f"{name} {kind}" for name, (kind, _) in _COLUMNS.items())
+_PACKED = np.dtype([*((name, code) for name, (_, code) in _COLUMNS.items()), ("is_shared", "?")])
 _MIX = np.uint64(0x9E3779B97F4A7C15)
 _WORD_BYTES = 8
 _FIRST_GRAM = 32
 _STRETCH_WINDOWS = 128
 _WINDOWS_AT_ONCE = 1 << 16
+_JOINED_BYTES = 1 << 15
 _BATCH_STRETCHES = 1 << 17
 
 
@@ -38,69 +47,109 @@ def gram_lengths(length: int) -> Iterator[int]:
     yield length
 
 
-def shared_stretches(passages: DataFrame, length: int, gram: int) -> DataFrame:
+def shared_stretches(passages: DataFrame, length: int, gram: int, bucket_bytes: int) -> DataFrame:
     """The stretches that may hold a window which occurs twice. No other stretch can.
 
     `passages` has the `content` found at a `start` in a `doc_id`. Each stretch has its `anchor`, a
     `digest` of its bytes, its place (`doc_id`, `start`, `end`), its `passage_start`, and `echoes`,
-    whether the anchor recurs close by. An anchor that occurs twice in a batch is known to be
-    shared: one row tells the other batches, and the rest are salted. So however common an anchor
-    is, a task gets one row per batch for it.
+    whether the anchor recurs close by.
+
+    Most stretches turn out to be alone, so they are shuffled in packs and only the others become
+    rows. Anchors meet in buckets, of which there is one for every `bucket_bytes` of text.
     """
+    n_buckets = (passages.selectExpr("sum(length(content))").first()[0] or 0) // bucket_bytes + 1
+
+    def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        joined = chunks(_parts(batches, length), lambda part: len(part[-1]), _JOINED_BYTES)
+        for some in chunks((_cut(parts, length, gram) for parts in joined), len, _BATCH_STRETCHES):
+            yield _packs(np.concatenate(some), n_buckets)
+
+    def sift(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = (row for batch in batches for row in zip(batch["bucket"].to_pylist(), batch["pack"]))
+        for _, bucket in groupby(rows, lambda row: row[0]):
+            for shared in filter(len, _shared_in_bucket(packed.as_py() for _, packed in bucket)):
+                yield pa.record_batch({name: shared[name].copy() for name in _COLUMNS})
 
-    def cut(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (
-            part
-            for batch in batches
-            for doc_id, start, content in zip(*batch.columns)
-            for part in _cut_passage(doc_id.as_py(), start.as_py(), content.as_py(), length, gram)
-        )
-        for gathered in chunks(parts, lambda part: len(part[0]), _BATCH_STRETCHES):
-            columns = [np.concatenate(column) for column in zip(*gathered)]
-            _, firsts, counts = np.unique(columns[0], return_index=True, return_counts=True)
-            salts = np.arange(2, len(columns[0]) + 2, dtype=np.int32)
-            salts[firsts] = counts > 1
-            names = [column.split()[0] for column in _SCHEMA.split(",")]
-            yield pa.record_batch([*columns, salts], names=names)
-
-    # In a fixed order, a task that is run again forms the same batches and gives the same salts.
+    # In a fixed order, a task that is run again forms the same batches and so the same packs.
     return (
         passages.select("doc_id", "start", "content")
         .sortWithinPartitions("doc_id", "start")
-        .mapInArrow(cut, _SCHEMA)
-        .selectExpr("*", "count(*) OVER (PARTITION BY anchor, greatest(salt, 1)) AS n_met")
-        .where("n_met > 1 OR salt > 0 OR echoes")
-        .drop("n_met", "salt")
+        .mapInArrow(pack, "bucket bigint, pack binary")
+        .repartition("bucket")
+        .sortWithinPartitions("bucket")
+        .mapInArrow(sift, _SCHEMA)
     )
 
 
-def _cut_passage(
-    doc_id: int, start: int, text: bytes, length: int, gram: int
-) -> Iterator[tuple[np.ndarray, ...]]:
-    for skipped in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
-        part = text[skipped : skipped + _WINDOWS_AT_ONCE + length - 1]
-        hashes = _gram_hashes(part, gram)
-        width = len(hashes) - (len(part) - length)
-        lowest = _sliding(np.minimum, hashes, width)
-        opens = np.ones(len(lowest) + 1, bool)
-        opens[1:-1] = lowest[1:] != lowest[:-1]
-        bounds = np.flatnonzero(opens)
-        for at in np.flatnonzero(bounds[1:] - bounds[:-1] > _STRETCH_WINDOWS):
-            opens[bounds[at] : bounds[at + 1] : _STRETCH_WINDOWS] = True
-        bounds = np.flatnonzero(opens).astype(np.int32)
-        starts, ends = bounds[:-1], bounds[1:] + (length - 1)
-        anchors = lowest[starts]
-        digests = [xxh3_64_intdigest(part[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
-        echoing = _echoing_anchors(hashes, lowest, width)
-        yield (
-            anchors.view(np.int64),
-            np.array(digests, np.uint64).view(np.int64),
-            np.full(len(starts), doc_id, np.int64),
-            starts + (start + skipped),
-            ends + (start + skipped),
-            np.full(len(starts), start, np.int32),
-            np.isin(anchors, echoing) if len(echoing) else np.zeros(len(starts), bool),
-        )
+def _parts(batches: Iterable[pa.RecordBatch], length: int) -> Iterator[tuple[int, int, int, bytes]]:
+    """Passages in parts of bounded size: the id, the passage's start, the part's, and its bytes."""
+    for batch in batches:
+        places = zip(batch["doc_id"].to_pylist(), batch["start"].to_pylist())
+        for (doc_id, start), content in zip(places, batch["content"]):
+            text = content.as_py()
+            for at in range(0, len(text) - length + 1, _WINDOWS_AT_ONCE):
+                yield doc_id, start, start + at, text[at : at + _WINDOWS_AT_ONCE + length - 1]
+
+
+def _cut(parts: Sequence[tuple[int, int, int, bytes]], length: int, gram: int) -> np.ndarray:
+    """The stretches of some parts. They are hashed end to end, and windows across two left out."""
+    *places, texts = zip(*parts)
+    joined, edges = b"".join(texts), offsets_of([len(text) for text in texts])
+    hashes, width = _gram_hashes(joined, gram), length - gram + 1
+    lowest = _sliding(np.minimum, hashes, width)
+    opens = np.ones(len(lowest) + 1, bool)
+    opens[1:-1] = lowest[1:] != lowest[:-1]
+    opens[edges[:-1]] = opens[edges[1:] - (length - 1)] = True
+    bounds = np.flatnonzero(opens)
+    for at in np.flatnonzero(bounds[1:] - bounds[:-1] > _STRETCH_WINDOWS):
+        opens[bounds[at] : bounds[at + 1] : _STRETCH_WINDOWS] = True
+    bounds = np.flatnonzero(opens)
+    starts, ends = bounds[:-1], bounds[1:] + (length - 1)
+    owners = np.searchsorted(edges, starts, "right") - 1
+    is_inside = ends <= edges[owners + 1]
+    starts, ends, owners = starts[is_inside], ends[is_inside], owners[is_inside]
+
+    doc_ids, passage_starts, part_starts = np.array(places, np.int64)[:, owners]
+    digests = [xxh3_64_intdigest(joined[a:b]) for a, b in zip(starts.tolist(), ends.tolist())]
+    stretches = np.zeros(len(starts), _PACKED)
+    stretches["anchor"] = lowest[starts].view(np.int64)
+    stretches["digest"] = np.array(digests, np.uint64).view(np.int64)
+    stretches["doc_id"], stretches["passage_start"] = doc_ids, passage_starts
+    stretches["start"] = starts - edges[owners] + part_starts
+    stretches["end"] = ends - edges[owners] + part_starts
+    if len(echoing := _echoing_anchors(hashes, lowest, width)):
+        stretches["echoes"] = np.isin(lowest[starts], echoing)
+    return stretches
+
+
+def _packs(stretches: np.ndarray, n_buckets: int) -> pa.RecordBatch:
+    """One pack per bucket. An anchor's bucket gets its first stretch, and the others are salted."""
+    firsts, others = _first_of_each_anchor(stretches)
+    salts = others["doc_id"] * _MIX.astype(np.int64) + others["start"]
+    buckets = np.concatenate([firsts["anchor"], others["anchor"] + salts]) % n_buckets
+    order = np.argsort(buckets)
+    names, counts = np.unique(buckets, return_counts=True)
+    content = np.concatenate([firsts, others]).take(order).view(np.uint8)
+    packs = byte_strings(content, offsets_of(counts) * _PACKED.itemsize)
+    return pa.record_batch({"bucket": names, "pack": packs.cast(pa.binary())})
+
+
+def _shared_in_bucket(packs: Iterable[bytes]) -> Iterator[np.ndarray]:
+    """Stream a bucket, holding back one stretch of each anchor however common that is."""
+    firsts = np.zeros(0, _PACKED)
+    for some in chunks(packs, len, BATCH_BYTES):
+        met = np.frombuffer(b"".join([firsts.tobytes(), *some]), _PACKED)
+        firsts, others = _first_of_each_anchor(met)
+        yield others
+    yield firsts.compress(firsts["is_shared"] | firsts["echoes"])
+
+
+def _first_of_each_anchor(stretches: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """One stretch of each anchor, and all the others, with `is_shared` set where two have met."""
+    stretches = stretches.take(np.argsort(stretches["anchor"]))
+    follows = np.append(False, stretches["anchor"][1:] == stretches["anchor"][:-1])
+    stretches["is_shared"] |= follows | np.append(follows[1:], False)
+    return stretches.compress(~follows), stretches.compress(follows)
 
 
 def _gram_hashes(text: bytes, gram: int) -> np.ndarray:

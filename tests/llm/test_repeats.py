@@ -103,13 +103,22 @@ def test_longer_grams_spread_a_stock_phrase_over_small_anchors(spark):
     passages = spark.createDataFrame(rows, "doc_id bigint, start int, content binary")
 
     def most_contexts(gram):
-        distinct = set(shared_stretches(passages, 100, gram).select("anchor", "digest").collect())
+        stretches = shared_stretches(passages, 100, gram, bucket_bytes=1000)
+        distinct = set(stretches.select("anchor", "digest").collect())
         return max(Counter(anchor for anchor, _ in distinct).values(), default=0)
 
     first, *_, last = map(most_contexts, gram_lengths(100))
     assert first > 100 and last == 0
 
 
+def test_a_bucket_too_large_for_one_batch_loses_no_stretch(spark):
+    texts = [np.random.default_rng(seed).bytes(100_000) for seed in (0, 1, 2, 3, 0)]
+    rows = [(doc_id, 0, text) for doc_id, text in enumerate(texts)]
+    passages = spark.createDataFrame(rows, "doc_id bigint, start int, content binary")
+    stretches = shared_stretches(passages, 100, gram=100, bucket_bytes=1 << 30)
+    assert dict(stretches.groupBy("doc_id").count().collect()) == {0: 99_901, 4: 99_901}
+
+
 def test_an_empty_table_gives_no_rows(spark):
     assert remove_repeats(documents(spark, [])).collect() == []
 
