@@ -7,7 +7,9 @@ groups. So no candidate pair ever becomes a row.
 
 A crowded hub is split into blocks. A first sweep looks only within blocks, which is enough to
 connect close copies. A second tests whatever is still outside the hub's largest group against all
-of its blocks, so splitting loses no link.
+of its blocks, so splitting loses no link. Loners, documents with too many shingles of their own to
+link with each other, need not be found in that sweep. That keeps it linear for a large family that
+fills one template in different ways, or whose members resemble only their original.
 """
 
 from collections.abc import Iterable, Iterator
@@ -27,8 +29,9 @@ _SIGNED = "doc_id bigint, n_shingles bigint, digest binary, signature binary"
 _TILE = ["hub", "tile_row", "tile_column"]
 
 # What a document does in a tile: it looks for partners, or it can be found. One that looks
-# elsewhere is found only from higher ids, so that no pair is tested twice.
-_LOOKS, _FOUND_FROM_ABOVE, _FOUND_BY_ALL = 1, 2, 4
+# elsewhere is found only from higher ids, so that no pair is tested twice. A loner is found by
+# nothing, and so looks at higher ids too.
+_LOOKS, _FOUND_FROM_ABOVE, _FOUND_BY_ALL, _LOOKS_ABOVE = 1, 2, 4, 8
 
 # A document counts for this many shingles more than it has, which bounds a block's documents too.
 _BASE_WEIGHT = 1024
@@ -107,9 +110,12 @@ def _link(seats: DataFrame, texts: DataFrame, test: SimilarityTest, block_weight
     roots = components(links)
     if crowded.isEmpty():
         return roots
-    grouped = seats.join(crowded, "hub").join(roots, "id", "left")
-    grouped = save(grouped.withColumn("label", F.coalesce("root", "id")))
-    more = _verify(_across_blocks(grouped, block_weight), texts, test)
+    divided = _divided_hubs(seats.join(crowded, "hub", "left_semi"), roots)
+    if divided.isEmpty():
+        return roots
+    outsiders = texts.join(lookup_side(divided.where("is_outside")), "id", "left_semi")
+    divided = save(divided.join(_loners(outsiders, test), "id", "left").fillna({"is_loner": False}))
+    more = _verify(_across_blocks(divided, block_weight), texts, test)
     return roots if more.isEmpty() else components(links.unionByName(more))
 
 
@@ -125,30 +131,60 @@ def _within_blocks(seats: DataFrame) -> DataFrame:
     )
 
 
-def _across_blocks(seats: DataFrame, block_weight: int) -> DataFrame:
-    """Tiles in which each block of a hub's outsiders meets each block of all its documents."""
+def _divided_hubs(seats: DataFrame, roots: DataFrame) -> DataFrame:
+    """The seats of hubs with several groups: each one's `label`, and `is_outside` the largest."""
+    seats = save(seats.join(roots, "id", "left").withColumn("label", F.coalesce("root", "id")))
     hubs = save(
         seats.groupBy("hub", "label")
         .agg(F.sum("weight").alias("weight"))
         .groupBy("hub")
-        .agg(
-            F.max_by("label", F.struct("weight", "label")).alias("largest"),
-            F.ceil((F.sum("weight") - F.max("weight")) / block_weight).alias("outside_blocks"),
+        .agg(F.expr("max_by(label, struct(weight, label)) largest"), F.expr("count(*) n_groups"))
+        .where("n_groups > 1")
+    )
+    return seats.join(hubs, "hub").selectExpr(*seats.columns, "label != largest AS is_outside")
+
+
+def _loners(texts: DataFrame, test: SimilarityTest) -> DataFrame:
+    """Each `id` with a greater share of shingles in no other text than a link leaves room for."""
+
+    def shingle(rows: Iterator[tuple]) -> Iterator[tuple]:
+        return ((doc_id, test.shingles(text).view(np.int64)) for doc_id, text in rows)
+
+    room = test.most_unshared
+    return (
+        map_rows(texts, shingle, "id bigint, shingles array<bigint>")
+        .selectExpr("id", "size(shingles) AS n_shingles", "explode(shingles) AS shingle")
+        .groupBy("shingle")
+        .agg(*map(F.expr, ["min(id) id", "max(id) last_id", "min(n_shingles) n_shingles"]))
+        .where("id = last_id")
+        .groupBy("id", "n_shingles")
+        .count()
+        .where(f"count * {room.denominator}BD > n_shingles * {room.numerator}BD")
+        .selectExpr("id", "true AS is_loner")
+    )
+
+
+def _across_blocks(seats: DataFrame, block_weight: int) -> DataFrame:
+    """Tiles in which each block of a hub's outsiders meets each block of those to be found."""
+    seats = seats.selectExpr("*", "NOT (is_outside AND is_loner) AS waits")
+    hubs = save(
+        seats.groupBy("hub").agg(
+            F.expr(f"ceil(sum(weight) FILTER (WHERE is_outside) / {block_weight}) AS n_rows"),
+            F.expr(f"ceil(sum(weight) FILTER (WHERE waits) / {block_weight}) AS n_columns"),
         )
-        .where("outside_blocks > 0")
     )
     seats = seats.join(hubs, "hub")
-    looking = seats.where("label != largest").selectExpr(
+    looking = seats.where("is_outside").selectExpr(
         "*",
-        "pmod(xxhash64(id), outside_blocks) AS tile_row",
-        "explode(sequence(0, n_blocks - 1)) AS tile_column",
-        f"{_LOOKS} AS role",
+        "pmod(xxhash64(id), n_rows) AS tile_row",
+        "explode(sequence(0, n_columns - 1)) AS tile_column",
+        f"IF(is_loner, {_LOOKS | _LOOKS_ABOVE}, {_LOOKS}) AS role",
     )
-    waiting = seats.selectExpr(
+    waiting = seats.where("waits").selectExpr(
         "*",
-        "explode(sequence(0, outside_blocks - 1)) AS tile_row",
-        "pmod(xxhash64(id), n_blocks) AS tile_column",
-        f"IF(label = largest, {_FOUND_BY_ALL}, {_FOUND_FROM_ABOVE}) AS role",
+        "explode(sequence(0, n_rows - 1)) AS tile_row",
+        "pmod(xxhash64(id), n_columns) AS tile_column",
+        f"IF(is_outside, {_FOUND_FROM_ABOVE}, {_FOUND_BY_ALL}) AS role",
     )
     return looking.unionByName(waiting)
 
@@ -175,7 +211,8 @@ def _tile_links(rows: Iterable[tuple], test: SimilarityTest) -> Iterator[tuple[i
     keys = signatures.reshape(len(ids), -1, BAND_HASHES) @ 256 ** np.arange(BAND_HASHES)
     by_all, from_above = roles & _FOUND_BY_ALL > 0, roles & _FOUND_FROM_ABOVE > 0
     for one in np.flatnonzero(roles & _LOOKS):
-        others = np.flatnonzero((by_all | from_above & (ids < ids[one])) & (labels != labels[one]))
+        in_sight = from_above if roles[one] & _LOOKS_ABOVE else from_above & (ids < ids[one])
+        others = np.flatnonzero((by_all | in_sight) & (labels != labels[one]))
         agree = keys[others] == keys[one]
         # A pair is tested only at the hub of the first band on which it agrees.
         leads_here = np.bincount(bands[one], minlength=test.n_bands) > 0

@@ -37,6 +37,11 @@ class SimilarityTest:
         allowed = miss_probability / 2 / len(ends)
         self.least_matches = {end: _least_matches(end, agreement, allowed) for end in ends}
 
+    @property
+    def most_unshared(self) -> Fraction:
+        """The largest share of two similar sets' summed sizes that can lie in only one of them."""
+        return (1 - self._threshold) / (1 + self._threshold)
+
     def shingles(self, text: bytes) -> np.ndarray:
         """The sorted 64-bit hashes of a text's distinct shingles, with A to Z in lower case."""
         words = np.fromiter(map(xxh3_64_intdigest, text.lower().split()), np.uint64)

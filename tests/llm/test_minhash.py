@@ -4,6 +4,7 @@ from itertools import combinations
 import numpy as np
 import pytest
 
+from navlake.llm import minhash
 from navlake.llm.minhash import near_duplicates
 from navlake.llm.queries import text_duplicates
 from navlake.llm.signatures import SimilarityTest
@@ -54,6 +55,27 @@ def test_groups_equal_brute_force_around_the_threshold(spark, width, percent, bl
     assert Counter(map(tuple, found.collect())) == brute_force(rows, width, percent)
 
 
+@pytest.mark.parametrize("template_id", [None, 1, 301])
+def test_a_family_just_below_the_threshold_is_not_compared_with_itself(
+    spark, monkeypatch, template_id
+):
+    # Two fillings have a similarity of 0.83, and each has one of 0.91 to the bare template.
+    template = prose(0, 102)
+    rows = [(2 * seed, f"{template} {prose(seed, 10)}") for seed in range(1, 301)]
+    rows += [(template_id, template), (999, f"{rows[0][1]} more"), rows[5]]
+    sweeps, verify = [], minhash._verify
+
+    def recorded(tiles, *more):
+        sweeps.append(tiles)
+        return verify(tiles, *more)
+
+    monkeypatch.setattr(minhash, "_verify", recorded)
+    found = near_duplicates(documents(spark, rows), 3, 0.85, block_weight=4500)
+    assert Counter(map(tuple, found.collect())) == brute_force(rows, 3, 85)
+    to_be_found = sweeps[1].where(f"is_outside AND role = {minhash._FOUND_FROM_ABOVE}")
+    assert {row.id for row in to_be_found.collect()} <= {2, 999, template_id}
+
+
 def test_pruning_spares_pairs_on_the_threshold_and_drops_distant_ones():
     test, chance = SimilarityTest(3, 0.85, 0.01), np.random.default_rng(0)
     signature = np.zeros(max(test.least_matches), np.uint8)
