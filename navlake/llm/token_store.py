@@ -5,9 +5,11 @@ bit-planes of their ids. Spark's own writer commits the files, so any file syste
 task that runs twice leaves no trace. Shards are numbered in `doc_id` order, with gaps.
 """
 
+import string
 import zlib
 from collections.abc import Callable, Iterable, Iterator, Sequence
 from dataclasses import dataclass
+from itertools import compress
 from pathlib import Path
 
 import numpy as np
@@ -16,6 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
+from tokenizers.models import BPE
 
 from navlake.llm.frames import save, text_bytes, with_offsets
 from navlake.llm.tasks import (
@@ -40,6 +43,9 @@ _SHARD_BITS = 24
 # Positions that are looked up find their shard by the stretch of this many bits that they lie in.
 _STRETCH_BITS = 20
 _WORD_MARK = " \x01 "
+_PUNCTUATION = ".,;:!?"
+# Basic Latin to Latin Extended-A. Unicode normalisation never combines two of these.
+_LATIN_LETTERS = "".join(filter(str.isalpha, map(chr, range(0x180))))
 
 
 @dataclass(frozen=True)
@@ -195,7 +201,11 @@ class _TextEncoder:
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
+        self._model = self._tokenizer.model
         self._cache = WordCache(self._encode_words)
+        spellings = self._letter_spellings()
+        self._letters, self._spellings = set(spellings), str.maketrans(spellings)
+        self._cuts_punctuation = bool(spellings) and self._splits_off_punctuation()
 
     def whole(self, texts: pa.Array) -> pa.Array:
         return pa.array([self._encode(text.decode()) for text in texts.to_pylist()], IDS)
@@ -204,7 +214,8 @@ class _TextEncoder:
         content, offsets = flat_bytes(texts)
         is_space = (content == ord(" ")) | (content == ord("\n"))
         spaced = np.where(is_space, np.uint8(ord(" ")), content)
-        return self._cache.encode(spaced, offsets, is_space)
+        opens_word = is_space | _closes_letters(content) if self._cuts_punctuation else is_space
+        return self._cache.encode(spaced, offsets, opens_word)
 
     def drops_white_space(self) -> bool:
         probe = " One  word,\nthen it's 12 more .\n"
@@ -213,7 +224,43 @@ class _TextEncoder:
     def _encode(self, text: str) -> list[int]:
         return self._tokenizer.encode_batch_fast([text], add_special_tokens=False)[0].ids
 
+    def _pre_tokens(self, text: str) -> list[str]:
+        normalizer, splitter = self._tokenizer.normalizer, self._tokenizer.pre_tokenizer
+        text = normalizer.normalize_str(text) if normalizer else text
+        return [part for part, _ in splitter.pre_tokenize_str(text)] if splitter else [text]
+
+    def _letter_spellings(self) -> dict[str, str]:
+        """What the model is given for each Latin letter that does not split a word."""
+        if not isinstance(self._model, BPE) or any(map(str.isalpha, self._added_tokens())):
+            return {}
+        probes = {letter: self._pre_tokens(f" a{letter}a") for letter in _LATIN_LETTERS}
+        return {
+            letter: parts[0][1:-1]
+            for letter, parts in probes.items()
+            if len(parts) == 1 and parts[0][0] == parts[0][-1] == "a"
+        }
+
+    def _splits_off_punctuation(self) -> bool:
+        added = "".join(self._added_tokens())
+        return all(
+            mark not in added and self._pre_tokens(f"a{mark}b") == ["a", mark, "b"]
+            for mark in _PUNCTUATION
+        )
+
+    def _added_tokens(self) -> list[str]:
+        return [token.content for token in self._tokenizer.get_added_tokens_decoder().values()]
+
     def _encode_words(self, words: Sequence[str]) -> pa.Array:
+        """Words of letters alone skip the library's costly splitting and go to its model."""
+        bare = [word.lstrip(" ") for word in words]
+        is_plain = [*map(self._letters.issuperset, bare)]
+        spelled = (word.translate(self._spellings) for word in compress(bare, is_plain))
+        ids = pa.array([[one.id for one in self._model.tokenize(word)] for word in spelled], IDS)
+        others = [word for word, plain in zip(words, is_plain) if not plain]
+        places = np.argsort(np.argsort(is_plain, kind="stable"))
+        return pa.concat_arrays([self._encode_marked(others), ids]).take(places)
+
+    def _encode_marked(self, words: Sequence[str]) -> pa.Array:
         """Encode the words in one call with a mark after each, unless the marks are ambiguous."""
         mark = self._encode(_WORD_MARK)
         ids = np.array(self._encode(_WORD_MARK.join([*words, ""])), np.int32)
@@ -222,3 +269,12 @@ class _TextEncoder:
             return pa.array(map(self._encode, words), IDS)
         bounds = np.append(0, marks - np.arange(len(words))).astype(np.int32)
         return pa.ListArray.from_arrays(bounds, np.delete(ids, marks))
+
+
+def _closes_letters(content: np.ndarray) -> np.ndarray:
+    """Whether each byte is punctuation that directly follows an ASCII letter."""
+    closes = np.zeros(len(content), bool)
+    for mark in _PUNCTUATION.encode():
+        closes[1:] |= content[1:] == mark
+    closes[1:] &= (content[:-1] | 0x20) - np.uint8(ord("a")) < len(string.ascii_lowercase)
+    return closes

@@ -11,7 +11,7 @@ from tokenizers import Tokenizer
 
 from navlake.llm.queries import WORD_TOKENIZER, token_store_round_trip
 from navlake.llm.tasks import flat_bytes
-from navlake.llm.token_store import TokenStore
+from navlake.llm.token_store import TokenStore, _TextEncoder
 from navlake.llm.wavelet import WaveletMatrix
 from navlake.llm.word_cache import IDS, WordCache, tokenizer_file
 from tests.llm.corpus import ODD_TEXTS, documents, prose, sample_rows
@@ -67,6 +67,16 @@ def test_a_full_word_cache_forgets_without_changing_results():
         assert ids.to_pylist() == [[*text.encode()] for text in texts]
 
 
+def test_encoding_by_words_equals_encoding_whole_texts():
+    encoder = _TextEncoder(tokenizer_file(WORD_TOKENIZER).read_text(encoding="utf-8"))
+    parts = [*" \n.,;:!?'aAstzZ1" * 12, *map(chr, range(1, 0x180)), *"Σς字😀\u0301\u0308\u0338" * 6]
+    parts += ["<|endoftext|>", "<|ENDOFTEXT|>", "'ll", "'re", "word"] * 6
+    chance = np.random.default_rng(0)
+    texts = ["".join(parts[at] for at in row) for row in chance.choice(len(parts), (5000, 12))]
+    texts = pa.array([*texts, "", "a", ".", "a"], pa.binary())
+    assert encoder.by_words(texts).equals(encoder.whole(texts))
+
+
 def test_documents_come_back_from_compressed_files(store):
     expected = library_rows(ROWS)
     assert stored_rows(store.documents()) == expected
