@@ -18,7 +18,14 @@ import numpy as np
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from navlake.llm.frames import first_places, later_places, merged_spans, save, text_bytes
+from navlake.llm.frames import (
+    first_places,
+    later_places,
+    lookup_side,
+    merged_spans,
+    save,
+    text_bytes,
+)
 from navlake.llm.run_length_index import RunLengthIndex
 from navlake.llm.stretches import gram_lengths, shared_stretches
 from navlake.llm.tasks import chunks, map_rows
@@ -50,7 +57,7 @@ def remove_repeats(docs: DataFrame, length: int = 100, shard_bytes: int = 1 << 2
         raise ValueError(f"length must be at least 8, not {length}")
     texts = text_bytes(docs)
     marked = reduce(DataFrame.unionByName, _repeated_spans(texts.dropna(), length, shard_bytes))
-    return texts.join(save(merged_spans(marked)), "doc_id", "left").selectExpr(
+    return texts.join(lookup_side(save(merged_spans(marked))), "doc_id", "left").selectExpr(
         "doc_id",
         "CAST(length(text) AS BIGINT) AS n_bytes",
         "coalesce(spans, array()) AS spans",
@@ -85,14 +92,14 @@ def _to_index(distinct: DataFrame, passages: DataFrame, shard_bytes: int) -> Dat
         .where("can_match")
     )
     texts = passages.selectExpr("doc_id", "start AS passage_start", "content AS text")
-    return (
+    wanted = (
         places.join(anchors, "anchor")
         .repartition("doc_id")
         .groupBy("doc_id", "passage_start")
         .agg(F.expr("collect_list(struct(anchor, is_hot, start, end)) AS wanted"))
-        .join(texts, ["doc_id", "passage_start"])
-        .selectExpr("doc_id", f"inline({_CUT_OUT})")
     )
+    asked = texts.join(lookup_side(wanted), ["doc_id", "passage_start"])
+    return asked.selectExpr("doc_id", f"inline({_CUT_OUT})")
 
 
 def _indexed_matches(contents: DataFrame, length: int, fill_bytes: int) -> DataFrame:
