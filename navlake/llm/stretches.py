@@ -11,9 +11,11 @@ from itertools import groupby
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 from xxhash import xxh3_64_intdigest
 
 from navlake.llm.tasks import BATCH_BYTES, byte_strings, chunks, offsets_of
+from navlake.session import MAX_PARTITIONS
 
 _COLUMNS = {
     "anchor": ("bigint", "<i8"),
@@ -33,6 +35,7 @@ _STRETCH_WINDOWS = 128
 _WINDOWS_AT_ONCE = 1 << 16
 _JOINED_BYTES = 1 << 15
 _BATCH_STRETCHES = 1 << 17
+_BUCKETS_PER_TASK = 6
 
 
 def gram_lengths(length: int) -> Iterator[int]:
@@ -55,9 +58,12 @@ def shared_stretches(passages: DataFrame, length: int, gram: int, bucket_bytes:
     whether the anchor recurs close by.
 
     Most stretches turn out to be alone, so they are shuffled in packs and only the others become
-    rows. Anchors meet in buckets, of which there is one for every `bucket_bytes` of text.
+    rows. Anchors meet in buckets, of which there is one for every `bucket_bytes` of text. Buckets
+    are dealt to tasks in turn, since hashing so few keys would give some tasks twice their share.
     """
     n_buckets = (passages.selectExpr("sum(length(content))").first()[0] or 0) // bucket_bytes + 1
+    n_cores = passages.sparkSession.sparkContext.defaultParallelism
+    n_tasks = min(max(n_cores, n_buckets // _BUCKETS_PER_TASK + 1), MAX_PARTITIONS)
 
     def pack(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         joined = chunks(_parts(batches, length), lambda part: len(part[-1]), _JOINED_BYTES)
@@ -75,7 +81,7 @@ def shared_stretches(passages: DataFrame, length: int, gram: int, bucket_bytes:
         passages.select("doc_id", "start", "content")
         .sortWithinPartitions("doc_id", "start")
         .mapInArrow(pack, "bucket bigint, pack binary")
-        .repartition("bucket")
+        .repartitionById(n_tasks, (F.col("bucket") % n_tasks).cast("int"))
         .sortWithinPartitions("bucket")
         .mapInArrow(sift, _SCHEMA)
     )
