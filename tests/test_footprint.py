@@ -10,10 +10,12 @@ from pyspark.sql import DataFrameWriter
 
 from navlake.operators.series import current_prices, with_growth
 from navlake.plans import daily, exports
-from navlake.session import RELEASE_SHUFFLES
+from navlake.queries import QUERIES
+from navlake.session import RELEASE_SHUFFLES, setting
+from navlake.settings import WRITE_ROWS
 from navlake.sources.inputs import Inputs
 from navlake.sources.warehouse import Warehouse
-from tests.support import write_inputs
+from tests.support import assert_same_rows, by_definition, write_inputs
 
 DAYS = [date(2019, 6, 1) + timedelta(age) for age in range(40)]
 FUNDS = ["000001", "000002", "000003"]
@@ -63,3 +65,13 @@ def test_an_import_leaves_no_shuffled_copy_of_its_tables(spark, data_dir, tmp_pa
     assert not any(last_write[table].shuffles_computed_rows for table in RANK_TABLES)
     assert all(write.releases_shuffles for write in last_write.values())
     assert spark.conf.get(RELEASE_SHUFFLES) == "false"
+
+
+def assert_as_defined(spark, name: str, data_dir: str) -> None:
+    assert_same_rows(QUERIES[name](spark, data_dir), by_definition(name, data_dir))
+
+
+def test_updated_ranks_are_written_where_they_are_computed(spark, data_dir, last_write):
+    with setting(spark, WRITE_ROWS.key, "200"):
+        assert_as_defined(spark, "ranks_update", data_dir)
+    assert [last_write[table] for table in RANK_TABLES] == [Write(False, True)] * 2
