@@ -5,6 +5,7 @@ from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
@@ -15,7 +16,7 @@ from navlake.session import RELEASE_SHUFFLES, setting
 from navlake.settings import WRITE_ROWS
 from navlake.sources.inputs import Inputs
 from navlake.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_definition, write_inputs
+from tests.support import assert_same_rows, by_definition, data_files, frame, write_inputs
 
 DAYS = [date(2019, 6, 1) + timedelta(age) for age in range(40)]
 FUNDS = ["000001", "000002", "000003"]
@@ -75,3 +76,14 @@ def test_updated_ranks_are_written_where_they_are_computed(spark, data_dir, last
     with setting(spark, WRITE_ROWS.key, "200"):
         assert_as_defined(spark, "ranks_update", data_dir)
     assert [last_write[table] for table in RANK_TABLES] == [Write(False, True)] * 2
+
+
+def test_ranks_that_move_little_take_under_a_byte_each(spark, tmp_path):
+    ranks = Warehouse(spark, str(tmp_path)).return_ranks
+    keys = [(f"{fund:06}", day) for fund in range(100) for day in DAYS[:30]]
+    rows = [("bond", *key, *[100_000 + at + at % 3, 0.5] * 9) for at, key in enumerate(keys)]
+    ranks.overwrite(frame(spark, rows, ranks.schema))
+    groups = (pq.read_metadata(file).row_group(0).to_dict() for file in data_files(tmp_path))
+    columns = (column for group in groups for column in group["columns"])
+    sizes = [c["total_compressed_size"] for c in columns if c["path_in_schema"] == "ret_7d_rank"]
+    assert 0 < sum(sizes) < len(rows)
