@@ -35,6 +35,8 @@ _CODE_LEVELS = 2**15 - 1
 _SLACK = 1e-4
 # The slice number of a block that is compared with itself.
 _OWN = -1
+# Rows of a tile that are worked on at once where each can be judged alone.
+_STRIP_ROWS = 128
 
 
 class Tile(NamedTuple):
@@ -87,11 +89,11 @@ def nearest(vectors: DataFrame, group: Sequence[str], count: int) -> DataFrame:
         return np.nonzero(better | (tied & (tied.cumsum(axis=1, dtype=np.int32) <= room)))
 
     blocks = assign_blocks(vectors, group)
-    matches = _compare_within(blocks, group, pick)
+    matches = _compare_within(blocks, group, pick, _STRIP_ROWS)
     if "code" in blocks.columns:
         matches = materialize(matches)
         visits = visits_for_nearest(blocks, group, matches, count)
-        matches = matches.unionByName(_compare_visitors(blocks, visits, group, pick))
+        matches = matches.unionByName(_compare_visitors(blocks, visits, group, pick, _STRIP_ROWS))
     best_first = Window.partitionBy(*group, "id").orderBy(
         F.expr(f"rint(correlation * {10**TIE_DECIMALS})").desc(), "other_id"
     )
@@ -182,6 +184,26 @@ def visits_for_nearest(
     return hopeful.select(*group, "id", "host")
 
 
+def pick_matches(
+    rows: np.ndarray, columns: np.ndarray, same_block: bool, pick: Picker, strip_rows: int | None
+) -> tuple[np.ndarray, ...]:
+    """The row positions, column positions and correlations that `pick` chooses.
+
+    A picker that judges each row alone can be shown `strip_rows` rows at a time. The whole product
+    is then never held.
+    """
+    found = []
+    for strip in _strips(len(rows), strip_rows or len(rows)):
+        correlations = rows[strip] @ columns.T
+        row, column = pick(Tile(correlations, same_block))
+        found.append((row + strip.start, column, correlations[row, column]))
+    return tuple(map(np.concatenate, zip(*found)))
+
+
+def _strips(n_rows: int, size: int) -> list[slice]:
+    return [slice(start, start + size) for start in range(0, n_rows, size)]
+
+
 def _search_within(
     vectors: DataFrame, group: Sequence[str], min_correlation: float, pick: Picker
 ) -> DataFrame:
@@ -203,9 +225,12 @@ def _bounds(tiles: DataFrame, group: Sequence[str], floor: float, count: int) ->
 
     def one_side(own: pa.Table, other: pa.Table, products: np.ndarray) -> pa.Table:
         margins, others = own["margin"].to_numpy(), other["margin"].to_numpy().astype(np.float32)
-        at_most = (products + others).max(axis=1) + margins
         kept = min(count, len(other))
-        at_least = np.partition(products - others, -kept, axis=1)[:, -kept:] - margins[:, None]
+        at_most, at_least = np.empty(len(own)), np.empty((len(own), kept))
+        for strip in _strips(len(own), _STRIP_ROWS):
+            at_most[strip] = (products[strip] + others).max(axis=1) + margins[strip]
+            best = np.partition(products[strip] - others, -kept, axis=1)[:, -kept:]
+            at_least[strip] = best - margins[strip, None]
         bounded = own.select(named).append_column("at_most", [at_most])
         return bounded.append_column("at_least", [list(at_least)]).filter(at_most >= floor)
 
@@ -226,15 +251,21 @@ def _bounds(tiles: DataFrame, group: Sequence[str], floor: float, count: int) ->
     return tiles.groupBy(*group, "lower", "upper").applyInArrow(bound_tile, shape.schema)
 
 
-def _compare_within(blocks: DataFrame, group: Sequence[str], pick: Picker) -> DataFrame:
+def _compare_within(
+    blocks: DataFrame, group: Sequence[str], pick: Picker, strip_rows: int | None = None
+) -> DataFrame:
     members = blocks.selectExpr(
         *group, "id", "vector", "block AS host", f"{_OWN}L AS slice", "true AS is_row"
     )
-    return _compare(members, group, pick)
+    return _compare(members, group, pick, strip_rows)
 
 
 def _compare_visitors(
-    blocks: DataFrame, visits: DataFrame, group: Sequence[str], pick: Picker
+    blocks: DataFrame,
+    visits: DataFrame,
+    group: Sequence[str],
+    pick: Picker,
+    strip_rows: int | None = None,
 ) -> DataFrame:
     """Compare each block with its visitors, a slice of about a block's size at a time."""
     visits, host = materialize(visits), [*group, "host"]
@@ -251,10 +282,12 @@ def _compare_visitors(
         .join(slices, host)
         .selectExpr(*host, "id", "vector", "explode(sequence(0, n - 1)) AS slice", "false is_row")
     )
-    return _compare(rows.unionByName(columns), group, pick)
+    return _compare(rows.unionByName(columns), group, pick, strip_rows)
 
 
-def _compare(members: DataFrame, group: Sequence[str], pick: Picker) -> DataFrame:
+def _compare(
+    members: DataFrame, group: Sequence[str], pick: Picker, strip_rows: int | None
+) -> DataFrame:
     def compare_tile(key: tuple, tile: pa.Table) -> pa.Table:
         tile = tile.sort_by("id")
         same_block = key[-1].as_py() == _OWN
@@ -262,13 +295,13 @@ def _compare(members: DataFrame, group: Sequence[str], pick: Picker) -> DataFram
         rows, columns = (tile, tile) if same_block else (tile.filter(is_row), tile.filter(~is_row))
         if not len(rows):
             return pa.table({})
-        correlations = to_matrix(rows["vector"]) @ to_matrix(columns["vector"]).T
-        row, column = pick(Tile(correlations, same_block))
+        matrices = to_matrix(rows["vector"]), to_matrix(columns["vector"])
+        row, column, correlations = pick_matches(*matrices, same_block, pick, strip_rows)
         return (
             rows.select([*group, "id"])
             .take(row)
             .append_column("other_id", columns["id"].take(column))
-            .append_column("correlation", [np.clip(correlations[row, column], -1, 1)])
+            .append_column("correlation", [np.clip(correlations, -1, 1)])
         )
 
     found = members.selectExpr(*group, "id", "id AS other_id", "double(NULL) AS correlation")

@@ -1,15 +1,19 @@
 """What the jobs ask of disk and memory beyond the tables that they keep."""
 
 import re
+import tracemalloc
 from datetime import date, datetime, timedelta
 from pathlib import Path
 from typing import NamedTuple
 
+import numpy as np
 import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import DataFrameWriter
 
+from navlake.operators.matrices import to_bytes
 from navlake.operators.series import current_prices, with_growth
+from navlake.operators.similarity import nearest, pick_matches
 from navlake.plans import daily, exports
 from navlake.queries import QUERIES
 from navlake.session import RELEASE_SHUFFLES, setting
@@ -87,3 +91,31 @@ def test_ranks_that_move_little_take_under_a_byte_each(spark, tmp_path):
     columns = (column for group in groups for column in group["columns"])
     sizes = [c["total_compressed_size"] for c in columns if c["path_in_schema"] == "ret_7d_rank"]
     assert 0 < sum(sizes) < len(rows)
+
+
+def unit_vectors(count: int) -> np.ndarray:
+    vectors = np.random.default_rng(0).standard_normal((count, 8))
+    return vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
+
+
+def test_matches_are_picked_without_holding_the_whole_product():
+    def best(tile):
+        return np.arange(len(tile.correlations)), tile.correlations.argmax(axis=1)
+
+    vectors = unit_vectors(2000)
+    tracemalloc.start()
+    rows, columns, _ = pick_matches(vectors, vectors, True, best, 128)
+    _, peak = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert list(rows) == list(columns) == list(range(2000))
+    assert peak < (vectors @ vectors.T).nbytes / 4
+
+
+def test_nearest_is_exact_in_blocks_of_several_strips(spark, limits):
+    limits(1000, 200)
+    vectors = unit_vectors(500)
+    rows = [("bond", f"{at:06}", to_bytes(vector)) for at, vector in enumerate(vectors)]
+    given = spark.createDataFrame(rows, "category string, id string, vector binary")
+    found = nearest(given, ["category"], 3).orderBy("id", "place").collect()
+    expected = np.argsort(-vectors @ vectors.T, axis=1)[:, :3]
+    assert [int(row.other_id) for row in found] == list(expected.ravel())
