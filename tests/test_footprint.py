@@ -24,6 +24,7 @@ from tests.support import assert_same_rows, by_definition, data_files, frame, wr
 
 DAYS = [date(2019, 6, 1) + timedelta(age) for age in range(40)]
 FUNDS = ["000001", "000002", "000003"]
+METRIC_TABLES = ["returns", "variances", "positive_rates"]
 RANK_TABLES = ["return_ranks", "variance_ranks"]
 
 
@@ -119,3 +120,9 @@ def test_nearest_is_exact_in_blocks_of_several_strips(spark, limits):
     found = nearest(given, ["category"], 3).orderBy("id", "place").collect()
     expected = np.argsort(-vectors @ vectors.T, axis=1)[:, :3]
     assert [int(row.other_id) for row in found] == list(expected.ravel())
+
+
+def test_loaded_metrics_are_written_where_they_are_computed(spark, data_dir, last_write):
+    with setting(spark, WRITE_ROWS.key, "40"):
+        assert_as_defined(spark, "metrics_full_load", data_dir)
+    assert not any(last_write[table].shuffles_computed_rows for table in METRIC_TABLES)
