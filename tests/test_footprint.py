@@ -16,8 +16,8 @@ from navlake.operators.series import current_prices, with_growth
 from navlake.operators.similarity import nearest, pick_matches
 from navlake.plans import daily, exports
 from navlake.queries import QUERIES
-from navlake.session import RELEASE_SHUFFLES, setting
-from navlake.settings import WRITE_ROWS
+from navlake.session import INITIAL_PARTITIONS, RELEASE_SHUFFLES, TASK_SIZES, setting
+from navlake.settings import TASK_BYTES, WRITE_ROWS
 from navlake.sources.inputs import Inputs
 from navlake.sources.warehouse import Warehouse
 from tests.support import assert_same_rows, by_definition, data_files, frame, write_inputs
@@ -126,3 +126,25 @@ def test_loaded_metrics_are_written_where_they_are_computed(spark, data_dir, las
     with setting(spark, WRITE_ROWS.key, "40"):
         assert_as_defined(spark, "metrics_full_load", data_dir)
     assert not any(last_write[table].shuffles_computed_rows for table in METRIC_TABLES)
+
+
+HISTORY_READERS = [
+    "ewma_volatility",
+]
+
+
+@pytest.mark.parametrize("name", HISTORY_READERS)
+def test_a_large_history_gives_more_tasks_instead_of_larger_ones(spark, data_dir, name):
+    history = Path(data_dir, "nav_history.parquet")
+    task_bytes = sum(file.stat().st_size for file in data_files(history)) // 4
+    scan_size, shuffle_size = TASK_SIZES
+    with (
+        setting(spark, scan_size, "128MB"),
+        setting(spark, shuffle_size, "64m"),
+        setting(spark, INITIAL_PARTITIONS, "8"),
+        setting(spark, TASK_BYTES.key, str(task_bytes)),
+    ):
+        QUERIES[name](spark, data_dir)
+        assert spark.read.parquet(str(history)).rdd.getNumPartitions() >= 4
+        assert spark.conf.get(shuffle_size) == str(task_bytes)
+        assert spark.conf.get(INITIAL_PARTITIONS) == "32"
