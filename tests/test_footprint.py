@@ -14,6 +14,7 @@ from pyspark.sql import DataFrameWriter
 from navlake.operators.matrices import to_bytes
 from navlake.operators.series import current_prices, with_growth
 from navlake.operators.similarity import nearest, pick_matches
+from navlake.operators.watermarks import recent_prices
 from navlake.plans import daily, exports
 from navlake.queries import QUERIES
 from navlake.session import INITIAL_PARTITIONS, RELEASE_SHUFFLES, TASK_SIZES, setting
@@ -148,3 +149,17 @@ def test_a_large_history_gives_more_tasks_instead_of_larger_ones(spark, data_dir
         assert spark.read.parquet(str(history)).rdd.getNumPartitions() >= 4
         assert spark.conf.get(shuffle_size) == str(task_bytes)
         assert spark.conf.get(INITIAL_PARTITIONS) == "32"
+
+
+def test_appended_metrics_are_not_shuffled(spark, data_dir, last_write):
+    assert_as_defined(spark, "metrics_update", data_dir)
+    assert not any(last_write[table].shuffles_computed_rows for table in METRIC_TABLES)
+
+
+def test_many_series_far_behind_do_not_widen_the_lookback_of_the_rest(spark, data_dir):
+    marks = zip(FUNDS, [DAYS[0], DAYS[-2], DAYS[-2]])
+    schema = "category string, fund string, watermark date, first_date date"
+    due = frame(spark, [("bond", *mark, DAYS[0]) for mark in marks], schema)
+    prices = recent_prices(current_prices(Inputs(spark, data_dir).nav_history), due, 7)
+    counts = dict(prices.groupBy("fund").count().collect())
+    assert counts == {"000001": 40, "000002": 30, "000003": 30}
