@@ -287,8 +287,9 @@ def _rank_history(spark: SparkSession, data_dir: str, table: str) -> DataFrame:
     history, ranking = inputs.nav_history, ranks.RANKINGS[table]
     series = metrics.measured_series(series_spans(history))
     measured = metrics.series_metrics(current_prices(history), series, [ranking.source])
-    warehouse.daily[table].overwrite(ranking.rank(measured, max_peers=series.count()))
-    return warehouse.daily[table].read()
+    stored, peers = warehouse.daily[table], dict(series.groupBy("category").count().collect())
+    stored.overwrite(ranking.rank_for(stored, measured, peers), arranged=True)
+    return stored.read()
 
 
 def _export_and_profile(spark: SparkSession, tables: dict[str, DataFrame]) -> DataFrame:

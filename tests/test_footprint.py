@@ -163,3 +163,10 @@ def test_many_series_far_behind_do_not_widen_the_lookback_of_the_rest(spark, dat
     prices = recent_prices(current_prices(Inputs(spark, data_dir).nav_history), due, 7)
     counts = dict(prices.groupBy("fund").count().collect())
     assert counts == {"000001": 40, "000002": 30, "000003": 30}
+
+
+@pytest.mark.parametrize("table", ["variance_ranks"])
+def test_loaded_ranks_are_written_where_they_are_computed(spark, data_dir, last_write, table):
+    with setting(spark, WRITE_ROWS.key, "200"):
+        assert_as_defined(spark, f"{table}_full_load", data_dir)
+    assert not last_write[table].shuffles_computed_rows
