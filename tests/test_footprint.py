@@ -165,7 +165,7 @@ def test_many_series_far_behind_do_not_widen_the_lookback_of_the_rest(spark, dat
     assert counts == {"000001": 40, "000002": 30, "000003": 30}
 
 
-@pytest.mark.parametrize("table", ["variance_ranks"])
+@pytest.mark.parametrize("table", RANK_TABLES)
 def test_loaded_ranks_are_written_where_they_are_computed(spark, data_dir, last_write, table):
     with setting(spark, WRITE_ROWS.key, "200"):
         assert_as_defined(spark, f"{table}_full_load", data_dir)
