@@ -15,7 +15,7 @@ from navlake.operators.matrices import to_bytes
 from navlake.operators.series import current_prices, with_growth
 from navlake.operators.similarity import nearest, pick_matches
 from navlake.operators.watermarks import recent_prices
-from navlake.plans import daily, exports
+from navlake.plans import daily, exports, metrics
 from navlake.queries import QUERIES
 from navlake.session import INITIAL_PARTITIONS, RELEASE_SHUFFLES, TASK_SIZES, setting
 from navlake.settings import TASK_BYTES, WRITE_ROWS
@@ -170,3 +170,11 @@ def test_loaded_ranks_are_written_where_they_are_computed(spark, data_dir, last_
     with setting(spark, WRITE_ROWS.key, "200"):
         assert_as_defined(spark, f"{table}_full_load", data_dir)
     assert not last_write[table].shuffles_computed_rows
+
+
+def test_all_returns_are_written_where_they_are_computed(spark, data_dir, tmp_path, last_write):
+    history = Inputs(spark, data_dir).nav_history
+    returns = metrics.returns_table(spark, str(tmp_path / "returns"))
+    metrics.load_returns(returns, history)
+    assert not last_write["returns"].shuffles_computed_rows
+    assert_same_rows(returns.read(), metrics.all_returns(current_prices(history)))
