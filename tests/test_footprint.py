@@ -178,3 +178,8 @@ def test_all_returns_are_written_where_they_are_computed(spark, data_dir, tmp_pa
     metrics.load_returns(returns, history)
     assert not last_write["returns"].shuffles_computed_rows
     assert_same_rows(returns.read(), metrics.all_returns(current_prices(history)))
+
+
+def test_finding_pending_dates_shuffles_no_table_to_write_it(spark, data_dir, last_write):
+    assert_as_defined(spark, "pending_rank_dates", data_dir)
+    assert set(last_write.values()) == {Write(False, True)}
