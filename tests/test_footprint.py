@@ -132,6 +132,7 @@ def test_loaded_metrics_are_written_where_they_are_computed(spark, data_dir, las
 HISTORY_READERS = [
     "ewma_volatility",
     "nav_table_compaction",
+    "legacy_table_export",
 ]
 
 
