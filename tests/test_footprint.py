@@ -133,6 +133,7 @@ HISTORY_READERS = [
     "ewma_volatility",
     "nav_table_compaction",
     "legacy_table_export",
+    "stale_price_runs",
 ]
 
 
