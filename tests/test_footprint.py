@@ -134,6 +134,7 @@ HISTORY_READERS = [
     "nav_table_compaction",
     "legacy_table_export",
     "stale_price_runs",
+    "approx_growth_quantiles",
 ]
 
 
