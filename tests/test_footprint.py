@@ -135,6 +135,7 @@ HISTORY_READERS = [
     "legacy_table_export",
     "stale_price_runs",
     "approx_growth_quantiles",
+    "category_index",
 ]
 
 
