@@ -136,6 +136,7 @@ HISTORY_READERS = [
     "stale_price_runs",
     "approx_growth_quantiles",
     "category_index",
+    "daily_growth",
 ]
 
 
