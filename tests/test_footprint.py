@@ -137,6 +137,7 @@ HISTORY_READERS = [
     "approx_growth_quantiles",
     "category_index",
     "daily_growth",
+    "dividend_events",
 ]
 
 
