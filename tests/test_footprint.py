@@ -138,6 +138,7 @@ HISTORY_READERS = [
     "category_index",
     "daily_growth",
     "dividend_events",
+    "garch_volatility",
 ]
 
 
