@@ -139,6 +139,7 @@ HISTORY_READERS = [
     "daily_growth",
     "dividend_events",
     "garch_volatility",
+    "holding_period_outcomes",
 ]
 
 
