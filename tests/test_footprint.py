@@ -140,6 +140,7 @@ HISTORY_READERS = [
     "dividend_events",
     "garch_volatility",
     "holding_period_outcomes",
+    "impute_acc_nav",
 ]
 
 
