@@ -21,7 +21,15 @@ from navlake.session import INITIAL_PARTITIONS, RELEASE_SHUFFLES, TASK_SIZES, se
 from navlake.settings import TASK_BYTES, WRITE_ROWS
 from navlake.sources.inputs import Inputs
 from navlake.sources.warehouse import Warehouse
-from tests.support import assert_same_rows, by_definition, data_files, frame, write_inputs
+from tests.support import (
+    assert_same_rows,
+    by_definition,
+    catalog_text,
+    data_files,
+    frame,
+    payload,
+    write_inputs,
+)
 
 DAYS = [date(2019, 6, 1) + timedelta(age) for age in range(40)]
 FUNDS = ["000001", "000002", "000003"]
@@ -193,3 +201,17 @@ def test_all_returns_are_written_where_they_are_computed(spark, data_dir, tmp_pa
 def test_finding_pending_dates_shuffles_no_table_to_write_it(spark, data_dir, last_write):
     assert_as_defined(spark, "pending_rank_dates", data_dir)
     assert set(last_write.values()) == {Write(False, True)}
+
+
+def test_a_guarded_load_shuffles_neither_metrics_nor_ranks(spark, tmp_path, last_write):
+    # The downloads are made up for the test.
+    catalog = [(1, DAYS[-1], catalog_text((fund, "Fund", "QDII") for fund in FUNDS))]
+    files = [
+        (at, fund, datetime(2019, 12, 31), payload([(day, 1, worth(fund, day)) for day in DAYS]))
+        for at, fund in enumerate(FUNDS)
+    ]
+    inputs = Inputs(spark, write_inputs(tmp_path / "in", catalog_files=catalog, nav_files=files))
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    daily.first_load(warehouse, inputs.catalog_files, inputs.nav_files, inputs.fund_types)
+    assert warehouse.return_ranks.read().count() == len(FUNDS) * (len(DAYS) - 7)
+    assert not any(last_write[name].shuffles_computed_rows for name in METRIC_TABLES + RANK_TABLES)
