@@ -48,6 +48,17 @@ def test_ties_take_the_highest_rank_and_nulls_none(spark):
     ]
 
 
+@pytest.mark.parametrize("batch_rows", ["7", "10000"])
+def test_ranks_beside_keys_alone_are_the_same_ranks(spark, either_way, batch_rows):
+    odd = "SELECT NULL, col1, double(col2) FROM VALUES ('a', 'nan'), ('b', 'nan'), ('c', 'inf')"
+    rows = frame(spark, scattered_values(), VALUES_SCHEMA).union(spark.sql(odd))
+    measures = {"up": "value", "down": "-value"}
+    expected = rank_among_peers(rows, ["category"], measures).drop("value").collect()
+    with setting(spark, "spark.sql.execution.arrow.maxRecordsPerBatch", batch_rows):
+        found = rank_among_peers(rows, ["category"], measures, keys_only=True).collect()
+    assert sorted(found, key=str) == sorted(expected, key=str)
+
+
 def test_ranks_match_pandas(spark, either_way):
     rows = frame(spark, scattered_values(), VALUES_SCHEMA)
     ranked = to_pandas(rank_among_peers(rows, ["category"], {"value": "value"}))
