@@ -12,12 +12,13 @@ import pytest
 from pyspark.sql import DataFrameWriter
 
 from navlake.operators.matrices import to_bytes
+from navlake.operators.payloads import newest_files, skip_older_files
 from navlake.operators.series import current_prices, with_growth
 from navlake.operators.similarity import nearest, pick_matches
 from navlake.operators.watermarks import recent_prices
-from navlake.plans import daily, exports, metrics
+from navlake.plans import daily, exports, metrics, nav
 from navlake.queries import QUERIES
-from navlake.session import INITIAL_PARTITIONS, RELEASE_SHUFFLES, TASK_SIZES, setting
+from navlake.session import BATCH_SIZES, INITIAL_PARTITIONS, RELEASE_SHUFFLES, TASK_SIZES, setting
 from navlake.settings import TASK_BYTES, WRITE_ROWS
 from navlake.sources.inputs import Inputs
 from navlake.sources.warehouse import Warehouse
@@ -215,3 +216,57 @@ def test_a_guarded_load_shuffles_neither_metrics_nor_ranks(spark, tmp_path, last
     daily.first_load(warehouse, inputs.catalog_files, inputs.nav_files, inputs.fund_types)
     assert warehouse.return_ranks.read().count() == len(FUNDS) * (len(DAYS) - 7)
     assert not any(last_write[name].shuffles_computed_rows for name in METRIC_TABLES + RANK_TABLES)
+
+
+@pytest.fixture
+def downloads(spark, tmp_path) -> Inputs:
+    """Three downloads of each fund, made up for the tests. The last two tie in time."""
+    files = [
+        (10 * int(fund) + at, fund, datetime(2019, 12, day), payload([(DAYS[0], 1, 1 + at)]))
+        for fund in FUNDS
+        for at, day in enumerate([30, 31, 31])
+    ]
+    listed = [(fund, "Fund", 12) for fund in FUNDS]
+    return Inputs(spark, write_inputs(tmp_path / "in", nav_files=files, fund_list=listed))
+
+
+def test_a_load_sorts_only_the_newest_downloads(spark, downloads, tmp_path, monkeypatch):
+    offered = []
+
+    def record(files):
+        offered.extend(row.file_id for row in files.collect())
+        return newest_files(files)
+
+    monkeypatch.setattr(nav, "newest_files", record)
+    warehouse = Warehouse(spark, str(tmp_path / "out"))
+    nav.load_nav(warehouse, downloads.nav_files, downloads.listed)
+    assert sorted(offered) == [12, 22, 32]
+    assert [row.acc_worth for row in warehouse.nav.read().collect()] == [3, 3, 3]
+
+
+def test_a_load_holds_few_downloads_at_a_time(spark, downloads, tmp_path, monkeypatch):
+    def batch_sizes() -> list[int]:
+        return [int(spark.conf.get(key)) for key in BATCH_SIZES]
+
+    before, during = batch_sizes(), []
+    monkeypatch.setattr(DataFrameWriter, "save", lambda *_, **__: during.extend(batch_sizes()))
+    nav.load_nav(Warehouse(spark, str(tmp_path / "out")), downloads.nav_files, downloads.listed)
+    assert max(during) < 100 and batch_sizes() == before
+
+
+def test_no_download_is_skipped_if_the_newest_are_too_many_to_broadcast(spark, limits):
+    limits(1)
+    files = spark.range(20).selectExpr("id AS file_id", "id % 10 AS fund", "0 AS fetched_at")
+    assert skip_older_files(files) is files
+
+
+def test_many_downloads_give_more_tasks_instead_of_larger_ones(spark, downloads):
+    stored = data_files(Path(downloads.location, "nav_files.parquet"))
+    scan_size, shuffle_size = TASK_SIZES
+    with (
+        setting(spark, scan_size, "128MB"),
+        setting(spark, shuffle_size, "64m"),
+        setting(spark, INITIAL_PARTITIONS, "8"),
+        setting(spark, TASK_BYTES.key, str(sum(file.stat().st_size for file in stored) // 4)),
+    ):
+        assert downloads.nav_files.rdd.getNumPartitions() >= 4
