@@ -17,18 +17,23 @@ from navlake.operators.series import current_prices, with_growth
 from navlake.operators.similarity import nearest, pick_matches
 from navlake.operators.watermarks import recent_prices
 from navlake.plans import daily, exports, metrics, nav
+from navlake.plans.ranks import RANKINGS, load_ranks
 from navlake.queries import QUERIES
 from navlake.session import BATCH_SIZES, INITIAL_PARTITIONS, RELEASE_SHUFFLES, TASK_SIZES, setting
 from navlake.settings import TASK_BYTES, WRITE_ROWS
+from navlake.sources import series_tables
 from navlake.sources.inputs import Inputs
+from navlake.sources.tables import BY_MONTH, Table
 from navlake.sources.warehouse import Warehouse
 from tests.support import (
+    Stopped,
     assert_same_rows,
     by_definition,
     catalog_text,
     data_files,
     frame,
     payload,
+    stopping,
     write_inputs,
 )
 
@@ -204,6 +209,88 @@ def test_finding_pending_dates_shuffles_no_table_to_write_it(spark, data_dir, la
     assert set(last_write.values()) == {Write(False, True)}
 
 
+def year_end_returns(spark, schema: str):
+    """Returns with ties and nulls, made up for the tests, in two categories and two years."""
+    rows = [
+        (category, fund, day, *[worth(fund, day)] * 8, None if fund == FUNDS[0] else 1.0)
+        for category in ("bond", "qdii")
+        for fund in FUNDS
+        for day in (date(2018, 12, 28) + timedelta(age) for age in range(10))
+    ]
+    return frame(spark, rows, schema)
+
+
+@pytest.fixture
+def measured(spark, tmp_path) -> Warehouse:
+    warehouse = Warehouse(spark, str(tmp_path))
+    warehouse.returns.overwrite(year_end_returns(spark, warehouse.returns.schema))
+    return warehouse
+
+
+def assert_fully_ranked(warehouse: Warehouse) -> None:
+    expected = RANKINGS["return_ranks"].rank(warehouse.returns.read())
+    assert_same_rows(warehouse.return_ranks.read(), expected, tolerance=0)
+
+
+def test_a_full_ranking_takes_small_tasks_and_no_shuffle(spark, measured, monkeypatch):
+    writes, save = [], DataFrameWriter.save
+
+    def record(self, path, **options):
+        plan = self._df._jdf.queryExecution().executedPlan().toString()
+        writes.append(("Exchange" in plan, sorted(self._df.rdd.glom().map(len).collect())))
+        save(self, path, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "save", record)
+    with setting(spark, WRITE_ROWS.key, "40"):
+        load_ranks(measured, ["return_ranks"])
+    assert writes == [(False, [12, 12, 18, 18])]
+    assert_fully_ranked(measured)
+
+
+def test_a_table_that_needs_too_many_scans_is_ranked_alike(measured, monkeypatch):
+    monkeypatch.setattr(series_tables, "_MAX_SCANS", 1)
+    assert measured.returns.read_by_days() is None
+    load_ranks(measured, ["return_ranks"])
+    assert_fully_ranked(measured)
+
+
+def test_rank_files_hold_no_fractions(measured):
+    load_ranks(measured, ["return_ranks"])
+    schemas = map(pq.read_schema, data_files(measured.return_ranks.path))
+    assert "double" not in {str(kind) for schema in schemas for kind in schema.types}
+    assert_fully_ranked(measured)
+
+
+def test_rank_files_with_percentiles_are_still_read(spark, measured):
+    plain = Table(spark, measured.return_ranks.path, measured.return_ranks.schema, BY_MONTH)
+    plain.overwrite(RANKINGS["return_ranks"].rank(measured.returns.read()))
+    assert_fully_ranked(measured)
+
+
+def test_arranged_rows_are_appended_with_one_write(spark, tmp_path, last_write):
+    returns = Warehouse(spark, str(tmp_path)).returns
+    rows = year_end_returns(spark, returns.schema)
+    returns.append(rows, arranged=True)
+    assert [write.shuffles_computed_rows for write in last_write.values()] == [False]
+    assert data_files(f"{returns.path}.redo") == set()
+    assert_same_rows(returns.read(), rows)
+
+
+@pytest.mark.parametrize("landed", [0, 1, None])
+def test_an_append_stopped_between_two_files_is_completed_once(spark, tmp_path, landed):
+    returns = Warehouse(spark, str(tmp_path)).returns
+    rows, saved = year_end_returns(spark, returns.schema), Path(f"{returns.path}.redo", "rows")
+    with stopping(Table, "add_files"), pytest.raises(Stopped):
+        returns.append(rows, arranged=True)
+    for file in sorted(data_files(saved))[:landed]:
+        place = returns.path / file.relative_to(saved)
+        place.parent.mkdir(parents=True, exist_ok=True)
+        file.rename(place)
+    returns.recover()
+    returns.recover()
+    assert_same_rows(returns.read(), rows)
+
+
 def test_a_guarded_load_shuffles_neither_metrics_nor_ranks(spark, tmp_path, last_write):
     # The downloads are made up for the test.
     catalog = [(1, DAYS[-1], catalog_text((fund, "Fund", "QDII") for fund in FUNDS))]
